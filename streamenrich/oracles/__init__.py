@@ -1,0 +1,20 @@
+"""DuckDB SQL stating the results of queries that SQL can express, as tests of the Spark plans.
+
+Each ``.sql`` file in this folder is named for the query it checks and reads the tables as views
+of the same names.
+"""
+
+from __future__ import annotations
+
+import os
+
+_HERE = os.path.dirname(os.path.abspath(__file__))
+
+
+def oracle_queries() -> dict[str, str]:
+    out = {}
+    for f in sorted(os.listdir(_HERE)):
+        if f.endswith(".sql"):
+            with open(os.path.join(_HERE, f)) as fh:
+                out[f[:-4]] = fh.read()
+    return out
