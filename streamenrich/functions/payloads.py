@@ -31,6 +31,43 @@ def _is_text(v: Column) -> Column:
     return F.schema_of_variant(v) == F.lit("STRING")
 
 
+def message_facts(payload: Column | str) -> dict[str, Column]:
+    """The costly facts about a payload that the validity rules read, each computed once.
+
+    Put them in one projection and apply ``message_code`` in the next: a projection shares
+    subexpressions (the payload is parsed once), and Catalyst keeps the two projections apart
+    because the facts are read several times.
+    """
+    raw = _col(payload)
+    text = raw.cast("string")
+    parsed = F.try_parse_json(text)
+    field = F.try_variant_get(parsed, "$.value", "variant")
+    keys = F.json_object_keys(text)
+    # Only a text that fails to parse needs its names listed: an object with a repeated name
+    # fails to parse too, and is told apart from malformed text by its names.
+    value_names = F.when(parsed.isNull() & keys.isNotNull(),
+                         F.size(F.filter(keys, lambda k: k == "value")))
+    return {
+        "_f_null": raw.isNull(),
+        "_f_blank": F.regexp_like(text, F.lit(r"^[ \t\r\n]*$")),
+        "_f_utf8": F.is_valid_utf8(raw),
+        "_f_parsed": parsed.isNotNull(),
+        "_f_object": F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{")),
+        "_f_quoted": F.regexp_like(text, F.lit(r'^[ \t\r\n]*\{[ \t\r\n]*(\}|")')),
+        "_f_names": value_names,
+        "_f_type": F.schema_of_variant(field),
+        "_f_int": F.try_variant_get(field, "$", "int"),
+    }
+
+
+_FACTS = ["null", "blank", "utf8", "parsed", "object", "quoted", "names", "type", "int"]
+
+
+def message_code(facts_prefix: str = "_f_") -> Column:
+    """The validity code of ``message_facts`` columns: 0 when valid, else ``REASONS`` index + 1."""
+    return message_code_from({"_f_" + n: F.col(facts_prefix + n) for n in _FACTS})
+
+
 def message_key(payload: Column | str) -> Column:
     """Decode a binary message payload into ``struct<value INT, code TINYINT>``.
 
@@ -40,38 +77,30 @@ def message_key(payload: Column | str) -> Column:
     ``code`` is 0 for a valid payload, else the position in ``REASONS`` plus one of the first
     rule it breaks; ``reason_of`` turns it into text. ``value`` is null unless the payload is valid.
 
-    Both fields are fixed-width, so they shuffle and aggregate cheaply.
+    As a single expression this parses the payload more than once; ``decode_messages`` uses
+    ``message_facts`` and ``message_code`` in two projections instead.
     """
-    raw = _col(payload)
-    text = raw.cast("string")
-    parsed = F.try_parse_json(text)
-    field = F.try_variant_get(parsed, "$.value", "variant")
-    field_type = F.schema_of_variant(field)
-    as_int = F.try_variant_get(field, "$", "int")
-    keys = F.json_object_keys(text)
-    starts_object = F.regexp_like(text, F.lit(r'^[ \t\r\n]*\{'))
-    # The first test names every costly part, so that a projection computes each of them once and
-    # the later tests reuse it (a CASE shares only what its first test evaluates).
-    code = (
-        F.when(raw.isNull() & field_type.isNull() & as_int.isNull(), F.lit(1))
-        .when(F.regexp_like(text, F.lit(r"^[ \t\r\n]*$")), F.lit(2))
-        .when(~F.is_valid_utf8(raw), F.lit(3))
-        # A parse failure is either a malformed text or an object with repeated names; only the
-        # latter is an object, and only when its names are double-quoted.
-        .when(parsed.isNull() & (
-            keys.isNull() | ~F.regexp_like(text, F.lit(r'^[ \t\r\n]*\{[ \t\r\n]*(\}|")'))),
-            F.lit(3))
-        .when(parsed.isNotNull() & ~starts_object, F.lit(3))
-        .when(parsed.isNull() & (F.size(F.filter(keys, lambda k: k == "value")) == 0), F.lit(4))
-        .when(parsed.isNull(), F.lit(5))
-        .when(field.isNull() | (field_type == F.lit("VOID")), F.lit(4))
-        .when(~field_type.isin(_INTEGRAL) | as_int.isNull(), F.lit(5))
+    facts = message_facts(payload)
+    code = message_code_from(facts)
+    return F.struct(F.when(code == 0, facts["_f_int"]).cast("int").alias("value"),
+                    code.alias("code"))
+
+
+def message_code_from(facts: dict[str, Column]) -> Column:
+    """``message_code`` over fact expressions instead of fact columns."""
+    f = lambda name: facts["_f_" + name]
+    return (
+        F.when(f("null"), F.lit(1))
+        .when(f("blank"), F.lit(2))
+        .when(~f("utf8"), F.lit(3))
+        .when(~f("parsed") & (f("names").isNull() | ~f("quoted")), F.lit(3))
+        .when(f("parsed") & ~f("object"), F.lit(3))
+        .when(~f("parsed") & (f("names") == 0), F.lit(4))
+        .when(~f("parsed"), F.lit(5))
+        .when(f("type").isNull() | (f("type") == F.lit("VOID")), F.lit(4))
+        .when(~f("type").isin(_INTEGRAL) | f("int").isNull(), F.lit(5))
         .otherwise(F.lit(0))
-    )
-    return F.struct(
-        F.when(code == 0, as_int).cast("int").alias("value"),
-        code.cast("tinyint").alias("code"),
-    )
+    ).cast("tinyint")
 
 
 def reason_of(code: Column | str) -> Column:
@@ -83,39 +112,56 @@ def reason_of(code: Column | str) -> Column:
     return out
 
 
-def response_body(body: Column | str) -> Column:
-    """Decode a service body into the four response fields, or null when it does not decode.
+def body_facts(body: Column | str) -> dict[str, Column]:
+    """The costly facts about a service body that its decoding reads, each computed once.
 
-    The body must be one JSON object with only white space around it, holding ``someIntData1`` and
-    ``someIntData2`` as 32-bit integer literals and ``someStringData1`` and ``someStringData2`` as
-    strings, each name once and with its exact case. Extra fields and field order do not matter.
-    Strings keep their exact unescaped text.
+    Put them in one projection and build the response with ``response_from`` in the next.
     """
     b = _col(body)
-    # Wrapping the text in brackets makes any text after the object a syntax error.
+    # Wrapping the text in brackets makes any text after the object a syntax error; a second
+    # element means the body held more than one value.
     wrapped = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]")))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
     obj = F.try_variant_get(wrapped, "$[0]", "variant")
-    i1 = F.try_variant_get(obj, "$.someIntData1", "variant")
-    i2 = F.try_variant_get(obj, "$.someIntData2", "variant")
-    s1 = F.try_variant_get(obj, "$.someStringData1", "variant")
-    s2 = F.try_variant_get(obj, "$.someStringData2", "variant")
-    ok = (
-        b.isNotNull() & wrapped.isNotNull()
-        & F.regexp_like(b, F.lit(r"\}[ \t\r\n]*$"))
-        & (F.size(items) == 1)
-        & F.schema_of_variant(obj).startswith("OBJECT")
-        & i1.isNotNull() & _is_int32(i1)
-        & i2.isNotNull() & _is_int32(i2)
-        & s1.isNotNull() & _is_text(s1)
-        & s2.isNotNull() & _is_text(s2)
-    )
-    return F.when(ok, F.struct(
-        F.try_variant_get(i1, "$", "int").alias("someIntData1"),
-        F.try_variant_get(i2, "$", "int").alias("someIntData2"),
-        F.try_variant_get(s1, "$", "string").alias("someStringData1"),
-        F.try_variant_get(s2, "$", "string").alias("someStringData2"),
-    ))
+    facts = {
+        "_b_parsed": wrapped.isNotNull(),
+        "_b_single": F.try_variant_get(wrapped, "$[1]", "variant").isNull(),
+        "_b_closed": F.regexp_like(b, F.lit(r"\}[ \t\r\n]*$")),
+    }
+    for name in ("someIntData1", "someIntData2"):
+        v = F.try_variant_get(obj, "$." + name, "variant")
+        facts["_b_t_" + name] = F.schema_of_variant(v)
+        facts["_b_v_" + name] = F.try_variant_get(v, "$", "int")
+    for name in ("someStringData1", "someStringData2"):
+        v = F.try_variant_get(obj, "$." + name, "variant")
+        facts["_b_t_" + name] = F.schema_of_variant(v)
+        facts["_b_v_" + name] = F.try_variant_get(v, "$", "string")
+    return facts
+
+
+def response_from(facts: dict[str, Column]) -> Column:
+    """The decoded response of ``body_facts``, or null when the body does not decode.
+
+    The body must be one JSON object with only white space around it, holding ``someIntData1`` and
+    ``someIntData2`` as 32-bit integer literals and ``someStringData1`` and ``someStringData2`` as
+    strings, each name once and with its exact case. Extra fields and field order do not matter.
+    Strings keep their exact unescaped text. (A non-object has none of the four fields.)
+    """
+    ok = facts["_b_parsed"] & facts["_b_single"] & facts["_b_closed"]
+    for name in ("someIntData1", "someIntData2"):
+        ok = ok & facts["_b_t_" + name].isin(_INTEGRAL) & facts["_b_v_" + name].isNotNull()
+    for name in ("someStringData1", "someStringData2"):
+        ok = ok & (facts["_b_t_" + name] == F.lit("STRING")) & facts["_b_v_" + name].isNotNull()
+    return F.when(ok, F.struct(*[facts["_b_v_" + n].alias(n) for n in
+                                 ("someIntData1", "someIntData2", "someStringData1", "someStringData2")]))
+
+
+def response_body(body: Column | str) -> Column:
+    """Decode a service body into the four response fields, or null (see ``response_from``).
+
+    As one expression this reads the parsed body several times; ``classify_responses`` computes
+    ``body_facts`` in a projection of its own instead.
+    """
+    return response_from(body_facts(body))
 
 
 def transformed_text(key: Column | str, prefix: str = "transformed-") -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamenrich.functions.payloads import error_text, response_body
+from streamenrich.functions.payloads import body_facts, error_text, response_from
 from streamenrich.operators.common import with_columns_once
 from streamenrich.schemas import RESPONSE_FIELDS
 
@@ -28,19 +28,20 @@ def outcome_of(status, body, timed_out, decoded) -> "F.Column":
 def classify_responses(calls: DataFrame) -> DataFrame:
     """Add ``outcome``, ``error`` and ``serviceResponse`` (the decoded body, null unless ok).
 
-    The body is decoded in one projection and carried past later filters, so that selecting the
-    successful calls does not decode each body again.
+    The body's facts are computed in one projection and carried past later filters, so that
+    selecting the successful calls does not parse each body again.
     """
     status = F.col("status")
     timed_out = F.coalesce(F.col("timed_out"), F.lit(False))
-    decoded = with_columns_once(calls, {"_decoded": response_body(F.col("body"))})
-    in_time_2xx = ~timed_out & status.between(200, 299)
-    return with_columns_once(decoded, {
-        "serviceResponse": F.when(in_time_2xx, F.col("_decoded")),
-        "outcome": outcome_of(status, F.col("body"), timed_out,
-                              F.when(in_time_2xx, F.col("_decoded"))),
-        "error": F.when(~timed_out, error_text(status, F.col("body"))),
-    }).drop("_decoded")
+    facts = body_facts(F.col("body"))
+    with_facts = with_columns_once(calls, facts)
+    decoded = F.when(~timed_out & status.between(200, 299),
+                     response_from({n: F.col(n) for n in facts}))
+    return (with_facts
+            .withColumn("serviceResponse", decoded)
+            .withColumn("outcome", outcome_of(status, F.col("body"), timed_out, F.col("serviceResponse")))
+            .withColumn("error", F.when(~timed_out, error_text(status, F.col("body"))))
+            .drop(*facts))
 
 
 def decode_responses(classified: DataFrame) -> DataFrame:

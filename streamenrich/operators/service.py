@@ -8,8 +8,8 @@ abandoned calls never block the window.
 
 A transport answers one call: ``transport.fetch(url, timeout, row) -> (status, body)``. It raises
 ``TimeoutError`` for a missed deadline and ``OSError`` for a failed connection (status null). A
-transport that replays known answers may instead offer ``fetch_batch(pdf, timeout)``, returning
-``status``, ``body`` and ``timed_out`` for a whole Arrow batch at once.
+transport that replays known answers may instead offer ``fetch_batch(record_batch, timeout)``, returning
+``status``, ``body`` and ``timed_out`` Arrow arrays for a whole batch at once.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ import urllib.request
 from collections import deque
 from concurrent.futures import ThreadPoolExecutor
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -131,7 +130,7 @@ def call_service(df: DataFrame, base_url: str, transport=None, key: str = "value
     null when the call timed out. ``row_columns`` are passed to the transport with each call.
     ``partitions`` first spreads the rows over that many tasks, which bounds the load per task and
     multiplies the calls in flight. Filters and projections do not pass through this step, so
-    apply them before it.
+    apply them before it. Rows travel as Arrow batches; the other columns pass through unchanged.
     """
     transport = transport if transport is not None else HttpTransport()
     ensure_workers_can_import(df.sparkSession)
@@ -145,21 +144,24 @@ def call_service(df: DataFrame, base_url: str, transport=None, key: str = "value
     cols = list(row_columns or [])
 
     def run(batches):
-        for pdf in batches:
+        import pyarrow as pa
+
+        for rb in batches:
             if hasattr(transport, "fetch_batch"):
-                ans = transport.fetch_batch(pdf, timeout)
-                pdf["status"] = pd.array(ans["status"], dtype="Int32")
-                pdf["body"] = ans["body"].astype(object)
-                pdf["timed_out"] = ans["timed_out"].astype(bool)
+                ans = transport.fetch_batch(rb, timeout)
+                status, body, late = ans["status"], ans["body"], ans["timed_out"]
             else:
-                rows = pdf[cols].to_dict("records") if cols else None
-                s, b, late = _ordered_calls(pdf["url"].tolist(), rows, transport, timeout, capacity)
-                pdf["status"] = pd.array(s, dtype="Int32")
-                pdf["body"] = pd.Series(b, dtype=object, index=pdf.index)
-                pdf["timed_out"] = late
-            yield pdf
+                urls = rb.column(rb.schema.get_field_index("url")).to_pylist()
+                rows = None
+                if cols:
+                    rows = pa.Table.from_batches([rb.select(cols)]).to_pylist()
+                s, b, l = _ordered_calls(urls, rows, transport, timeout, capacity)
+                status, body, late = pa.array(s, pa.int32()), pa.array(b, pa.string()), pa.array(l, pa.bool_())
+            yield pa.RecordBatch.from_arrays(
+                list(rb.columns) + [status, body, late],
+                names=list(rb.schema.names) + ["status", "body", "timed_out"])
 
-    return df.mapInPandas(run, out_schema)
+    return df.mapInArrow(run, out_schema)
 
 
 class RecordedService:
@@ -174,17 +176,19 @@ class RecordedService:
     def __init__(self, prefix: str = "answer_"):
         self.prefix = prefix
 
-    def fetch_batch(self, pdf: pd.DataFrame, timeout: float) -> dict:
-        p = self.prefix
-        found = pdf[p + "id"].notna()
-        delay = pdf[p + "delay_ms"].fillna(0).astype("int64")
-        late = found & (delay > int(round(timeout * 1000)))
-        status = pd.array(pdf[p + "status"], dtype="Int32").copy()
-        status[~found.to_numpy()] = 404
-        body = pdf[p + "body"].astype(object).where(found, "Not Found")
-        status[late.to_numpy()] = pd.NA
-        body = body.where(~late, None)
-        return {"status": status, "body": body, "timed_out": late}
+    def fetch_batch(self, rb, timeout: float) -> dict:
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        col = lambda name: rb.column(rb.schema.get_field_index(self.prefix + name))
+        found = pc.is_valid(col("id"))
+        late = pc.and_(found, pc.greater(pc.fill_null(col("delay_ms"), 0), int(round(timeout * 1000))))
+        null_int = pa.scalar(None, pa.int32())
+        null_str = pa.scalar(None, pa.string())
+        status = pc.if_else(late, null_int, pc.if_else(found, col("status"), pa.scalar(404, pa.int32())))
+        body = pc.if_else(late, null_str, pc.if_else(found, col("body").cast(pa.string()),
+                                                     pa.scalar("Not Found", pa.string())))
+        return {"status": status.cast(pa.int32()), "body": body, "timed_out": late}
 
 
 def attach_recorded_answers(rows: DataFrame, answers: DataFrame, key: str = "value",

@@ -1,7 +1,7 @@
-"""DuckDB SQL stating the results of queries that SQL can express, as tests of the Spark plans.
+"""DuckDB SQL stating the results of the plans that SQL can express exactly.
 
-Each ``.sql`` file in this folder is named for the query it checks and reads the tables as views
-of the same names.
+Each ``.sql`` file beside the plans is named for the query whose result it states and reads the
+tables as views of their own names. The tests compare the plans with them.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 _HERE = os.path.dirname(os.path.abspath(__file__))
 
 
-def oracle_queries() -> dict[str, str]:
+def reference_sql() -> dict[str, str]:
     out = {}
     for f in sorted(os.listdir(_HERE)):
         if f.endswith(".sql"):
