@@ -32,6 +32,43 @@ def version_intervals(versions: DataFrame, key: str, time_col: str, tiebreak: st
     return versions.withColumn("_valid_to", F.lead(time_col).over(w))
 
 
+class AsOfIndex:
+    """A versioned table prepared for as-of joins: its intervals cut into time buckets.
+
+    Building it runs one small aggregate (the table's last version time); the index can then be
+    joined to any number of row sets, such as the micro-batches of a stream.
+    """
+
+    def __init__(self, versions: DataFrame, key: str, version_time: str, tiebreak: str,
+                 bucket_seconds: int = 86_400, prefix: str = ""):
+        self.key, self.version_time, self.prefix = key, version_time, prefix
+        self.bucket_seconds = bucket_seconds
+        last = versions.agg(F.max(version_time).alias("t")).first()["t"]
+        if last is None:
+            self.tail = 0
+        else:
+            self.tail = int(last.timestamp() * _MICROS) // (bucket_seconds * _MICROS) + 1
+        iv = version_intervals(versions, key, version_time, tiebreak)
+        iv = iv.filter(F.col("_valid_to").isNull() | (F.col("_valid_to") > F.col(version_time)))
+        first_bucket = _bucket(F.col(version_time), bucket_seconds)
+        last_bucket = F.when(F.col("_valid_to").isNull(), F.lit(self.tail)).otherwise(
+            _bucket(F.col("_valid_to") - F.expr("INTERVAL 1 MICROSECOND"), bucket_seconds))
+        iv = iv.withColumn("_bucket", F.explode(F.sequence(first_bucket, last_bucket)))
+        renamed = [F.col(c).alias(prefix + c) for c in versions.columns if c != key]
+        self.intervals = iv.select(F.col(key).alias("_k"), "_bucket", F.col("_valid_to").alias("_vt"),
+                                   *renamed)
+
+    def join(self, rows: DataFrame, row_time: str, how: str = "left") -> DataFrame:
+        iv = self.intervals
+        vt_col = self.prefix + self.version_time
+        left = rows.withColumn(
+            "_bucket", F.least(_bucket(F.col(row_time), self.bucket_seconds), F.lit(self.tail)))
+        cond = ((left[self.key] == iv["_k"]) & (left["_bucket"] == iv["_bucket"])
+                & (iv[vt_col] <= left[row_time])
+                & (iv["_vt"].isNull() | (left[row_time] < iv["_vt"])))
+        return left.join(iv, cond, how).drop("_k", "_vt").drop(left["_bucket"]).drop(iv["_bucket"])
+
+
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, row_time: str, version_time: str,
                tiebreak: str, bucket_seconds: int = 86_400, how: str = "left",
                prefix: str = "") -> DataFrame:
@@ -42,21 +79,5 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, row_time: str, ve
     The latest version of each key is open-ended. Its buckets run up to one bucket past the last
     version time of the whole table, and rows later than that are put in that last bucket.
     """
-    last = versions.agg(F.max(version_time).alias("t")).first()["t"]
-    if last is None:
-        tail = 0
-    else:
-        tail = int(last.timestamp() * _MICROS) // (bucket_seconds * _MICROS) + 1
-    iv = version_intervals(versions, key, version_time, tiebreak)
-    iv = iv.filter(F.col("_valid_to").isNull() | (F.col("_valid_to") > F.col(version_time)))
-    first_bucket = _bucket(F.col(version_time), bucket_seconds)
-    last_bucket = F.when(F.col("_valid_to").isNull(), F.lit(tail)).otherwise(
-        _bucket(F.col("_valid_to") - F.expr("INTERVAL 1 MICROSECOND"), bucket_seconds))
-    iv = iv.withColumn("_bucket", F.explode(F.sequence(first_bucket, last_bucket)))
-    renamed = [F.col(c).alias(prefix + c) for c in versions.columns if c != key]
-    iv = iv.select(F.col(key).alias("_k"), "_bucket", F.col("_valid_to").alias("_vt"), *renamed)
-    vt_col = prefix + version_time
-    left = rows.withColumn("_bucket", F.least(_bucket(F.col(row_time), bucket_seconds), F.lit(tail)))
-    cond = ((left[key] == iv["_k"]) & (left["_bucket"] == iv["_bucket"])
-            & (iv[vt_col] <= left[row_time]) & (iv["_vt"].isNull() | (left[row_time] < iv["_vt"])))
-    return left.join(iv, cond, how).drop("_k", "_vt").drop(left["_bucket"]).drop(iv["_bucket"])
+    index = AsOfIndex(versions, key, version_time, tiebreak, bucket_seconds, prefix)
+    return index.join(rows, row_time, how)

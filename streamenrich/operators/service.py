@@ -191,16 +191,24 @@ class RecordedService:
         return {"status": status.cast(pa.int32()), "body": body, "timed_out": late}
 
 
-def attach_recorded_answers(rows: DataFrame, answers: DataFrame, key: str = "value",
-                            time_col: str = "timestamp", prefix: str = "answer_") -> DataFrame:
+def recorded_answers_index(answers: DataFrame, key: str = "value", prefix: str = "answer_"):
+    """An as-of index of a recorded service's answer versions (see ``attach_recorded_answers``)."""
+    from streamenrich.operators.asof import AsOfIndex
+
+    versions = answers.select(
+        key, F.col("answer_id").alias("id"), "valid_from", "status", "body", "delay_ms")
+    return AsOfIndex(versions, key=key, version_time="valid_from", tiebreak="id", prefix=prefix)
+
+
+def attach_recorded_answers(rows: DataFrame, answers: DataFrame | None = None, key: str = "value",
+                            time_col: str = "timestamp", prefix: str = "answer_",
+                            index=None) -> DataFrame:
     """Attach to each row the answer version of its key that is current at its time.
 
     Adds ``{prefix}id``, ``valid_from``, ``status``, ``body`` and ``delay_ms`` (null when the service
-    has no version then). Ties in ``valid_from`` go to the greater ``answer_id``.
+    has no version then). Ties in ``valid_from`` go to the greater ``answer_id``. A prepared
+    ``index`` (``recorded_answers_index``) may stand in for ``answers``.
     """
-    from streamenrich.operators.asof import as_of_join
-
-    versions = answers.select(
-        key, F.col("answer_id").alias("id"), "valid_from", "status", "body", "delay_ms")
-    return as_of_join(rows, versions, key=key, row_time=time_col, version_time="valid_from",
-                      tiebreak="id", prefix=prefix)
+    if index is None:
+        index = recorded_answers_index(answers, key, prefix)
+    return index.join(rows, time_col)

@@ -15,7 +15,8 @@ from streamenrich import schemas
 from streamenrich.functions.payloads import first_header
 from streamenrich.operators import messages as msg
 from streamenrich.operators.responses import classify_responses, decode_responses, rejected
-from streamenrich.operators.service import RecordedService, attach_recorded_answers, call_service
+from streamenrich.operators.service import (
+    RecordedService, attach_recorded_answers, call_service, recorded_answers_index)
 from streamenrich.sources.tables import read_table
 from streamenrich.sources.topic import read_stored_topic
 
@@ -43,7 +44,8 @@ def valid_records(spark: SparkSession, tables: str, keep: list[str] | None = Non
 
 def lookup_calls(spark: SparkSession, tables: str, messages: DataFrame | None = None,
                  keep: list[str] | None = None, base_url: str = BASE_URL,
-                 timeout: float = DEADLINE_SECONDS, capacity: int = CALLS_IN_FLIGHT) -> DataFrame:
+                 timeout: float = DEADLINE_SECONDS, capacity: int = CALLS_IN_FLIGHT,
+                 service=None) -> DataFrame:
     """One recorded-service call per valid message, classified.
 
     Columns: ``keep`` (record id, timestamp, value and transformed by default), the answering
@@ -55,13 +57,19 @@ def lookup_calls(spark: SparkSession, tables: str, messages: DataFrame | None =
     if messages is None:
         messages = valid_records(spark, tables, keep=[c for c in keep if c not in ID])
     msgs = msg.transform_messages(messages.select(*keep))
-    answers = read_table(spark, tables, "service_answers")
-    with_answers = attach_recorded_answers(msgs, answers)
+    if service is None:
+        service = recorded_service(spark, tables)
+    with_answers = attach_recorded_answers(msgs, index=service)
     calls = call_service(with_answers, base_url, RecordedService(), timeout=timeout,
                          capacity=capacity)
     return classify_responses(calls.drop("answer_status", "answer_body"))
 
 
+def recorded_service(spark: SparkSession, tables: str):
+    """The recorded service of a tables folder, prepared once for any number of lookups."""
+    return recorded_answers_index(read_table(spark, tables, "service_answers"))
+
+
 # -- the stages of the job, as queries ---------------------------------------------------------
 
 def read_topic(spark: SparkSession, tables: str) -> DataFrame:

@@ -21,6 +21,7 @@ from streamenrich.sources.topic import read_stored_topic
 from streamenrich.streaming import jobs
 
 FILES_PER_HALF = 4
+FILES_PER_BATCH = 2
 
 
 def _staged_halves(df: DataFrame, folder: str, order_col: str) -> list[Callable[[], None]]:
@@ -52,7 +53,7 @@ def _topic_replay(spark: SparkSession, tables: str, name: str):
 
 
 def _file_stream(spark: SparkSession, folder: str, schema=schemas.TOPIC_RECORD) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", str(FILES_PER_BATCH))
             .option("recursiveFileLookup", "true").parquet(folder))
 
 
@@ -61,7 +62,7 @@ def enrich_stream(spark: SparkSession, tables: str) -> DataFrame:
     run, staged, stream = _topic_replay(spark, tables, "enrich-stream")
     _run_with_restart(spark, staged, lambda: jobs.enrich_stream(
         stream(), tables, f"{run}/out", f"{run}/checkpoint"))
-    return jobs.read_output(spark, f"{run}/out", "enriched")
+    return jobs.read_output(spark, f"{run}/out", "enriched").drop("payload")
 
 
 def latest_response_stream(spark: SparkSession, tables: str) -> DataFrame:

@@ -27,7 +27,7 @@ from streamenrich.operators import dimension as dim
 from streamenrich.operators import messages as msg
 from streamenrich.operators.latest import LATEST_COLUMNS, latest_per_key
 from streamenrich.operators.responses import decode_responses
-from streamenrich.plans.enrichment import ENRICHED_COLUMNS, lookup_calls
+from streamenrich.plans.enrichment import ENRICHED_COLUMNS, lookup_calls, recorded_service
 
 ID = schemas.RECORD_ID
 
@@ -61,22 +61,21 @@ def enrich_stream(records: DataFrame, tables: str, root: str, checkpoint: str,
     """
     spark = records.sparkSession
     src = records.dropDuplicates(ID) if distinct else records
+    service = recorded_service(spark, tables)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
+        # The batch is read once: its lookups are calls to a service and must not be repeated.
         decoded = msg.decode_messages(df, keep=["payload_text"], distinct=False).persist()
         msg.invalid_messages(decoded).write.mode("overwrite").parquet(
             _batch_path(root, "quarantine", batch_id))
         valid = msg.valid_messages(decoded).select(*ID, "timestamp", "value")
-        ok = decode_responses(lookup_calls(spark, tables, messages=valid)).persist()
-        ok.select(*ENRICHED_COLUMNS).write.mode("overwrite").parquet(
+        ok = decode_responses(lookup_calls(spark, tables, messages=valid, service=service)).persist()
+        # Enriched rows carry their six-field payload; the payload column is the topic record value.
+        msg.encode_messages(ok).select(*ENRICHED_COLUMNS, "payload").write.mode("overwrite").parquet(
             _batch_path(root, "enriched", batch_id))
-        msg.encode_messages(ok).select(*ID, F.col("payload").alias("value")).write.mode(
-            "overwrite").parquet(_batch_path(root, "payloads", batch_id))
         latest_per_key(ok).write.mode("overwrite").parquet(_batch_path(root, "latest", batch_id))
         ok.unpersist()
         decoded.unpersist()
-        df.unpersist()
 
     return _start(src, batch, checkpoint, name, available_now=available_now)
 
@@ -98,7 +97,8 @@ def latest_response_stream(records: DataFrame, tables: str, root: str, checkpoin
     src = records.dropDuplicates(ID) if distinct else records
     decoded = msg.decode_messages(src, distinct=False)
     valid = msg.valid_messages(decoded).select(*ID, "timestamp", "value")
-    ok = decode_responses(lookup_calls(spark, tables, messages=valid))
+    ok = decode_responses(lookup_calls(spark, tables, messages=valid,
+                                       service=recorded_service(spark, tables)))
     state = latest_per_key(ok)
 
     def batch(df: DataFrame, batch_id: int) -> None:
