@@ -5,6 +5,7 @@ They read whole tables into memory and loop over rows, which is only meant for s
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import re
 from collections import defaultdict
@@ -100,8 +101,16 @@ def decode_body(body: str | None):
     return tuple(out)
 
 
+def _naive_utc(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return v
+
+
 def read_rows(folder: str, name: str) -> list[dict]:
-    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+    """A table's rows as dicts, with timestamps as naive UTC datetimes (as Spark returns them)."""
+    rows = pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+    return [{k: _naive_utc(v) for k, v in r.items()} for r in rows]
 
 
 def distinct_records(folder: str) -> list[dict]:
