@@ -46,3 +46,13 @@ def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < want:
         return df.repartition(want)
     return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the session's checkpoint folder and continue from the written copy.
+
+    For results that later steps read more than once: Spark would otherwise compute them again
+    for each reader, and for service calls that means calling the service again. The checkpoint
+    folder is shared by the executors, so the copy survives the loss of any of them.
+    """
+    return df.checkpoint(eager=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamenrich import schemas
 from streamenrich.functions.payloads import error_text, response_body
-from streamenrich.operators.common import distinct_by
+from streamenrich.operators.common import distinct_by, materialize
 from streamenrich.operators.ordering import number_rows
 from streamenrich.operators.responses import outcome_of
 from streamenrich.plans.enrichment import DEADLINE_SECONDS, decoded_records, lookup_calls
@@ -43,12 +43,14 @@ def error_catalog(spark: SparkSession, tables: str) -> DataFrame:
 
 def daily_enrichment_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Per UTC day: records, invalid, enriched, rejected, timeouts and distinct valid keys."""
-    records = (decoded_records(spark, tables)
+    decoded = materialize(decoded_records(spark, tables).select(
+        "topic", "partition", "offset", "timestamp", "value", "valid"))
+    records = (decoded
                .groupBy(F.to_date("timestamp").alias("day"))
                .agg(F.count(F.lit(1)).alias("records"),
                     F.count(F.when(~F.col("valid"), 1)).alias("invalid"),
                     F.countDistinct("value").alias("keys")))
-    calls = (lookup_calls(spark, tables)
+    calls = (lookup_calls(spark, tables, messages=decoded.filter(F.col("valid")))
              .groupBy(F.to_date("timestamp").alias("day"))
              .agg(F.count(F.when(F.col("outcome") == "ok", 1)).alias("enriched"),
                   F.count(F.when(F.col("outcome") != "ok", 1)).alias("rejected"),
@@ -65,7 +67,7 @@ def key_history(spark: SparkSession, tables: str, key: int = 7) -> DataFrame:
     from streamenrich.plans.enrichment import valid_records
 
     msgs = valid_records(spark, tables).filter(F.col("value") == key)
-    c = lookup_calls(spark, tables, messages=msgs)
+    c = materialize(lookup_calls(spark, tables, messages=msgs))
     c = c.withColumn("someIntData1", F.col("serviceResponse.someIntData1"))
     return number_rows(c, MESSAGE_ORDER, "timestamp").select(
         "seq", *ID, "timestamp", "status", "outcome", "answer_id", "someIntData1")

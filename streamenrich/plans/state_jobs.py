@@ -12,6 +12,7 @@ from streamenrich import schemas
 from streamenrich.operators import dimension as dim
 from streamenrich.operators import offsets as off
 from streamenrich.operators.cache import replay_cache
+from streamenrich.operators.common import materialize
 from streamenrich.operators.latest import LATEST_COLUMNS, latest_per_key, merge_latest
 from streamenrich.operators.ordering import last_before, time_chunk
 from streamenrich.operators.responses import RETRYABLE, decode_responses
@@ -66,7 +67,7 @@ def upsert_latest_responses(spark: SparkSession, tables: str, runs: int = 3) ->
 
 def enrich_with_fallback(spark: SparkSession, tables: str) -> DataFrame:
     """Keep a failed record when an earlier ok call of its key exists, with that call's response."""
-    c = lookup_calls(spark, tables)
+    c = materialize(lookup_calls(spark, tables))
     c = last_before(c, ["value"], MESSAGE_ORDER, time_chunk("timestamp", CHUNK_SECONDS),
                     F.col("serviceResponse"), "_prev", include=F.col("outcome") == "ok")
     ok = F.col("outcome") == "ok"
@@ -80,7 +81,7 @@ def enrich_with_fallback(spark: SparkSession, tables: str) -> DataFrame:
 
 def response_change_log(spark: SparkSession, tables: str) -> DataFrame:
     """The ok calls whose response differs from the key's previous ok call (the first always)."""
-    c = lookup_calls(spark, tables).filter(F.col("outcome") == "ok")
+    c = materialize(lookup_calls(spark, tables).filter(F.col("outcome") == "ok"))
     c = last_before(c, ["value"], MESSAGE_ORDER, time_chunk("timestamp", CHUNK_SECONDS),
                     F.col("serviceResponse"), "_prev")
     changed = c.filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("serviceResponse")))
@@ -90,7 +91,8 @@ def response_change_log(spark: SparkSession, tables: str) -> DataFrame:
 
 def state_size_over_time(spark: SparkSession, tables: str) -> DataFrame:
     """Keys in the latest-response state at the end of each hour with an ok call."""
-    ok = lookup_calls(spark, tables).filter(F.col("outcome") == "ok")
+    ok = materialize(lookup_calls(spark, tables).filter(F.col("outcome") == "ok")
+                     .select("value", "timestamp"))
     hours = ok.select(F.date_trunc("hour", "timestamp").alias("hour_start")).distinct()
     first = (ok.groupBy("value").agg(F.min("timestamp").alias("_first"))
              .groupBy(F.date_trunc("hour", "_first").alias("hour_start"))

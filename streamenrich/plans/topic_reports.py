@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from streamenrich import schemas
 from streamenrich.operators import messages as msg
 from streamenrich.operators import offsets as off
+from streamenrich.operators.common import materialize
 from streamenrich.operators.ordering import number_rows
 from streamenrich.plans.enrichment import decoded_records, valid_records
 from streamenrich.sources.topic import read_stored_topic
@@ -23,7 +24,7 @@ def source_replay(spark: SparkSession, tables: str) -> DataFrame:
     (timestamp, partition, offset), with the payload as text."""
     recs = read_stored_topic(spark, tables, distinct=False).select(
         *ID, "timestamp", F.col("value").cast("string").alias("payload"))
-    recs = recs.distinct()
+    recs = materialize(recs.distinct())
     return number_rows(recs, MESSAGE_ORDER, "timestamp").select("seq", *ID, "timestamp", "payload")
 
 
@@ -43,7 +44,8 @@ def records_per_minute(spark: SparkSession, tables: str) -> DataFrame:
 
 def top_keys(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """The ``k`` keys with the most valid messages, ties to the smaller key, with their share."""
-    counts = valid_records(spark, tables).groupBy("value").agg(F.count(F.lit(1)).alias("messages"))
+    counts = materialize(
+        valid_records(spark, tables).groupBy("value").agg(F.count(F.lit(1)).alias("messages")))
     total = counts.agg(F.sum("messages")).scalar()
     # orderBy + limit runs as a per-partition top-k followed by one small merge.
     top = counts.orderBy(F.desc("messages"), F.asc("value")).limit(k)
@@ -57,10 +59,10 @@ def keys_across_partitions(spark: SparkSession, tables: str) -> DataFrame:
     per = (valid_records(spark, tables)
            .groupBy("value", "topic").agg(F.countDistinct("partition").alias("partitions"),
                                           F.count(F.lit(1)).alias("messages")))
-    spread = per.filter(F.col("partitions") > 1).select("value", "topic")
-    return (per.join(spread.select("value").distinct(), "value")
-            .groupBy("value").agg(F.sum("partitions").cast("long").alias("partitions"),
-                                  F.sum("messages").cast("long").alias("messages")))
+    return (per.groupBy("value").agg(F.max("partitions").alias("_most"),
+                                     F.sum("partitions").cast("long").alias("partitions"),
+                                     F.sum("messages").cast("long").alias("messages"))
+            .filter(F.col("_most") > 1).drop("_most"))
 
 
 def key_payload_mismatch(spark: SparkSession, tables: str) -> DataFrame:
@@ -115,7 +117,8 @@ def heavy_hitter_keys_approx(spark: SparkSession, tables: str, share: float = 0.
     The per-key counts are combined on the map side before the shuffle, so a hot key adds no
     skew; the counts are exact, which is within any estimate's tolerance.
     """
-    counts = valid_records(spark, tables).groupBy("value").agg(F.count(F.lit(1)).alias("messages"))
+    counts = materialize(
+        valid_records(spark, tables).groupBy("value").agg(F.count(F.lit(1)).alias("messages")))
     total = counts.agg(F.sum("messages")).scalar()
     return (counts.filter(F.col("messages") >= total * F.lit(share))
             .select("value", F.col("messages").cast("double").alias("messages")))
