@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from streamenrich.plans.sql import reference_sql
+from streamenrich.plans.sql import result_sql
 from streamenrich.plans import dimension_reports, enrichment, offset_reports, topic_reports
 from tests.conftest import data_dir, odd_tables
 
@@ -55,6 +55,6 @@ def duck(folder: str, sql: str):
 @pytest.mark.parametrize("name", sorted(PLANS))
 def test_plan_matches_sql(spark, name, folder):
     tables = odd_tables() if folder == "odd" else os.path.join(data_dir(), folder)
-    want = duck(tables, reference_sql()[name])
+    want = duck(tables, result_sql()[name])
     got = sorted((tuple(_norm(x) for x in r) for r in PLANS[name](spark, tables).collect()), key=repr)
     assert got == want
