@@ -3,9 +3,12 @@
 A key's cache holds the response and time ``c`` of its last call that ended ok. A message earlier
 than ``c + ttl`` is served from the cache; any other message calls the service, and only an ok
 answer renews the cache. Whether a message calls depends on the calls before it, so the decision
-is a scan in message order. Rows are hash-partitioned by key and sorted within each partition, and
-the scan streams through each partition's Arrow batches, carrying one key's cache at a time: a
-task's memory stays bounded however many messages a key has.
+is a scan in message order, and one key's messages are scanned by one task. Rows are
+hash-partitioned by key and sorted within each partition, and the scan streams through each
+partition's Arrow batches, carrying one key's cache at a time, so a task's memory stays bounded
+however many messages a key has. Within a batch the scan is vectorized: Python steps only from one
+cache renewal to the next (at most one per ``ttl`` of message time), and the cache hits of all
+messages are found with ``searchsorted``.
 """
 
 from __future__ import annotations
@@ -43,9 +46,7 @@ def replay_cache(calls: DataFrame, ttl_seconds: float = 60.0, partitions: int |
     resp_cols = ["_r_" + f for f in fields]
 
     def scan(batches):
-        key = None
-        cached_at = None
-        cached = None
+        carry_key, carry_at, carry_resp = None, None, None
         for pdf in batches:
             keys = pdf["value"].to_numpy()
             ts = pdf["timestamp"].to_numpy().astype("datetime64[us]").astype("int64")
@@ -54,21 +55,43 @@ def replay_cache(calls: DataFrame, ttl_seconds: float = 60.0, partitions: int |
             served = own.copy()
             m = len(pdf)
             from_cache = np.zeros(m, dtype=bool)
-            called = np.zeros(m, dtype=bool)
-            for i in range(m):
-                if keys[i] != key:
-                    key, cached_at, cached = keys[i], None, None
-                if cached_at is not None and ts[i] < cached_at + ttl_us:
-                    from_cache[i] = True
-                    served[i] = cached
-                else:
-                    called[i] = True
-                    if ok[i]:
-                        cached_at, cached = ts[i], own[i]
-            for j, c in enumerate(resp_cols):
-                pdf[c] = pd.Series(served[:, j], index=pdf.index)
+            starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if m else np.array([], int)
+            ends = np.r_[starts[1:], m]
+            for a, b in zip(starts, ends):
+                key = keys[a]
+                t = ts[a:b]
+                ok_pos = np.flatnonzero(ok[a:b])
+                ok_t = t[ok_pos]
+                # Renewals: positions (within the run) of the ok calls that refill the cache. Each
+                # is the first ok message at or after the previous renewal's time plus the ttl.
+                renewals = []
+                cached_at = carry_at if key == carry_key else None
+                j = 0 if cached_at is None else int(np.searchsorted(ok_t, cached_at + ttl_us, "left"))
+                while j < len(ok_pos):
+                    renewals.append(ok_pos[j])
+                    j = int(np.searchsorted(ok_t, ok_t[j] + ttl_us, "left"))
+                renewals = np.asarray(renewals, dtype=np.int64)
+                idx = np.arange(b - a)
+                k = np.searchsorted(renewals, idx, "left") - 1
+                has = k >= 0
+                src_t = np.where(has, t[renewals[np.maximum(k, 0)]] if len(renewals) else 0,
+                                 cached_at if cached_at is not None else np.iinfo(np.int64).min // 2)
+                hit = (has | (cached_at is not None)) & (t < src_t + ttl_us)
+                from_cache[a:b] = hit
+                from_renewal = np.flatnonzero(hit & has)
+                if len(from_renewal):
+                    served[a + from_renewal] = own[a + renewals[k[from_renewal]]]
+                from_carry = np.flatnonzero(hit & ~has)
+                if len(from_carry):
+                    served[a + from_carry] = np.asarray(carry_resp, dtype=object)
+                if len(renewals):
+                    carry_key, carry_at, carry_resp = key, t[renewals[-1]], own[a + renewals[-1]]
+                elif key != carry_key:
+                    carry_key, carry_at, carry_resp = key, None, None
+            for jx, c in enumerate(resp_cols):
+                pdf[c] = pd.Series(served[:, jx], index=pdf.index)
             pdf["from_cache"] = from_cache
-            pdf["called"] = called
+            pdf["called"] = ~from_cache
             yield pdf
 
     out = ordered.mapInPandas(scan, out_schema)

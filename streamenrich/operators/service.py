@@ -123,19 +123,21 @@ def _ordered_calls(urls, rows, transport, timeout: float, capacity: int):
 
 def call_service(df: DataFrame, base_url: str, transport=None, key: str = "value",
                  timeout: float = 2.0, capacity: int = 100, partitions: int | None = None,
-                 row_columns: list[str] | None = None) -> DataFrame:
+                 row_columns: list[str] | None = None, by_key: bool = False) -> DataFrame:
     """Call ``GET {base_url}/value/{key}`` once per row; add url, status, body and timed_out.
 
     ``status`` and ``body`` are the service's answer (null status: the connection failed) and stay
     null when the call timed out. ``row_columns`` are passed to the transport with each call.
     ``partitions`` first spreads the rows over that many tasks, which bounds the load per task and
-    multiplies the calls in flight. Filters and projections do not pass through this step, so
-    apply them before it. Rows travel as Arrow batches; the other columns pass through unchanged.
+    multiplies the calls in flight; with ``by_key`` the rows are hash-partitioned on the key
+    instead, so that each key's calls come from one task in input order (a hot key then loads
+    one task). Filters and projections do not pass through this step, so apply them before it.
+    Rows travel as Arrow batches; the other columns pass through unchanged.
     """
     transport = transport if transport is not None else HttpTransport()
     ensure_workers_can_import(df.sparkSession)
     if partitions:
-        df = df.repartition(partitions)
+        df = df.repartition(partitions, key) if by_key else df.repartition(partitions)
     df = df.withColumn("url", service_url(base_url, F.col(key)))
     for name in ("status", "body", "timed_out"):
         if name in df.columns:

@@ -70,6 +70,56 @@ def recorded_service(spark: SparkSession, tables: str):
     return recorded_answers_index(read_table(spark, tables, "service_answers"))
 
 
+def service_lookup(service=None, base_url: str = BASE_URL, transport=None,
+                   timeout: float = DEADLINE_SECONDS, capacity: int = CALLS_IN_FLIGHT,
+                   partitions: int | None = None):
+    """A lookup step calling a service for each message: the recorded service of an index built by
+    ``recorded_service``, or any ``transport`` (``HttpTransport`` for a live service)."""
+
+    def lookup(msgs: DataFrame) -> DataFrame:
+        rows = attach_recorded_answers(msgs, index=service) if service is not None else msgs
+        t = transport if transport is not None else (RecordedService() if service is not None else None)
+        calls = call_service(rows, base_url, t, timeout=timeout, capacity=capacity, partitions=partitions)
+        return classify_responses(calls.drop(*[c for c in ("answer_status", "answer_body") if c in calls.columns]))
+
+    return lookup
+
+
+def table_lookup(dimension: DataFrame):
+    """A lookup step reading a dimension table with one row per key instead of a service; keys
+    without a row with all four fields fail like a 404."""
+    from streamenrich.operators.dimension import complete_rows
+
+    dim = complete_rows(dimension).select(
+        "value", F.struct(*schemas.RESPONSE_FIELDS).alias("_response"))
+
+    def lookup(msgs: DataFrame) -> DataFrame:
+        j = msgs.join(dim, "value", "left")
+        return (j.withColumn("outcome", F.when(F.col("_response").isNotNull(), F.lit("ok"))
+                             .otherwise(F.lit("client_error")))
+                .withColumn("serviceResponse", F.col("_response"))
+                .withColumn("error", F.when(F.col("_response").isNull(),
+                                            F.lit("Client error (status code: 404). Response: Not Found")))
+                .drop("_response"))
+
+    return lookup
+
+
+def enrich(records: DataFrame, lookup, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The whole job on topic records: returns (enriched, rejected lookups, quarantined records).
+
+    ``lookup`` adds ``outcome``, ``error`` and ``serviceResponse`` to transformed messages
+    (``service_lookup`` or ``table_lookup``). Each result is lazy; when more than one is written,
+    checkpoint the looked-up rows first so that the service is called once per message.
+    """
+    keep = keep or ["timestamp"]
+    decoded = msg.decode_messages(records, keep=[c for c in keep if c not in ID])
+    looked_up = lookup(msg.transform_messages(msg.valid_messages(decoded).select(*ID, "value", *keep)))
+    enriched = decode_responses(looked_up).select(*ENRICHED_COLUMNS)
+    return enriched, rejected(looked_up), msg.invalid_messages(
+        msg.decode_messages(records, keep=["payload_text"]))
+
+
 # -- the stages of the job, as queries ---------------------------------------------------------
 
 def read_topic(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """The streaming jobs run over a file replay of the stored topic, with one restart midway.
 
 Each query stages the topic's records (copies included) as parquet files in a fresh folder under
-the session's checkpoint root, streams them a file per micro-batch, stops when the first half is
-consumed, adds the second half and restarts from the same checkpoint. The result read back from
+the session's checkpoint root, streams them ``FILES_PER_BATCH`` files per micro-batch, stops when
+the first half is consumed, adds the second half and restarts from the same checkpoint. The result read back from
 the output folders is the job's final answer.
 """
 
@@ -21,7 +21,7 @@ from streamenrich.sources.topic import read_stored_topic
 from streamenrich.streaming import jobs
 
 FILES_PER_HALF = 4
-FILES_PER_BATCH = 2
+FILES_PER_BATCH = 4
 
 
 def _staged_halves(df: DataFrame, folder: str, order_col: str) -> list[Callable[[], None]]:
