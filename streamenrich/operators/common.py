@@ -55,4 +55,9 @@ def materialize(df: DataFrame) -> DataFrame:
     for each reader, and for service calls that means calling the service again. The checkpoint
     folder is shared by the executors, so the copy survives the loss of any of them.
     """
+    from streamenrich.session import checkpoint_root
+
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession) + "/rdd")
     return df.checkpoint(eager=True)
