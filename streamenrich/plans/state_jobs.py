@@ -14,7 +14,7 @@ from streamenrich.operators import offsets as off
 from streamenrich.operators.cache import replay_cache
 from streamenrich.operators.common import materialize
 from streamenrich.operators.latest import LATEST_COLUMNS, latest_per_key, merge_latest
-from streamenrich.operators.ordering import last_before, time_chunk
+from streamenrich.operators.ordering import balanced_time_chunk, last_before
 from streamenrich.operators.responses import RETRYABLE, decode_responses
 from streamenrich.plans.enrichment import ENRICHED_COLUMNS, lookup_calls, valid_records
 from streamenrich.session import new_run_dir
@@ -23,7 +23,6 @@ from streamenrich.sources.topic import read_stored_topic
 
 ID = schemas.RECORD_ID
 MESSAGE_ORDER = ["timestamp", "partition", "offset"]
-CHUNK_SECONDS = 3600
 BACKFILL_START = dt.datetime(2026, 3, 4, tzinfo=dt.timezone.utc)
 BACKFILL_END = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)
 
@@ -67,8 +66,8 @@ def upsert_latest_responses(spark: SparkSession, tables: str, runs: int = 3) ->
 
 def enrich_with_fallback(spark: SparkSession, tables: str) -> DataFrame:
     """Keep a failed record when an earlier ok call of its key exists, with that call's response."""
-    c = materialize(lookup_calls(spark, tables))
-    c = last_before(c, ["value"], MESSAGE_ORDER, time_chunk("timestamp", CHUNK_SECONDS),
+    c = balanced_time_chunk(materialize(lookup_calls(spark, tables)), ["value"], "timestamp")
+    c = last_before(c, ["value"], MESSAGE_ORDER, F.col("_tchunk"),
                     F.col("serviceResponse"), "_prev", include=F.col("outcome") == "ok")
     ok = F.col("outcome") == "ok"
     c = c.filter(ok | F.col("_prev").isNotNull())
@@ -82,8 +81,8 @@ def enrich_with_fallback(spark: SparkSession, tables: str) -> DataFrame:
 def response_change_log(spark: SparkSession, tables: str) -> DataFrame:
     """The ok calls whose response differs from the key's previous ok call (the first always)."""
     c = materialize(lookup_calls(spark, tables).filter(F.col("outcome") == "ok"))
-    c = last_before(c, ["value"], MESSAGE_ORDER, time_chunk("timestamp", CHUNK_SECONDS),
-                    F.col("serviceResponse"), "_prev")
+    c = balanced_time_chunk(c, ["value"], "timestamp")
+    c = last_before(c, ["value"], MESSAGE_ORDER, F.col("_tchunk"), F.col("serviceResponse"), "_prev")
     changed = c.filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("serviceResponse")))
     return changed.select("value", *ID, "timestamp",
                           *[F.col("serviceResponse")[f].alias(f) for f in schemas.RESPONSE_FIELDS])
