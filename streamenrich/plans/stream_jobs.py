@@ -70,7 +70,7 @@ def latest_response_stream(spark: SparkSession, tables: str) -> DataFrame:
     run, staged, stream = _topic_replay(spark, tables, "latest-response-stream")
     _run_with_restart(spark, staged, lambda: jobs.latest_response_stream(
         stream(), tables, f"{run}/out", f"{run}/checkpoint"))
-    return jobs.read_state_log(spark, f"{run}/out")
+    return jobs.read_keyed_state(spark, f"{run}/checkpoint")
 
 
 def enrich_stream_from_table(spark: SparkSession, tables: str) -> DataFrame:

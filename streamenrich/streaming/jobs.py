@@ -108,9 +108,25 @@ def latest_response_stream(records: DataFrame, tables: str, root: str, checkpoin
 
 
 def read_state_log(spark: SparkSession, root: str) -> DataFrame:
+    """The latest response per key from the rows each batch of the query wrote."""
     return latest_per_key(read_output(spark, root, "state")).select(*LATEST_COLUMNS)
 
 
+def read_keyed_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The keyed state of ``latest_response_stream`` read from its checkpoint.
+
+    Uses Spark's ``state-metadata`` and ``statestore`` sources: the aggregation's state holds one
+    entry per key, whose buffer keeps the latest row and its order key.
+    """
+    meta = spark.read.format("state-metadata").load(checkpoint)
+    op = meta.filter(F.col("operatorName") == "stateStoreSave").select("operatorId").first()[0]
+    st = spark.read.format("statestore").option("operatorId", op).load(checkpoint)
+    latest = st.schema["value"].dataType.fields[0].name
+    rest = [c for c in LATEST_COLUMNS if c != "value"]
+    return st.select(F.col("key.value").alias("value"),
+                     *[F.col(f"value.{latest}.{c}").alias(c) for c in rest])
+
+
 def enrich_stream_from_table(records: DataFrame, dimension: DataFrame, root: str, checkpoint: str,
                              distinct: bool = True, available_now: bool = True,
                              name: str = "enrich-from-table") -> StreamingQuery:

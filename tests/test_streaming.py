@@ -26,8 +26,14 @@ def test_enrich_stream_equals_batch(spark, tables):
 
 
 def test_latest_state_equals_table(spark, tables):
-    assert rows(stream_jobs.latest_response_stream(spark, tables)) == rows(
-        state_jobs.latest_response(spark, tables))
+    want = rows(state_jobs.latest_response(spark, tables))
+    assert rows(stream_jobs.latest_response_stream(spark, tables)) == want
+    run = new_run_dir(spark, "state-log-test")
+    read_stored_topic(spark, tables, distinct=False).repartition(2).write.parquet(f"{run}/source")
+    q = jobs.latest_response_stream(stream_jobs._file_stream(spark, f"{run}/source"), tables,
+                                    f"{run}/out", f"{run}/checkpoint")
+    q.awaitTermination()
+    assert rows(jobs.read_state_log(spark, f"{run}/out")) == want
 
 
 def test_stream_from_table_equals_batch(spark, tables):
