@@ -195,3 +195,14 @@ def first_header(headers: Column | str, name: str) -> Column:
     """UTF-8 text of the value of the first header called exactly ``name``, else null."""
     matches = F.filter(_col(headers), lambda h: h["key"] == F.lit(name))
     return F.get(matches, 0)["value"].cast("string")
+
+
+def utc_floor(ts: Column | str, seconds: int) -> Column:
+    """Start of the UTC interval of ``seconds`` holding ``ts``, whatever the session time zone."""
+    us = seconds * 1_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / F.lit(us)).cast("long") * F.lit(us))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of ``ts``, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamenrich import schemas
-from streamenrich.functions.payloads import error_text, response_body
+from streamenrich.functions.payloads import error_text, response_body, utc_date
 from streamenrich.operators.common import distinct_by, materialize
 from streamenrich.operators.ordering import number_rows
 from streamenrich.operators.responses import outcome_of
@@ -46,12 +46,12 @@ def daily_enrichment_totals(spark: SparkSession, tables: str) -> DataFrame:
     decoded = materialize(decoded_records(spark, tables).select(
         "topic", "partition", "offset", "timestamp", "value", "valid"))
     records = (decoded
-               .groupBy(F.to_date("timestamp").alias("day"))
+               .groupBy(utc_date("timestamp").alias("day"))
                .agg(F.count(F.lit(1)).alias("records"),
                     F.count(F.when(~F.col("valid"), 1)).alias("invalid"),
                     F.countDistinct("value").alias("keys")))
     calls = (lookup_calls(spark, tables, messages=decoded.filter(F.col("valid")))
-             .groupBy(F.to_date("timestamp").alias("day"))
+             .groupBy(utc_date("timestamp").alias("day"))
              .agg(F.count(F.when(F.col("outcome") == "ok", 1)).alias("enriched"),
                   F.count(F.when(F.col("outcome") != "ok", 1)).alias("rejected"),
                   F.count(F.when(F.col("outcome") == "timeout", 1)).alias("timeouts")))

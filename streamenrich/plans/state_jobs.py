@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamenrich import schemas
+from streamenrich.functions.payloads import utc_floor
 from streamenrich.operators import dimension as dim
 from streamenrich.operators import offsets as off
 from streamenrich.operators.cache import replay_cache
@@ -92,9 +93,9 @@ def state_size_over_time(spark: SparkSession, tables: str) -> DataFrame:
     """Keys in the latest-response state at the end of each hour with an ok call."""
     ok = materialize(lookup_calls(spark, tables).filter(F.col("outcome") == "ok")
                      .select("value", "timestamp"))
-    hours = ok.select(F.date_trunc("hour", "timestamp").alias("hour_start")).distinct()
+    hours = ok.select(utc_floor("timestamp", 3600).alias("hour_start")).distinct()
     first = (ok.groupBy("value").agg(F.min("timestamp").alias("_first"))
-             .groupBy(F.date_trunc("hour", "_first").alias("hour_start"))
+             .groupBy(utc_floor("_first", 3600).alias("hour_start"))
              .agg(F.count(F.lit(1)).alias("_new")))
     w = Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0)
     return (hours.join(first, "hour_start", "left")

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamenrich import schemas
+from streamenrich.functions.payloads import utc_date, utc_floor
 from streamenrich.operators import messages as msg
 from streamenrich.operators import offsets as off
 from streamenrich.operators.common import materialize
@@ -37,7 +36,7 @@ def reject_reason_counts(spark: SparkSession, tables: str) -> DataFrame:
 def records_per_minute(spark: SparkSession, tables: str) -> DataFrame:
     """Records and invalid records per UTC minute of record time."""
     d = decoded_records(spark, tables)
-    return (d.groupBy(F.date_trunc("minute", "timestamp").alias("window_start"))
+    return (d.groupBy(utc_floor("timestamp", 60).alias("window_start"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count(F.when(~F.col("valid"), 1)).alias("invalid")))
 
@@ -90,16 +89,16 @@ def payload_field_sets(spark: SparkSession, tables: str) -> DataFrame:
 def new_keys_per_day(spark: SparkSession, tables: str) -> DataFrame:
     """How many keys appear for the first time on each UTC day."""
     first = valid_records(spark, tables).groupBy("value").agg(F.min("timestamp").alias("first"))
-    return (first.groupBy(F.to_date("first").alias("day"))
+    return (first.groupBy(utc_date("first").alias("day"))
             .agg(F.count(F.lit(1)).alias("new_keys")))
 
 
 def peak_call_rate(spark: SparkSession, tables: str) -> DataFrame:
     """Per UTC hour: the calls made (one per valid record) and the most in one whole second."""
     per_second = (valid_records(spark, tables)
-                  .groupBy(F.date_trunc("second", "timestamp").alias("second"))
+                  .groupBy(utc_floor("timestamp", 1).alias("second"))
                   .agg(F.count(F.lit(1)).alias("n")))
-    return (per_second.groupBy(F.date_trunc("hour", "second").alias("hour_start"))
+    return (per_second.groupBy(utc_floor("second", 3600).alias("hour_start"))
             .agg(F.sum("n").cast("long").alias("calls"),
                  F.max("n").cast("long").alias("peak_second_calls")))
 
@@ -107,7 +106,7 @@ def peak_call_rate(spark: SparkSession, tables: str) -> DataFrame:
 def distinct_keys_per_hour_approx(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct keys per UTC hour (HyperLogLog++, relative error ``rsd``)."""
     return (valid_records(spark, tables)
-            .groupBy(F.date_trunc("hour", "timestamp").alias("hour_start"))
+            .groupBy(utc_floor("timestamp", 3600).alias("hour_start"))
             .agg(F.approx_count_distinct("value", rsd).cast("double").alias("distinct_keys")))
 
 
@@ -135,10 +134,6 @@ def partition_summary(spark: SparkSession, tables: str) -> DataFrame:
                  F.countDistinct("value").alias("keys")))
 
 
-def _record_ids(spark: SparkSession, tables: str) -> DataFrame:
-    return read_stored_topic(spark, tables, distinct=False).select(*ID).dropDuplicates(ID)
-
-
 def offset_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """Runs of missing offsets inside each partition of the stored topic."""
     return off.offset_gaps(read_stored_topic(spark, tables, distinct=False).select(*ID))
@@ -153,8 +148,3 @@ def late_records(spark: SparkSession, tables: str) -> DataFrame:
     """Records more than a minute older than an earlier record of their partition."""
     recs = read_stored_topic(spark, tables, distinct=False).select(*ID, "timestamp").dropDuplicates(ID)
     return off.late_records(recs)
-
-
-def daily_window(day: dt.date) -> tuple[dt.datetime, dt.datetime]:
-    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
-    return start, start + dt.timedelta(days=1)

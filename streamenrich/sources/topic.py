@@ -8,7 +8,6 @@ twice, so a live source needs no such step.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from streamenrich import schemas
 from streamenrich.operators.common import spread_input

@@ -272,3 +272,15 @@ def test_payload_field_sets(spark, tables, records):
             want[tuple(sorted({k for k, _ in obj}))] += 1
     got = {tuple(r.fields): r.records for r in topic_reports.payload_field_sets(spark, tables).collect()}
     assert got == dict(want)
+
+
+def test_time_buckets_are_utc_in_any_session_zone(spark, tables):
+    names = [topic_reports.peak_call_rate, topic_reports.new_keys_per_day,
+             topic_reports.records_per_minute, lookup_reports.daily_enrichment_totals]
+    utc = [sorted(tuple(r) for r in f(spark, tables).collect()) for f in names]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        other = [sorted(tuple(r) for r in f(spark, tables).collect()) for f in names]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
