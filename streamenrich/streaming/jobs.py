@@ -26,8 +26,8 @@ from streamenrich import schemas
 from streamenrich.operators import dimension as dim
 from streamenrich.operators import messages as msg
 from streamenrich.operators.latest import LATEST_COLUMNS, latest_per_key
-from streamenrich.operators.responses import decode_responses
-from streamenrich.plans.enrichment import ENRICHED_COLUMNS, lookup_calls, recorded_service
+from streamenrich.operators.responses import decode_responses, rejected
+from streamenrich.plans.enrichment import ENRICHED_COLUMNS, lookup_calls, recorded_service, service_lookup
 
 ID = schemas.RECORD_ID
 
@@ -52,34 +52,66 @@ def _start(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
     return writer.start()
 
 
-def enrich_stream(records: DataFrame, tables: str, root: str, checkpoint: str,
-                  distinct: bool = True, available_now: bool = True,
-                  name: str = "enrich") -> StreamingQuery:
+def enrich_stream(records: DataFrame, tables: str | None, root: str, checkpoint: str,
+                  distinct: bool = True, available_now: bool = True, name: str = "enrich",
+                  lookup=None, publish=None) -> StreamingQuery:
     """The deployed job: quarantine invalid payloads, enrich valid ones through the service,
-    write enriched rows and their six-field payloads, and log each batch's latest ok response per
-    key (``read_latest_state`` reduces the log to the state).
+    write enriched rows with their six-field payloads, and log each batch's latest ok response
+    per key (``read_latest_state`` reduces the log to the state).
+
+    ``lookup`` is a lookup step (``plans.enrichment.service_lookup``); by default the recorded
+    service of ``tables``. ``publish(payloads, batch_id)``, when given, also sends each batch's
+    payloads (a ``value`` column) on, for example to the output topic.
     """
     spark = records.sparkSession
     src = records.dropDuplicates(ID) if distinct else records
-    service = recorded_service(spark, tables)
+    if lookup is None:
+        lookup = service_lookup(recorded_service(spark, tables))
 
     def batch(df: DataFrame, batch_id: int) -> None:
         # The batch is read once: its lookups are calls to a service and must not be repeated.
         decoded = msg.decode_messages(df, keep=["payload_text"], distinct=False).persist()
         msg.invalid_messages(decoded).write.mode("overwrite").parquet(
             _batch_path(root, "quarantine", batch_id))
-        valid = msg.valid_messages(decoded).select(*ID, "timestamp", "value")
-        ok = decode_responses(lookup_calls(spark, tables, messages=valid, service=service)).persist()
+        valid = msg.transform_messages(msg.valid_messages(decoded).select(*ID, "timestamp", "value"))
+        calls = lookup(valid).persist()
+        rejected(calls).select(*ID, "value", "outcome", "error").write.mode("overwrite").parquet(
+            _batch_path(root, "rejected", batch_id))
+        ok = decode_responses(calls)
         # Enriched rows carry their six-field payload; the payload column is the topic record value.
         msg.encode_messages(ok).select(*ENRICHED_COLUMNS, "payload").write.mode("overwrite").parquet(
             _batch_path(root, "enriched", batch_id))
-        latest_per_key(ok).write.mode("overwrite").parquet(_batch_path(root, "latest", batch_id))
-        ok.unpersist()
+        written = spark.read.parquet(_batch_path(root, "enriched", batch_id))
+        if publish is not None:
+            publish(written.select(F.col("payload").alias("value")), batch_id)
+        latest_per_key(written.join(valid.select(*ID, "timestamp"), ID)).write.mode(
+            "overwrite").parquet(_batch_path(root, "latest", batch_id))
+        calls.unpersist()
         decoded.unpersist()
 
     return _start(src, batch, checkpoint, name, available_now=available_now)
 
 
+def deploy_enrichment(spark: SparkSession, brokers: str, group_id: str, input_topic: str,
+                      output_topic: str, base_url: str, root: str, checkpoint: str,
+                      max_offsets_per_trigger: int = 100_000) -> StreamingQuery:
+    """Run the job against Kafka and a live HTTP service, publishing payloads to the output topic.
+
+    Kafka returns each offset once, so no copies are removed. Payloads are published at least
+    once: a batch retried after a failure sends its payloads again. Needs the
+    ``spark-sql-kafka-0-10`` package.
+    """
+    from streamenrich.operators.service import HttpTransport
+    from streamenrich.sources.sinks import write_topic
+    from streamenrich.sources.topic import read_kafka_topic
+
+    records = read_kafka_topic(spark, brokers, input_topic, group_id, max_offsets_per_trigger)
+    lookup = service_lookup(base_url=base_url, transport=HttpTransport())
+    return enrich_stream(records, None, root, checkpoint, distinct=False, available_now=False,
+                         name=f"enrich-{input_topic}", lookup=lookup,
+                         publish=lambda payloads, _id: write_topic(payloads, brokers, output_topic))
+
+
 def read_latest_state(spark: SparkSession, root: str) -> DataFrame:
     """Each key's latest ok response over all batches of an ``enrich_stream`` run."""
     return latest_per_key(read_output(spark, root, "latest")).select(*LATEST_COLUMNS)

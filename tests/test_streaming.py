@@ -75,3 +75,6 @@ def test_rerun_on_the_same_checkpoint_adds_nothing(spark, tables):
     assert rows(got) == rows(enrichment.enrich_batch(spark, tables))
     quarantined = jobs.read_output(spark, f"{run}/out", "quarantine")
     assert rows(quarantined) == rows(enrichment.quarantine_messages(spark, tables))
+    assert rows(jobs.read_latest_state(spark, f"{run}/out")) == rows(state_jobs.latest_response(spark, tables))
+    rejected = jobs.read_output(spark, f"{run}/out", "rejected")
+    assert rows(rejected) == rows(enrichment.rejected_lookups(spark, tables).drop("trace_id"))
