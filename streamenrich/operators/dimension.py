@@ -63,3 +63,11 @@ def complete_rows(dim: DataFrame) -> DataFrame:
     for c in RESPONSE_FIELDS:
         cond = cond & F.col(c).isNotNull()
     return dim.filter(cond)
+
+
+def write_keyed_table(dim: DataFrame, folder: str, buckets: int) -> DataFrame:
+    """Write a dimension clustered by key: ``buckets`` files, each holding a hash range of keys in
+    key order. Returns the table read back."""
+    (dim.repartition(buckets, "value").sortWithinPartitions("value")
+     .write.mode("overwrite").parquet(folder))
+    return dim.sparkSession.read.parquet(folder)

@@ -12,6 +12,7 @@ from streamenrich.operators import dimension as dim
 from streamenrich.operators import messages as msg
 from streamenrich.operators.asof import as_of_join
 from streamenrich.plans.enrichment import valid_records
+from streamenrich.session import new_run_dir
 from streamenrich.sources.tables import read_table
 
 ID = schemas.RECORD_ID
@@ -22,9 +23,12 @@ def changes(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "lookup_changes")
 
 
-def dimension_current(spark: SparkSession, tables: str) -> DataFrame:
-    """The current service data: one row per key whose latest change is an upsert."""
-    return dim.current_dimension(changes(spark, tables))
+def dimension_current(spark: SparkSession, tables: str, buckets: int | None = None) -> DataFrame:
+    """The current service data: one row per key whose latest change is an upsert, written as a
+    table clustered by key under the session's checkpoint folder and read back."""
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return dim.write_keyed_table(dim.current_dimension(changes(spark, tables)),
+                                 new_run_dir(spark, "dimension-current"), n)
 
 
 def dimension_as_of(spark: SparkSession, tables: str, instant: dt.datetime = AS_OF) -> DataFrame:
@@ -44,7 +48,7 @@ def enrich_from_table(spark: SparkSession, tables: str) -> DataFrame:
     when its estimated size is under the broadcast threshold and otherwise shuffles both sides,
     with adaptive execution splitting a hot key's partitions.
     """
-    d = dim.complete_rows(dimension_current(spark, tables)).select("value", *schemas.RESPONSE_FIELDS)
+    d = dim.complete_rows(dim.current_dimension(changes(spark, tables))).select("value", *schemas.RESPONSE_FIELDS)
     m = msg.transform_messages(valid_records(spark, tables).select(*ID, "value"))
     return m.join(d, "value").select(*ID, *schemas.ENRICHED_FIELDS)
 
@@ -64,11 +68,11 @@ def enrich_from_table_as_of(spark: SparkSession, tables: str) -> DataFrame:
 def dimension_missing_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Keys that messages ask for but the current dimension lacks, with their message counts."""
     counts = valid_records(spark, tables).groupBy("value").agg(F.count(F.lit(1)).alias("messages"))
-    return counts.join(dimension_current(spark, tables).select("value"), "value", "left_anti")
+    return counts.join(dim.current_dimension(changes(spark, tables)).select("value"), "value", "left_anti")
 
 
 def unused_dimension_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Keys of the current dimension that no valid message carries."""
     keys = valid_records(spark, tables).select("value").distinct()
-    return (dimension_current(spark, tables).join(keys, "value", "left_anti")
+    return (dim.current_dimension(changes(spark, tables)).join(keys, "value", "left_anti")
             .select("value", "changed_at", "change_id"))

@@ -213,3 +213,22 @@ def sink_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
          T.StructField("transformed", T.StringType())]
         + [T.StructField(f.name, f.dataType) for f in schemas.SERVICE_RESPONSE.fields])
     return spark.read.schema(schema).json(folder)
+
+
+def backfill_job(spark: SparkSession, tables: str, output: str) -> dict[str, str]:
+    """Run the backfill and write its outputs under ``output``: ``enriched`` (rows with their
+    six-field payload), ``rejected`` (failed lookups with the logged error) and ``quarantine``
+    (invalid records with their reason). The calls are checkpointed first, so each valid record
+    is looked up once although two outputs read them. Returns the folders written.
+    """
+    from streamenrich.operators.common import materialize
+
+    calls = materialize(lookup_calls(spark, tables, keep=ID + ["timestamp", "value", "headers"]))
+    folders = {name: f"{output}/{name}" for name in ("enriched", "rejected", "quarantine")}
+    msg.encode_messages(decode_responses(calls)).select(*ENRICHED_COLUMNS, "payload") \
+        .write.mode("overwrite").parquet(folders["enriched"])
+    (rejected(calls).withColumn("trace_id", first_header(F.col("headers"), "trace-id"))
+     .select(*ID, "value", "outcome", "error", "trace_id")
+     .write.mode("overwrite").parquet(folders["rejected"]))
+    quarantine_messages(spark, tables).write.mode("overwrite").parquet(folders["quarantine"])
+    return folders
