@@ -24,6 +24,43 @@ from streamenrich.session import ensure_workers_can_import
 _ORDER = ["value", "timestamp", "partition", "offset"]
 
 
+def scan_run(t, ok, own, cached_at, cached_resp, ttl_us: int):
+    """The cache over one key's messages in message order.
+
+    ``t`` holds the times in microseconds, ``ok`` whether each message's call would end ok and
+    ``own`` its response (one row per message). ``cached_at`` and ``cached_resp`` are the cache
+    before the first message (``None`` when empty). Returns which messages the cache serves, the
+    response each is served with, and the cache after the last message.
+    """
+    n = len(t)
+    ok_pos = np.flatnonzero(ok)
+    ok_t = t[ok_pos]
+    # Renewals: positions of the ok calls that refill the cache. Each is the first ok message at
+    # or after the previous renewal's time plus the ttl; Python steps once per renewal.
+    renewals = []
+    j = 0 if cached_at is None else int(np.searchsorted(ok_t, cached_at + ttl_us, "left"))
+    while j < len(ok_pos):
+        renewals.append(ok_pos[j])
+        j = int(np.searchsorted(ok_t, ok_t[j] + ttl_us, "left"))
+    renewals = np.asarray(renewals, dtype=np.int64)
+    k = np.searchsorted(renewals, np.arange(n), "left") - 1
+    has = k >= 0
+    empty = np.iinfo(np.int64).min // 2
+    src_t = np.where(has, t[renewals[np.maximum(k, 0)]] if len(renewals) else 0,
+                     cached_at if cached_at is not None else empty)
+    hit = (has | (cached_at is not None)) & (t < src_t + ttl_us)
+    served = own.copy()
+    from_renewal = np.flatnonzero(hit & has)
+    if len(from_renewal):
+        served[from_renewal] = own[renewals[k[from_renewal]]]
+    from_carry = np.flatnonzero(hit & ~has)
+    if len(from_carry):
+        served[from_carry] = np.asarray(cached_resp, dtype=object)
+    if len(renewals):
+        cached_at, cached_resp = int(t[renewals[-1]]), own[renewals[-1]]
+    return hit, served, cached_at, cached_resp
+
+
 def replay_cache(calls: DataFrame, ttl_seconds: float = 60.0, partitions: int | None = None) -> DataFrame:
     """Add ``from_cache`` and ``called`` to classified calls, and set ``serviceResponse`` to the
     response each message is served with (its own for an ok call, the cached one when served).
@@ -59,35 +96,12 @@ def replay_cache(calls: DataFrame, ttl_seconds: float = 60.0, partitions: int |
             ends = np.r_[starts[1:], m]
             for a, b in zip(starts, ends):
                 key = keys[a]
-                t = ts[a:b]
-                ok_pos = np.flatnonzero(ok[a:b])
-                ok_t = t[ok_pos]
-                # Renewals: positions (within the run) of the ok calls that refill the cache. Each
-                # is the first ok message at or after the previous renewal's time plus the ttl.
-                renewals = []
-                cached_at = carry_at if key == carry_key else None
-                j = 0 if cached_at is None else int(np.searchsorted(ok_t, cached_at + ttl_us, "left"))
-                while j < len(ok_pos):
-                    renewals.append(ok_pos[j])
-                    j = int(np.searchsorted(ok_t, ok_t[j] + ttl_us, "left"))
-                renewals = np.asarray(renewals, dtype=np.int64)
-                idx = np.arange(b - a)
-                k = np.searchsorted(renewals, idx, "left") - 1
-                has = k >= 0
-                src_t = np.where(has, t[renewals[np.maximum(k, 0)]] if len(renewals) else 0,
-                                 cached_at if cached_at is not None else np.iinfo(np.int64).min // 2)
-                hit = (has | (cached_at is not None)) & (t < src_t + ttl_us)
-                from_cache[a:b] = hit
-                from_renewal = np.flatnonzero(hit & has)
-                if len(from_renewal):
-                    served[a + from_renewal] = own[a + renewals[k[from_renewal]]]
-                from_carry = np.flatnonzero(hit & ~has)
-                if len(from_carry):
-                    served[a + from_carry] = np.asarray(carry_resp, dtype=object)
-                if len(renewals):
-                    carry_key, carry_at, carry_resp = key, t[renewals[-1]], own[a + renewals[-1]]
-                elif key != carry_key:
+                if key != carry_key:
                     carry_key, carry_at, carry_resp = key, None, None
+                hit, srv, carry_at, carry_resp = scan_run(
+                    ts[a:b], ok[a:b], own[a:b], carry_at, carry_resp, ttl_us)
+                from_cache[a:b] = hit
+                served[a:b] = srv
             for jx, c in enumerate(resp_cols):
                 pdf[c] = pd.Series(served[:, jx], index=pdf.index)
             pdf["from_cache"] = from_cache
@@ -97,3 +111,37 @@ def replay_cache(calls: DataFrame, ttl_seconds: float = 60.0, partitions: int |
     out = ordered.mapInPandas(scan, out_schema)
     return out.select(*[c for c in out.columns if c not in resp_cols],
                       F.struct(*[F.col("_r_" + f).alias(f) for f in fields]).alias("serviceResponse"))
+
+
+def cache_state_update(ttl_seconds: float, fields: list[str]):
+    """The function of ``applyInPandasWithState`` that applies the cache to one key's messages of
+    a micro-batch, keeping the cache (time and response) as the key's state between batches.
+
+    Micro-batches must arrive in message order; within one, a key's messages are sorted first.
+    """
+    ttl_us = int(ttl_seconds * 1_000_000)
+    resp_cols = ["_r_" + f for f in fields]
+
+    def update(key, pdfs, state):
+        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(
+            ["timestamp", "partition", "offset"], kind="stable").reset_index(drop=True)
+        cached_at, cached_resp = None, None
+        if state.exists:
+            saved = state.get
+            cached_at, cached_resp = saved[0], np.asarray(saved[1:], dtype=object)
+        ts = pdf["timestamp"].to_numpy().astype("datetime64[us]").astype("int64")
+        own = pdf[resp_cols].astype(object).to_numpy()
+        hit, served, cached_at, cached_resp = scan_run(
+            ts, (pdf["outcome"] == "ok").to_numpy(), own, cached_at, cached_resp, ttl_us)
+        if cached_at is not None:
+            ints = [None if pd.isna(v) else int(v) for v in cached_resp[:2]]
+            texts = [None if v is None or (isinstance(v, float) and np.isnan(v)) else str(v)
+                     for v in cached_resp[2:]]
+            state.update((int(cached_at), *ints, *texts))
+        for jx, c in enumerate(resp_cols):
+            pdf[c] = pd.Series(served[:, jx], index=pdf.index)
+        pdf["from_cache"] = hit
+        pdf["called"] = ~hit
+        yield pdf
+
+    return update

@@ -106,3 +106,22 @@ def records_per_minute(spark: SparkSession, tables: str) -> DataFrame:
     _run_with_restart(spark, staged, lambda: jobs.records_per_minute(
         stream(), f"{run}/out", f"{run}/checkpoint"))
     return jobs.read_final_counts(spark, f"{run}/out", ["window_start"])
+
+
+def _staged_time_halves(df: DataFrame, folder: str) -> list[Callable[[], None]]:
+    """Two halves cut at the middle of the time span, so that the second is later throughout."""
+    bounds = df.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
+    cut = ((bounds[0] or 0) + (bounds[1] or 0)) // 2
+    halves = [df.filter(F.unix_micros("timestamp") < cut), df.filter(F.unix_micros("timestamp") >= cut)]
+    return [lambda p=p, i=i: p.repartition(FILES_PER_HALF).write.parquet(f"{folder}/half={i}")
+            for i, p in enumerate(halves)]
+
+
+def enrich_cached_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The response cache as streaming state, over a replay of the topic in time order."""
+    run = new_run_dir(spark, "enrich-cached-stream")
+    source = f"{run}/source"
+    staged = _staged_time_halves(read_stored_topic(spark, tables, distinct=False), source)
+    _run_with_restart(spark, staged, lambda: jobs.enrich_cached_stream(
+        _file_stream(spark, source), tables, f"{run}/out", f"{run}/checkpoint"))
+    return jobs.read_output(spark, f"{run}/out", "cached").drop("called")

@@ -20,6 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from streamenrich import schemas
@@ -239,3 +240,44 @@ def read_final_counts(spark: SparkSession, root: str, keys: list[str]) -> DataFr
     rest = [c for c in log.columns if c not in keys and c != "batch_id"]
     return (log.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col("batch_id")).alias("_w"))
             .select(*keys, *[F.col("_w")[c].alias(c) for c in rest]))
+
+
+def enrich_cached_stream(records: DataFrame, tables: str | None, root: str, checkpoint: str,
+                         ttl_seconds: float = 60.0, distinct: bool = True,
+                         available_now: bool = True, lookup=None,
+                         name: str = "enrich-cached") -> StreamingQuery:
+    """Enrichment behind a per-key response cache kept as streaming state between micro-batches.
+
+    Each key's cache (time and response of its last ok call) is the key's state in
+    ``applyInPandasWithState``. Micro-batches must arrive in message order, as a broker delivers
+    a time-ordered topic; each batch writes the rows served from the cache or by an ok call.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from streamenrich.operators.cache import cache_state_update
+
+    spark = records.sparkSession
+    src = records.dropDuplicates(ID) if distinct else records
+    if lookup is None:
+        lookup = service_lookup(recorded_service(spark, tables))
+    valid = msg.transform_messages(
+        msg.valid_messages(msg.decode_messages(src, distinct=False)).select(*ID, "timestamp", "value"))
+    calls = lookup(valid)
+    fields = list(schemas.RESPONSE_FIELDS)
+    flat = calls.select(*ID, "timestamp", "value", "transformed", "outcome",
+                        *[F.col("serviceResponse")[f].alias("_r_" + f) for f in fields])
+    out_schema = T.StructType(flat.schema.fields + [
+        T.StructField("from_cache", T.BooleanType()), T.StructField("called", T.BooleanType())])
+    state_schema = T.StructType([T.StructField("cached_at", T.LongType())] + [
+        T.StructField("_r_" + f.name, f.dataType) for f in schemas.SERVICE_RESPONSE.fields])
+    served = flat.groupBy("value").applyInPandasWithState(
+        cache_state_update(ttl_seconds, fields), out_schema, state_schema, "append",
+        GroupStateTimeout.NoTimeout)
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        kept = df.filter(F.col("from_cache") | (F.col("outcome") == "ok"))
+        kept.select(*ID, "value", "transformed", *[F.col("_r_" + f).alias(f) for f in fields],
+                    "from_cache", "called").write.mode("overwrite").parquet(
+            _batch_path(root, "cached", batch_id))
+
+    return _start(served, batch, checkpoint, name, available_now=available_now)

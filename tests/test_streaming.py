@@ -78,3 +78,8 @@ def test_rerun_on_the_same_checkpoint_adds_nothing(spark, tables):
     assert rows(jobs.read_latest_state(spark, f"{run}/out")) == rows(state_jobs.latest_response(spark, tables))
     rejected = jobs.read_output(spark, f"{run}/out", "rejected")
     assert rows(rejected) == rows(enrichment.rejected_lookups(spark, tables).drop("trace_id"))
+
+
+def test_cache_as_streaming_state_equals_batch(spark, tables):
+    assert rows(stream_jobs.enrich_cached_stream(spark, tables)) == rows(
+        state_jobs.enrich_cached(spark, tables))
