@@ -35,16 +35,19 @@ def with_columns_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return packed.select(*df.columns, F.inline(F.array(F.col("_once"))))
 
 
-def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread_input(df: DataFrame, min_partitions: int | None = None,
+                 keys: list[str] | None = None) -> DataFrame:
     """Spread rows over the cores when a scan yields fewer splits than there are cores.
 
     A parquet row group cannot be split, so a small table may be read by a single task. Large
-    inputs already have many splits and pass through unchanged, with no extra shuffle.
+    inputs already have many splits and pass through unchanged, with no extra shuffle. With
+    ``keys`` the rows are hash-partitioned on them, so that a later step grouping by those keys
+    (removing copies of a record, for example) needs no exchange of its own.
     """
     spark = df.sparkSession
     want = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
+        return df.repartition(want, *keys) if keys else df.repartition(want)
     return df
 
 

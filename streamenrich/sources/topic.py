@@ -22,7 +22,8 @@ def distinct_records(records: DataFrame) -> DataFrame:
 def read_stored_topic(spark: SparkSession, folder: str, name: str = "topic_records",
                       distinct: bool = True) -> DataFrame:
     """Read a stored topic with the record schema (declared, never inferred)."""
-    df = spread_input(spark.read.schema(schemas.TOPIC_RECORD).parquet(table_path(folder, name)))
+    df = spread_input(spark.read.schema(schemas.TOPIC_RECORD).parquet(table_path(folder, name)),
+                      keys=schemas.RECORD_ID)
     return distinct_records(df) if distinct else df
 
 
