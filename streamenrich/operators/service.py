@@ -42,14 +42,48 @@ class _NoRedirect(urllib.request.HTTPRedirectHandler):
 
 
 class HttpTransport:
-    """Plain HTTP GET without redirects, auth or body; the socket timeout is the deadline."""
+    """HTTP GET without redirects, auth or body, reusing connections within a task.
 
-    def __init__(self):
+    With ``requests`` installed, each task keeps one session whose pool holds ``pool_size``
+    connections (the in-flight limit), so calls to the service reuse open connections; otherwise
+    each call opens its own with ``urllib``. The timeout bounds each socket operation; the call
+    operator enforces the deadline of the whole call.
+    """
+
+    def __init__(self, pool_size: int = 100):
+        self.pool_size = pool_size
+        self._session = None
         self._opener = None
+        self._lock = threading.Lock()
+
+    def _requests_session(self):
+        try:
+            import requests
+            from requests.adapters import HTTPAdapter
+        except ImportError:
+            return None
+        session = requests.Session()
+        adapter = HTTPAdapter(pool_connections=1, pool_maxsize=self.pool_size, max_retries=0)
+        session.mount("http://", adapter)
+        session.mount("https://", adapter)
+        return session
 
     def fetch(self, url: str, timeout: float, row=None):
-        if self._opener is None:
-            self._opener = urllib.request.build_opener(_NoRedirect)
+        with self._lock:
+            if self._session is None and self._opener is None:
+                self._session = self._requests_session()
+                if self._session is None:
+                    self._opener = urllib.request.build_opener(_NoRedirect)
+        if self._session is not None:
+            import requests
+
+            try:
+                resp = self._session.get(url, timeout=timeout, allow_redirects=False)
+            except requests.Timeout as e:
+                raise TimeoutError(str(e)) from e
+            except requests.RequestException as e:
+                raise OSError(str(e)) from e
+            return resp.status_code, resp.text
         try:
             with self._opener.open(url, timeout=timeout) as resp:
                 return resp.status, resp.read().decode("utf-8", errors="replace")
@@ -60,9 +94,14 @@ class HttpTransport:
             if isinstance(e.reason, TimeoutError):
                 raise TimeoutError(str(e)) from e
             raise OSError(str(e)) from e
+        except TimeoutError:
+            raise
 
     def __getstate__(self):
-        return {"_opener": None}
+        return {"pool_size": self.pool_size}
+
+    def __setstate__(self, state):
+        self.__init__(state["pool_size"])
 
 
 def _ordered_calls(urls, rows, transport, timeout: float, capacity: int):

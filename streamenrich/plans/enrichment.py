@@ -16,7 +16,7 @@ from streamenrich.functions.payloads import first_header
 from streamenrich.operators import messages as msg
 from streamenrich.operators.responses import classify_responses, decode_responses, rejected
 from streamenrich.operators.service import (
-    RecordedService, attach_recorded_answers, call_service, recorded_answers_index)
+    HttpTransport, RecordedService, attach_recorded_answers, call_service, recorded_answers_index)
 from streamenrich.sources.tables import read_table
 from streamenrich.sources.topic import read_stored_topic
 
@@ -78,7 +78,8 @@ def service_lookup(service=None, base_url: str = BASE_URL, transport=None,
 
     def lookup(msgs: DataFrame) -> DataFrame:
         rows = attach_recorded_answers(msgs, index=service) if service is not None else msgs
-        t = transport if transport is not None else (RecordedService() if service is not None else None)
+        t = transport if transport is not None else (
+            RecordedService() if service is not None else HttpTransport(pool_size=capacity))
         calls = call_service(rows, base_url, t, timeout=timeout, capacity=capacity, partitions=partitions)
         return classify_responses(calls.drop(*[c for c in ("answer_status", "answer_body") if c in calls.columns]))
 

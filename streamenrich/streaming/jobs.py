@@ -106,7 +106,7 @@ def deploy_enrichment(spark: SparkSession, brokers: str, group_id: str, input_to
     from streamenrich.sources.topic import read_kafka_topic
 
     records = read_kafka_topic(spark, brokers, input_topic, group_id, max_offsets_per_trigger)
-    lookup = service_lookup(base_url=base_url, transport=HttpTransport())
+    lookup = service_lookup(base_url=base_url, transport=HttpTransport(pool_size=100))
     return enrich_stream(records, None, root, checkpoint, distinct=False, available_now=False,
                          name=f"enrich-{input_topic}", lookup=lookup,
                          publish=lambda payloads, _id: write_topic(payloads, brokers, output_topic))
