@@ -48,19 +48,20 @@ def commit_rewinds(commits: DataFrame) -> DataFrame:
 def consumer_lag(commits: DataFrame, record_ids: DataFrame) -> DataFrame:
     """How far each group is behind the end of each partition it has committed in.
 
-    ``record_ids`` holds one row per stored record (topic, partition, offset).
+    ``record_ids`` holds one row per stored record (topic, partition, offset). The groups'
+    positions (one row per group and partition, so bounded by the topic's partition count times
+    the number of groups) are broadcast to the records, and one aggregate, combined on the map side,
+    gives each partition's end and each group's backlog in a single pass over the records.
     """
     pos = latest_commits(commits).select(*COMMIT_KEY, "committed_offset")
-    ends = record_ids.groupBy(*PARTITION).agg((F.max("offset") + 1).alias("end_offset"))
-    backlog = (record_ids.join(pos, PARTITION)
-               .filter(F.col("offset") >= F.col("committed_offset"))
-               .groupBy(*COMMIT_KEY).agg(F.count(F.lit(1)).alias("backlog_records")))
-    return (pos.join(ends, PARTITION, "left")
-            .join(backlog, COMMIT_KEY, "left")
-            .select(*COMMIT_KEY, "committed_offset",
-                    F.coalesce(F.col("end_offset"), F.lit(0)).cast("long").alias("end_offset"),
-                    F.greatest(F.coalesce(F.col("end_offset"), F.lit(0)) - F.col("committed_offset"),
-                               F.lit(0)).cast("long").alias("lag"),
+    per = (record_ids.join(F.broadcast(pos), PARTITION)
+           .groupBy(*COMMIT_KEY)
+           .agg((F.max("offset") + 1).alias("end_offset"),
+                F.count(F.when(F.col("offset") >= F.col("committed_offset"), 1)).alias("backlog_records")))
+    end = F.coalesce(F.col("end_offset"), F.lit(0)).cast("long")
+    return (pos.join(per, COMMIT_KEY, "left")
+            .select(*COMMIT_KEY, "committed_offset", end.alias("end_offset"),
+                    F.greatest(end - F.col("committed_offset"), F.lit(0)).cast("long").alias("lag"),
                     F.coalesce(F.col("backlog_records"), F.lit(0)).cast("long").alias("backlog_records")))
 
 
