@@ -86,3 +86,50 @@ def test_flatten_and_keep_latest(spark):
 def test_repeated_key_is_called_every_time(spark):
     enriched, _ = run(spark, [1, 1, 1])
     assert enriched.count() == 3
+
+
+class OffsetStub:
+    """A made-up service whose answer depends on the calling row's offset (passed with the call)."""
+
+    def __init__(self, answers):
+        self.answers = answers
+
+    def fetch(self, url, timeout, row=None):
+        return self.answers[row["offset"]]
+
+
+def _body(n):
+    return f'{{"someIntData1": {n}, "someIntData2": {n}, "someStringData1": "s{n}", "someStringData2": "t{n}"}}'
+
+
+def _calls(spark, keys, answers):
+    from streamenrich.operators.responses import classify_responses, decode_responses
+    from streamenrich.operators.service import call_service
+
+    from streamenrich.operators import messages as msg
+
+    msgs = msg.transform_messages(msg.valid_messages(msg.decode_messages(records(spark, keys))).select(
+        "topic", "partition", "offset", "timestamp", "value"))
+    calls = call_service(msgs, "http://service.invalid", OffsetStub(answers), row_columns=["offset"])
+    return decode_responses(classify_responses(calls))
+
+
+def test_repeated_key_gets_each_answer_and_the_last_is_kept(spark):
+    ok = _calls(spark, [1, 1], {0: (200, _body(10)), 1: (200, _body(20))})
+    assert sorted(r.someIntData1 for r in ok.collect()) == [10, 20]
+    (state,) = latest_per_key(ok).collect()
+    assert state.someIntData1 == 20
+
+
+def test_a_later_failure_leaves_the_state(spark):
+    ok = _calls(spark, [1, 1], {0: (200, _body(10)), 1: (500, "Internal Server Error")})
+    assert [r.someIntData1 for r in ok.collect()] == [10]
+    (state,) = latest_per_key(ok).collect()
+    assert state.someIntData1 == 10
+
+
+def test_every_lookup_failing_gives_no_rows_with_the_full_schema(spark):
+    enriched, rejects = run(spark, [1, 2], {"1": NOT_FOUND, "2": SERVER_ERROR})
+    assert enriched.count() == 0 and rejects.count() == 2
+    assert enriched.columns == ["topic", "partition", "offset", "value", "transformed", "someIntData1",
+                                "someIntData2", "someStringData1", "someStringData2"]
