@@ -90,3 +90,15 @@ def test_call_service_empty_input_keeps_schema(spark):
     out = call_service(df, "http://service.invalid", SleepyTransport({}))
     assert out.columns == ["seq", "value", "url", "status", "body", "timed_out"]
     assert out.count() == 0
+
+
+def test_calls_can_be_partitioned_by_key(spark):
+    from pyspark.sql import functions as F
+
+    keys = [k % 5 for k in range(40)]
+    df = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "seq long, value int")
+    out = call_service(df, "http://service.invalid", SleepyTransport({}), partitions=3, by_key=True)
+    tasks = out.withColumn("task", F.spark_partition_id()).groupBy("value").agg(
+        F.countDistinct("task").alias("n")).collect()
+    assert len(tasks) == 5 and all(r.n == 1 for r in tasks)
+    assert out.count() == 40
