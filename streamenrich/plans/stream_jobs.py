@@ -17,7 +17,7 @@ from streamenrich import schemas
 from streamenrich.operators import dimension as dim
 from streamenrich.session import new_run_dir
 from streamenrich.sources.tables import read_table
-from streamenrich.sources.topic import read_stored_topic
+from streamenrich.sources.topic import read_stored_topic, read_topic_files_stream
 from streamenrich.streaming import jobs
 
 FILES_PER_HALF = 4
@@ -53,8 +53,7 @@ def _topic_replay(spark: SparkSession, tables: str, name: str):
 
 
 def _file_stream(spark: SparkSession, folder: str, schema=schemas.TOPIC_RECORD) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", str(FILES_PER_BATCH))
-            .option("recursiveFileLookup", "true").parquet(folder))
+    return read_topic_files_stream(spark, folder, FILES_PER_BATCH, schema)
 
 
 def enrich_stream(spark: SparkSession, tables: str) -> DataFrame:
