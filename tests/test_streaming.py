@@ -83,3 +83,27 @@ def test_rerun_on_the_same_checkpoint_adds_nothing(spark, tables):
 def test_cache_as_streaming_state_equals_batch(spark, tables):
     assert rows(stream_jobs.enrich_cached_stream(spark, tables)) == rows(
         state_jobs.enrich_cached(spark, tables))
+
+
+def test_dimension_stream_keeps_the_winning_change_whatever_the_arrival_order(spark):
+    import datetime as dt
+
+    from streamenrich import schemas
+
+    t = dt.datetime(2026, 3, 1)
+    # Made-up change log: key 1 is deleted after its upsert, but the delete arrives first;
+    # key 2 gets two upserts at the same time, told apart by change_id.
+    first = [(3, 1, "delete", t + dt.timedelta(hours=2), None, None, None, None),
+             (5, 2, "upsert", t, 20, 21, "b", "c")]
+    second = [(1, 1, "upsert", t + dt.timedelta(hours=1), 10, 11, "x", "y"),
+              (4, 2, "upsert", t, 40, 41, "d", "e"),
+              (1, 1, "upsert", t + dt.timedelta(hours=1), 10, 11, "x", "y")]
+    run = new_run_dir(spark, "dimension-order-test")
+    for i, part in enumerate([first, second]):
+        spark.createDataFrame(part, schemas.LOOKUP_CHANGE).write.parquet(f"{run}/source/half={i}")
+        q = jobs.dimension_stream(stream_jobs._file_stream(spark, f"{run}/source", schemas.LOOKUP_CHANGE),
+                                  f"{run}/out", f"{run}/checkpoint")
+        q.awaitTermination()
+        assert q.exception() is None
+    got = {r.value: (r.someIntData1, r.change_id) for r in jobs.read_dimension(spark, f"{run}/out").collect()}
+    assert got == {2: (20, 5)}
