@@ -37,3 +37,22 @@ def test_numbering_equals_a_global_row_number(spark):
     got = {r.id: r.seq for r in number_rows(df, ["ts", "id"], "ts", bucket_seconds=600).collect()}
     want = {r.id: r.n for r in df.withColumn("n", F.row_number().over(Window.orderBy("ts", "id"))).collect()}
     assert got == want
+
+
+def test_offset_helpers_carry_across_small_chunks(spark):
+    from streamenrich.operators.ordering import max_before, next_after
+
+    rnd = random.Random(3)
+    # Made-up partitions with gaps in their offsets and times that jump back now and then.
+    rows = [(p, o, T0 + dt.timedelta(seconds=o * 10 - (600 if rnd.random() < 0.1 else 0)))
+            for p in range(3) for o in range(0, 500) if rnd.random() < 0.8]
+    df = spark.createDataFrame(rows, "partition int, offset long, ts timestamp")
+    chunk = F.floor(F.col("offset") / 7)
+    got = {(r.partition, r.offset): (r.m, r.n) for r in
+           next_after(max_before(df, ["partition"], "offset", chunk, "ts", "m"),
+                      ["partition"], "offset", chunk, "n").collect()}
+    w = Window.partitionBy("partition").orderBy("offset")
+    want = df.select("partition", "offset",
+                     F.max("ts").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("m"),
+                     F.lead("offset").over(w).alias("n"))
+    assert got == {(r.partition, r.offset): (r.m, r.n) for r in want.collect()}
