@@ -34,3 +34,25 @@ def test_as_of_join_matches_brute_force(spark, vs, rs, bucket):
                                                      bucket_seconds=bucket, prefix="v_").collect()}
     assert len(got) == len(rs)
     assert got == {i: brute(vs, k, t) for i, (k, t) in enumerate(rs)}
+
+
+def test_joins_without_broadcast_give_the_same_rows(spark):
+    from collections import Counter
+
+    from streamenrich.plans import dimension_reports, enrichment
+    from tests.conftest import odd_tables
+
+    tables = odd_tables()
+    names = [enrichment.enrich_batch, dimension_reports.enrich_from_table_as_of]
+    broadcast = [Counter(tuple(r) for r in f(spark, tables).collect()) for f in names]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = enrichment.enrich_batch(spark, tables)
+        plan.collect()
+        assert "SortMergeJoin" in plan._jdf.queryExecution().executedPlan().toString()
+        shuffled = [Counter(tuple(r) for r in f(spark, tables).collect()) for f in names]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert shuffled == broadcast
