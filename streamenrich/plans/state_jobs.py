@@ -188,12 +188,11 @@ def resume_job(spark: SparkSession, tables: str, output: str, commits_out: str,
     """Resume the group: write its enriched rows, then its new end offsets (after the output)."""
     starts = off.start_offsets(read_table(spark, tables, "offset_commits"), group_id)
     raw = off.records_from(read_stored_topic(spark, tables, distinct=False), starts)
-    raw.select(*ID).write.mode("overwrite").parquet(output + "/_input_ids")
-    ids = spark.read.parquet(output + "/_input_ids")
     msgs = valid_records(spark, tables, keep=["timestamp"], records=raw)
     decode_responses(lookup_calls(spark, tables, messages=msgs)).select(*ENRICHED_COLUMNS) \
         .write.mode("overwrite").parquet(output + "/enriched")
-    commit_end_offsets(ids, group_id, dt.datetime.now(dt.timezone.utc)) \
+    # Commit only once the output is written: every record read, invalid ones included, is done.
+    commit_end_offsets(raw.select(*ID), group_id, dt.datetime.now(dt.timezone.utc)) \
         .write.mode("append").parquet(commits_out)
 
 
