@@ -57,8 +57,9 @@ def enrich_stream(records: DataFrame, tables: str | None, root: str, checkpoint:
                   distinct: bool = True, available_now: bool = True, name: str = "enrich",
                   lookup=None, publish=None) -> StreamingQuery:
     """The deployed job: quarantine invalid payloads, enrich valid ones through the service,
-    write enriched rows with their six-field payloads, and log each batch's latest ok response
-    per key (``read_latest_state`` reduces the log to the state).
+    write enriched rows with their six-field payloads and the rejected lookups with their errors,
+    and log each batch's latest ok response per key (``read_latest_state`` reduces the log to the
+    state). Each output is a folder of per-batch folders under ``root``, read with ``read_output``.
 
     ``lookup`` is a lookup step (``plans.enrichment.service_lookup``); by default the recorded
     service of ``tables``. ``publish(payloads, batch_id)``, when given, also sends each batch's
