@@ -23,8 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamenrich.llm.text import read_documents
-from streamenrich.operators.common import materialize
+from streamenrich.llm.text import read_documents, stored
 from streamenrich.session import ensure_workers_can_import
 
 #: Words of a passage that counts as repeated.
@@ -161,17 +160,17 @@ def build_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def repeated_suffixes(texts: DataFrame) -> DataFrame:
     """``doc_id, version, first, count``: stretches of suffixes whose first words occur elsewhere too."""
     place = ["doc_id", "version", "first", "count"]
-    found = materialize(find_stretches(texts))
+    found = stored(find_stretches(texts), "stretches")
     groups = found.groupBy("prefix").agg(F.count("*").alias("n"), (F.min("span") != F.max("span")).alias("differ"))
     shared = found.join(groups.filter("n > 1").drop("n"), "prefix")
     equal = shared.filter("not differ").select(*place)
-    differing = materialize(shared.filter("differ").drop("differ"))
+    differing = stored(shared.filter("differ").drop("differ"), "stretches")
     kinds = differing.groupBy("prefix", "span").agg(
         F.count("*").alias("copies"), F.min(F.struct(*place)).alias("one"))
     copied = differing.join(kinds.filter("copies > 1").select("prefix", "span"), ["prefix", "span"], "left_semi")
     sizes = kinds.groupBy("prefix").agg((F.count("*") > GROUP_SIZE).alias("large"))
     wanted = kinds.join(sizes, "prefix").select("one.*", "prefix", (F.col("copies") == 1).alias("single"), "large")
-    suffixes = materialize(fetch_suffixes(texts, wanted))
+    suffixes = stored(fetch_suffixes(texts, wanted), "suffixes")
     trees = (suffixes.filter("words is not null").repartition("prefix").sortWithinPartitions("prefix")
              .mapInArrow(build_subtrees, "doc_id long, version long, first long"))
     nodes = suffixes.filter("words is null")

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamenrich.session import new_run_dir
+
 SPACES = r"[ \t-\r]+"
 
 #: The most frequent function words of the languages of the corpus, in lower case.
@@ -26,6 +28,16 @@ def read_documents(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/documents.parquet")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df``, written once as Parquet under the session's checkpoint folder and read from there.
+
+    For wide results with many rows: the columns are compressed, unlike those of a checkpoint.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def whole(text: Column | str) -> Column:
     """The text, or an empty one for a null."""
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
