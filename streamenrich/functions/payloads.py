@@ -1,9 +1,8 @@
 """Strict decoding of message payloads and service bodies, and the job's texts.
 
-Spark's ``from_json`` is looser than a schema of required fields: it turns missing fields into
-nulls, coerces numbers into strings, takes the last of repeated names and may accept single
-quotes. The checks here use the variant type instead, which keeps each JSON value's own type,
-rejects repeated names and parses the standard grammar only.
+``from_json`` turns missing fields into nulls, coerces values to the type asked for and takes the last of
+repeated names. The checks here therefore read the fields as variants, which keep each value's own JSON
+type, count the names of required fields, and allow the standard grammar only.
 """
 
 from __future__ import annotations
@@ -14,6 +13,13 @@ from pyspark.sql import functions as F
 # Variant type names that a JSON integer literal (no fraction, no exponent) parses to.
 _INTEGRAL = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
+# Required fields of a service body.
+INTEGERS = ("someIntData1", "someIntData2")
+TEXTS = ("someStringData1", "someStringData2")
+
+# Only what the JSON standard allows; a text that breaks it is kept in the column ``_broken``.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_broken"}
+
 # Reasons for an invalid message, in the order they are tested.
 REASONS = ["null", "empty", "not_object", "missing_value", "bad_value"]
 
@@ -40,27 +46,21 @@ def message_facts(payload: Column | str) -> dict[str, Column]:
     """
     raw = _col(payload)
     text = raw.cast("string")
-    parsed = F.try_parse_json(text)
-    field = F.try_variant_get(parsed, "$.value", "variant")
-    keys = F.json_object_keys(text)
-    # Only a text that fails to parse needs its names listed: an object with a repeated name
-    # fails to parse too, and is told apart from malformed text by its names.
-    value_names = F.when(parsed.isNull() & keys.isNotNull(),
-                         F.size(F.filter(keys, lambda k: k == "value")))
+    read = F.from_json(text, "value variant, _broken string", _STRICT)
+    names = F.filter(F.json_object_keys(text), lambda k: k == "value")
     return {
         "_f_null": raw.isNull(),
         "_f_blank": F.regexp_like(text, F.lit(r"^[ \t\r\n]*$")),
         "_f_utf8": F.is_valid_utf8(raw),
-        "_f_parsed": parsed.isNotNull(),
+        "_f_parsed": read.isNotNull() & read["_broken"].isNull(),
         "_f_object": F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{")),
-        "_f_quoted": F.regexp_like(text, F.lit(r'^[ \t\r\n]*\{[ \t\r\n]*(\}|")')),
-        "_f_names": value_names,
-        "_f_type": F.schema_of_variant(field),
-        "_f_int": F.try_variant_get(field, "$", "int"),
+        "_f_names": F.size(names),
+        "_f_type": F.schema_of_variant(read["value"]),
+        "_f_int": F.try_variant_get(read["value"], "$", "int"),
     }
 
 
-_FACTS = ["null", "blank", "utf8", "parsed", "object", "quoted", "names", "type", "int"]
+_FACTS = ["null", "blank", "utf8", "parsed", "object", "names", "type", "int"]
 
 
 def message_code(facts_prefix: str = "_f_") -> Column:
@@ -93,10 +93,8 @@ def message_code_from(facts: dict[str, Column]) -> Column:
         F.when(f("null"), F.lit(1))
         .when(f("blank"), F.lit(2))
         .when(~f("utf8"), F.lit(3))
-        .when(~f("parsed") & (f("names").isNull() | ~f("quoted")), F.lit(3))
-        .when(f("parsed") & ~f("object"), F.lit(3))
-        .when(~f("parsed") & (f("names") == 0), F.lit(4))
-        .when(~f("parsed"), F.lit(5))
+        .when(~f("parsed") | ~f("object"), F.lit(3))
+        .when(f("names") > 1, F.lit(5))
         .when(f("type").isNull() | (f("type") == F.lit("VOID")), F.lit(4))
         .when(~f("type").isin(_INTEGRAL) | f("int").isNull(), F.lit(5))
         .otherwise(F.lit(0))
@@ -118,23 +116,21 @@ def body_facts(body: Column | str) -> dict[str, Column]:
     Put them in one projection and build the response with ``response_from`` in the next.
     """
     b = _col(body)
-    # Wrapping the text in brackets makes any text after the object a syntax error; a second
-    # element means the body held more than one value.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]")))
-    obj = F.try_variant_get(wrapped, "$[0]", "variant")
+    names = [*INTEGERS, *TEXTS]
+    response = "struct<" + ",".join(n + ":variant" for n in names) + ">"
+    # The body must hold one value and nothing else. It is read once as an array's only element and once
+    # as an object's only field: what closes or continues one of them early is an error in the other.
+    listed = F.from_json(F.concat(F.lit("["), b, F.lit("]")), f"array<{response}>", _STRICT)
+    inside = F.from_json(F.concat(F.lit('{"body":'), b, F.lit("}")), f"body {response}, _broken string", _STRICT)
+    keys = F.json_object_keys(b)
     facts = {
-        "_b_parsed": wrapped.isNotNull(),
-        "_b_single": F.try_variant_get(wrapped, "$[1]", "variant").isNull(),
-        "_b_closed": F.regexp_like(b, F.lit(r"\}[ \t\r\n]*$")),
+        "_b_single": (F.size(listed) == 1) & inside["_broken"].isNull() & F.regexp_like(b, F.lit(r"^[ \t\r\n]*\{")),
+        "_b_once": F.size(F.filter(keys, lambda k: k.isin(names))) == len(names),
     }
-    for name in ("someIntData1", "someIntData2"):
-        v = F.try_variant_get(obj, "$." + name, "variant")
-        facts["_b_t_" + name] = F.schema_of_variant(v)
-        facts["_b_v_" + name] = F.try_variant_get(v, "$", "int")
-    for name in ("someStringData1", "someStringData2"):
-        v = F.try_variant_get(obj, "$." + name, "variant")
+    for name in names:
+        v = inside["body"][name]
         facts["_b_t_" + name] = F.schema_of_variant(v)
-        facts["_b_v_" + name] = F.try_variant_get(v, "$", "string")
+        facts["_b_v_" + name] = F.try_variant_get(v, "$", "int" if name in INTEGERS else "string")
     return facts
 
 
@@ -146,13 +142,12 @@ def response_from(facts: dict[str, Column]) -> Column:
     strings, each name once and with its exact case. Extra fields and field order do not matter.
     Strings keep their exact unescaped text. (A non-object has none of the four fields.)
     """
-    ok = facts["_b_parsed"] & facts["_b_single"] & facts["_b_closed"]
-    for name in ("someIntData1", "someIntData2"):
+    ok = facts["_b_single"] & facts["_b_once"]
+    for name in INTEGERS:
         ok = ok & facts["_b_t_" + name].isin(_INTEGRAL) & facts["_b_v_" + name].isNotNull()
-    for name in ("someStringData1", "someStringData2"):
+    for name in TEXTS:
         ok = ok & (facts["_b_t_" + name] == F.lit("STRING")) & facts["_b_v_" + name].isNotNull()
-    return F.when(ok, F.struct(*[facts["_b_v_" + n].alias(n) for n in
-                                 ("someIntData1", "someIntData2", "someStringData1", "someStringData2")]))
+    return F.when(ok, F.struct(*[facts["_b_v_" + n].alias(n) for n in [*INTEGERS, *TEXTS]]))
 
 
 def response_body(body: Column | str) -> Column:

@@ -1,83 +1,50 @@
 """As-of join: attach to each row the version of its key that was current at the row's time.
 
-Spark has no as-of join, so it is built from an equi-join and a range condition. Each version of
-the right side becomes an interval [from, next version's from) of its key. Intervals are cut into
-fixed time buckets, and a row meets only the intervals of its own key and bucket, so the number of
-candidates per row is the number of versions overlapping one bucket, whatever the row count. The
-join is an ordinary equi-join on (key, bucket): Spark may broadcast the interval side when its
-estimate is under ``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles both sides, with
-adaptive execution splitting a hot key's partitions on the row side.
+Spark has no as-of join, so versions and rows are put in one order of key and time, and the last version
+seen is carried forward to the rows. Every version takes part once, however long it stays current and
+however many others its key has that day. The order is cut into time chunks, with one row per key and
+chunk to carry the version across, so a hot key is spread over tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MICROS = 1_000_000
-
-
-def _bucket(ts, bucket_seconds: int):
-    return F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * _MICROS)).cast("long")
-
-
-def version_intervals(versions: DataFrame, key: str, time_col: str, tiebreak: str) -> DataFrame:
-    """Add ``_valid_to``: the time of the key's next version in (time, tiebreak) order.
-
-    Of two versions with the same time the one with the greater tiebreak wins: the other gets an
-    empty interval. Identical copies of a version get one empty and one real interval, so copies
-    need no removal first.
-    """
-    w = Window.partitionBy(key).orderBy(F.col(time_col), F.col(tiebreak))
-    return versions.withColumn("_valid_to", F.lead(time_col).over(w))
+from streamenrich.operators.ordering import last_before
 
 
 class AsOfIndex:
-    """A versioned table prepared for as-of joins: its intervals cut into time buckets.
-
-    Building it runs one small aggregate (the table's last version time); the index can then be
-    joined to any number of row sets, such as the micro-batches of a stream.
-    """
+    """A versioned table, ready to be joined to row sets such as the micro-batches of a stream."""
 
     def __init__(self, versions: DataFrame, key: str, version_time: str, tiebreak: str,
-                 bucket_seconds: int = 86_400, prefix: str = ""):
-        self.key, self.version_time, self.prefix = key, version_time, prefix
-        self.bucket_seconds = bucket_seconds
-        last = versions.agg(F.max(version_time).alias("t")).first()["t"]
-        if last is None:
-            self.tail = 0
-        else:
-            self.tail = int(last.timestamp() * _MICROS) // (bucket_seconds * _MICROS) + 1
-        iv = version_intervals(versions, key, version_time, tiebreak)
-        iv = iv.filter(F.col("_valid_to").isNull() | (F.col("_valid_to") > F.col(version_time)))
-        first_bucket = _bucket(F.col(version_time), bucket_seconds)
-        last_bucket = F.when(F.col("_valid_to").isNull(), F.lit(self.tail)).otherwise(
-            _bucket(F.col("_valid_to") - F.expr("INTERVAL 1 MICROSECOND"), bucket_seconds))
-        iv = iv.withColumn("_bucket", F.explode(F.sequence(first_bucket, last_bucket)))
-        renamed = [F.col(c).alias(prefix + c) for c in versions.columns if c != key]
-        self.intervals = iv.select(F.col(key).alias("_k"), "_bucket", F.col("_valid_to").alias("_vt"),
-                                   *renamed)
+                 chunk_seconds: int = 3_600, prefix: str = ""):
+        self.key, self.chunk_seconds = key, chunk_seconds
+        fields = [F.col(c).alias(prefix + c) for c in versions.columns if c != key]
+        self.events = versions.select(
+            F.col(key).alias("_k"), F.col(version_time).alias("_t"), F.lit(0).alias("_turn"),
+            F.col(tiebreak).cast("long").alias("_tie"), F.struct(*fields).alias("_version"))
 
     def join(self, rows: DataFrame, row_time: str, how: str = "left") -> DataFrame:
-        iv = self.intervals
-        vt_col = self.prefix + self.version_time
-        left = rows.withColumn(
-            "_bucket", F.least(_bucket(F.col(row_time), self.bucket_seconds), F.lit(self.tail)))
-        cond = ((left[self.key] == iv["_k"]) & (left["_bucket"] == iv["_bucket"])
-                & (iv[vt_col] <= left[row_time])
-                & (iv["_vt"].isNull() | (left[row_time] < iv["_vt"])))
-        return left.join(iv, cond, how).drop("_k", "_vt").drop(left["_bucket"]).drop(iv["_bucket"])
+        """``rows`` with the columns of their current version, null where there is none; ``how="inner"``
+        drops those. At the same time, versions come before rows."""
+        events = self.events.unionByName(rows.select(
+            F.col(self.key).alias("_k"), F.col(row_time).alias("_t"), F.lit(1).alias("_turn"),
+            F.struct("*").alias("_row")), allowMissingColumns=True)
+        chunk = F.floor(F.unix_micros("_t") / F.lit(self.chunk_seconds * 1_000_000))
+        found = last_before(events, ["_k"], ["_t", "_turn", "_tie"], chunk, F.col("_version"), "_found")
+        found = found.filter("_turn = 1")
+        if how == "inner":
+            found = found.filter("_found is not null")
+        return found.select("_row.*", "_found.*")
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, row_time: str, version_time: str,
-               tiebreak: str, bucket_seconds: int = 86_400, how: str = "left",
+               tiebreak: str, chunk_seconds: int = 3_600, how: str = "left",
                prefix: str = "") -> DataFrame:
     """Join each row to the version of the same key with the greatest ``version_time`` not after
-    ``row_time`` (ties to the greater ``tiebreak``). Version columns other than the key get
+    ``row_time`` (ties to the greater ``tiebreak``, a number). Version columns other than the key get
     ``prefix``. With ``how="left"`` rows without such a version keep nulls.
-
-    The latest version of each key is open-ended. Its buckets run up to one bucket past the last
-    version time of the whole table, and rows later than that are put in that last bucket.
     """
-    index = AsOfIndex(versions, key, version_time, tiebreak, bucket_seconds, prefix)
+    index = AsOfIndex(versions, key, version_time, tiebreak, chunk_seconds, prefix)
     return index.join(rows, row_time, how)

@@ -37,15 +37,6 @@ def _decoder():
                             parse_constant=_reject_constant)
 
 
-def _has_repeats(v) -> bool:
-    if isinstance(v, _Pairs):
-        names = [k for k, _ in v]
-        return len(names) != len(set(names)) or any(_has_repeats(x) for _, x in v)
-    if isinstance(v, list):
-        return any(_has_repeats(x) for x in v)
-    return False
-
-
 def decode_payload(raw: bytes | None):
     """(value, reason) for a message payload; reason is None when valid."""
     if raw is None:
@@ -66,7 +57,7 @@ def decode_payload(raw: bytes | None):
     values = [v for k, v in obj if k == "value"]
     if not values:
         return None, "missing_value"
-    if len(values) > 1 or _has_repeats(obj):
+    if len(values) > 1:
         return None, "bad_value"
     v = values[0]
     if v is None:
@@ -84,9 +75,12 @@ def decode_body(body: str | None):
         obj = _decoder().decode(body)
     except (ValueError, RecursionError):
         return None
-    if not isinstance(obj, _Pairs) or _has_repeats(obj):
+    if not isinstance(obj, _Pairs):
         return None
     d = dict(obj)
+    if any([k for k, _ in obj].count(name) != 1 for name in
+           ("someIntData1", "someIntData2", "someStringData1", "someStringData2")):
+        return None
     out = []
     for name in ("someIntData1", "someIntData2"):
         v = d.get(name)

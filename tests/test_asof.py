@@ -1,4 +1,4 @@
-"""The bucketed as-of join against a brute-force search, on made-up versions and rows."""
+"""The as-of join against a brute-force search, on made-up versions and rows."""
 
 import datetime as dt
 
@@ -23,19 +23,32 @@ def brute(vs, k, t):
 
 
 @settings(max_examples=25, deadline=None)
-@given(vs=versions, rs=rows, bucket=st.sampled_from([3600, 86400]))
-def test_as_of_join_matches_brute_force(spark, vs, rs, bucket):
+@given(vs=versions, rs=rows, chunk=st.sampled_from([3600, 86400]))
+def test_as_of_join_matches_brute_force(spark, vs, rs, chunk):
     v = spark.createDataFrame([(k, t, i) for i, (k, t) in enumerate(vs)] or [(0, T0, -1)],
                               "value int, valid_from timestamp, vid int")
     if not vs:
         v = v.filter("vid >= 0")
     r = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(rs)], "rid int, value int, ts timestamp")
     got = {row.rid: row.v_vid for row in as_of_join(r, v, "value", "ts", "valid_from", "vid",
-                                                     bucket_seconds=bucket, prefix="v_").collect()}
+                                                     chunk_seconds=chunk, prefix="v_").collect()}
     assert len(got) == len(rs)
     assert got == {i: brute(vs, k, t) for i, (k, t) in enumerate(rs)}
 
 
+def test_old_versions_and_many_versions_in_a_day(spark):
+    """Key 1 has one version of ten years ago, key 2 has 10,000 versions within a day."""
+    v = spark.range(10_000).selectExpr(
+        "2 as value", "timestamp'2026-03-01 00:00:00' + make_dt_interval(0, 0, 0, id * 8) as valid_from", "id as vid")
+    v = v.union(spark.sql("select 1, timestamp'2016-03-01 00:00:00', -1L"))
+    r = spark.range(2_000).selectExpr(
+        "id", "1 + id % 2 as value", "timestamp'2026-03-01 00:00:04' + make_dt_interval(0, 0, 0, id * 40) as ts")
+    joined = as_of_join(r, v, "value", "ts", "valid_from", "vid", prefix="v_")
+    assert "Generate" not in joined._jdf.queryExecution().executedPlan().toString()
+    for row in joined.collect():
+        assert row.v_vid == (-1 if row.value == 1 else row.id * 5)
+
+
 def test_joins_without_broadcast_give_the_same_rows(spark):
     from collections import Counter
 

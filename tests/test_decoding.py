@@ -38,6 +38,34 @@ BODIES = [
 ]
 
 
+# Made-up payloads and what the rules say of them: other fields do not matter, even repeated; texts that
+# are not standard JSON are no objects.
+STATED = [
+    (b'{"value":1,"a":1,"a":2}', 1, None), (b'{"value":1,"o":{"a":1,"a":2}}', 1, None),
+    (b'{"value":1,"value":1}', None, "bad_value"), (b'{"value":\'1\'}', None, "not_object"),
+    (b'{"a":1,\'value\':2}', None, "not_object"), (b'{"o":{"value":2}}', None, "missing_value"),
+]
+
+FIELDS = '"someIntData1":1,"someIntData2":2,"someStringData1":"a","someStringData2":"b"'
+
+
+def test_stated_payloads(spark):
+    df = spark.createDataFrame([(p,) for p, _, _ in STATED], "p binary")
+    got = df.select("p", message_key(F.col("p")).alias("k")).select(
+        "p", "k.value", reason_of("k.code").alias("reason")).collect()
+    assert sorted(map(tuple, got)) == sorted(STATED)
+
+
+def test_stated_bodies(spark):
+    """Only white space may surround the object; repeated extra fields do not matter."""
+    whole = "{" + FIELDS + "}"
+    good = [whole, f" {whole}\n", "{" + FIELDS + ',"x":1,"x":2}', "{" + FIELDS + ',"o":{"x":1,"x":2}}']
+    bad = [whole + end for end in ("]}", "] {}", "],[{}", "}", ",{}", ',"x":1', '},{"x":1', " x", "]")]
+    df = spark.createDataFrame([(b,) for b in good + bad], "b string")
+    got = {r.b for r in df.select("b", response_body("b").alias("r")).filter("r is not null").collect()}
+    assert got == set(good)
+
+
 def test_message_rules_match_plain_python(spark):
     df = spark.createDataFrame([(p,) for p in PAYLOADS], "p binary")
     got = df.select("p", message_key(F.col("p")).alias("k")).select(
