@@ -1,13 +1,11 @@
 """Lookup against a remote service: one GET per row, bounded concurrency, a deadline per call.
 
-``call_service`` runs on the executors through ``mapInPandas``. Within each task it keeps a
-first-in, first-out window of at most ``capacity`` calls in flight, releases the answers in input
-order, and gives each call ``timeout`` seconds from the moment it starts. A call past its deadline
-is marked ``timed_out`` and abandoned; its thread is left to finish, with spare threads so that
-abandoned calls never block the window.
+``call_service`` runs on the executors through ``mapInArrow``. Within each task it keeps a first-in,
+first-out window of at most ``capacity`` calls in flight, releases the answers in input order, and gives
+each call ``timeout`` seconds from the moment it is due. A call past its deadline is marked ``timed_out``.
 
 A transport answers one call: ``transport.fetch(url, timeout, row) -> (status, body)``. It raises
-``TimeoutError`` for a missed deadline and ``OSError`` for a failed connection (status null). A
+``TimeoutError`` for a missed deadline; any other exception is a failed connection (status null). A
 transport that replays known answers may instead offer ``fetch_batch(record_batch, timeout)``, returning
 ``status``, ``body`` and ``timed_out`` Arrow arrays for a whole batch at once.
 """
@@ -83,7 +81,8 @@ class HttpTransport:
                 raise TimeoutError(str(e)) from e
             except requests.RequestException as e:
                 raise OSError(str(e)) from e
-            return resp.status_code, resp.text
+            named = "charset=" in resp.headers.get("Content-Type", "").lower()
+            return resp.status_code, resp.text if named else resp.content.decode("utf-8", errors="replace")
         try:
             with self._opener.open(url, timeout=timeout) as resp:
                 return resp.status, resp.read().decode("utf-8", errors="replace")
@@ -104,59 +103,51 @@ class HttpTransport:
         self.__init__(state["pool_size"])
 
 
-def _ordered_calls(urls, rows, transport, timeout: float, capacity: int):
+def _ordered_calls(urls, rows, transport, timeout: float, capacity: int, pool=None):
     """Call ``transport`` for each url with at most ``capacity`` calls in flight.
 
+    ``pool`` has ``capacity`` threads and serves all batches of a task. A call that missed its deadline
+    keeps its thread until it really ends, so the service never sees more calls at once. The deadline
+    counts from the moment a call is due: one that gets no thread in time is not made.
     Returns status, body and timed_out lists in input order.
     """
     n = len(urls)
     status: list = [None] * n
     body: list = [None] * n
     late = [False] * n
-    if n == 0:
-        return status, body, late
-    pool = ThreadPoolExecutor(max_workers=2 * capacity)
-    started: dict[int, float] = {}
-    lock = threading.Lock()
-
-    def one(i):
-        t0 = time.monotonic()
-        with lock:
-            started[i] = t0
+    own = pool is None
+    pool = pool or ThreadPoolExecutor(max_workers=capacity)
+
+    def one(i, due):
+        if time.monotonic() - due >= timeout:
+            raise TimeoutError
         try:
-            s, b = transport.fetch(urls[i], timeout, rows[i] if rows is not None else None)
-            return ("ok", s, b, time.monotonic() - t0)
+            answer = transport.fetch(urls[i], timeout, rows[i] if rows is not None else None)
         except TimeoutError:
-            return ("timeout", None, None, time.monotonic() - t0)
-        except OSError:
-            return ("failed", None, None, time.monotonic() - t0)
+            raise
+        except Exception:  # whatever breaks a call fails its row, not the job
+            answer = None, None
+        if time.monotonic() - due > timeout:
+            raise TimeoutError
+        return answer
 
     window: deque = deque()
     nxt = 0
     try:
         while nxt < n or window:
             while nxt < n and len(window) < capacity:
-                window.append((nxt, pool.submit(one, nxt)))
+                due = time.monotonic()
+                window.append((nxt, due, pool.submit(one, nxt, due)))
                 nxt += 1
-            i, fut = window.popleft()
-            while True:
-                with lock:
-                    t0 = started.get(i)
-                if t0 is None:
-                    time.sleep(0.001)
-                    continue
-                remaining = t0 + timeout - time.monotonic()
-                try:
-                    kind, s, b, elapsed = fut.result(timeout=max(remaining, 0.0))
-                except TimeoutError:
-                    kind, s, b, elapsed = "timeout", None, None, timeout
-                break
-            if kind == "timeout" or elapsed > timeout:
+            i, due, call = window.popleft()
+            try:
+                status[i], body[i] = call.result(timeout=max(due + timeout - time.monotonic(), 0.0))
+            except TimeoutError:
                 late[i] = True
-            elif kind == "ok":
-                status[i], body[i] = s, b
+                call.cancel()
     finally:
-        pool.shutdown(wait=False, cancel_futures=True)
+        if own:
+            pool.shutdown(wait=False, cancel_futures=True)
     return status, body, late
 
 
@@ -187,8 +178,9 @@ def call_service(df: DataFrame, base_url: str, transport=None, key: str = "value
     def run(batches):
         import pyarrow as pa
 
+        pool = None if hasattr(transport, "fetch_batch") else ThreadPoolExecutor(max_workers=capacity)
         for rb in batches:
-            if hasattr(transport, "fetch_batch"):
+            if pool is None:
                 ans = transport.fetch_batch(rb, timeout)
                 status, body, late = ans["status"], ans["body"], ans["timed_out"]
             else:
@@ -196,11 +188,13 @@ def call_service(df: DataFrame, base_url: str, transport=None, key: str = "value
                 rows = None
                 if cols:
                     rows = pa.Table.from_batches([rb.select(cols)]).to_pylist()
-                s, b, l = _ordered_calls(urls, rows, transport, timeout, capacity)
+                s, b, l = _ordered_calls(urls, rows, transport, timeout, capacity, pool)
                 status, body, late = pa.array(s, pa.int32()), pa.array(b, pa.string()), pa.array(l, pa.bool_())
             yield pa.RecordBatch.from_arrays(
                 list(rb.columns) + [status, body, late],
                 names=list(rb.schema.names) + ["status", "body", "timed_out"])
+        if pool is not None:
+            pool.shutdown(wait=False, cancel_futures=True)
 
     return df.mapInArrow(run, out_schema)
 

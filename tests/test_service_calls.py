@@ -102,3 +102,52 @@ def test_calls_can_be_partitioned_by_key(spark):
         F.countDistinct("task").alias("n")).collect()
     assert len(tasks) == 5 and all(r.n == 1 for r in tasks)
     assert out.count() == 40
+
+
+def test_calls_that_time_out_stay_within_the_limit():
+    """A made-up service that never answers in time, over several batches of one task."""
+    import threading
+    import time
+    from concurrent.futures import ThreadPoolExecutor
+
+    from streamenrich.operators.service import _ordered_calls
+
+    class Slow:
+        def __init__(self):
+            self.lock, self.now, self.most = threading.Lock(), 0, 0
+
+        def fetch(self, url, timeout, row):
+            with self.lock:
+                self.now += 1
+                self.most = max(self.most, self.now)
+            time.sleep(3 * timeout)
+            with self.lock:
+                self.now -= 1
+            return 200, "late"
+
+    slow = Slow()
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        for _batch in range(4):
+            status, _body, late = _ordered_calls(["u"] * 12, None, slow, 0.05, 5, pool)
+            assert all(late) and status == [None] * 12
+    assert slow.most == 5
+
+
+def test_http_bodies_and_cut_off_answers():
+    """Answers of a made-up session: UTF-8 text without a charset, and one whose body breaks off."""
+    from http.client import IncompleteRead
+
+    from streamenrich.operators.service import HttpTransport, _ordered_calls
+
+    class Answer:
+        status_code, headers, content, text = 200, {"Content-Type": "text/plain"}, "é".encode(), "garbled"
+
+    class Session:
+        def get(self, url, **options):
+            if url == "cut":
+                raise IncompleteRead(b"{")
+            return Answer()
+
+    transport = HttpTransport()
+    transport._session = Session()
+    assert _ordered_calls(["whole", "cut"], None, transport, 5.0, 2) == ([200, None], ["é", None], [False, False])
