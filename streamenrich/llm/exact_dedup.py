@@ -75,7 +75,9 @@ def find_copies(documents: DataFrame, capacity: int = 1_000_000) -> DataFrame:
     """
     path = new_run_dir(documents.sparkSession, "exact-dedup")
     write_index(documents, path, capacity)
-    index = documents.sparkSession.read.parquet(path).drop("bucket")
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    index = documents.sparkSession.read.schema(
+        f"doc_id {id_type}, n_chars long, key long, digest string, row long").parquet(path)
     best = F.min(F.struct((-F.col("n_chars")).alias("rank"), "doc_id", "row")).alias("best")
     groups = index.groupBy("key", "digest").agg(best, F.count("*").alias("group_size"))
     return index.join(groups, ["key", "digest"]).select(
