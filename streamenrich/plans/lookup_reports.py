@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamenrich import schemas
-from streamenrich.functions.payloads import error_text, response_body, utc_date
+from streamenrich.functions.payloads import error_text, response_body, utc_date, utc_floor
 from streamenrich.operators.common import distinct_by, materialize
 from streamenrich.operators.ordering import number_rows
 from streamenrich.operators.responses import outcome_of
@@ -115,3 +115,35 @@ def service_latency_percentiles(spark: SparkSession, tables: str, accuracy: int
     return (c.groupBy("outcome").agg(F.count(F.lit(1)).alias("calls"), q.alias("_q"))
             .select("outcome", "calls", F.col("_q")[0].cast("int").alias("p50"),
                     F.col("_q")[1].cast("int").alias("p90"), F.col("_q")[2].cast("int").alias("p99")))
+
+
+def call_latency_budget(spark: SparkSession, tables: str) -> DataFrame:
+    """Per UTC hour: the calls made, and the shares whose answer took over 0.5, 1 and 2 seconds."""
+    delay = F.coalesce(F.col("answer_delay_ms"), F.lit(0))
+    return lookup_calls(spark, tables).groupBy(utc_floor("timestamp", 3600).alias("hour_start")).agg(
+        F.count("*").alias("calls"),
+        *[F.avg((delay > ms).cast("double")).alias(f"over_{ms}_ms") for ms in (500, 1000, 2000)])
+
+
+def calls_in_flight(spark: SparkSession, tables: str, deadline_ms: int = 2000) -> DataFrame:
+    """Per UTC hour: the calls made, and the most that were in flight at the same instant.
+
+    Starts and ends are first summed per instant, then run up within each minute; a row per minute
+    carries the calls still in flight into the next one, so no task holds more than a minute's instants.
+    """
+    lasts = F.least(F.coalesce(F.col("answer_delay_ms"), F.lit(0)), F.lit(deadline_ms))
+    calls = materialize(lookup_calls(spark, tables).select(
+        F.unix_micros("timestamp").alias("at"), (F.greatest(lasts, F.lit(0)) * 1000).cast("long").alias("lasts")))
+    hour, minute = 3_600_000_000, 60_000_000
+    started = calls.groupBy(F.floor(F.col("at") / hour).alias("hour")).agg(F.count("*").alias("calls"))
+    steps = calls.filter("lasts > 0").select(F.explode(F.array(
+        F.struct("at", F.lit(1).alias("step")),
+        F.struct((F.col("at") + F.col("lasts")).alias("at"), F.lit(-1).alias("step")))).alias("s")).select("s.*")
+    steps = steps.union(started.select(F.col("hour") * hour, F.lit(0)))  # what an hour begins with counts too
+    instants = steps.groupBy("at").agg(F.sum("step").alias("step")).withColumn("minute", F.floor(F.col("at") / minute))
+    carried = instants.groupBy("minute").agg(F.sum("step").alias("change")).select(
+        "minute", (F.sum("change").over(Window.orderBy("minute")) - F.col("change")).alias("before"))
+    running = F.col("before") + F.sum("step").over(Window.partitionBy("minute").orderBy("at"))
+    peaks = instants.join(carried, "minute").select(F.floor(F.col("at") / hour).alias("hour"), running.alias("n"))
+    return started.join(peaks.groupBy("hour").agg(F.max("n").alias("peak_in_flight")), "hour").select(
+        F.timestamp_micros(F.col("hour") * hour).alias("hour_start"), "calls", "peak_in_flight")

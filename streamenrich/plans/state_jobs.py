@@ -4,7 +4,9 @@ and restarts from committed offsets or a time window."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from streamenrich.operators.common import materialize
 from streamenrich.operators.latest import LATEST_COLUMNS, latest_per_key, merge_latest
 from streamenrich.operators.ordering import balanced_time_chunk, last_before
 from streamenrich.operators.responses import RETRYABLE, decode_responses
-from streamenrich.plans.enrichment import ENRICHED_COLUMNS, lookup_calls, valid_records
+from streamenrich.plans.enrichment import (
+    ENRICHED_COLUMNS, enrich_batch, lookup_calls, quarantine_messages, valid_records)
 from streamenrich.session import new_run_dir
 from streamenrich.sources.tables import read_table
 from streamenrich.sources.topic import read_stored_topic
@@ -25,6 +28,7 @@ from streamenrich.sources.topic import read_stored_topic
 ID = schemas.RECORD_ID
 MESSAGE_ORDER = ["timestamp", "partition", "offset"]
 BACKFILL_START = dt.datetime(2026, 3, 4, tzinfo=dt.timezone.utc)
+SNAPSHOT = dt.datetime(2026, 3, 9, tzinfo=dt.timezone.utc)
 BACKFILL_END = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)
 
 
@@ -107,21 +111,17 @@ def retry_rejected_lookups(spark: SparkSession, tables: str, retries: int = 3,
                            spacing_seconds: int = 60) -> DataFrame:
     """Call again, up to ``retries`` times ``spacing_seconds`` apart, the records whose call ended
     with a passing failure (timeout, transport error, server error), until one does not."""
-    first = lookup_calls(spark, tables).filter(F.col("outcome").isin(RETRYABLE))
-    base = first.select(*ID, "value", F.col("timestamp").alias("_t0"))
-    attempts = base.withColumn("attempt", F.explode(F.sequence(F.lit(2), F.lit(retries + 1))))
-    attempts = attempts.withColumn(
-        "timestamp", F.col("_t0") + F.make_dt_interval(
-            secs=((F.col("attempt") - 1) * spacing_seconds).cast("decimal(18,6)")))
-    calls = lookup_calls(spark, tables, messages=attempts,
-                         keep=ID + ["timestamp", "value", "attempt"])
-    settled = F.when(~F.col("outcome").isin(RETRYABLE), F.col("attempt"))
-    per = calls.groupBy(*ID, "value").agg(
-        F.min(settled).alias("_stop"),
-        F.map_from_entries(F.collect_list(F.struct("attempt", "outcome"))).alias("_by"))
-    last = F.coalesce(F.col("_stop"), F.lit(retries + 1))
-    return per.select(*ID, "value", last.cast("int").alias("attempts"),
-                      F.element_at("_by", last).alias("final_outcome"))
+    failing = F.col("outcome").isin(RETRYABLE)
+    pending = materialize(lookup_calls(spark, tables).filter(failing).select(*ID, "value", "timestamp"))
+    settled = []
+    for attempt in range(2, retries + 2):
+        later = pending.withColumn("timestamp", F.col("timestamp") + dt.timedelta(seconds=spacing_seconds))
+        calls = materialize(lookup_calls(spark, tables, messages=later).select(*ID, "value", "timestamp", "outcome"))
+        done = calls if attempt == retries + 1 else calls.filter(~failing)
+        settled.append(done.select(*ID, "value", F.lit(attempt).alias("attempts"),
+                                   F.col("outcome").alias("final_outcome")))
+        pending = calls.filter(failing)
+    return reduce(DataFrame.union, settled)
 
 
 def enrich_cached(spark: SparkSession, tables: str, ttl_seconds: float = 60.0) -> DataFrame:
@@ -183,14 +183,28 @@ def commit_end_offsets(enriched_records: DataFrame, group_id: str, committed_at:
                     F.lit(None).cast("string").alias("metadata")))
 
 
+def _own_commits(spark: SparkSession, path: str) -> DataFrame:
+    """The commits that earlier runs wrote to ``path``; none before the first run."""
+    try:
+        return spark.read.schema(schemas.OFFSET_COMMIT).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schemas.OFFSET_COMMIT)
+
+
 def resume_job(spark: SparkSession, tables: str, output: str, commits_out: str,
                group_id: str = "enrich-main") -> None:
-    """Resume the group: write its enriched rows, then its new end offsets (after the output)."""
-    starts = off.start_offsets(read_table(spark, tables, "offset_commits"), group_id)
+    """Resume the group: add its enriched rows to ``output``, then its new end offsets to ``commits_out``.
+
+    The group starts from the latest commit, its own earlier ones in ``commits_out`` included.
+    """
+    commits = read_table(spark, tables, "offset_commits").unionByName(_own_commits(spark, commits_out))
+    starts = materialize(off.start_offsets(commits, group_id))
     raw = off.records_from(read_stored_topic(spark, tables, distinct=False), starts)
     msgs = valid_records(spark, tables, keep=["timestamp"], records=raw)
     decode_responses(lookup_calls(spark, tables, messages=msgs)).select(*ENRICHED_COLUMNS) \
-        .write.mode("overwrite").parquet(output + "/enriched")
+        .write.mode("append").parquet(output + "/enriched")
     # Commit only once the output is written: every record read, invalid ones included, is done.
     commit_end_offsets(raw.select(*ID), group_id, dt.datetime.now(dt.timezone.utc)) \
         .write.mode("append").parquet(commits_out)
@@ -203,3 +217,40 @@ def backfill_window(spark: SparkSession, tables: str, start: dt.datetime = BACKF
         (F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
     msgs = valid_records(spark, tables, keep=["timestamp"], records=raw)
     return decode_responses(lookup_calls(spark, tables, messages=msgs)).select(*ENRICHED_COLUMNS)
+
+
+def snapshot_service(spark: SparkSession, tables: str, instant: dt.datetime = SNAPSHOT) -> DataFrame:
+    """The service's answer at ``instant`` for each key that messages carry, with one call per key.
+
+    The answers are written as a table keyed by value, and the failed keys with their errors beside it.
+    """
+    keys = valid_records(spark, tables).select("value").distinct().withColumn("timestamp", F.lit(instant))
+    calls = materialize(lookup_calls(spark, tables, messages=keys, keep=["value", "timestamp"]))
+    folder = new_run_dir(spark, "service-snapshot")
+    calls.filter("outcome != 'ok'").select("value", "outcome", "error").write.parquet(f"{folder}/failed")
+    decode_responses(calls).select("value", *schemas.RESPONSE_FIELDS).write.parquet(f"{folder}/answers")
+    return spark.read.parquet(f"{folder}/answers")
+
+
+def merge_replayed(enriched: DataFrame, replayed: DataFrame) -> DataFrame:
+    """``enriched`` with the ``replayed`` rows whose record it does not hold yet."""
+    return enriched.unionByName(replayed.join(enriched.select(*ID), ID, "left_anti"))
+
+
+def dead_letter_replay(spark: SparkSession, tables: str) -> DataFrame:
+    """The enriched output, with the quarantined records that a corrected payload made valid.
+
+    A record is replayed with its latest correction, at its own timestamp. Both outputs of the first run
+    are written, and the replay reads them; replaying again adds nothing.
+    """
+    folder = new_run_dir(spark, "dead-letters")
+    enrich_batch(spark, tables).withColumn("replayed", F.lit(False)).write.parquet(f"{folder}/enriched")
+    quarantine_messages(spark, tables).write.parquet(f"{folder}/quarantine")
+    order = F.struct("corrected_at", "correction_id")
+    latest = read_table(spark, tables, "record_corrections").groupBy(*ID).agg(
+        F.max_by(F.struct("value"), order).alias("_latest"))
+    records = spark.read.parquet(f"{folder}/quarantine").select(*ID, "timestamp").join(latest, ID).select(
+        *ID, "timestamp", F.col("_latest.value").alias("value"))
+    messages = valid_records(spark, tables, keep=["timestamp"], records=records)
+    replayed = decode_responses(lookup_calls(spark, tables, messages=messages)).select(*ENRICHED_COLUMNS)
+    return merge_replayed(spark.read.parquet(f"{folder}/enriched"), replayed.withColumn("replayed", F.lit(True)))

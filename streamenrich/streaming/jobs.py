@@ -95,7 +95,7 @@ def enrich_stream(records: DataFrame, tables: str | None, root: str, checkpoint:
 
 def deploy_enrichment(spark: SparkSession, brokers: str, group_id: str, input_topic: str,
                       output_topic: str, base_url: str, root: str, checkpoint: str,
-                      max_offsets_per_trigger: int = 100_000) -> StreamingQuery:
+                      max_offsets_per_trigger: int | None = None) -> StreamingQuery:
     """Run the job against Kafka and a live HTTP service, publishing payloads to the output topic.
 
     Kafka returns each offset once, so no copies are removed. Payloads are published at least

@@ -36,3 +36,40 @@ def test_resume_job_commits_after_writing(spark):
         ends[p] = max(ends.get(p, -1), r["offset"] + 1)
     assert commits == {p: e for p, e in ends.items() if p in commits}
     assert commits
+    state_jobs.resume_job(spark, tables, f"{out}/run", f"{out}/commits")
+    assert rows(spark.read.parquet(f"{out}/run/enriched")) == got, "a second run repeats nothing"
+
+
+def test_replayed_records_are_valid_once_corrected(spark):
+    tables = odd_tables()
+    merged = state_jobs.dead_letter_replay(spark, tables).persist()
+    latest = {}
+    for r in plain.read_rows(tables, "record_corrections"):
+        record, order = (r["topic"], r["partition"], r["offset"]), (r["corrected_at"], r["correction_id"])
+        if record not in latest or order > latest[record][0]:
+            latest[record] = order, r["value"]
+    invalid = {(r["topic"], r["partition"], r["offset"]) for r in plain.distinct_records(tables)
+               if plain.decode_payload(r["value"])[1]}
+    want = {k: plain.decode_payload(v)[0] for k, (_, v) in latest.items() if k in invalid}
+    got = {tuple(r)[:3]: r.value for r in merged.filter("replayed").collect()}
+    assert got and all(want[k] == v for k, v in got.items())
+    assert merged.count() == merged.select("topic", "partition", "offset").distinct().count()
+
+
+def test_calls_in_flight_against_a_sweep(spark):
+    from streamenrich.plans import enrichment, lookup_reports
+
+    calls = enrichment.lookup_calls(spark, odd_tables()).selectExpr(
+        "unix_micros(timestamp) as t", "coalesce(answer_delay_ms, 0) as d").collect()
+    hour, steps, n, peak = 3_600_000_000, [], 0, {c.t // 3_600_000_000: 0 for c in calls}
+    for c in calls:
+        if c.d > 0:
+            steps += [(c.t, 1), (c.t + min(c.d, 2000) * 1000, -1)]
+    steps = sorted(steps + [(h * hour, 0) for h in peak])
+    for i, (t, step) in enumerate(steps):
+        n += step
+        if (i + 1 == len(steps) or steps[i + 1][0] > t) and t // hour in peak:
+            peak[t // hour] = max(peak[t // hour], n)
+    got = lookup_reports.calls_in_flight(spark, odd_tables()).selectExpr(
+        "unix_micros(hour_start) div 3600000000 as h", "peak_in_flight as n").collect()
+    assert {r.h: r.n for r in got} == peak
