@@ -8,7 +8,7 @@ chunk to carry the version across, so a hot key is spread over tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamenrich.operators.ordering import last_before
@@ -28,6 +28,8 @@ class AsOfIndex:
     def join(self, rows: DataFrame, row_time: str, how: str = "left") -> DataFrame:
         """``rows`` with the columns of their current version, null where there is none; ``how="inner"``
         drops those. At the same time, versions come before rows."""
+        if rows.isStreaming:
+            return self._join_stream(rows, row_time, how)
         events = self.events.unionByName(rows.select(
             F.col(self.key).alias("_k"), F.col(row_time).alias("_t"), F.lit(1).alias("_turn"),
             F.struct("*").alias("_row")), allowMissingColumns=True)
@@ -38,6 +40,16 @@ class AsOfIndex:
             found = found.filter("_found is not null")
         return found.select("_row.*", "_found.*")
 
+    def _join_stream(self, rows: DataFrame, row_time: str, how: str) -> DataFrame:
+        """For a stream, which cannot be put in one order with a table: each version holds until the next
+        one of its key, and a row is joined to the one that holds at its time."""
+        order = Window.partitionBy("_k").orderBy("_t", "_tie")
+        held = self.events.withColumn("_until", F.lead("_t").over(order)).filter(
+            "_until is null or _until > _t").select("_k", "_t", "_until", "_version")
+        holds = (held["_t"] <= rows[row_time]) & (held["_until"].isNull() | (rows[row_time] < held["_until"]))
+        joined = rows.join(held, (rows[self.key] == held["_k"]) & holds, how)
+        return joined.select(*[rows[c] for c in rows.columns], "_version.*")
+
 
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, row_time: str, version_time: str,
                tiebreak: str, chunk_seconds: int = 3_600, how: str = "left",
