@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from streamenrich import schemas
 from streamenrich.functions.payloads import first_header
 from streamenrich.operators import messages as msg
-from streamenrich.operators.common import distinct_by
+from streamenrich.operators.common import distinct_by, with_columns_once
 from streamenrich.operators.responses import classify_responses, decode_responses, rejected
 from streamenrich.operators.service import (
     HttpTransport, RecordedService, attach_recorded_answers, call_service, recorded_answers_index)
@@ -137,9 +137,10 @@ def decode_messages(spark: SparkSession, tables: str) -> DataFrame:
 def quarantine_messages(spark: SparkSession, tables: str) -> DataFrame:
     """The records whose payload is not a valid message, with the first rule it breaks."""
     records = read_stored_topic(spark, tables, distinct=False)
+    decoded = msg.decode_messages(records, keep=["payload_text"], distinct=False)
+    decoded = with_columns_once(decoded.withColumnRenamed("valid", "_valid"), {"valid": F.col("_valid")})
     # Copies are removed among the few invalid records only, as the payloads are wide.
-    return distinct_by(msg.invalid_messages(
-        msg.decode_messages(records, keep=["payload_text"], distinct=False)), ID)
+    return distinct_by(msg.invalid_messages(decoded), ID)
 
 
 def transform_messages(spark: SparkSession, tables: str) -> DataFrame:
