@@ -1,9 +1,9 @@
 """Delete runs of lines that already occurred, found by winnowing over line hashes.
 
 Of every window of neighbouring lines, the line with the smallest hash is selected as a fingerprint, so
-two runs of a window's length or more that agree share a fingerprint at the same place. Where a
-fingerprint occurs again, its windows tell how far the lines around it agree before and after, and the
-later run is deleted.
+two runs of a window's length or more that agree share a fingerprint at the same place. About half of
+the lines are selected. Only fingerprints that occur again are looked at further: the lines before and
+after them tell how far the runs agree both ways, and the later run is deleted.
 """
 
 from __future__ import annotations
@@ -11,22 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamenrich.llm.text import free_name, lines, read_documents
+from streamenrich.llm.text import free_name, lines, read_documents, stored
 
 
 def fingerprints(hashed: DataFrame, run: int) -> DataFrame:
-    """The selected lines of ``id, version, hashes``, each with the windows that selected it.
+    """The selected lines of ``id, version, hashes``: hash, place, and the hashes of the lines around.
 
-    A window is known by the hash of all its lines. Of equal lines in a window the last is selected.
+    ``around`` begins at line ``first`` and holds every window with the selected line. Of equal lines
+    in a window the last is selected.
     """
-    starts = F.when(F.size("hashes") >= run, F.sequence(F.lit(0), F.size("hashes") - run)).otherwise(
-        F.array().cast("array<int>"))
-    inside = [lambda s, k=k: F.get("hashes", s + k) for k in range(run)]
-    windows = F.transform(starts, lambda s: F.struct(
-        F.least(*[line(s) for line in inside]).alias("selected"),
-        F.xxhash64(*[line(s) for line in inside]).alias("window"),
-        F.xxhash64(F.lit(1), *[line(s) for line in inside]).alias("check"), s.alias("start")))
-    return hashed.select("id", "version", F.inline(windows))
+    windows = F.when(F.size("hashes") >= run, F.transform(
+        F.sequence(F.lit(0), F.size("hashes") - run), lambda s: F.slice("hashes", s + 1, F.lit(run))))
+    places = F.array_distinct(F.transform(windows, lambda w, s: (
+        s + run - F.array_position(F.reverse(w), F.array_min(w))).cast("int")))
+    chosen = F.transform(places, lambda p: F.struct(
+        F.get("hashes", p).alias("selected"), F.greatest(p - (run - 1), F.lit(0)).alias("first"),
+        F.slice("hashes", F.greatest(p - (run - 1), F.lit(0)) + 1,
+                F.least(p, F.lit(run - 1)) + run).alias("around")))
+    return hashed.select("id", "version", F.inline(chosen))
 
 
 def later_runs(documents: DataFrame, run: int) -> DataFrame:
@@ -34,9 +36,14 @@ def later_runs(documents: DataFrame, run: int) -> DataFrame:
     hashed = documents.select(
         F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"),
         F.transform(lines("text"), lambda x: F.xxhash64(x)).alias("hashes"))
-    found = fingerprints(hashed, run)
+    found = stored(fingerprints(hashed, run), "line-fingerprints")
     again = found.groupBy("selected").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
-    matches = found.join(again, "selected", "left_semi")
+    near = found.join(again, "selected", "left_semi")
+    inside = [lambda i, k=k: F.get("around", i + k) for k in range(run)]
+    windows = F.transform(F.sequence(F.lit(0), F.size("around") - run), lambda i: F.struct(
+        F.xxhash64(*[line(i) for line in inside]).alias("window"),
+        F.xxhash64(F.lit(1), *[line(i) for line in inside]).alias("check"), (F.col("first") + i).alias("start")))
+    matches = near.select("id", "version", F.inline(windows))
     place = F.struct("id", "version", "start")
     first = matches.groupBy("window", "check").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     later = matches.join(first.filter("first != last"), ["window", "check"]).filter(place != F.col("first"))

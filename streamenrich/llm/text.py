@@ -65,7 +65,7 @@ def stop_word_count(word_list: Column) -> Column:
 
 def lines(text: Column | str) -> Column:
     """The lines of a text that hold a word."""
-    return F.filter(F.split(whole(text), "\n"), lambda x: F.regexp_replace(x, SPACES, "") != "")
+    return F.filter(F.split(whole(text), "\n"), lambda x: x.rlike(r"[^ \t-\r]"))
 
 
 def plain_counts(text: str, word_list: str, line_list: str) -> dict[str, Column]:
