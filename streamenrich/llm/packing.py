@@ -9,7 +9,7 @@ Each task packs the examples of its own partition as they pass by, without a shu
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamenrich.llm.text import read_documents
-from streamenrich.llm.tokens import tokenize
+from streamenrich.llm.tokens import encode_rows
 from streamenrich.session import ensure_workers_can_import
 
 #: Examples that a task has at hand to choose from.
@@ -101,13 +101,8 @@ class Packer:
             self.pack_one(min(int(self.limits[0]), 1 << (left.bit_length() - 1)))
 
 
-def pack(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """The pieces of all sequences, from rows of ``doc_id, ids`` and, if given, ``loss_tokens``.
-
-    ``loss_tokens`` says how many tokens at the end bear loss; null or without that column, all do.
-    Every token lies in exactly one piece: ``start`` is its place in the example, ``offset`` its place
-    in the sequence. An example without tokens has no piece; repeated rows are packed each.
-    """
+def pack_rows(limits: Limits) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A step over Arrow batches of ``doc_id, ids, loss_tokens`` that gives the pieces of sequences."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(limits, TaskContext.get().partitionId() << 33)
@@ -133,19 +128,35 @@ def pack(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
         packer.pack(until=0)
         yield done()
 
+    return run
+
+
+def pack(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """The pieces of all sequences, from rows of ``doc_id, ids`` and, if given, ``loss_tokens``.
+
+    ``loss_tokens`` says how many tokens at the end bear loss; null or without that column, all do.
+    Every token lies in exactly one piece: ``start`` is its place in the example, ``offset`` its place
+    in the sequence. An example without tokens has no piece; repeated rows are packed each.
+    """
     ensure_workers_can_import(examples.sparkSession)
     loss = F.col("loss_tokens") if "loss_tokens" in examples.columns else F.lit(None)
-    return examples.select("doc_id", "ids", loss.cast("long").alias("loss_tokens")).mapInArrow(run, PIECES)
+    return examples.select("doc_id", "ids", loss.cast("long").alias("loss_tokens")).mapInArrow(
+        pack_rows(limits), PIECES)
 
 
-def pack_texts(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Tokenize documents, end each with id 0, and pack them; the ids are given by their checksum."""
+def pack_texts(documents: DataFrame, tokenizer: str | None = None, limits: Limits = Limits()) -> DataFrame:
+    """Tokenize documents, end each with id 0, and pack them; adds a checksum of each piece's ids.
+
+    All tokens of a document bear loss. A null text counts as empty: its only token is the end.
+    """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = pack(tokenize(documents, tokenizer, 0))
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
-                         "sequence_id", "offset")
+    ensure_workers_can_import(documents.sparkSession)
+    encode, pack_all = encode_rows(tokenizer, 0), pack_rows(limits)
+    rows = documents.select("doc_id", "text", F.lit(None).cast("long").alias("loss_tokens"))
+    pieces = rows.mapInArrow(lambda batches: pack_all(encode(batches)), PIECES)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """All documents packed into sequences of 1,024 tokens."""
-    return pack_texts(read_documents(spark, tables))
+    """Where the pieces of all documents lie in sequences of 1,024 tokens."""
+    return pack_texts(read_documents(spark, tables)).drop("ids")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamenrich.llm.text import read_documents
-from streamenrich.llm.tokens import tokenize
+from streamenrich.llm.tokens import encode_rows
 from streamenrich.session import ensure_workers_can_import, new_run_dir
 
 BLOCK = 1024
@@ -106,9 +106,10 @@ def write_tokens(documents: DataFrame, tokenizer: str, end_id: int, path: str) -
     null text is an empty one. Each task writes one shard, a range of ids.
     """
     ensure_workers_can_import(documents.sparkSession)
+    encode = encode_rows(tokenizer, end_id)
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ids = tokenize(ordered, tokenizer, end_id).select(F.spark_partition_id().alias("shard"), "doc_id", "ids")
-    ids.mapInArrow(pack_runs, RUNS).write.parquet(path)
+    rows = ordered.select(F.spark_partition_id().alias("shard"), F.col("doc_id").cast("long"), "text")
+    rows.mapInArrow(lambda batches: pack_runs(encode(batches)), RUNS).write.parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

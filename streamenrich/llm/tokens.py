@@ -4,13 +4,11 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from streamenrich.session import ensure_workers_can_import
+import pyarrow.compute as pc
 
 #: Entries that each table of an encoder may hold; beyond this it is emptied and filled anew.
 REMEMBERED = 600_000
@@ -19,8 +17,12 @@ REMEMBERED = 600_000
 #: of letters and digits ends before a punctuation mark.
 PARTS = re.compile(r"[ \n]*(?:[^\W_]+(?=[.,;:!?])|[^ \n]+)|[ \n]+")
 
-#: White space for which libraries differ in where they split, and letters newer than some of them.
-UNUSUAL = re.compile(r"[^\S \n]|[\U00010000-\U0010FFFF]")
+#: White space for which libraries differ in where they split, letters newer than some of them, and the
+#: character that marks the first word of a text below.
+UNUSUAL = re.compile(r"[^\S \n]|[\U00010000-\U0010FFFF]|\0")
+
+#: Texts per look-up of words.
+TOGETHER = 1_000
 
 
 class Parts(dict):
@@ -44,12 +46,19 @@ class Parts(dict):
         return found
 
 
+def is_plain(text: str) -> bool:
+    """Whether single blanks part the words of a text, and nothing else is around them."""
+    return not (UNUSUAL.search(text) or "  " in text or " \n" in text or "\n " in text
+                or text[:1].isspace() or text[-1:].isspace())
+
+
 class Encoder(dict):
     """Encodes texts word by word, and each distinct word once.
 
     Tokenizers split a text at white space and punctuation before they look up tokens, so the ids of
-    the parts are the ids of the text. This table has the ids of a blank and each word after it. A text
-    with unusual characters is encoded in one go.
+    the parts are the ids of the text. This table has the ids of a blank and each word after it, and
+    those of first words, which no blank precedes, under the word after a null character. A text with
+    unusual characters is encoded in one go.
     """
 
     def __init__(self, definition: str):
@@ -58,19 +67,24 @@ class Encoder(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        found = self[word] = self.by_part(" " + word)
+        found = self[word] = self.by_part(word[1:] if word[:1] == "\0" else " " + word)
         return found
 
     def by_part(self, text: str) -> bytes:
         return b"".join(map(self.parts.__getitem__, PARTS.findall(text)))
 
-    def encode(self, text: str) -> bytes:
-        if UNUSUAL.search(text):
-            return self.parts.encode(text)
-        if "  " in text or " \n" in text or "\n " in text or text[:1].isspace() or text[-1:].isspace():
-            return self.by_part(text)
-        first, *rest = text.split(" ")
-        return self.by_part(first) + b"".join(map(self.__getitem__, rest))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        plain = [is_plain(text) for text in texts]
+        by_word = iter(self.by_word([text for text, is_so in zip(texts, plain) if is_so]))
+        return [next(by_word) if is_so else self.parts.encode(text) if UNUSUAL.search(text) else self.by_part(text)
+                for text, is_so in zip(texts, plain)]
+
+    def by_word(self, texts: list[str]) -> list[bytes]:
+        """The ids of plain texts: Arrow finds their distinct words, and joins the ids of each text."""
+        words = pc.split_pattern(pa.array(["\0" + text for text in texts], pa.string()), " ")
+        coded = words.flatten().dictionary_encode()
+        ids = pa.array([self[word] for word in coded.dictionary.to_pylist()], pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), b"").to_pylist()
 
 
 @lru_cache(maxsize=2)
@@ -78,11 +92,13 @@ def encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def tokenize(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """``doc_id, ids``: the ids of each text, then ``end_id``; a null text counts as empty.
+def encode_rows(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A step over Arrow batches that replaces ``text`` by ``ids``: those of the text, then ``end_id``.
 
     ``tokenizer`` is the path of a definition in the format of the tokenizers library. The driver
-    reads it and sends its content to the workers. Strings that name special tokens are plain text.
+    reads it and sends its content to the workers. Strings that name special tokens are plain text, and
+    a null text counts as empty. Steps that use the ids follow in the same worker, so that each core
+    keeps one encoder.
     """
     with open(tokenizer, encoding="utf-8") as f:
         definition = f.read()
@@ -91,11 +107,10 @@ def tokenize(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition).encode
         for batch in batches:
-            for first in range(0, len(batch), 500):
-                rows = batch.slice(first, 500)
-                ids = [encode(text.as_py() or "") + end for text in rows["text"]]
-                yield pa.record_batch([rows["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
-
-    ensure_workers_can_import(documents.sparkSession)
-    return documents.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, ids binary")
+            others = [name for name in batch.schema.names if name != "text"]
+            for first in range(0, len(batch), TOGETHER):
+                rows = batch.slice(first, TOGETHER)
+                ids = [found + end for found in encode([text or "" for text in rows["text"].to_pylist()])]
+                yield pa.record_batch([*[rows[name] for name in others], pa.array(ids, pa.binary())], [*others, "ids"])
+
+    return run

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamenrich.llm import chat_format, packing, source_mixing, token_files
-from streamenrich.llm.tokens import Encoder, tokenize
+from streamenrich.llm.tokens import Encoder
 from tests.llm.rows import documents, frame, words_of
 
 
@@ -78,8 +78,9 @@ def test_encoding_by_parts_gives_the_ids_of_the_whole_text(name):
         encoder = Encoder(f.read())
     odd = ["", " ", "a  b\n\n c", "x\t y", " lead", "trail \n", "é ́x, y", "don't. we'll, 's.x", "a <|endoftext|> b",
            "x.<|endoftext|>. q", "Σ ΑΣ.", "A\x1f b", "a　b c 12 345.6", "w_. x;y", "\U0001f600, b", "하, ᆫ"]
-    for text in odd + [r[1] for r in documents() if r[1]]:
-        assert encoder.encode(text) == np.array(plain_ids(name, text), "<u4").tobytes(), text
+    texts = [*odd, "\0a b", "b \0a", *[r[1] for r in documents() if r[1]]]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert ids == np.array(plain_ids(name, text), "<u4").tobytes(), text
 
 
 def test_blocks_round_trip():
@@ -119,8 +120,8 @@ def check_packed(rows, limits):
 
 def test_packing_places_every_token_once(spark):
     rows = [r for r in documents() if r[0] != 3]
-    examples = tokenize(frame(spark, rows), tokenizer("byte_bpe_50k.json"), 0)
-    sequences, docs = check_packed(packing.pack(examples).collect(), packing.Limits())
+    pieces = packing.pack_texts(frame(spark, rows), tokenizer("byte_bpe_50k.json"))
+    sequences, docs = check_packed(pieces.collect(), packing.Limits())
     for doc_id, text, *_ in rows:
         pieces = sorted(docs[doc_id], key=lambda r: r.start)
         ids = np.array([*plain_ids("byte_bpe_50k.json", text or ""), 0], "<u4").tobytes()
