@@ -115,15 +115,16 @@ def write_tokens(documents: DataFrame, tokenizer: str, end_id: int, path: str) -
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, start, ids`` of each document in the files at ``path``.
 
-    ``start`` counts the ids of all documents before it; only one row per shard is summed for that.
+    ``start`` counts the ids of all documents before it. For that, one row per shard is summed and sent
+    to every task: as many rows as tasks wrote the files.
     """
     ensure_workers_can_import(spark)
     files = spark.read.schema(RUNS).parquet(path)
     sizes = files.groupBy("shard").agg(
         F.sum(F.aggregate("doc_tokens", F.lit(0).cast("long"), lambda a, n: a + n)).alias("size"))
-    before = F.sum("size").over(Window.orderBy("shard")) - F.col("size")
+    before = sizes.select("shard", (F.sum("size").over(Window.orderBy("shard")) - F.col("size")).alias("before"))
     rows = files.mapInArrow(unpack_runs, "shard int, first_id long, doc_id long, ids binary")
-    return rows.join(sizes.select("shard", before.alias("before")), "shard").select(
+    return rows.join(F.broadcast(before), "shard").select(
         "doc_id", (F.col("before") + F.col("first_id")).alias("start"), "ids")
 
 
