@@ -10,8 +10,8 @@ from functools import lru_cache
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Entries that each table of an encoder may hold; beyond this it is emptied and filled anew.
-REMEMBERED = 600_000
+#: Parts that an encoder remembers, in about 250 MB; beyond this it forgets all and starts anew.
+REMEMBERED = 1_200_000
 
 #: Parts of a text between which no token can lie: white space goes with the word after it, and a word
 #: of letters and digits ends before a punctuation mark.
@@ -22,7 +22,7 @@ PARTS = re.compile(r"[ \n]*(?:[^\W_]+(?=[.,;:!?])|[^ \n]+)|[ \n]+")
 UNUSUAL = re.compile(r"[^\S \n]|[\U00010000-\U0010FFFF]|\0")
 
 #: Texts per look-up of words.
-TOGETHER = 1_000
+TOGETHER = 2_000
 
 
 class Parts(dict):
@@ -52,24 +52,16 @@ def is_plain(text: str) -> bool:
                 or text[:1].isspace() or text[-1:].isspace())
 
 
-class Encoder(dict):
+class Encoder:
     """Encodes texts word by word, and each distinct word once.
 
     Tokenizers split a text at white space and punctuation before they look up tokens, so the ids of
-    the parts are the ids of the text. This table has the ids of a blank and each word after it, and
-    those of first words, which no blank precedes, under the word after a null character. A text with
-    unusual characters is encoded in one go.
+    the parts are the ids of the text. A text with unusual characters is encoded in one go.
     """
 
     def __init__(self, definition: str):
         self.parts = Parts(definition)
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        found = self[word] = self.by_part(word[1:] if word[:1] == "\0" else " " + word)
-        return found
-
     def by_part(self, text: str) -> bytes:
         return b"".join(map(self.parts.__getitem__, PARTS.findall(text)))
 
@@ -80,10 +72,15 @@ class Encoder(dict):
                 for text, is_so in zip(texts, plain)]
 
     def by_word(self, texts: list[str]) -> list[bytes]:
-        """The ids of plain texts: Arrow finds their distinct words, and joins the ids of each text."""
+        """The ids of plain texts: Arrow finds their distinct words, and joins the ids of each text.
+
+        A word goes with the blank before it. A null character in that place marks the first of a text.
+        """
         words = pc.split_pattern(pa.array(["\0" + text for text in texts], pa.string()), " ")
         coded = words.flatten().dictionary_encode()
-        ids = pa.array([self[word] for word in coded.dictionary.to_pylist()], pa.binary())
+        parts, by_part = self.parts, self.by_part
+        ids = pa.array([parts[" " + word] if word.isalnum() else by_part(word[1:] if word[:1] == "\0" else " " + word)
+                        for word in coded.dictionary.to_pylist()], pa.binary())
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), b"").to_pylist()
 
 
