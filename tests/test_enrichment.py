@@ -57,12 +57,33 @@ def test_enrich_batch_and_rejects_cover_valid_records(spark, tables, plain_calls
         assert (r.outcome, r.error, r.trace_id) == (c["outcome"], c["error"], trace)
 
 
-def test_encoded_payloads_hold_exactly_six_fields(spark, tables):
-    rows = enrichment.encode_messages(spark, tables).limit(2000).collect()
+def test_pairs_flattened_rows_and_the_json_sink_keep_each_response(spark, tables, plain_calls):
+    ok = {_rid(c): (c["value"], f"transformed-{c['value']}", *c["response"])
+          for c in plain_calls if c["outcome"] == "ok"}
+    assert any(len(set(row[2:])) == 4 for row in ok.values())  # swapped fields would show
+    pairs = enrichment.pair_with_response(spark, tables).collect()
+    assert {_rid(r): (*r.transformedMessage, *r.serviceResponse) for r in pairs} == ok
+    for query in (enrichment.flatten_enriched, enrichment.sink_roundtrip):
+        rows = query(spark, tables).collect()
+        assert len(rows) == len(ok)
+        assert {_rid(r): tuple(r)[3:] for r in rows} == ok
+
+
+def test_decoded_responses(spark, tables, plain_calls):
+    got = {_rid(r): tuple(r)[3:] for r in enrichment.decode_responses_query(spark, tables).collect()}
+    assert got == {_rid(c): (c["value"], *c["response"]) for c in plain_calls if c["outcome"] == "ok"}
+
+
+def test_encoded_payloads_hold_exactly_six_fields(spark, tables, plain_calls):
+    want = {_rid(c): [c["value"], f"transformed-{c['value']}", *c["response"]]
+            for c in plain_calls if c["outcome"] == "ok"}
+    rows = enrichment.encode_messages(spark, tables).collect()
+    assert len(rows) == len(want)
     for r in rows:
         fields = json.loads(r.payload, object_pairs_hook=list)
         assert [k for k, _ in fields] == ["value", "transformed", "someIntData1", "someIntData2",
                                           "someStringData1", "someStringData2"]
+        assert [v for _, v in fields] == want[_rid(r)]
         assert " " not in r.payload.split('"someStringData1"')[0]
 
 
