@@ -7,6 +7,8 @@ type, count the names of required fields, and allow the standard grammar only.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -159,6 +161,29 @@ def response_body(body: Column | str) -> Column:
     return response_from(body_facts(body))
 
 
+class _Fields(list):
+    """The names and values of a JSON object, repeats included."""
+
+
+def is_response(body: str | None) -> bool:
+    """Whether ``response_from`` decodes ``body``, for steps that have to know it between two calls."""
+
+    def refuse(constant: str):
+        raise ValueError(constant)
+
+    try:
+        found = json.loads(body or "", object_pairs_hook=_Fields, parse_constant=refuse)
+    except (ValueError, RecursionError):
+        return False
+    if not isinstance(found, _Fields):
+        return False
+    required = [(name, v) for name, v in found if name in INTEGERS + TEXTS]
+    fields = dict(required)
+    return (len(required) == len(fields) == len(INTEGERS + TEXTS)
+            and all(type(fields[n]) is int and -2**31 <= fields[n] < 2**31 for n in INTEGERS)
+            and all(type(fields[n]) is str for n in TEXTS))
+
+
 def transformed_text(key: Column | str, prefix: str = "transformed-") -> Column:
     """The transform step's text: the prefix, then the key in decimal with its sign."""
     return F.concat(F.lit(prefix), _col(key).cast("string"))

@@ -1,147 +1,144 @@
-"""A per-key response cache in front of the service, replayed over messages in order.
-
-A key's cache holds the response and time ``c`` of its last call that ended ok. A message earlier
-than ``c + ttl`` is served from the cache; any other message calls the service, and only an ok
-answer renews the cache. Whether a message calls depends on the calls before it, so the decision
-is a scan in message order, and one key's messages are scanned by one task. Rows are
-hash-partitioned by key and sorted within each partition, and the scan streams through each
-partition's Arrow batches, carrying one key's cache at a time, so a task's memory stays bounded
-however many messages a key has. Within a batch the scan is vectorized: Python steps only from one
-cache renewal to the next (at most one per ``ttl`` of message time), and the cache hits of all
-messages are found with ``searchsorted``.
+"""A response cache in front of the service: only messages that it cannot serve make a call.
+
+A key's cache holds the answer and time ``c`` of its last call that ended ok. A message earlier than
+``c + ttl`` is served from the cache; any other calls the service, and only an ok answer renews the cache.
+Whether a message calls depends on the answers before it, so a key's messages are taken in order. After
+``ttl`` without a message, though, its cache is surely stale. Keys are cut at such pauses into stretches,
+which tasks process apart from each other, so a busy key is spread over tasks as long as it ever pauses.
+One that never does is read by one task, as a stream of Arrow batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streamenrich.functions.payloads import is_response, service_url
+from streamenrich.operators.service import CALL_FIELDS, _ordered_calls
 from streamenrich.session import ensure_workers_can_import
 
-_ORDER = ["value", "timestamp", "partition", "offset"]
+
+def with_stretches(messages: DataFrame, ttl_seconds: float) -> DataFrame:
+    """Add ``stretch``, which changes within a key only where no message came for ``ttl_seconds``.
+
+    The time is cut into slots as long as the cache lasts; a stretch is a run of slots with messages. To
+    number them takes one row per key and slot, however many messages these hold.
+    """
+    slot = F.floor(F.unix_micros("timestamp") / F.lit(int(ttl_seconds * 1_000_000)))
+    slots = messages.select("value", slot.alias("_slot")).distinct()
+    turn = F.row_number().over(Window.partitionBy("value").orderBy("_slot"))
+    return messages.withColumn("_slot", slot).join(
+        slots.withColumn("stretch", F.col("_slot") - turn), ["value", "_slot"]).drop("_slot")
 
 
-def scan_run(t, ok, own, cached_at, cached_resp, ttl_us: int):
-    """The cache over one key's messages in message order.
+def serve_batch(groups, times, ttl_us: int, ask: Callable[[list[int]], list[tuple]]):
+    """Answer the rows of one batch, calling for those that no cached answer serves.
 
-    ``t`` holds the times in microseconds, ``ok`` whether each message's call would end ok and
-    ``own`` its response (one row per message). ``cached_at`` and ``cached_resp`` are the cache
-    before the first message (``None`` when empty). Returns which messages the cache serves, the
-    response each is served with, and the cache after the last message.
+    ``groups`` lists ``(first row, end, cached)`` for each stretch, where ``cached`` is the time and answer
+    held before its first row, or None. ``ask`` calls the service for some rows, at most one of each
+    stretch at a time, and returns ``(status, body, timed_out)`` for each. Returns every row's answer,
+    which rows called, and what the last stretch holds at the end.
     """
-    n = len(t)
-    ok_pos = np.flatnonzero(ok)
-    ok_t = t[ok_pos]
-    # Renewals: positions of the ok calls that refill the cache. Each is the first ok message at
-    # or after the previous renewal's time plus the ttl; Python steps once per renewal.
-    renewals = []
-    j = 0 if cached_at is None else int(np.searchsorted(ok_t, cached_at + ttl_us, "left"))
-    while j < len(ok_pos):
-        renewals.append(ok_pos[j])
-        j = int(np.searchsorted(ok_t, ok_t[j] + ttl_us, "left"))
-    renewals = np.asarray(renewals, dtype=np.int64)
-    k = np.searchsorted(renewals, np.arange(n), "left") - 1
-    has = k >= 0
-    empty = np.iinfo(np.int64).min // 2
-    src_t = np.where(has, t[renewals[np.maximum(k, 0)]] if len(renewals) else 0,
-                     cached_at if cached_at is not None else empty)
-    hit = (has | (cached_at is not None)) & (t < src_t + ttl_us)
-    served = own.copy()
-    from_renewal = np.flatnonzero(hit & has)
-    if len(from_renewal):
-        served[from_renewal] = own[renewals[k[from_renewal]]]
-    from_carry = np.flatnonzero(hit & ~has)
-    if len(from_carry):
-        served[from_carry] = np.asarray(cached_resp, dtype=object)
-    if len(renewals):
-        cached_at, cached_resp = int(t[renewals[-1]]), own[renewals[-1]]
-    return hit, served, cached_at, cached_resp
-
-
-def replay_cache(calls: DataFrame, ttl_seconds: float = 60.0, partitions: int | None = None) -> DataFrame:
-    """Add ``from_cache`` and ``called`` to classified calls, and set ``serviceResponse`` to the
-    response each message is served with (its own for an ok call, the cached one when served).
-
-    ``calls`` needs value, timestamp, partition, offset, outcome and serviceResponse, with one
-    row per message; it holds the answer each message would get if it called.
+    answers, called, held_last = [None] * len(times), np.zeros(len(times), bool), None
+    while groups:
+        due = []
+        for at, end, held in groups:
+            if held is not None:
+                served = at + int(np.searchsorted(times[at:end], held[0] + ttl_us, "left"))
+                answers[at:served] = [held[1]] * (served - at)
+                at = served
+            if at < end:
+                due.append((at, end))
+            elif end == len(times):
+                held_last = held
+        groups = []
+        for (at, end), answer in zip(due, ask([at for at, _ in due]) if due else []):
+            answers[at], called[at] = answer, True
+            status, body, timed_out = answer
+            ok = not timed_out and status is not None and 200 <= status <= 299 and is_response(body)
+            groups.append((at + 1, end, (int(times[at]), answer) if ok else None))
+    return answers, called, held_last
+
+
+def call_with_cache(messages: DataFrame, base_url: str, transport, ttl_seconds: float = 60.0,
+                    timeout: float = 2.0, capacity: int = 100, row_columns: list[str] | None = None) -> DataFrame:
+    """Call the service for the messages that the cache does not serve.
+
+    Adds ``url``, ``status``, ``body`` and ``timed_out`` (of the cached answer where one serves the
+    message), ``from_cache`` and ``called``. ``messages`` needs value, timestamp, partition, offset and the
+    ``stretch`` of ``with_stretches``. Calls for different stretches run side by side, at most ``capacity``
+    in a task.
+
+    Rows with a ``held_status`` bring an answer that an earlier run cached at their timestamp. They make no
+    call and are left out of the result.
     """
-    spark = calls.sparkSession
-    ensure_workers_can_import(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fields = [f.name for f in calls.schema["serviceResponse"].dataType.fields]
-    flat = calls.select(*[c for c in calls.columns if c != "serviceResponse"],
-                        *[F.col("serviceResponse")[f].alias("_r_" + f) for f in fields])
-    ordered = flat.repartition(n, "value").sortWithinPartitions(*_ORDER)
-    out_schema = T.StructType(ordered.schema.fields + [
-        T.StructField("from_cache", T.BooleanType()),
-        T.StructField("called", T.BooleanType()),
-    ])
-    ttl_us = int(ttl_seconds * 1_000_000)
-    resp_cols = ["_r_" + f for f in fields]
-
-    def scan(batches):
-        carry_key, carry_at, carry_resp = None, None, None
-        for pdf in batches:
-            keys = pdf["value"].to_numpy()
-            ts = pdf["timestamp"].to_numpy().astype("datetime64[us]").astype("int64")
-            ok = (pdf["outcome"] == "ok").to_numpy()
-            own = pdf[resp_cols].astype(object).to_numpy()
-            served = own.copy()
-            m = len(pdf)
-            from_cache = np.zeros(m, dtype=bool)
-            starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if m else np.array([], int)
-            ends = np.r_[starts[1:], m]
-            for a, b in zip(starts, ends):
-                key = keys[a]
-                if key != carry_key:
-                    carry_key, carry_at, carry_resp = key, None, None
-                hit, srv, carry_at, carry_resp = scan_run(
-                    ts[a:b], ok[a:b], own[a:b], carry_at, carry_resp, ttl_us)
-                from_cache[a:b] = hit
-                served[a:b] = srv
-            for jx, c in enumerate(resp_cols):
-                pdf[c] = pd.Series(served[:, jx], index=pdf.index)
-            pdf["from_cache"] = from_cache
-            pdf["called"] = ~from_cache
-            yield pdf
-
-    out = ordered.mapInPandas(scan, out_schema)
-    return out.select(*[c for c in out.columns if c not in resp_cols],
-                      F.struct(*[F.col("_r_" + f).alias(f) for f in fields]).alias("serviceResponse"))
-
-
-def cache_state_update(ttl_seconds: float, fields: list[str]):
-    """The function of ``applyInPandasWithState`` that applies the cache to one key's messages of
-    a micro-batch, keeping the cache (time and response) as the key's state between batches.
-
-    Micro-batches must arrive in message order; within one, a key's messages are sorted first.
+    ensure_workers_can_import(messages.sparkSession)
+    rows = messages.withColumn("url", service_url(base_url, F.col("value")))
+    if "held_status" not in rows.columns:
+        rows = rows.withColumns({"held_status": F.lit(None).cast("int"), "held_body": F.lit(None).cast("string")})
+    ordered = rows.repartition("value", "stretch").sortWithinPartitions(
+        "value", "stretch", "timestamp", "partition", "offset")
+    added = [*CALL_FIELDS[1:], T.StructField("called", T.BooleanType())]
+    ttl_us, passed = int(ttl_seconds * 1_000_000), list(row_columns or [])
+
+    def run(batches):
+        import pyarrow as pa
+
+        at_once = hasattr(transport, "fetch_batch")
+        pool = None if at_once else ThreadPoolExecutor(max_workers=capacity)
+        last, held = None, None
+        for batch in batches:
+            if not len(batch):
+                continue
+            keys, parts = batch["value"].to_numpy(), batch["stretch"].to_numpy()
+            urls, known = batch["url"].to_pylist(), list(zip(*(
+                batch[c].to_pylist() for c in ("held_status", "held_body"))))
+            fields = batch.select(passed).to_pylist() if passed else [None] * len(batch)
+
+            def ask(places: list[int]) -> list[tuple]:
+                found = {i: (*known[i], False) for i in places if known[i][0] is not None}
+                new = [i for i in places if i not in found]
+                if at_once:
+                    asked = [transport.answer(fields[i], timeout) for i in new]
+                else:
+                    asked = zip(*_ordered_calls([urls[i] for i in new], [fields[i] for i in new],
+                                                transport, timeout, capacity, pool))
+                found.update(zip(new, asked))
+                return [found[i] for i in places]
+
+            starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (parts[1:] != parts[:-1])]).tolist()
+            groups = [(a, b, None) for a, b in zip(starts, [*starts[1:], len(batch)])]
+            if (keys[0], parts[0]) == last:
+                groups[0] = (*groups[0][:2], held)
+            answers, called, held = serve_batch(
+                groups, batch["timestamp"].cast(pa.int64()).to_numpy(), ttl_us, ask)
+            last = keys[-1], parts[-1]
+            columns = [pa.array(c, t) for c, t in zip(zip(*answers), (pa.int32(), pa.string(), pa.bool_()))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns, pa.array(called)],
+                                             names=[*batch.schema.names, *[f.name for f in added]])
+        if pool is not None:
+            pool.shutdown(wait=False, cancel_futures=True)
+
+    out = ordered.mapInArrow(run, T.StructType([*ordered.schema.fields, *added]))
+    return out.filter("held_status is null").withColumn("from_cache", ~F.col("called")).drop(
+        "held_status", "held_body", "stretch")
+
+
+def held_answers(calls: DataFrame, held: DataFrame | None, ttl_seconds: float) -> DataFrame:
+    """What the cache holds after ``calls``, one row per key, to go before the messages of the next run.
+
+    ``held`` is what it held before them. Answers too old for any message after the latest are left out.
     """
-    ttl_us = int(ttl_seconds * 1_000_000)
-    resp_cols = ["_r_" + f for f in fields]
-
-    def update(key, pdfs, state):
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(
-            ["timestamp", "partition", "offset"], kind="stable").reset_index(drop=True)
-        cached_at, cached_resp = None, None
-        if state.exists:
-            saved = state.get
-            cached_at, cached_resp = saved[0], np.asarray(saved[1:], dtype=object)
-        ts = pdf["timestamp"].to_numpy().astype("datetime64[us]").astype("int64")
-        own = pdf[resp_cols].astype(object).to_numpy()
-        hit, served, cached_at, cached_resp = scan_run(
-            ts, (pdf["outcome"] == "ok").to_numpy(), own, cached_at, cached_resp, ttl_us)
-        if cached_at is not None:
-            ints = [None if pd.isna(v) else int(v) for v in cached_resp[:2]]
-            texts = [None if v is None or (isinstance(v, float) and np.isnan(v)) else str(v)
-                     for v in cached_resp[2:]]
-            state.update((int(cached_at), *ints, *texts))
-        for jx, c in enumerate(resp_cols):
-            pdf[c] = pd.Series(served[:, jx], index=pdf.index)
-        pdf["from_cache"] = hit
-        pdf["called"] = ~hit
-        yield pdf
-
-    return update
+    fresh = calls.filter("called and outcome = 'ok'").select(
+        "value", "timestamp", F.col("status").alias("held_status"), F.col("body").alias("held_body"))
+    both = fresh if held is None else fresh.unionByName(held)
+    latest = both.groupBy("value").agg(
+        F.max_by(F.struct("timestamp", "held_status", "held_body"), "timestamp").alias("_h")).select("value", "_h.*")
+    now = calls.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+    return latest if now is None else latest.filter(
+        F.unix_micros("timestamp") + int(ttl_seconds * 1_000_000) > now)

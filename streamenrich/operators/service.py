@@ -211,6 +211,14 @@ class RecordedService:
     def __init__(self, prefix: str = "answer_"):
         self.prefix = prefix
 
+    def answer(self, row: dict, timeout: float) -> tuple:
+        """``status, body, timed_out`` of one row, as ``fetch_batch`` gives them for many."""
+        if row[self.prefix + "id"] is None:
+            return 404, "Not Found", False
+        if (row[self.prefix + "delay_ms"] or 0) > round(timeout * 1000):
+            return None, None, True
+        return row[self.prefix + "status"], row[self.prefix + "body"], False
+
     def fetch_batch(self, rb, timeout: float) -> dict:
         import pyarrow as pa
         import pyarrow.compute as pc

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from streamenrich import schemas
 from streamenrich.functions.payloads import first_header
 from streamenrich.operators import messages as msg
+from streamenrich.operators.cache import call_with_cache, with_stretches
 from streamenrich.operators.common import distinct_by, with_columns_once
 from streamenrich.operators.responses import classify_responses, decode_responses, rejected
 from streamenrich.operators.service import (
@@ -87,6 +88,27 @@ def service_lookup(service=None, base_url: str = BASE_URL, transport=None,
     return lookup
 
 
+def cached_lookup(service=None, base_url: str = BASE_URL, transport=None, ttl_seconds: float = 60.0,
+                  timeout: float = DEADLINE_SECONDS, capacity: int = CALLS_IN_FLIGHT):
+    """A lookup step like ``service_lookup`` behind a response cache: a message that a cached answer serves
+    makes no call. Adds ``from_cache`` and ``called``.
+
+    The step also takes the answers that an earlier run left in the cache (``held_answers``).
+    """
+
+    def lookup(msgs: DataFrame, held: DataFrame | None = None) -> DataFrame:
+        rows = with_stretches(
+            msgs if held is None else msgs.unionByName(held, allowMissingColumns=True), ttl_seconds)
+        if service is not None:
+            rows = attach_recorded_answers(rows, index=service)
+        recorded = [c for c in rows.columns if c.startswith("answer_")]
+        t = transport or (RecordedService() if service is not None else HttpTransport(pool_size=capacity))
+        calls = call_with_cache(rows, base_url, t, ttl_seconds, timeout, capacity, row_columns=recorded)
+        return classify_responses(calls.drop(*recorded))
+
+    return lookup
+
+
 def table_lookup(dimension: DataFrame):
     """A lookup step reading a dimension table with one row per key instead of a service; keys
     without a row with all four fields fail like a 404."""

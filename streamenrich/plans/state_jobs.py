@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from streamenrich import schemas
 from streamenrich.functions.payloads import utc_floor
 from streamenrich.operators import dimension as dim
+from streamenrich.operators import messages as msg
 from streamenrich.operators import offsets as off
-from streamenrich.operators.cache import replay_cache
 from streamenrich.operators.common import materialize
 from streamenrich.operators.latest import LATEST_COLUMNS, latest_per_key, merge_latest
 from streamenrich.operators.ordering import balanced_time_chunk, last_before
 from streamenrich.operators.responses import RETRYABLE, decode_responses
 from streamenrich.plans.enrichment import (
-    ENRICHED_COLUMNS, enrich_batch, lookup_calls, quarantine_messages, valid_records)
+    ENRICHED_COLUMNS, cached_lookup, enrich_batch, lookup_calls, quarantine_messages, recorded_service,
+    valid_records)
 from streamenrich.session import new_run_dir
 from streamenrich.sources.tables import read_table
 from streamenrich.sources.topic import read_stored_topic
@@ -124,24 +125,22 @@ def retry_rejected_lookups(spark: SparkSession, tables: str, retries: int = 3,
     return reduce(DataFrame.union, settled)
 
 
-def enrich_cached(spark: SparkSession, tables: str, ttl_seconds: float = 60.0) -> DataFrame:
-    """Enrichment behind a per-key response cache of ``ttl_seconds``."""
-    served = _cache_replay(spark, tables, ttl_seconds)
-    kept = served.filter(F.col("from_cache") | (F.col("outcome") == "ok"))
-    return kept.select(*ID, "value", "transformed",
-                       *[F.col("serviceResponse")[f].alias(f) for f in schemas.RESPONSE_FIELDS],
-                       "from_cache")
+def calls_behind_cache(spark: SparkSession, tables: str, ttl_seconds: float = 60.0, transport=None) -> DataFrame:
+    """Every valid message with the answer that serves it, and whether it called the service for it."""
+    messages = msg.transform_messages(valid_records(spark, tables, keep=["timestamp"]))
+    lookup = cached_lookup(recorded_service(spark, tables), transport=transport, ttl_seconds=ttl_seconds)
+    return lookup(messages.select(*ID, "timestamp", "value", "transformed"))
 
 
-def _cache_replay(spark: SparkSession, tables: str, ttl_seconds: float) -> DataFrame:
-    c = lookup_calls(spark, tables).select(*ID, "timestamp", "value", "transformed", "outcome",
-                                           "serviceResponse")
-    return replay_cache(c, ttl_seconds)
+def enrich_cached(spark: SparkSession, tables: str, ttl_seconds: float = 60.0) -> DataFrame:
+    """Enrichment behind a per-key response cache: repeated keys call the service at most once in
+    ``ttl_seconds``, unless their calls fail."""
+    return decode_responses(calls_behind_cache(spark, tables, ttl_seconds)).select(*ENRICHED_COLUMNS, "from_cache")
 
 
 def calls_saved_by_cache(spark: SparkSession, tables: str, ttl_seconds: float = 60.0) -> DataFrame:
     """Service calls without and with the response cache, and what the cache saves."""
-    served = _cache_replay(spark, tables, ttl_seconds)
+    served = calls_behind_cache(spark, tables, ttl_seconds)
     totals = served.agg(F.count(F.lit(1)).alias("calls_without_cache"),
                         F.count(F.when(F.col("called"), 1)).alias("calls_with_cache"))
     return totals.select(

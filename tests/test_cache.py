@@ -1,43 +1,103 @@
-"""The response-cache scan on made-up rows, cut into tiny Arrow batches, against a plain loop."""
+"""The response cache on made-up messages: right answers, and no call that the cache could save."""
 
 import datetime as dt
+import os
+import sys
+import tempfile
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from streamenrich.operators.cache import replay_cache
+from streamenrich.operators.cache import call_with_cache, with_stretches
+from streamenrich.plans import state_jobs
+from tests.conftest import odd_tables
 
 T0 = dt.datetime(2026, 3, 2)
+BODY = '{"someIntData1":%d,"someIntData2":0,"someStringData1":"","someStringData2":""}'
 messages = st.lists(st.tuples(st.integers(0, 2), st.integers(0, 400), st.booleans()), min_size=1, max_size=60)
 
+# Workers receive the stubs by value, as they cannot import the test modules.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class CountingTransport:
+    """A made-up service that answers with the row's own number and notes every call in a file."""
+
+    def __init__(self, log):
+        self.log = log
+
+    def note(self, line):
+        with open(self.log, "a") as f:
+            f.write(f"{line}\n")
+
+    def fetch(self, url, timeout, row=None):
+        self.note(row["offset"])
+        return (200, BODY % row["offset"]) if row["good"] else (503, "made-up failure")
+
+    def calls(self):
+        with open(self.log) as f:
+            return f.read().split()
+
+
+class CountingReplay(CountingTransport):
+    """The recorded service, with every call noted."""
+
+    def fetch(self, url, timeout, row=None):
+        self.note(url)
+        if row["answer_id"] is None:
+            return 404, "Not Found"
+        if (row["answer_delay_ms"] or 0) > timeout * 1000:
+            raise TimeoutError
+        return row["answer_status"], row["answer_body"]
+
+
+def new_log():
+    return os.path.join(tempfile.mkdtemp(prefix="cache-test-"), "calls")
+
 
 def plain_replay(rows, ttl=60):
-    out = {}
-    state = {}
+    out, state = {}, {}
     for i, (key, sec, ok) in sorted(enumerate(rows), key=lambda x: (x[1][0], x[1][1], x[0])):
-        at, resp = state.get(key, (None, None))
+        at, answer = state.get(key, (None, None))
         if at is not None and sec < at + ttl:
-            out[i] = (True, resp)
+            out[i] = (True, BODY % answer)
         else:
-            out[i] = (False, i if ok else None)
+            out[i] = (False, BODY % i if ok else "made-up failure")
             if ok:
                 state[key] = (sec, i)
     return out
 
 
-@settings(max_examples=20, deadline=None)
+@settings(max_examples=12, deadline=None)
 @given(rows=messages)
-def test_scan_matches_plain_loop_across_batches(spark, rows):
+def test_calls_match_plain_loop_across_batches(spark, rows):
+    service = CountingTransport(new_log())
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     try:
         df = spark.createDataFrame(
-            [(k, T0 + dt.timedelta(seconds=s), 0, i, "ok" if ok else "server_error", i if ok else None)
-             for i, (k, s, ok) in enumerate(rows)],
-            "value int, timestamp timestamp, partition int, offset long, outcome string, r int")
-        df = df.withColumn("serviceResponse", F.when(F.col("r").isNotNull(), F.struct("r"))).drop("r")
-        got = {r.offset: (r.from_cache, r.serviceResponse.r if r.serviceResponse else None)
-               for r in replay_cache(df, 60.0, partitions=2).collect()}
+            [(k, T0 + dt.timedelta(seconds=s), 0, i, ok) for i, (k, s, ok) in enumerate(rows)],
+            "value int, timestamp timestamp, partition int, offset long, good boolean")
+        served = call_with_cache(with_stretches(df, 60), "http://service.invalid", service, 60,
+                                 timeout=30, row_columns=["offset", "good"])
+        got = {r.offset: (r.from_cache, r.body) for r in served.collect()}
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert got == plain_replay(rows)
+    assert sorted(map(int, service.calls())) == sorted(i for i, (cached, _) in got.items() if not cached)
+
+
+def test_pauses_split_a_key(spark):
+    df = spark.createDataFrame([(7, T0 + dt.timedelta(seconds=s)) for s in (0, 59, 61, 200, 201, 500)],
+                               "value int, timestamp timestamp")
+    got = with_stretches(df, 60).groupBy("stretch").agg(F.count("*").alias("n")).collect()
+    assert sorted(r.n for r in got) == [1, 2, 3]
+
+
+def test_service_sees_only_the_calls_reported(spark):
+    service = CountingReplay(new_log())
+    tables = odd_tables()
+    called = state_jobs.calls_behind_cache(spark, tables, transport=service).filter("called").count()
+    assert len(service.calls()) == called
+    assert called == state_jobs.calls_saved_by_cache(spark, tables).first().calls_with_cache

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from streamenrich.functions.payloads import message_key, reason_of, response_body
+from streamenrich.functions.payloads import is_response, message_key, reason_of, response_body
 from tests import plain
 from tests.conftest import odd_tables
 
@@ -63,7 +63,7 @@ def test_stated_bodies(spark):
     bad = [whole + end for end in ("]}", "] {}", "],[{}", "}", ",{}", ',"x":1', '},{"x":1', " x", "]")]
     df = spark.createDataFrame([(b,) for b in good + bad], "b string")
     got = {r.b for r in df.select("b", response_body("b").alias("r")).filter("r is not null").collect()}
-    assert got == set(good)
+    assert got == set(good) == {b for b in good + bad if is_response(b)}
 
 
 def test_message_rules_match_plain_python(spark):
@@ -81,6 +81,7 @@ def test_body_rules_match_plain_python(spark):
         want = plain.decode_body(row.b)
         have = None if row.r is None else tuple(row.r)
         assert have == want, row.b
+        assert is_response(row.b) == (want is not None), row.b
 
 
 @pytest.mark.parametrize("column", ["value", "reason"])
