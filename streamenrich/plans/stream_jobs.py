@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from streamenrich import schemas
 from streamenrich.operators import dimension as dim
+from streamenrich.operators.ordering import max_before
 from streamenrich.session import new_run_dir
 from streamenrich.sources.tables import read_table
 from streamenrich.sources.topic import read_stored_topic, read_topic_files_stream
@@ -123,4 +124,35 @@ def enrich_cached_stream(spark: SparkSession, tables: str) -> DataFrame:
     staged = _staged_time_halves(read_stored_topic(spark, tables, distinct=False), source)
     _run_with_restart(spark, staged, lambda: jobs.enrich_cached_stream(
         _file_stream(spark, source), tables, f"{run}/out", f"{run}/checkpoint"))
-    return jobs.read_output(spark, f"{run}/out", "cached").drop("called")
+    return jobs.read_output(spark, f"{run}/out", "cached")
+
+
+def publish_to_folder(folder: str) -> Callable[[DataFrame, int], None]:
+    """A publishing step for ``enrich_stream``: payloads with their ``place``, which numbers the rows of
+    each writing task in the order in which it writes them."""
+
+    def publish(payloads: DataFrame, batch_id: int) -> None:
+        payloads.withColumn("place", F.monotonically_increasing_id()).write.mode("overwrite").parquet(
+            f"{folder}/batch={batch_id}")
+
+    return publish
+
+
+def check_published_order(published: DataFrame) -> DataFrame:
+    """Per input partition: micro-batches, published rows, and rows that follow a greater offset.
+
+    Rows are compared in the order of their ``place`` within a micro-batch, by chunks of it.
+    """
+    seen = max_before(published, ["batch", "topic", "partition"], "place",
+                      F.shiftright("place", 20), "offset", "_before")
+    return seen.groupBy("topic", "partition").agg(
+        F.count_distinct("batch").alias("micro_batches"), F.count("*").alias("enriched"),
+        F.count_if(F.col("_before") > F.col("offset")).alias("out_of_order"))
+
+
+def per_partition_order_check(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether the job publishes each micro-batch in the order of the input partitions' offsets."""
+    run, staged, stream = _topic_replay(spark, tables, "order-check")
+    _run_with_restart(spark, staged, lambda: jobs.enrich_stream(
+        stream(), tables, f"{run}/out", f"{run}/checkpoint", publish=publish_to_folder(f"{run}/published")))
+    return check_published_order(spark.read.parquet(f"{run}/published"))

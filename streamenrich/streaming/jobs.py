@@ -18,20 +18,25 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from streamenrich import schemas
 from streamenrich.operators import dimension as dim
 from streamenrich.operators import messages as msg
+from streamenrich.operators.cache import held_answers
 from streamenrich.operators.latest import LATEST_COLUMNS, latest_per_key
 from streamenrich.operators.responses import decode_responses, rejected
-from streamenrich.plans.enrichment import ENRICHED_COLUMNS, lookup_calls, recorded_service, service_lookup
+from streamenrich.plans.enrichment import (
+    ENRICHED_COLUMNS, cached_lookup, lookup_calls, recorded_service, service_lookup)
 
 ID = schemas.RECORD_ID
 
+#: Micro-batches after which the log of latest responses is merged.
+MERGE_EVERY = 100
+
 
 def _batch_path(root: str, table: str, batch_id: int) -> str:
     return f"{root}/{table}/batch={batch_id}"
@@ -58,12 +63,16 @@ def enrich_stream(records: DataFrame, tables: str | None, root: str, checkpoint:
                   lookup=None, publish=None) -> StreamingQuery:
     """The deployed job: quarantine invalid payloads, enrich valid ones through the service,
     write enriched rows with their six-field payloads and the rejected lookups with their errors,
-    and log each batch's latest ok response per key (``read_latest_state`` reduces the log to the
-    state). Each output is a folder of per-batch folders under ``root``, read with ``read_output``.
+    and keep each key's latest ok response (``read_latest_state``). Each output is a folder of
+    per-batch folders under ``root``, read with ``read_output``.
+
+    The answers of the service are written first, to ``calls``, and all else is derived from that copy:
+    whatever is lost or computed again later, a record has one answer and lies in one output.
 
     ``lookup`` is a lookup step (``plans.enrichment.service_lookup``); by default the recorded
     service of ``tables``. ``publish(payloads, batch_id)``, when given, also sends each batch's
-    payloads (a ``value`` column) on, for example to the output topic.
+    payloads on, for example to the output topic: rows of topic, partition, offset and ``value`` (the
+    payload), with each input partition in one task and in the order of its offsets.
     """
     spark = records.sparkSession
     src = records.dropDuplicates(ID) if distinct else records
@@ -71,24 +80,28 @@ def enrich_stream(records: DataFrame, tables: str | None, root: str, checkpoint:
         lookup = service_lookup(recorded_service(spark, tables))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        # The batch is read once: its lookups are calls to a service and must not be repeated.
+        def written(rows: DataFrame, table: str) -> DataFrame:
+            path = _batch_path(root, table, batch_id)
+            rows.write.mode("overwrite").parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        # Kept in memory for two readers; if a part is lost, decoding it again gives the same.
         decoded = msg.decode_messages(df, keep=["payload_text"], distinct=False).persist()
-        msg.invalid_messages(decoded).write.mode("overwrite").parquet(
-            _batch_path(root, "quarantine", batch_id))
+        written(msg.invalid_messages(decoded), "quarantine")
         valid = msg.transform_messages(msg.valid_messages(decoded).select(*ID, "timestamp", "value"))
-        calls = lookup(valid).persist()
-        rejected(calls).select(*ID, "value", "outcome", "error").write.mode("overwrite").parquet(
-            _batch_path(root, "rejected", batch_id))
+        calls = written(lookup(valid).select(
+            *ID, "timestamp", "value", "transformed", "outcome", "error", "serviceResponse"), "calls")
+        decoded.unpersist()
+        written(rejected(calls).select(*ID, "value", "outcome", "error"), "rejected")
         ok = decode_responses(calls)
         # Enriched rows carry their six-field payload; the payload column is the topic record value.
-        msg.encode_messages(ok).select(*ENRICHED_COLUMNS, "payload").write.mode("overwrite").parquet(
-            _batch_path(root, "enriched", batch_id))
-        written = spark.read.parquet(_batch_path(root, "enriched", batch_id))
+        enriched = written(msg.encode_messages(ok).select(*ENRICHED_COLUMNS, "payload"), "enriched")
         if publish is not None:
-            publish(written.select(F.col("payload").alias("value")), batch_id)
-        latest_per_key(ok).write.mode("overwrite").parquet(_batch_path(root, "latest", batch_id))
-        calls.unpersist()
-        decoded.unpersist()
+            publish(enriched.select(*ID, F.col("payload").alias("value")).repartition("topic", "partition")
+                    .sortWithinPartitions(*ID), batch_id)
+        written(latest_per_key(ok), "latest")
+        if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
+            written(read_latest_state(spark, root), "latest_merged")
 
     return _start(src, batch, checkpoint, name, available_now=available_now)
 
@@ -114,8 +127,26 @@ def deploy_enrichment(spark: SparkSession, brokers: str, group_id: str, input_to
 
 
 def read_latest_state(spark: SparkSession, root: str) -> DataFrame:
-    """Each key's latest ok response over all batches of an ``enrich_stream`` run."""
-    return latest_per_key(read_output(spark, root, "latest")).select(*LATEST_COLUMNS)
+    """Each key's latest ok response over all batches of an ``enrich_stream`` run.
+
+    Every batch logs the keys it changed, and every ``MERGE_EVERY`` batches the log is merged into one row
+    per key. Reading takes the last merged table and the batches after it.
+    """
+    log = spark.read.parquet(f"{root}/latest")
+    merged = _if_written(spark, f"{root}/latest_merged")
+    last = None if merged is None else merged.agg(F.max("batch")).first()[0]
+    if last is not None:
+        log = merged.filter(F.col("batch") == last).unionByName(log.filter(F.col("batch") > last))
+    return latest_per_key(log).select(*LATEST_COLUMNS)
+
+
+def _if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def latest_response_stream(records: DataFrame, tables: str, root: str, checkpoint: str,
@@ -246,38 +277,31 @@ def enrich_cached_stream(records: DataFrame, tables: str | None, root: str, chec
                          ttl_seconds: float = 60.0, distinct: bool = True,
                          available_now: bool = True, lookup=None,
                          name: str = "enrich-cached") -> StreamingQuery:
-    """Enrichment behind a per-key response cache kept as streaming state between micro-batches.
+    """Enrichment behind a per-key response cache that lasts from one micro-batch to the next.
 
-    Each key's cache (time and response of its last ok call) is the key's state in
-    ``applyInPandasWithState``. Micro-batches must arrive in message order, as a broker delivers
-    a time-ordered topic; each batch writes the rows served from the cache or by an ok call.
+    Each batch writes the answers of its messages to ``calls``, those that were enriched to ``cached``,
+    and what the cache holds at its end, one row per key, to ``held``. The next batch starts from there.
+    Messages are taken in order within a batch; one that comes a batch late is not served by answers
+    cached after its own time, so it may call where it would not have in order. ``lookup`` is a
+    ``plans.enrichment.cached_lookup``.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    from streamenrich.operators.cache import cache_state_update
-
     spark = records.sparkSession
     src = records.dropDuplicates(ID) if distinct else records
     if lookup is None:
-        lookup = service_lookup(recorded_service(spark, tables))
-    valid = msg.transform_messages(
-        msg.valid_messages(msg.decode_messages(src, distinct=False)).select(*ID, "timestamp", "value"))
-    calls = lookup(valid)
-    fields = list(schemas.RESPONSE_FIELDS)
-    flat = calls.select(*ID, "timestamp", "value", "transformed", "outcome",
-                        *[F.col("serviceResponse")[f].alias("_r_" + f) for f in fields])
-    out_schema = T.StructType(flat.schema.fields + [
-        T.StructField("from_cache", T.BooleanType()), T.StructField("called", T.BooleanType())])
-    state_schema = T.StructType([T.StructField("cached_at", T.LongType())] + [
-        T.StructField("_r_" + f.name, f.dataType) for f in schemas.SERVICE_RESPONSE.fields])
-    served = flat.groupBy("value").applyInPandasWithState(
-        cache_state_update(ttl_seconds, fields), out_schema, state_schema, "append",
-        GroupStateTimeout.NoTimeout)
+        lookup = cached_lookup(recorded_service(spark, tables), ttl_seconds=ttl_seconds)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        kept = df.filter(F.col("from_cache") | (F.col("outcome") == "ok"))
-        kept.select(*ID, "value", "transformed", *[F.col("_r_" + f).alias(f) for f in fields],
-                    "from_cache", "called").write.mode("overwrite").parquet(
+        valid = msg.valid_messages(msg.decode_messages(df, distinct=False)).select(*ID, "timestamp", "value")
+        valid = msg.transform_messages(valid).persist()
+        held = spark.read.parquet(_batch_path(root, "held", batch_id - 1)) if batch_id else None
+        path = _batch_path(root, "calls", batch_id)
+        lookup(valid, held).select(
+            *ID, "timestamp", "value", "transformed", "status", "body", "outcome", "serviceResponse",
+            "from_cache", "called").write.mode("overwrite").parquet(path)
+        valid.unpersist()
+        calls = spark.read.parquet(path)
+        decode_responses(calls).select(*ENRICHED_COLUMNS, "from_cache").write.mode("overwrite").parquet(
             _batch_path(root, "cached", batch_id))
+        held_answers(calls, held, ttl_seconds).write.mode("overwrite").parquet(_batch_path(root, "held", batch_id))
 
-    return _start(served, batch, checkpoint, name, available_now=available_now)
+    return _start(src, batch, checkpoint, name, available_now=available_now)

@@ -85,6 +85,58 @@ def test_cache_as_streaming_state_equals_batch(spark, tables):
         state_jobs.enrich_cached(spark, tables))
 
 
+def test_each_partition_is_published_in_order(spark, tables):
+    want = Counter((r.topic, r.partition) for r in enrichment.enrich_batch(spark, tables).collect())
+    got = stream_jobs.per_partition_order_check(spark, tables).collect()
+    assert {(r.topic, r.partition): r.enriched for r in got} == dict(want)
+    assert all(r.out_of_order == 0 and r.micro_batches >= 1 for r in got)
+
+
+def test_order_check_counts_rows_after_a_greater_offset(spark):
+    published = spark.createDataFrame(
+        [(0, "t", 0, 5, 1), (0, "t", 0, 3, 2), (0, "t", 0, 4, 1 << 21), (0, "t", 0, 6, 1 << 22), (1, "t", 0, 1, 1)],
+        "batch int, topic string, partition int, offset long, place long")
+    assert [tuple(r) for r in stream_jobs.check_published_order(published).collect()] == [("t", 0, 2, 5, 2)]
+
+
+def test_copies_in_different_batches_and_merged_state(spark, tables, monkeypatch):
+    """Every record comes twice, in micro-batches of their own; the state is merged after each of them."""
+    monkeypatch.setattr(jobs, "MERGE_EVERY", 1)
+    run = new_run_dir(spark, "copies-test")
+    topic = read_stored_topic(spark, tables, distinct=False)
+    for part in ("first", "again"):
+        topic.coalesce(1).write.parquet(f"{run}/source/{part}")
+        jobs.enrich_stream(stream_jobs._file_stream(spark, f"{run}/source"), tables, f"{run}/out",
+                           f"{run}/checkpoint").awaitTermination()
+    assert rows(jobs.read_output(spark, f"{run}/out", "enriched").drop("payload")) == rows(
+        enrichment.enrich_batch(spark, tables))
+    assert rows(jobs.read_latest_state(spark, f"{run}/out")) == rows(state_jobs.latest_response(spark, tables))
+
+
+def test_late_message_is_not_served_by_a_later_answer(spark):
+    """Made-up messages of one key: the second batch holds one from before the cached answer, one served
+    by it, and one after it ended."""
+    import datetime as dt
+
+    from streamenrich import schemas
+
+    t = dt.datetime(2026, 3, 1, 12)
+    answer = [(1, 7, t - dt.timedelta(days=1), 200, None, None,
+               '{"someIntData1":1,"someIntData2":2,"someStringData1":"a","someStringData2":"b"}', 5)]
+    run = new_run_dir(spark, "late-test")
+    spark.createDataFrame(answer, schemas.SERVICE_ANSWER).write.parquet(f"{run}/tables/service_answers.parquet")
+    for name, seconds in (("first", [100]), ("second", [20, 130, 170])):
+        made = [(s, t + dt.timedelta(seconds=s)) for s in seconds]
+        messages = spark.createDataFrame(made, "offset long, timestamp timestamp").selectExpr(
+            "'t' as topic", "0 as partition", "offset", "timestamp", "cast('{\"value\":7}' as binary) as value")
+        messages.write.parquet(f"{run}/source/{name}")
+        q = jobs.enrich_cached_stream(stream_jobs._file_stream(spark, f"{run}/source"), f"{run}/tables",
+                                      f"{run}/out", f"{run}/checkpoint")
+        q.awaitTermination()
+    got = {r.offset: r.from_cache for r in jobs.read_output(spark, f"{run}/out", "cached").collect()}
+    assert got == {100: False, 20: False, 130: True, 170: False}
+
+
 def test_dimension_stream_keeps_the_winning_change_whatever_the_arrival_order(spark):
     import datetime as dt
 
