@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamenrich.operators.common import materialize
 from streamenrich.operators.ordering import last_before
 
 
@@ -30,6 +31,7 @@ class AsOfIndex:
         drops those. At the same time, versions come before rows."""
         if rows.isStreaming:
             return self._join_stream(rows, row_time, how)
+        rows = materialize(rows)  # read twice below, for the order and for what chunks hand on
         events = self.events.unionByName(rows.select(
             F.col(self.key).alias("_k"), F.col(row_time).alias("_t"), F.lit(1).alias("_turn"),
             F.struct("*").alias("_row")), allowMissingColumns=True)

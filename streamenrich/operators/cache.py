@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamenrich.functions.payloads import is_response, service_url
+from streamenrich.operators.common import materialize
 from streamenrich.operators.service import CALL_FIELDS, _ordered_calls
 from streamenrich.session import ensure_workers_can_import
 
@@ -29,6 +30,7 @@ def with_stretches(messages: DataFrame, ttl_seconds: float) -> DataFrame:
     The time is cut into slots as long as the cache lasts; a stretch is a run of slots with messages. To
     number them takes one row per key and slot, however many messages these hold.
     """
+    messages = materialize(messages)  # read twice, for the slots and for the rows
     slot = F.floor(F.unix_micros("timestamp") / F.lit(int(ttl_seconds * 1_000_000)))
     slots = messages.select("value", slot.alias("_slot")).distinct()
     turn = F.row_number().over(Window.partitionBy("value").orderBy("_slot"))
@@ -89,7 +91,7 @@ def call_with_cache(messages: DataFrame, base_url: str, transport, ttl_seconds:
     def run(batches):
         import pyarrow as pa
 
-        at_once = hasattr(transport, "fetch_batch")
+        at_once = hasattr(transport, "columns")
         pool = None if at_once else ThreadPoolExecutor(max_workers=capacity)
         last, held = None, None
         for batch in batches:

@@ -6,8 +6,8 @@ each call ``timeout`` seconds from the moment it is due. A call past its deadlin
 
 A transport answers one call: ``transport.fetch(url, timeout, row) -> (status, body)``. It raises
 ``TimeoutError`` for a missed deadline; any other exception is a failed connection (status null). A
-transport that replays known answers may instead offer ``fetch_batch(record_batch, timeout)``, returning
-``status``, ``body`` and ``timed_out`` Arrow arrays for a whole batch at once.
+transport that replays answers attached to the rows instead offers them as expressions,
+``columns(timeout)``, so that no row leaves the JVM.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import urllib.request
 from collections import deque
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,36 +165,29 @@ def call_service(df: DataFrame, base_url: str, transport=None, key: str = "value
     Rows travel as Arrow batches; the other columns pass through unchanged.
     """
     transport = transport if transport is not None else HttpTransport()
-    ensure_workers_can_import(df.sparkSession)
     if partitions:
         df = df.repartition(partitions, key) if by_key else df.repartition(partitions)
     df = df.withColumn("url", service_url(base_url, F.col(key)))
     for name in ("status", "body", "timed_out"):
         if name in df.columns:
             df = df.drop(name)
+    if hasattr(transport, "columns"):
+        return df.withColumns(transport.columns(timeout))
+    ensure_workers_can_import(df.sparkSession)
     out_schema = T.StructType(df.schema.fields + CALL_FIELDS[1:])
     cols = list(row_columns or [])
 
     def run(batches):
         import pyarrow as pa
 
-        pool = None if hasattr(transport, "fetch_batch") else ThreadPoolExecutor(max_workers=capacity)
+        pool = ThreadPoolExecutor(max_workers=capacity)
         for rb in batches:
-            if pool is None:
-                ans = transport.fetch_batch(rb, timeout)
-                status, body, late = ans["status"], ans["body"], ans["timed_out"]
-            else:
-                urls = rb.column(rb.schema.get_field_index("url")).to_pylist()
-                rows = None
-                if cols:
-                    rows = pa.Table.from_batches([rb.select(cols)]).to_pylist()
-                s, b, l = _ordered_calls(urls, rows, transport, timeout, capacity, pool)
-                status, body, late = pa.array(s, pa.int32()), pa.array(b, pa.string()), pa.array(l, pa.bool_())
+            rows = rb.select(cols).to_pylist() if cols else None
+            s, b, l = _ordered_calls(rb["url"].to_pylist(), rows, transport, timeout, capacity, pool)
             yield pa.RecordBatch.from_arrays(
-                list(rb.columns) + [status, body, late],
-                names=list(rb.schema.names) + ["status", "body", "timed_out"])
-        if pool is not None:
-            pool.shutdown(wait=False, cancel_futures=True)
+                [*rb.columns, pa.array(s, pa.int32()), pa.array(b, pa.string()), pa.array(l, pa.bool_())],
+                names=[*rb.schema.names, "status", "body", "timed_out"])
+        pool.shutdown(wait=False, cancel_futures=True)
 
     return df.mapInArrow(run, out_schema)
 
@@ -212,26 +205,22 @@ class RecordedService:
         self.prefix = prefix
 
     def answer(self, row: dict, timeout: float) -> tuple:
-        """``status, body, timed_out`` of one row, as ``fetch_batch`` gives them for many."""
+        """``status, body, timed_out`` of one row."""
         if row[self.prefix + "id"] is None:
             return 404, "Not Found", False
         if (row[self.prefix + "delay_ms"] or 0) > round(timeout * 1000):
             return None, None, True
         return row[self.prefix + "status"], row[self.prefix + "body"], False
 
-    def fetch_batch(self, rb, timeout: float) -> dict:
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        col = lambda name: rb.column(rb.schema.get_field_index(self.prefix + name))
-        found = pc.is_valid(col("id"))
-        late = pc.and_(found, pc.greater(pc.fill_null(col("delay_ms"), 0), int(round(timeout * 1000))))
-        null_int = pa.scalar(None, pa.int32())
-        null_str = pa.scalar(None, pa.string())
-        status = pc.if_else(late, null_int, pc.if_else(found, col("status"), pa.scalar(404, pa.int32())))
-        body = pc.if_else(late, null_str, pc.if_else(found, col("body").cast(pa.string()),
-                                                     pa.scalar("Not Found", pa.string())))
-        return {"status": status.cast(pa.int32()), "body": body, "timed_out": late}
+    def columns(self, timeout: float) -> dict[str, Column]:
+        """The answer of every row at once."""
+        found = F.col(self.prefix + "id").isNotNull()
+        late = found & (F.coalesce(F.col(self.prefix + "delay_ms"), F.lit(0)) > round(timeout * 1000))
+
+        def answer(recorded: str, missing) -> Column:
+            return F.when(late, None).when(found, F.col(self.prefix + recorded)).otherwise(F.lit(missing))
+
+        return {"status": answer("status", 404).cast("int"), "body": answer("body", "Not Found"), "timed_out": late}
 
 
 def recorded_answers_index(answers: DataFrame, key: str = "value", prefix: str = "answer_"):

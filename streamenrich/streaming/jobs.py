@@ -292,13 +292,11 @@ def enrich_cached_stream(records: DataFrame, tables: str | None, root: str, chec
 
     def batch(df: DataFrame, batch_id: int) -> None:
         valid = msg.valid_messages(msg.decode_messages(df, distinct=False)).select(*ID, "timestamp", "value")
-        valid = msg.transform_messages(valid).persist()
         held = spark.read.parquet(_batch_path(root, "held", batch_id - 1)) if batch_id else None
         path = _batch_path(root, "calls", batch_id)
-        lookup(valid, held).select(
+        lookup(msg.transform_messages(valid), held).select(
             *ID, "timestamp", "value", "transformed", "status", "body", "outcome", "serviceResponse",
             "from_cache", "called").write.mode("overwrite").parquet(path)
-        valid.unpersist()
         calls = spark.read.parquet(path)
         decode_responses(calls).select(*ENRICHED_COLUMNS, "from_cache").write.mode("overwrite").parquet(
             _batch_path(root, "cached", batch_id))
