@@ -1,10 +1,10 @@
-"""Exact deduplication through an extendible-hash index kept on shared files.
+"""Exact deduplication by key and digest, over an extendible-hash index kept on shared files.
 
 Every text is entered under a 64-bit key. The directory starts with one bucket for all keys, and
 doubles: a bucket with too many entries is split by the next bit of its keys. Buckets are thus key
 ranges, written as folders of the index. A bucket that cannot be split further, because one text has
-very many copies, overflows into pages. The tasks that own a range chain the entries of equal key and
-compare the bytes of their digests, so texts whose keys merely collide stay apart.
+very many copies, overflows into pages. Buckets and pages only lay out the files: copies are found by
+grouping all entries by key and digest, so texts whose keys merely collide stay apart.
 """
 
 from __future__ import annotations
@@ -71,7 +71,7 @@ def find_copies(documents: DataFrame, capacity: int = 1_000_000) -> DataFrame:
     Texts are copies if they are equal without white space; nulls count as empty. The one with the
     most characters stays, of equals the one with the smallest ``doc_id`` (a null id before any other).
     Repeated rows are copies of each other, of which one is ``kept``. Counts and choices are combined
-    per task before the shuffle, so a text with very many copies is no burden to its owner.
+    per task before the shuffle, so a text with very many copies is no burden to a single task.
     """
     path = new_run_dir(documents.sparkSession, "exact-dedup")
     write_index(documents, path, capacity)
