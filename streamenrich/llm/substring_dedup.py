@@ -1,16 +1,14 @@
-"""Remove passages that occur more than once, with suffix trees partitioned by prefixes.
+"""Remove passages that occur more than once, by hashes and sorted windows of words.
 
-The suffixes of all texts, word by word, form one tree; a passage of ``LENGTH`` words occurs again if its
-suffix hangs under an internal node at least that deep. The tree is never built as a whole:
+A passage is a window of ``LENGTH`` words, one beginning at each word. No suffix tree is built:
 
-1. Each suffix is assigned to a prefix group: that of the least hashed prefix of ``PREFIX`` words in its
-   first ``LENGTH`` words. Neighbouring suffixes mostly share it, so a stretch of them needs one row.
-2. Groups with one stretch have no internal node. Stretches that agree throughout are known to repeat,
-   and one of them stands for all.
+1. Each window is assigned to a group by the least hashed sequence of ``PREFIX`` words in it. Equal
+   windows share it, and so do most neighbours, so a stretch of them needs one row.
+2. A group with one stretch holds no repeat. Stretches that agree throughout, by their hashes, are known
+   to repeat, and one of them stands for all.
 3. What is left is small: stretches that agree in part, such as the edges of a shared passage. Their
-   words are fetched, and a task builds the subtree of each group from its sorted suffixes.
-4. A group too large for a task is split by longer prefixes, up to the full length. Such a prefix is a
-   deep node itself, so counting its suffixes settles it.
+   words are fetched, and a task sorts the windows of each group and compares neighbours.
+4. The windows of a group too large for a task are hashed at full length and counted instead.
 """
 
 from __future__ import annotations
@@ -28,9 +26,9 @@ from streamenrich.session import ensure_workers_can_import
 
 #: Words of a passage that counts as repeated.
 LENGTH = 35
-#: Words of the prefixes that define the groups.
+#: Words of the sequences that define the groups.
 PREFIX = 5
-#: Stretches in a group whose subtree one task builds.
+#: Stretches in a group whose windows one task sorts.
 GROUP_SIZE = 5_000
 
 _BASE = 0x9E3779B97F4A7C15
@@ -124,10 +122,9 @@ def fetch_suffixes(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def deep_suffixes(group: list[tuple]) -> Iterator[tuple]:
-    """The suffixes of one group that hang under a node ``LENGTH`` words deep.
+    """The suffixes of one group whose first ``LENGTH`` words occur again in it.
 
-    The leaves of the subtree in order are its sorted suffixes; two neighbours that agree in so many
-    words have such a node above them.
+    Sorted by these words, equal ones are neighbours.
     """
     leaves = []
     for owner, first, single, span in group:
