@@ -67,19 +67,23 @@ def mix(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3, b
 
     Adds ``source_size``, ``target`` and ``taken``, repeats counted, at most ``most`` times ``size``.
     One row per input row. Documents without words give none. The result depends on the rows and the
-    seed alone, not on how they are partitioned. ``shard`` words at most are put in order together, so
-    a source of any size is spread over tasks.
+    seed alone, not on how they are partitioned. About ``shard`` words are put in order together, so a
+    source of any size is spread over tasks. Documents without words have shards of their own, with up to
+    about as many documents, for a source may hold any number of them.
     """
     sizes = sizes.select("doc_id", "source", "size")
-    by_source = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    by_source = sizes.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.count_if(F.col("size") == 0).alias("n_empty"))
     aimed = targets(by_source, weights, most)
     blocks = F.round(F.sum("target").over(Window.partitionBy()) / block)
     sources = apportion(aimed, [], "target", blocks).withColumnRenamed("quota", "source_quota")
-    sources = sources.withColumnRenamed("source", "_source").withColumn(
-        "shards", F.ceil(F.greatest("source_size", F.lit(1)) / shard))
+    sources = sources.withColumnRenamed("source", "_source").withColumns({
+        "shards": F.ceil(F.greatest("source_size", F.lit(1)) / shard),
+        "empty_shards": F.ceil(F.greatest("n_empty", F.lit(1)) / shard)})
     rows = sizes.join(sources, sizes["source"].eqNullSafe(sources["_source"])).drop("_source")
     place = F.xxhash64(F.lit(seed), "doc_id", "size")
-    rows = rows.withColumn("place", place).withColumn("shard", F.pmod("place", "shards"))
+    rows = rows.withColumn("place", place).withColumn("shard", F.when(
+        F.col("size") == 0, -1 - F.pmod("place", "empty_shards")).otherwise(F.pmod("place", "shards")))
     shards = rows.groupBy("source", "shard", "source_quota").agg(F.sum("size").alias("shard_size"))
     quotas = apportion(shards, ["source"], "shard_size", F.col("source_quota")).select(
         F.col("source").alias("_source"), F.col("shard").alias("_shard"), "shard_size",

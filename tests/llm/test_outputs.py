@@ -2,7 +2,7 @@
 
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -45,6 +45,19 @@ def test_mix_meets_the_targets(spark):
     assert all(abs(taken[s] - want[s]) <= 10 for s in want)
 
 
+def test_documents_without_words_are_spread_over_tasks(spark):
+    sizes = spark.range(4_000).selectExpr("id as doc_id", "if(id < 3000, 'a', 'b') as source",
+                                          "if(id < 3000, 0L, 7L) as size")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = source_mixing.mix(sizes, shard=100).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    tasks = Counter(r.task for r in rows if r.size == 0)
+    assert sum(tasks.values()) == 3_000 and max(tasks.values()) < 1_500
+    assert all(r.taken == 0 for r in rows if r.size == 0)
+
+
 def test_mixed_texts_have_the_words_taken(spark):
     docs = frame(spark)
     unique = docs.dropDuplicates(["doc_id"])
