@@ -1,9 +1,9 @@
 """The streaming jobs run over a file replay of the stored topic, with one restart midway.
 
 Each query stages the topic's records (copies included) as parquet files in a fresh folder under
-the session's checkpoint root, streams them ``FILES_PER_BATCH`` files per micro-batch, stops when
-the first half is consumed, adds the second half and restarts from the same checkpoint. The result read back from
-the output folders is the job's final answer.
+the session's checkpoint root, streams the first half as one micro-batch, stops, adds the second half
+and restarts from the same checkpoint. A half has as many files as the topic's scan has tasks, so the
+replay spreads with the input. The result read back from the output folders is the job's final answer.
 """
 
 from __future__ import annotations
@@ -21,19 +21,17 @@ from streamenrich.sources.tables import read_table
 from streamenrich.sources.topic import read_stored_topic, read_topic_files_stream
 from streamenrich.streaming import jobs
 
-FILES_PER_HALF = 4
-FILES_PER_BATCH = 4
-
 
 def _staged_halves(df: DataFrame, folder: str, order_col: str) -> list[Callable[[], None]]:
     top = df.agg(F.max(order_col)).first()[0] or 0
     cut = top // 2 + 1
     halves = [df.filter(F.col(order_col) < cut), df.filter(F.col(order_col) >= cut)]
 
-    def writer(part: DataFrame, i: int):
-        return lambda: part.repartition(FILES_PER_HALF).write.parquet(f"{folder}/half={i}")
+    return _writers(halves, folder)
+
 
-    return [writer(p, i) for i, p in enumerate(halves)]
+def _writers(halves: list[DataFrame], folder: str) -> list[Callable[[], None]]:
+    return [lambda p=p, i=i: p.write.parquet(f"{folder}/half={i}") for i, p in enumerate(halves)]
 
 
 def _run_with_restart(spark: SparkSession, staged: list[Callable[[], None]],
@@ -54,7 +52,7 @@ def _topic_replay(spark: SparkSession, tables: str, name: str):
 
 
 def _file_stream(spark: SparkSession, folder: str, schema=schemas.TOPIC_RECORD) -> DataFrame:
-    return read_topic_files_stream(spark, folder, FILES_PER_BATCH, schema)
+    return read_topic_files_stream(spark, folder, None, schema)
 
 
 def enrich_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -113,8 +111,7 @@ def _staged_time_halves(df: DataFrame, folder: str) -> list[Callable[[], None]]:
     bounds = df.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
     cut = ((bounds[0] or 0) + (bounds[1] or 0)) // 2
     halves = [df.filter(F.unix_micros("timestamp") < cut), df.filter(F.unix_micros("timestamp") >= cut)]
-    return [lambda p=p, i=i: p.repartition(FILES_PER_HALF).write.parquet(f"{folder}/half={i}")
-            for i, p in enumerate(halves)]
+    return _writers(halves, folder)
 
 
 def enrich_cached_stream(spark: SparkSession, tables: str) -> DataFrame:

@@ -74,12 +74,13 @@ def stage_topic_files(records: DataFrame, folder: str, files: int) -> str:
     return folder
 
 
-def read_topic_files_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1,
+def read_topic_files_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1,
                             schema=schemas.TOPIC_RECORD) -> DataFrame:
     """Stream the parquet files under ``folder`` (subfolders included) with a declared schema,
-    oldest file first, ``max_files_per_trigger`` files per micro-batch."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", str(max_files_per_trigger))
-            .option("latestFirst", "false")
-            .option("recursiveFileLookup", "true")
-            .parquet(folder))
+    oldest file first, ``max_files_per_trigger`` files per micro-batch (None: all there are)."""
+    reader = (spark.readStream.schema(schema)
+              .option("latestFirst", "false")
+              .option("recursiveFileLookup", "true"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)

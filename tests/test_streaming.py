@@ -25,6 +25,21 @@ def test_enrich_stream_equals_batch(spark, tables):
     assert rows(stream_jobs.enrich_stream(spark, tables)) == rows(enrichment.enrich_batch(spark, tables))
 
 
+@pytest.mark.parametrize("stage", [
+    lambda df, folder: stream_jobs._staged_halves(df, folder, "offset"), stream_jobs._staged_time_halves])
+def test_replay_spreads_with_the_scan(spark, stage):
+    """A half has a file for each task of the scan, and is still one micro-batch."""
+    run = new_run_dir(spark, "spread-test")
+    topic = spark.range(0, 12_000, 1, 12).selectExpr("id % 1000 as offset", "timestamp_seconds(id % 1000) as timestamp")
+    for i, write in enumerate(stage(topic, f"{run}/source")):
+        write()
+        assert len(spark.read.parquet(f"{run}/source/half={i}").inputFiles()) == 12
+        q = stream_jobs._file_stream(spark, f"{run}/source", topic.schema).writeStream.format("noop").option(
+            "checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start()
+        q.awaitTermination()
+        assert [p.numInputRows for p in q.recentProgress if p.numInputRows] == [6_000]
+
+
 def test_latest_state_equals_table(spark, tables):
     want = rows(state_jobs.latest_response(spark, tables))
     assert rows(stream_jobs.latest_response_stream(spark, tables)) == want
