@@ -137,10 +137,10 @@ def whiten_embeddings(spark: SparkSession, tables: str, components: int = 16) ->
     """
     rows = spark.read.parquet(f"{tables}/embeddings.parquet").select("vec_id", "embedding")
     found, model, error = whiten(rows, "embedding", components)
-    n, sums = F.lit(model.n).cast("long"), F.array(*[F.lit(int(s)).cast("decimal(38,0)") for s in model.sums])
-    far = F.zip_with("steps", sums, lambda x, s: (x * n - s).cast("decimal(19,0)"))
-    exact = F.aggregate(far, F.lit(0).cast("decimal(38,0)"), lambda a, d: (a + d * d).cast("decimal(38,0)"))
+    n, sums = F.lit(model.n).cast("long"), F.array(*[F.lit(int(s)).cast("long") for s in model.sums])
+    far = F.zip_with("steps", sums, lambda x, s: F.try_subtract(F.try_multiply(x, n), s))
+    exact = F.aggregate(far, F.lit(0).cast("long"), lambda a, d: F.try_add(a, F.try_multiply(d, d)))
     shares = F.array(*[F.lit(float(v / model.variance)) for v in model.values]).cast("array<double>")
-    return found.select("vec_id", exact.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+    return found.select("vec_id", exact.alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
         "vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
         F.get(shares, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
