@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from streamenrich.llm.eigen import leading_eigenpairs
 from streamenrich.llm.text import free_name, stored
+from streamenrich.operators.common import with_columns_once
 from streamenrich.session import ensure_workers_can_import
 
 #: Steps in a unit, and what is added to them, when entries become whole numbers.
@@ -44,15 +45,14 @@ class Whitening:
 
 def whole_numbers(vector: Column) -> Column:
     """Entries as whole steps; null if an entry is null or not finite."""
-    entries = F.transform(vector, lambda c: c.cast("double"))
-    usable = F.forall(entries, lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False)))
-    return F.when(usable, F.transform(entries, lambda c: F.floor(c * STEPS).cast("long") + SHIFT))
+    usable = F.forall(vector, lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False)))
+    return F.when(usable, F.transform(vector, lambda c: F.floor(c.cast("double") * STEPS) + SHIFT))
 
 
 def usable_vectors(rows: DataFrame, column: str, out: str) -> DataFrame:
     """``rows`` with their whole numbers in ``out``, without those that have none and those that are not of
     the most frequent length (of the longest such)."""
-    found = rows.withColumn(out, whole_numbers(F.col(column))).filter(F.size(out) > 0)
+    found = with_columns_once(rows, {out: whole_numbers(F.col(column))}).filter(F.size(out) > 0)
     usual = found.groupBy(F.size(out).alias("length")).count().agg(F.max(F.struct("count", "length"))["length"]).first()[0]
     return found.filter(F.size(out) == F.lit(usual))
 
