@@ -51,6 +51,15 @@ def spread_input(df: DataFrame, min_partitions: int | None = None,
     return df
 
 
+def broadcast_if_small(df: DataFrame, most: int = 100_000) -> DataFrame:
+    """``df`` with a broadcast hint if it has at most ``most`` rows; beyond that, Spark picks the join.
+
+    For small results whose size Spark overestimates, such as one row per topic partition. They are
+    counted first, so they should be cheap.
+    """
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the session's checkpoint folder and continue from the written copy.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamenrich.operators.common import broadcast_if_small
 from streamenrich.operators.ordering import max_before, next_after
 
 PARTITION = ["topic", "partition"]
@@ -31,11 +32,26 @@ def records_from(records: DataFrame, starts: DataFrame) -> DataFrame:
 
     ``starts`` has one row per partition, so it is as small as the topic's partition count.
     """
-    joined = records.join(F.broadcast(starts), PARTITION, "left")
+    joined = records.join(broadcast_if_small(starts), PARTITION, "left")
     return (joined.filter(F.col("offset") >= F.coalesce(F.col("start_offset"), F.lit(0)))
             .drop("start_offset"))
 
 
+def records_between(records: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The records from ``start_offset`` up to before ``committed_offset`` of their partition in ``ranges``."""
+    joined = records.join(broadcast_if_small(ranges), PARTITION)
+    return joined.filter("offset >= start_offset and offset < committed_offset").select(*records.columns)
+
+
+def new_ranges(records: DataFrame, starts: DataFrame) -> DataFrame:
+    """``topic, partition, start_offset, committed_offset`` of the partitions in which ``records`` reach
+    beyond their start, which is 0 where ``starts`` has none."""
+    reached = records.groupBy(*PARTITION).agg((F.max("offset") + 1).alias("committed_offset"))
+    return reached.join(starts, PARTITION, "left").select(
+        *PARTITION, F.coalesce("start_offset", F.lit(0)).cast("long").alias("start_offset"), "committed_offset").filter(
+            "committed_offset > start_offset")
+
+
 def commit_rewinds(commits: DataFrame) -> DataFrame:
     """Commits whose offset is below that of the group's previous commit in the partition."""
     w = Window.partitionBy(*COMMIT_KEY).orderBy("committed_at", "committed_offset")
@@ -49,12 +65,11 @@ def consumer_lag(commits: DataFrame, record_ids: DataFrame) -> DataFrame:
     """How far each group is behind the end of each partition it has committed in.
 
     ``record_ids`` holds one row per stored record (topic, partition, offset). The groups'
-    positions (one row per group and partition, so bounded by the topic's partition count times
-    the number of groups) are broadcast to the records, and one aggregate, combined on the map side,
-    gives each partition's end and each group's backlog in a single pass over the records.
+    positions (one row per group and partition) are broadcast to the records unless there are too many,
+    and one aggregate, combined on the map side, gives each partition's end and each group's backlog in a single pass over the records.
     """
     pos = latest_commits(commits).select(*COMMIT_KEY, "committed_offset")
-    per = (record_ids.join(F.broadcast(pos), PARTITION)
+    per = (record_ids.join(broadcast_if_small(pos), PARTITION)
            .groupBy(*COMMIT_KEY)
            .agg((F.max("offset") + 1).alias("end_offset"),
                 F.count(F.when(F.col("offset") >= F.col("committed_offset"), 1)).alias("backlog_records")))

@@ -55,8 +55,13 @@ def enrich_from_table(spark: SparkSession, tables: str) -> DataFrame:
 
 def enrich_from_table_as_of(spark: SparkSession, tables: str) -> DataFrame:
     """Point-in-time enrichment: each message meets the key's change current at its timestamp."""
+    return enrich_as_of(spark, tables, changes(spark, tables))
+
+
+def enrich_as_of(spark: SparkSession, tables: str, log: DataFrame) -> DataFrame:
+    """``enrich_from_table_as_of`` with any change log."""
     m = msg.transform_messages(valid_records(spark, tables).select(*ID, "timestamp", "value"))
-    c = changes(spark, tables).select("value", "change_id", "changed_at", "op", *schemas.RESPONSE_FIELDS)
+    c = log.select("value", "change_id", "changed_at", "op", *schemas.RESPONSE_FIELDS)
     joined = as_of_join(m, c, key="value", row_time="timestamp", version_time="changed_at",
                         tiebreak="change_id", how="inner", prefix="c_")
     joined = joined.filter(F.col("c_op") == "upsert")

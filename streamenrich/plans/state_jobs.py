@@ -1,12 +1,11 @@
 """Jobs around each key's responses: latest state, merges, fallback, change feed, cache, retries,
-and restarts from committed offsets or a time window."""
+and backfills of a time window."""
 
 from __future__ import annotations
 
 import datetime as dt
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +13,6 @@ from streamenrich import schemas
 from streamenrich.functions.payloads import utc_floor
 from streamenrich.operators import dimension as dim
 from streamenrich.operators import messages as msg
-from streamenrich.operators import offsets as off
 from streamenrich.operators.common import materialize
 from streamenrich.operators.latest import LATEST_COLUMNS, latest_per_key, merge_latest
 from streamenrich.operators.ordering import balanced_time_chunk, last_before
@@ -165,50 +163,6 @@ def compare_service_and_table(spark: SparkSession, tables: str) -> DataFrame:
             .filter((F.col("in_service") != F.col("in_table")) | ~F.col("fields_equal")))
 
 
-def resume_enrichment(spark: SparkSession, tables: str, group_id: str = "enrich-main") -> DataFrame:
-    """Enrich only the records at or after the group's last committed offset per partition."""
-    starts = off.start_offsets(read_table(spark, tables, "offset_commits"), group_id)
-    raw = off.records_from(read_stored_topic(spark, tables, distinct=False), starts)
-    msgs = valid_records(spark, tables, keep=["timestamp"], records=raw)
-    return decode_responses(lookup_calls(spark, tables, messages=msgs)).select(*ENRICHED_COLUMNS)
-
-
-def commit_end_offsets(enriched_records: DataFrame, group_id: str, committed_at: dt.datetime) -> DataFrame:
-    """The commits to write after a run's output is written: one per partition, the next offset."""
-    return (enriched_records.groupBy("topic", "partition")
-            .agg((F.max("offset") + 1).alias("committed_offset"))
-            .select(F.lit(group_id).alias("group_id"), "topic", "partition", "committed_offset",
-                    F.lit(committed_at).alias("committed_at"),
-                    F.lit(None).cast("string").alias("metadata")))
-
-
-def _own_commits(spark: SparkSession, path: str) -> DataFrame:
-    """The commits that earlier runs wrote to ``path``; none before the first run."""
-    try:
-        return spark.read.schema(schemas.OFFSET_COMMIT).parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schemas.OFFSET_COMMIT)
-
-
-def resume_job(spark: SparkSession, tables: str, output: str, commits_out: str,
-               group_id: str = "enrich-main") -> None:
-    """Resume the group: add its enriched rows to ``output``, then its new end offsets to ``commits_out``.
-
-    The group starts from the latest commit, its own earlier ones in ``commits_out`` included.
-    """
-    commits = read_table(spark, tables, "offset_commits").unionByName(_own_commits(spark, commits_out))
-    starts = materialize(off.start_offsets(commits, group_id))
-    raw = off.records_from(read_stored_topic(spark, tables, distinct=False), starts)
-    msgs = valid_records(spark, tables, keep=["timestamp"], records=raw)
-    decode_responses(lookup_calls(spark, tables, messages=msgs)).select(*ENRICHED_COLUMNS) \
-        .write.mode("append").parquet(output + "/enriched")
-    # Commit only once the output is written: every record read, invalid ones included, is done.
-    commit_end_offsets(raw.select(*ID), group_id, dt.datetime.now(dt.timezone.utc)) \
-        .write.mode("append").parquet(commits_out)
-
-
 def backfill_window(spark: SparkSession, tables: str, start: dt.datetime = BACKFILL_START,
                     end: dt.datetime = BACKFILL_END) -> DataFrame:
     """Re-enrich the records whose own timestamp lies in [start, end)."""

@@ -1,9 +1,13 @@
 """Jobs that write their outputs: the backfill and the restart of a stopped consumer group."""
 
+import datetime as dt
 from collections import Counter
 
-from streamenrich.plans import enrichment, state_jobs
+import pytest
+
+from streamenrich.plans import enrichment, run_jobs, state_jobs
 from streamenrich.session import new_run_dir
+from streamenrich.sources.run_table import RunTable, record_schema
 from tests import plain
 from tests.conftest import odd_tables
 
@@ -22,22 +26,64 @@ def test_backfill_job_writes_every_output(spark):
     assert rows(spark.read.parquet(folders["quarantine"])) == rows(enrichment.quarantine_messages(spark, tables))
 
 
-def test_resume_job_commits_after_writing(spark):
+def test_resume_job_commits_with_its_output(spark):
     tables = odd_tables()
     out = new_run_dir(spark, "resume-test")
-    state_jobs.resume_job(spark, tables, f"{out}/run", f"{out}/commits")
-    got = rows(spark.read.parquet(f"{out}/run/enriched"))
-    assert got == rows(state_jobs.resume_enrichment(spark, tables))
-    commits = {(r.topic, r.partition): r.committed_offset
-               for r in spark.read.parquet(f"{out}/commits").collect()}
+    got = rows(run_jobs.resume_job(spark, tables, out))
+    starts = {}
+    for c in plain.read_rows(tables, "offset_commits"):
+        if c["group_id"] == "enrich-main":
+            p, at = (c["topic"], c["partition"]), (c["committed_at"], c["committed_offset"])
+            starts[p] = max(starts.get(p, at), at)
+    assert got == Counter({r: n for r, n in rows(enrichment.enrich_batch(spark, tables)).items()
+                           if r[2] >= starts.get(r[:2], (None, 0))[1]})
+    runs = RunTable(spark, out, record_schema())
+    commits = {(r.topic, r.partition): r.committed_offset for r in runs.commits("g").collect()}
     ends = {}
     for r in plain.distinct_records(tables):
         p = (r["topic"], r["partition"])
         ends[p] = max(ends.get(p, -1), r["offset"] + 1)
     assert commits == {p: e for p, e in ends.items() if p in commits}
     assert commits
-    state_jobs.resume_job(spark, tables, f"{out}/run", f"{out}/commits")
-    assert rows(spark.read.parquet(f"{out}/run/enriched")) == got, "a second run repeats nothing"
+    assert rows(run_jobs.resume_job(spark, tables, out)) == got, "a second run repeats nothing"
+
+
+def plain_run_dates(tables):
+    """The date of the run that processes each record, by the job's rule."""
+    records = plain.distinct_records(tables)
+    days = sorted(r["timestamp"].date() for r in records)
+    found, day = {}, days[0]
+    while day <= days[-1]:
+        ends = {}
+        for r in records:
+            if r["timestamp"].date() <= day:
+                ends[r["topic"], r["partition"]] = max(ends.get((r["topic"], r["partition"]), -1), r["offset"])
+        for r in records:
+            if r["offset"] <= ends.get((r["topic"], r["partition"]), -1):
+                found.setdefault((r["topic"], r["partition"], r["offset"]), day)
+        day += dt.timedelta(days=1)
+    return found
+
+
+def test_daily_runs_survive_a_break_between_output_and_commit(spark, monkeypatch):
+    tables, out = odd_tables(), new_run_dir(spark, "daily-test")
+    finish, finished = RunTable.finish, []
+
+    def break_off(self, run, data, ends):
+        if len(finished) == 2:
+            raise RuntimeError("broken off")
+        finished.append(run)
+        finish(self, run, data, ends)
+
+    monkeypatch.setattr(RunTable, "finish", break_off)
+    with pytest.raises(RuntimeError, match="broken off"):
+        run_jobs.daily_runs(spark, tables, out)
+    monkeypatch.undo()
+    days = plain_run_dates(tables)
+    want = Counter({(*r, days[r[:3]]): n for r, n in rows(enrichment.enrich_batch(spark, tables)).items()})
+    assert rows(run_jobs.daily_runs(spark, tables, out)) == want
+    assert rows(run_jobs.daily_runs(spark, tables, out)) == want, "finished runs add nothing"
+    assert len({r[-1] for r in want}) > 3
 
 
 def test_replayed_records_are_valid_once_corrected(spark):

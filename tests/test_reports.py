@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from streamenrich.plans import dimension_reports, enrichment, lookup_reports, state_jobs, topic_reports
+from streamenrich.plans import dimension_reports, enrichment, lookup_reports, run_jobs, state_jobs, topic_reports
 from tests import plain
 from tests.conftest import odd_tables
 
@@ -247,7 +247,7 @@ def test_restart_and_backfill_windows(spark, tables, calls):
         if p not in commits or (c["committed_at"], c["committed_offset"]) > commits[p]:
             commits[p] = (c["committed_at"], c["committed_offset"])
     ok = [c for c in calls if c["outcome"] == "ok"]
-    got = {(r.topic, r.partition, r.offset) for r in state_jobs.resume_enrichment(spark, tables).collect()}
+    got = {(r.topic, r.partition, r.offset) for r in run_jobs.resume_enrichment(spark, tables).collect()}
     assert got == {_rid(c) for c in ok if c["offset"] >= commits.get((c["topic"], c["partition"]), (0, 0))[1]}
     lo, hi = dt.datetime(2026, 3, 4), dt.datetime(2026, 3, 5)
     got = {(r.topic, r.partition, r.offset) for r in state_jobs.backfill_window(spark, tables).collect()}
