@@ -1,18 +1,22 @@
 """As-of join: attach to each row the version of its key that was current at the row's time.
 
-Spark has no as-of join, so versions and rows are put in one order of key and time, and the last version
-seen is carried forward to the rows. Every version takes part once, however long it stays current and
-however many others its key has that day. The order is cut into time chunks, with one row per key and
-chunk to carry the version across, so a hot key is spread over tasks.
+Spark has no as-of join. Few versions are sent to all tasks, each with the time for which it holds. Beyond a
+checked size, versions and rows are put in one order of key and time, and the last version seen is carried
+forward to the rows. Every version takes part once, however long it stays current and however many others its
+key has that day. The order is cut into time chunks, so a hot key is spread over tasks. Each chunk of a key
+that has rows starts with the version carried into it; to find these chunks takes the keys and times of the
+rows alone.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamenrich.operators.common import materialize
-from streamenrich.operators.ordering import last_before
+#: A versioned table is sent to all tasks up to this size, with at most so many versions of a key.
+BROADCAST_BYTES, BROADCAST_VERSIONS = 32 << 20, 1_000
 
 
 class AsOfIndex:
@@ -26,28 +30,46 @@ class AsOfIndex:
             F.col(key).alias("_k"), F.col(version_time).alias("_t"), F.lit(0).alias("_turn"),
             F.col(tiebreak).cast("long").alias("_tie"), F.struct(*fields).alias("_version"))
 
+    @cached_property
+    def is_small(self) -> bool:
+        """Whether the versions may be sent to all tasks, which then compare a row with those of its key."""
+        keys = self.events.groupBy("_k").agg(
+            F.count("*").alias("versions"), F.sum(F.octet_length(F.to_json("_version")) + 64).alias("bytes"))
+        size, most = keys.agg(F.sum("bytes"), F.max("versions")).first()
+        return (size or 0) <= BROADCAST_BYTES and (most or 0) <= BROADCAST_VERSIONS
+
     def join(self, rows: DataFrame, row_time: str, how: str = "left") -> DataFrame:
         """``rows`` with the columns of their current version, null where there is none; ``how="inner"``
         drops those. At the same time, versions come before rows."""
-        if rows.isStreaming:
-            return self._join_stream(rows, row_time, how)
-        rows = materialize(rows)  # read twice below, for the order and for what chunks hand on
-        events = self.events.unionByName(rows.select(
-            F.col(self.key).alias("_k"), F.col(row_time).alias("_t"), F.lit(1).alias("_turn"),
-            F.struct("*").alias("_row")), allowMissingColumns=True)
+        if rows.isStreaming or self.is_small:
+            return self._join_held(rows, row_time, how)
         chunk = F.floor(F.unix_micros("_t") / F.lit(self.chunk_seconds * 1_000_000))
-        found = last_before(events, ["_k"], ["_t", "_turn", "_tie"], chunk, F.col("_version"), "_found")
-        found = found.filter("_turn = 1")
+        keys = rows.select(F.col(self.key).alias("_k"), F.col(row_time).alias("_t")).select("_k", chunk.alias("_chunk"))
+        events = self.events.withColumn("_chunk", chunk).unionByName(self._carried(keys.distinct())).unionByName(
+            rows.select(F.col(self.key).alias("_k"), F.col(row_time).alias("_t"), F.lit(1).alias("_turn"),
+                        F.struct("*").alias("_row")).withColumn("_chunk", chunk), allowMissingColumns=True)
+        order = Window.partitionBy("_k", "_chunk").orderBy("_t", "_turn", "_tie")
+        found = events.withColumn("_found", F.last("_version", ignorenulls=True).over(order)).filter("_turn = 1")
         if how == "inner":
             found = found.filter("_found is not null")
         return found.select("_row.*", "_found.*")
 
-    def _join_stream(self, rows: DataFrame, row_time: str, how: str) -> DataFrame:
-        """For a stream, which cannot be put in one order with a table: each version holds until the next
-        one of its key, and a row is joined to the one that holds at its time."""
+    def _carried(self, chunks: DataFrame) -> DataFrame:
+        """The version that each key brings into each of its ``chunks``, as the first event there."""
+        starts = chunks.select("_k", F.timestamp_micros(F.col("_chunk") * self.chunk_seconds * 1_000_000).alias("_t"),
+                               F.lit(-1).alias("_turn"), "_chunk")
+        order = Window.partitionBy("_k").orderBy("_t", "_turn", "_tie")
+        found = self.events.unionByName(starts, allowMissingColumns=True).withColumn(
+            "_version", F.last("_version", ignorenulls=True).over(order))
+        return found.filter("_turn = -1 and _version is not null")
+
+    def _join_held(self, rows: DataFrame, row_time: str, how: str) -> DataFrame:
+        """For few versions, and for a stream, which cannot be put in one order with a table: each version
+        holds until the next one of its key, and a row is joined to the one that holds at its time."""
         order = Window.partitionBy("_k").orderBy("_t", "_tie")
         held = self.events.withColumn("_until", F.lead("_t").over(order)).filter(
             "_until is null or _until > _t").select("_k", "_t", "_until", "_version")
+        held = F.broadcast(held) if self.is_small else held
         holds = (held["_t"] <= rows[row_time]) & (held["_until"].isNull() | (rows[row_time] < held["_until"]))
         joined = rows.join(held, (rows[self.key] == held["_k"]) & holds, how)
         return joined.select(*[rows[c] for c in rows.columns], "_version.*")

@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from streamenrich.operators import asof
 from streamenrich.operators.asof import as_of_join
 
 T0 = dt.datetime(2026, 3, 1)
@@ -22,16 +24,24 @@ def brute(vs, k, t):
     return best
 
 
+@pytest.fixture
+def always_ordered(monkeypatch):
+    """No versions table counts as small."""
+    monkeypatch.setattr(asof, "BROADCAST_BYTES", -1)
+
+
 @settings(max_examples=25, deadline=None)
-@given(vs=versions, rs=rows, chunk=st.sampled_from([3600, 86400]))
-def test_as_of_join_matches_brute_force(spark, vs, rs, chunk):
+@given(vs=versions, rs=rows, chunk=st.sampled_from([3600, 86400]), small=st.booleans())
+def test_as_of_join_matches_brute_force(spark, vs, rs, chunk, small):
     v = spark.createDataFrame([(k, t, i) for i, (k, t) in enumerate(vs)] or [(0, T0, -1)],
                               "value int, valid_from timestamp, vid int")
     if not vs:
         v = v.filter("vid >= 0")
     r = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(rs)], "rid int, value int, ts timestamp")
-    got = {row.rid: row.v_vid for row in as_of_join(r, v, "value", "ts", "valid_from", "vid",
-                                                     chunk_seconds=chunk, prefix="v_").collect()}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(asof, "BROADCAST_BYTES", asof.BROADCAST_BYTES if small else -1)
+        got = {row.rid: row.v_vid for row in as_of_join(r, v, "value", "ts", "valid_from", "vid",
+                                                         chunk_seconds=chunk, prefix="v_").collect()}
     assert len(got) == len(rs)
     assert got == {i: brute(vs, k, t) for i, (k, t) in enumerate(rs)}
 
@@ -49,7 +59,7 @@ def test_old_versions_and_many_versions_in_a_day(spark):
         assert row.v_vid == (-1 if row.value == 1 else row.id * 5)
 
 
-def test_joins_without_broadcast_give_the_same_rows(spark):
+def test_joins_without_broadcast_give_the_same_rows(spark, request):
     from collections import Counter
 
     from streamenrich.plans import dimension_reports, enrichment
@@ -58,12 +68,13 @@ def test_joins_without_broadcast_give_the_same_rows(spark):
     tables = odd_tables()
     names = [enrichment.enrich_batch, dimension_reports.enrich_from_table_as_of]
     broadcast = [Counter(tuple(r) for r in f(spark, tables).collect()) for f in names]
+    request.getfixturevalue("always_ordered")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
         plan = enrichment.enrich_batch(spark, tables)
         plan.collect()
-        assert "SortMergeJoin" in plan._jdf.queryExecution().executedPlan().toString()
+        assert "Broadcast" not in plan._jdf.queryExecution().executedPlan().toString()
         shuffled = [Counter(tuple(r) for r in f(spark, tables).collect()) for f in names]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
