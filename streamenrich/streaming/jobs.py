@@ -5,38 +5,39 @@ Kafka, or from files replaying a stored topic) and writes to folders under an ou
 
 * output written in ``foreachBatch`` goes to ``{root}/{table}/batch={id}``, replaced whole when
   a batch is retried, so that a restart from the checkpoint neither repeats nor loses rows;
-* keyed state lives in Spark's state store (streaming deduplication and aggregations) and is
-  checkpointed with the query, so it survives restarts and can be read with the ``statestore``
-  data source.
-
-No watermark is set: late records must not be dropped. Stored copies of a record are removed by a
-streaming deduplication on the record id, whose state keeps one entry per record; a Kafka source
-never returns an offset twice and can skip it (``distinct=False``).
+* what has one row per key (the latest responses, the dimension, the offsets seen so far) is a
+  ``KeyedTable``, of which a micro-batch rewrites the buckets that it changes;
+* streaming aggregations keep their state in Spark's state store, which is checkpointed with the
+  query, so it survives restarts and can be read with the ``statestore`` data source.
+
+No watermark is set: late records must not be dropped. Stored copies of a record are removed by the
+offsets seen, which take a bit per record; a Kafka source never returns an offset twice and can skip this
+(``distinct=False``). Jobs that aggregate the stream remove copies in the state store, with an entry per record.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from streamenrich import schemas
 from streamenrich.operators import dimension as dim
 from streamenrich.operators import messages as msg
 from streamenrich.operators.cache import held_answers
-from streamenrich.operators.latest import LATEST_COLUMNS, latest_per_key
+from streamenrich.operators.common import distinct_by
+from streamenrich.operators.latest import LATEST_COLUMNS, latest_per_key, merge_latest
 from streamenrich.operators.responses import decode_responses, rejected
 from streamenrich.plans.enrichment import (
     ENRICHED_COLUMNS, cached_lookup, lookup_calls, recorded_service, service_lookup)
+from streamenrich.sources.keyed_table import KeyedTable
+from streamenrich.streaming.seen import mark_seen, not_seen, seen_offsets
 
 ID = schemas.RECORD_ID
 
-#: Micro-batches after which the log of latest responses is merged.
-MERGE_EVERY = 100
-
 
 def _batch_path(root: str, table: str, batch_id: int) -> str:
     return f"{root}/{table}/batch={batch_id}"
@@ -75,7 +76,7 @@ def enrich_stream(records: DataFrame, tables: str | None, root: str, checkpoint:
     payload), with each input partition in one task and in the order of its offsets.
     """
     spark = records.sparkSession
-    src = records.dropDuplicates(ID) if distinct else records
+    seen, latest = seen_offsets(spark, f"{root}/seen"), latest_responses(spark, root)
     if lookup is None:
         lookup = service_lookup(recorded_service(spark, tables))
 
@@ -85,12 +86,14 @@ def enrich_stream(records: DataFrame, tables: str | None, root: str, checkpoint:
             rows.write.mode("overwrite").parquet(path)
             return spark.read.schema(rows.schema).parquet(path)
 
-        # Kept in memory for two readers; if a part is lost, decoding it again gives the same.
-        decoded = msg.decode_messages(df, keep=["payload_text"], distinct=False).persist()
-        written(msg.invalid_messages(decoded), "quarantine")
-        valid = msg.transform_messages(msg.valid_messages(decoded).select(*ID, "timestamp", "value"))
+        # Kept in memory for several readers; if a part is lost, decoding it again gives the same.
+        decoded = new_messages(df, batch_id, seen if distinct else None).persist()
+        written(once(msg.invalid_messages(decoded), distinct), "quarantine")
+        valid = msg.transform_messages(once(msg.valid_messages(decoded).select(*ID, "timestamp", "value"), distinct))
         calls = written(lookup(valid).select(
             *ID, "timestamp", "value", "transformed", "outcome", "error", "serviceResponse"), "calls")
+        if distinct:
+            mark_seen(decoded, seen, batch_id)
         decoded.unpersist()
         written(rejected(calls).select(*ID, "value", "outcome", "error"), "rejected")
         ok = decode_responses(calls)
@@ -99,11 +102,9 @@ def enrich_stream(records: DataFrame, tables: str | None, root: str, checkpoint:
         if publish is not None:
             publish(enriched.select(*ID, F.col("payload").alias("value")).repartition("topic", "partition")
                     .sortWithinPartitions(*ID), batch_id)
-        written(latest_per_key(ok), "latest")
-        if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
-            written(read_latest_state(spark, root), "latest_merged")
+        latest.update(latest_per_key(ok), batch_id, merge_latest)
 
-    return _start(src, batch, checkpoint, name, available_now=available_now)
+    return _start(records, batch, checkpoint, name, available_now=available_now)
 
 
 def deploy_enrichment(spark: SparkSession, brokers: str, group_id: str, input_topic: str,
@@ -126,27 +127,27 @@ def deploy_enrichment(spark: SparkSession, brokers: str, group_id: str, input_to
                          publish=lambda payloads, _id: write_topic(payloads, brokers, output_topic))
 
 
+def latest_responses(spark: SparkSession, root: str) -> KeyedTable:
+    """The table of each key's latest ok response that ``enrich_stream`` keeps under ``root``."""
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in (
+        schemas.TRANSFORMED_MESSAGE["value"], *[schemas.TOPIC_RECORD[c] for c in (*ID, "timestamp")],
+        *schemas.SERVICE_RESPONSE.fields)])
+    return KeyedTable(spark, f"{root}/latest", schema, ["value"])
+
+
 def read_latest_state(spark: SparkSession, root: str) -> DataFrame:
-    """Each key's latest ok response over all batches of an ``enrich_stream`` run.
+    """Each key's latest ok response over all micro-batches of an ``enrich_stream`` run."""
+    return latest_responses(spark, root).read().select(*LATEST_COLUMNS)
 
-    Every batch logs the keys it changed, and every ``MERGE_EVERY`` batches the log is merged into one row
-    per key. Reading takes the last merged table and the batches after it.
-    """
-    log = spark.read.parquet(f"{root}/latest")
-    merged = _if_written(spark, f"{root}/latest_merged")
-    last = None if merged is None else merged.agg(F.max("batch")).first()[0]
-    if last is not None:
-        log = merged.filter(F.col("batch") == last).unionByName(log.filter(F.col("batch") > last))
-    return latest_per_key(log).select(*LATEST_COLUMNS)
 
+def new_messages(df: DataFrame, batch_id: int, seen: KeyedTable | None) -> DataFrame:
+    """A micro-batch's decoded messages, without those that earlier ones had."""
+    decoded = msg.decode_messages(df, keep=["payload_text"], distinct=False)
+    return decoded if seen is None else not_seen(decoded, seen, batch_id)
 
-def _if_written(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+
+def once(rows: DataFrame, distinct: bool) -> DataFrame:
+    return distinct_by(rows, ID) if distinct else rows
 
 
 def latest_response_stream(records: DataFrame, tables: str, root: str, checkpoint: str,
@@ -195,38 +196,42 @@ def enrich_stream_from_table(records: DataFrame, dimension: DataFrame, root: str
                              distinct: bool = True, available_now: bool = True,
                              name: str = "enrich-from-table") -> StreamingQuery:
     """Enrich the stream against a static dimension table (one row per key) instead of the service."""
-    src = records.dropDuplicates(ID) if distinct else records
+    seen = seen_offsets(records.sparkSession, f"{root}/seen")
     d = dim.complete_rows(dimension).select("value", *schemas.RESPONSE_FIELDS)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        decoded = msg.decode_messages(df, keep=["payload_text"], distinct=False).persist()
-        msg.invalid_messages(decoded).write.mode("overwrite").parquet(
+        decoded = new_messages(df, batch_id, seen if distinct else None).persist()
+        once(msg.invalid_messages(decoded), distinct).write.mode("overwrite").parquet(
             _batch_path(root, "quarantine", batch_id))
-        m = msg.transform_messages(msg.valid_messages(decoded).select(*ID, "value"))
+        m = msg.transform_messages(once(msg.valid_messages(decoded).select(*ID, "value"), distinct))
         m.join(d, "value").select(*ID, *schemas.ENRICHED_FIELDS).write.mode("overwrite").parquet(
             _batch_path(root, "enriched", batch_id))
+        if distinct:
+            mark_seen(decoded, seen, batch_id)
         decoded.unpersist()
 
-    return _start(src, batch, checkpoint, name, available_now=available_now)
+    return _start(records, batch, checkpoint, name, available_now=available_now)
+
+
+def dimension_table(spark: SparkSession, root: str) -> KeyedTable:
+    """Each key's winning change; deletes stay as tombstones, so that an older upsert cannot undo them."""
+    return KeyedTable(spark, f"{root}/dimension", schemas.LOOKUP_CHANGE, ["value"])
 
 
 def dimension_stream(changes: DataFrame, root: str, checkpoint: str, available_now: bool = True,
                      name: str = "dimension") -> StreamingQuery:
-    """Keep each key's winning change (deletes as tombstones) in streaming state; each batch logs
-    the keys it changed."""
-    rest = [c for c in changes.columns if c != "value"]
-    state = changes.groupBy("value").agg(
-        F.max_by(F.struct(*rest), F.struct("changed_at", "change_id")).alias("_w")).select("value", "_w.*")
+    """Merge a stream of upserts and deletes into the dimension table under ``root``."""
+    table = dimension_table(changes.sparkSession, root)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(_batch_path(root, "changes", batch_id))
+        table.update(dim.latest_changes(df), batch_id, dim.merge_changes)
 
-    return _start(state, batch, checkpoint, name, output_mode="update", available_now=available_now)
+    return _start(changes, batch, checkpoint, name, available_now=available_now)
 
 
 def read_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """The maintained dimension: per key the last winning change logged, if it is an upsert."""
-    return dim.current_dimension(read_output(spark, root, "changes"))
+    """The maintained dimension: the keys whose winning change is an upsert."""
+    return dimension_table(spark, root).read().filter("op = 'upsert'").select(*dim.DIMENSION_COLUMNS)
 
 
 def outcome_counts_per_minute(records: DataFrame, tables: str, root: str, checkpoint: str,
@@ -286,12 +291,13 @@ def enrich_cached_stream(records: DataFrame, tables: str | None, root: str, chec
     ``plans.enrichment.cached_lookup``.
     """
     spark = records.sparkSession
-    src = records.dropDuplicates(ID) if distinct else records
+    seen = seen_offsets(spark, f"{root}/seen")
     if lookup is None:
         lookup = cached_lookup(recorded_service(spark, tables), ttl_seconds=ttl_seconds)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        valid = msg.valid_messages(msg.decode_messages(df, distinct=False)).select(*ID, "timestamp", "value")
+        decoded = new_messages(df, batch_id, seen if distinct else None)
+        valid = once(msg.valid_messages(decoded).select(*ID, "timestamp", "value"), distinct)
         held = spark.read.parquet(_batch_path(root, "held", batch_id - 1)) if batch_id else None
         path = _batch_path(root, "calls", batch_id)
         lookup(msg.transform_messages(valid), held).select(
@@ -301,5 +307,7 @@ def enrich_cached_stream(records: DataFrame, tables: str | None, root: str, chec
         decode_responses(calls).select(*ENRICHED_COLUMNS, "from_cache").write.mode("overwrite").parquet(
             _batch_path(root, "cached", batch_id))
         held_answers(calls, held, ttl_seconds).write.mode("overwrite").parquet(_batch_path(root, "held", batch_id))
+        if distinct:
+            mark_seen(df, seen, batch_id)
 
-    return _start(src, batch, checkpoint, name, available_now=available_now)
+    return _start(records, batch, checkpoint, name, available_now=available_now)

@@ -8,6 +8,7 @@ from streamenrich.plans import dimension_reports, enrichment, state_jobs, stream
 from streamenrich.session import new_run_dir
 from streamenrich.sources.topic import read_stored_topic
 from streamenrich.streaming import jobs
+from streamenrich.streaming.seen import seen_offsets
 from tests import plain
 from tests.conftest import odd_tables
 
@@ -114,9 +115,8 @@ def test_order_check_counts_rows_after_a_greater_offset(spark):
     assert [tuple(r) for r in stream_jobs.check_published_order(published).collect()] == [("t", 0, 2, 5, 2)]
 
 
-def test_copies_in_different_batches_and_merged_state(spark, tables, monkeypatch):
-    """Every record comes twice, in micro-batches of their own; the state is merged after each of them."""
-    monkeypatch.setattr(jobs, "MERGE_EVERY", 1)
+def test_copies_in_different_batches_and_merged_state(spark, tables):
+    """Every record comes twice, in micro-batches of their own."""
     run = new_run_dir(spark, "copies-test")
     topic = read_stored_topic(spark, tables, distinct=False)
     for part in ("first", "again"):
@@ -126,6 +126,11 @@ def test_copies_in_different_batches_and_merged_state(spark, tables, monkeypatch
     assert rows(jobs.read_output(spark, f"{run}/out", "enriched").drop("payload")) == rows(
         enrichment.enrich_batch(spark, tables))
     assert rows(jobs.read_latest_state(spark, f"{run}/out")) == rows(state_jobs.latest_response(spark, tables))
+    records = plain.distinct_records(tables)
+    blocks = {(r["topic"], r["partition"], r["offset"] // 64) for r in records}
+    seen = seen_offsets(spark, f"{run}/out/seen").read().collect()
+    assert len(seen) == len(blocks), "one row for up to 64 records"
+    assert sum((r.bits & (2 ** 64 - 1)).bit_count() for r in seen) == len(records)
 
 
 def test_late_message_is_not_served_by_a_later_answer(spark):
