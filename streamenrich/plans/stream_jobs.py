@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from streamenrich import schemas
 from streamenrich.operators import dimension as dim
 from streamenrich.operators.ordering import max_before
+from streamenrich.operators.reconcile import reconcile
 from streamenrich.session import new_run_dir
 from streamenrich.sources.tables import read_table
 from streamenrich.sources.topic import read_stored_topic, read_topic_files_stream
@@ -153,3 +154,12 @@ def per_partition_order_check(spark: SparkSession, tables: str) -> DataFrame:
     _run_with_restart(spark, staged, lambda: jobs.enrich_stream(
         stream(), tables, f"{run}/out", f"{run}/checkpoint", publish=publish_to_folder(f"{run}/published")))
     return check_published_order(spark.read.parquet(f"{run}/published"))
+
+
+def reconcile_outputs(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each input record of the deployed job ended in exactly one of its three outputs."""
+    run, staged, stream = _topic_replay(spark, tables, "reconcile")
+    _run_with_restart(spark, staged, lambda: jobs.enrich_stream(stream(), tables, f"{run}/out", f"{run}/checkpoint"))
+    outputs = {name: jobs.read_output(spark, f"{run}/out", folder) for name, folder in (
+        ("enriched", "enriched"), ("rejected", "rejected"), ("quarantined", "quarantine"))}
+    return reconcile(read_stored_topic(spark, tables, distinct=False), outputs)

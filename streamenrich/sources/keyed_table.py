@@ -33,6 +33,8 @@ class KeyedTable:
 
     def version(self, before: int | None = None) -> tuple[int, dict[int, str]]:
         """The latest version, or the latest one ``before`` another, and the folder of each of its buckets."""
+        if before is not None and before - 1 in self._versions:
+            return before - 1, self._versions[before - 1]
         try:
             found = self.spark.read.schema(_VERSION).parquet(f"{self.folder}/versions")
         except AnalysisException as e:
@@ -46,7 +48,7 @@ class KeyedTable:
 
     def _rows(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.range(0).select(F.inline(F.array(F.from_json(F.lit("{}"), self.schema))))
         return self.spark.read.schema(self.schema).parquet(*[f"{self.folder}/{f}" for f in folders])
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -67,6 +69,7 @@ class KeyedTable:
         An update that is tried again starts from the version before its own, as it did at first.
         """
         _, held = self.version(before=version)
+        changes = changes.persist()  # read for the buckets and for the merge
         touched = self.touched(changes)
         if touched:
             data = f"data/{version}-{uuid.uuid4().hex[:12]}"
@@ -76,7 +79,9 @@ class KeyedTable:
             new = {b: f"{data}/bucket={b}" for b in touched}
             self._written |= set(new.values())
             held = held | new
-        self.spark.createDataFrame([(version, held)], _VERSION).coalesce(1).write.mode("overwrite").parquet(
+        changes.unpersist()
+        folders = F.map_from_arrays(F.array(*map(F.lit, held)), F.array(*map(F.lit, held.values()))) if held else F.create_map().cast("map<int,string>")
+        self.spark.range(1).select(F.lit(version).cast("long").alias("version"), folders.alias("buckets")).write.mode("overwrite").parquet(
             f"{self.folder}/versions/update={version}")
         self._written.add(f"versions/update={version}")
         self._versions[version] = held

@@ -34,7 +34,7 @@ from streamenrich.operators.responses import decode_responses, rejected
 from streamenrich.plans.enrichment import (
     ENRICHED_COLUMNS, cached_lookup, lookup_calls, recorded_service, service_lookup)
 from streamenrich.sources.keyed_table import KeyedTable
-from streamenrich.streaming.seen import mark_seen, not_seen, seen_offsets
+from streamenrich.streaming.seen import mark_seen, marks_of, not_seen, seen_offsets
 
 ID = schemas.RECORD_ID
 
@@ -87,13 +87,15 @@ def enrich_stream(records: DataFrame, tables: str | None, root: str, checkpoint:
             return spark.read.schema(rows.schema).parquet(path)
 
         # Kept in memory for several readers; if a part is lost, decoding it again gives the same.
-        decoded = new_messages(df, batch_id, seen if distinct else None).persist()
-        written(once(msg.invalid_messages(decoded), distinct), "quarantine")
-        valid = msg.transform_messages(once(msg.valid_messages(decoded).select(*ID, "timestamp", "value"), distinct))
+        decoded = msg.decode_messages(df, keep=["payload_text"], distinct=False).persist()
+        marks = marks_of(decoded).persist()
+        new = not_seen(decoded, marks, seen, batch_id) if distinct else decoded
+        written(once(msg.invalid_messages(new), distinct), "quarantine")
+        valid = msg.transform_messages(once(msg.valid_messages(new).select(*ID, "timestamp", "value"), distinct))
         calls = written(lookup(valid).select(
             *ID, "timestamp", "value", "transformed", "outcome", "error", "serviceResponse"), "calls")
         if distinct:
-            mark_seen(decoded, seen, batch_id)
+            mark_seen(marks, seen, batch_id)
         decoded.unpersist()
         written(rejected(calls).select(*ID, "value", "outcome", "error"), "rejected")
         ok = decode_responses(calls)
@@ -140,14 +142,13 @@ def read_latest_state(spark: SparkSession, root: str) -> DataFrame:
     return latest_responses(spark, root).read().select(*LATEST_COLUMNS)
 
 
-def new_messages(df: DataFrame, batch_id: int, seen: KeyedTable | None) -> DataFrame:
-    """A micro-batch's decoded messages, without those that earlier ones had."""
-    decoded = msg.decode_messages(df, keep=["payload_text"], distinct=False)
-    return decoded if seen is None else not_seen(decoded, seen, batch_id)
-
-
 def once(rows: DataFrame, distinct: bool) -> DataFrame:
-    return distinct_by(rows, ID) if distinct else rows
+    """One row per record. The number of partitions is set, since Spark would join small ones together and
+    leave the lookups that follow to few cores."""
+    if not distinct:
+        return rows
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return distinct_by(rows.repartition(partitions, *ID), ID)
 
 
 def latest_response_stream(records: DataFrame, tables: str, root: str, checkpoint: str,
@@ -200,14 +201,16 @@ def enrich_stream_from_table(records: DataFrame, dimension: DataFrame, root: str
     d = dim.complete_rows(dimension).select("value", *schemas.RESPONSE_FIELDS)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        decoded = new_messages(df, batch_id, seen if distinct else None).persist()
-        once(msg.invalid_messages(decoded), distinct).write.mode("overwrite").parquet(
+        decoded = msg.decode_messages(df, keep=["payload_text"], distinct=False).persist()
+        marks = marks_of(decoded).persist()
+        new = not_seen(decoded, marks, seen, batch_id) if distinct else decoded
+        once(msg.invalid_messages(new), distinct).write.mode("overwrite").parquet(
             _batch_path(root, "quarantine", batch_id))
-        m = msg.transform_messages(once(msg.valid_messages(decoded).select(*ID, "value"), distinct))
+        m = msg.transform_messages(once(msg.valid_messages(new).select(*ID, "value"), distinct))
         m.join(d, "value").select(*ID, *schemas.ENRICHED_FIELDS).write.mode("overwrite").parquet(
             _batch_path(root, "enriched", batch_id))
         if distinct:
-            mark_seen(decoded, seen, batch_id)
+            mark_seen(marks, seen, batch_id)
         decoded.unpersist()
 
     return _start(records, batch, checkpoint, name, available_now=available_now)
@@ -296,8 +299,10 @@ def enrich_cached_stream(records: DataFrame, tables: str | None, root: str, chec
         lookup = cached_lookup(recorded_service(spark, tables), ttl_seconds=ttl_seconds)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        decoded = new_messages(df, batch_id, seen if distinct else None)
-        valid = once(msg.valid_messages(decoded).select(*ID, "timestamp", "value"), distinct)
+        decoded = msg.decode_messages(df, distinct=False).persist()
+        marks = marks_of(decoded).persist()
+        new = not_seen(decoded, marks, seen, batch_id) if distinct else decoded
+        valid = once(msg.valid_messages(new).select(*ID, "timestamp", "value"), distinct)
         held = spark.read.parquet(_batch_path(root, "held", batch_id - 1)) if batch_id else None
         path = _batch_path(root, "calls", batch_id)
         lookup(msg.transform_messages(valid), held).select(
@@ -308,6 +313,7 @@ def enrich_cached_stream(records: DataFrame, tables: str | None, root: str, chec
             _batch_path(root, "cached", batch_id))
         held_answers(calls, held, ttl_seconds).write.mode("overwrite").parquet(_batch_path(root, "held", batch_id))
         if distinct:
-            mark_seen(df, seen, batch_id)
+            mark_seen(marks, seen, batch_id)
+        decoded.unpersist()
 
     return _start(records, batch, checkpoint, name, available_now=available_now)

@@ -15,19 +15,21 @@ def seen_offsets(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, _SCHEMA, BLOCK)
 
 
-def _blocks(records: DataFrame) -> DataFrame:
-    return records.withColumn("block", F.shiftright("offset", 6))
+def marks_of(records: DataFrame) -> DataFrame:
+    """The blocks of a micro-batch, with a bit for each offset that it has."""
+    bit = F.expr("shiftleft(1L, cast(offset & 63 as int))")
+    return records.groupBy("topic", "partition", F.shiftright("offset", 6).alias("block")).agg(F.bit_or(bit).alias("bits"))
 
 
-def not_seen(records: DataFrame, seen: KeyedTable, batch_id: int) -> DataFrame:
+def not_seen(records: DataFrame, marks: DataFrame, seen: KeyedTable, batch_id: int) -> DataFrame:
     """``records`` without those of earlier micro-batches. Copies within this one all stay."""
-    blocks = _blocks(records)
-    held = seen.read_touched(blocks, before=batch_id)
+    if not seen.version(before=batch_id)[1]:
+        return records
+    held = seen.read_touched(marks, before=batch_id).join(marks.drop("bits"), BLOCK, "left_semi")
     fresh = F.coalesce(F.getbit("bits", F.col("offset").bitwiseAND(63).cast("int")), F.lit(0)) == 0
-    return blocks.join(held, BLOCK, "left").filter(fresh).select(*records.columns)
+    return records.withColumn("block", F.shiftright("offset", 6)).join(held, BLOCK, "left").filter(fresh).select(
+        *records.columns)
 
 
-def mark_seen(records: DataFrame, seen: KeyedTable, batch_id: int) -> None:
-    bit = F.expr("shiftleft(1L, cast(offset & 63 as int))")
-    marks = _blocks(records).groupBy(*BLOCK).agg(F.bit_or(bit).alias("bits"))
+def mark_seen(marks: DataFrame, seen: KeyedTable, batch_id: int) -> None:
     seen.update(marks, batch_id, lambda held, new: held.unionByName(new).groupBy(*BLOCK).agg(F.bit_or("bits").alias("bits")))

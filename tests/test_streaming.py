@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from streamenrich.operators.reconcile import reconcile
 from streamenrich.plans import dimension_reports, enrichment, state_jobs, stream_jobs
 from streamenrich.session import new_run_dir
 from streamenrich.sources.topic import read_stored_topic
@@ -133,6 +134,23 @@ def test_copies_in_different_batches_and_merged_state(spark, tables):
     assert sum((r.bits & (2 ** 64 - 1)).bit_count() for r in seen) == len(records)
 
 
+def test_every_record_ends_in_one_output(spark, tables):
+    want = Counter((r["topic"], r["partition"]) for r in plain.distinct_records(tables))
+    ends = Counter((c["topic"], c["partition"], c["outcome"] == "ok") for c in plain.calls(tables))
+    for r in stream_jobs.reconcile_outputs(spark, tables).collect():
+        n, ok, failed = want.pop((r.topic, r.partition)), *[ends[r.topic, r.partition, x] for x in (True, False)]
+        assert tuple(r)[2:] == (n, ok, failed, n - ok - failed, 0, 0)
+    assert not want
+
+
+def test_lost_and_doubled_records_are_reported(spark):
+    ids = lambda *offsets: spark.createDataFrame([("t", p, o) for p, o in offsets], "topic string, partition int, offset long")
+    records = ids((0, 0), (0, 1), (0, 1), (0, 2), (0, 40_000), (0, 40_001), (1, 0), (2, 5))
+    outputs = {"good": ids((0, 0), (0, 1), (0, 40_000), (0, 40_000), (1, 0)), "bad": ids((0, 1), (0, 40_001), (2, 5), (3, 1))}
+    assert sorted(map(tuple, reconcile(records, outputs).collect())) == [
+        ("t", 0, 5, 4, 2, 1, 2), ("t", 1, 1, 1, 0, 0, 0), ("t", 2, 1, 0, 1, 0, 0)]
+
+
 def test_late_message_is_not_served_by_a_later_answer(spark):
     """Made-up messages of one key: the second batch holds one from before the cached answer, one served
     by it, and one after it ended."""
