@@ -33,7 +33,7 @@ class Limits:
     """What one sequence may hold."""
 
     tokens: int = 1024
-    segments: int = 256
+    segments: int = 1024
     loss_tokens: int = 1024
 
 
@@ -144,14 +144,17 @@ def pack(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
         pack_rows(limits), PIECES)
 
 
-def pack_texts(documents: DataFrame, tokenizer: str | None = None, limits: Limits = Limits()) -> DataFrame:
+def pack_texts(documents: DataFrame, tokenizer: str | None = None, limits: Limits = Limits(),
+               controls: bool = False) -> DataFrame:
     """Tokenize documents, end each with id 0, and pack them; adds a checksum of each piece's ids.
 
+    Strings that name special tokens are plain text, unless ``controls`` makes them these tokens.
+
     All tokens of a document bear loss. A null text counts as empty: its only token is the end.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     ensure_workers_can_import(documents.sparkSession)
-    encode, pack_all = encode_rows(tokenizer, 0), pack_rows(limits)
+    encode, pack_all = encode_rows(tokenizer, 0, controls), pack_rows(limits)
     rows = documents.select("doc_id", "text", F.lit(None).cast("long").alias("loss_tokens"))
     pieces = rows.mapInArrow(lambda batches: pack_all(encode(batches)), PIECES)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
@@ -159,4 +162,4 @@ def pack_texts(documents: DataFrame, tokenizer: str | None = None, limits: Limit
 
 def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Where the pieces of all documents lie in sequences of 1,024 tokens."""
-    return pack_texts(read_documents(spark, tables)).drop("ids")
+    return pack_texts(read_documents(spark, tables), controls=True).drop("ids")

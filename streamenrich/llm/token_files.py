@@ -99,14 +99,14 @@ def unpack_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["shard", "first_id", "doc_id", "ids"])
 
 
-def write_tokens(documents: DataFrame, tokenizer: str, end_id: int, path: str) -> None:
+def write_tokens(documents: DataFrame, tokenizer: str, end_id: int, path: str, controls: bool = False) -> None:
     """Write the ids of ``documents``, each followed by ``end_id``, in ascending order of ``doc_id``.
 
     Ids of null come first, repeated ones stand next to each other in the order of their texts, and a
-    null text is an empty one. Each task writes one shard, a range of ids.
+    null text is an empty one. Strings that name special tokens become these only with ``controls``. Each task writes one shard, a range of ids.
     """
     ensure_workers_can_import(documents.sparkSession)
-    encode = encode_rows(tokenizer, end_id)
+    encode = encode_rows(tokenizer, end_id, controls)
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     rows = ordered.select(F.spark_partition_id().alias("shard"), F.col("doc_id").cast("long"), "text")
     rows.mapInArrow(lambda batches: pack_runs(encode(batches)), RUNS).write.parquet(path)
@@ -132,7 +132,7 @@ def store_document_tokens(spark: SparkSession, tables: str, tokenizer: str | Non
     """Write the tokens of all documents to files, and list each document as read from them."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     path = new_run_dir(spark, "token-files")
-    write_tokens(read_documents(spark, tables), tokenizer, 1, path)
+    write_tokens(read_documents(spark, tables), tokenizer, 1, path, controls=True)
     return read_tokens(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))

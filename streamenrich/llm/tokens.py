@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -17,28 +19,42 @@ REMEMBERED = 1_200_000
 #: of letters and digits ends before a punctuation mark.
 PARTS = re.compile(r"[ \n]*(?:[^\W_]+(?=[.,;:!?])|[^ \n]+)|[ \n]+")
 
-#: White space for which libraries differ in where they split, letters newer than some of them, and the
-#: character that marks the first word of a text below.
-UNUSUAL = re.compile(r"[^\S \n]|[\U00010000-\U0010FFFF]|\0")
+#: White space for which libraries differ in where they split, letters newer than some of them, the letter
+#: that becomes two characters in lower case, and the character that marks the first word of a text below.
+UNUSUAL = ("[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+           "\U00010000-\U0010ffff\u0130\\x00]")
 
-#: Texts per look-up of words.
-TOGETHER = 2_000
+#: Texts per look-up of words, and new words that are encoded at a time.
+TOGETHER, NEW_TOGETHER = 8_000, 256
 
 
 class Parts(dict):
     """The ids of each part seen, as bytes."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, controls: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not controls
 
     def encode(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return b"".join([i.to_bytes(4, "little") for i in ids])
 
+    def learn(self, parts: set[str]) -> None:
+        """Encode parts that each start with a blank, many in one text, and tell their ids apart by place."""
+        if len(self) >= REMEMBERED:
+            self.clear()
+        new = [part for part in parts if part not in self]
+        for first in range(0, len(new), NEW_TOGETHER):
+            some = new[first:first + NEW_TOGETHER]
+            found = self.tokenizer.encode("".join(some), add_special_tokens=False)
+            ids = np.array(found.ids, "<u4").tobytes()
+            places = np.fromiter((start for start, _end in found.offsets), np.int64, len(found.ids))
+            ends = (4 * np.searchsorted(places, np.cumsum([len(part) for part in some]))).tolist()
+            self.update(zip(some, [ids[a:b] for a, b in zip([0, *ends], ends)]))
+
     def __missing__(self, part: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
@@ -48,7 +64,7 @@ class Parts(dict):
 
 def is_plain(text: str) -> bool:
     """Whether single blanks part the words of a text, and nothing else is around them."""
-    return not (UNUSUAL.search(text) or "  " in text or " \n" in text or "\n " in text
+    return not ("  " in text or " \n" in text or "\n " in text
                 or text[:1].isspace() or text[-1:].isspace())
 
 
@@ -59,42 +75,52 @@ class Encoder:
     the parts are the ids of the text. A text with unusual characters is encoded in one go.
     """
 
-    def __init__(self, definition: str):
-        self.parts = Parts(definition)
+    def __init__(self, definition: str, controls: bool = False):
+        self.parts = Parts(definition, controls)
+        names = [re.escape(t["content"]) for t in json.loads(definition).get("added_tokens") or []] if controls else []
+        self.whole = "|".join([UNUSUAL, *names])
+        normalizer = json.loads(definition).get("normalizer") or {}
+        steps = [step.get("type") for step in normalizer.get("normalizers", [normalizer])]
+        self.ignores_case = "Lowercase" in steps
 
     def by_part(self, text: str) -> bytes:
         return b"".join(map(self.parts.__getitem__, PARTS.findall(text)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        plain = [is_plain(text) for text in texts]
+        whole = pc.match_substring_regex(pa.array(texts, pa.string()), self.whole).to_pylist()
+        plain = [not is_whole and is_plain(text) for text, is_whole in zip(texts, whole)]
         by_word = iter(self.by_word([text for text, is_so in zip(texts, plain) if is_so]))
-        return [next(by_word) if is_so else self.parts.encode(text) if UNUSUAL.search(text) else self.by_part(text)
-                for text, is_so in zip(texts, plain)]
+        return [next(by_word) if is_so else self.parts.encode(text) if is_whole else self.by_part(text)
+                for text, is_so, is_whole in zip(texts, plain, whole)]
 
     def by_word(self, texts: list[str]) -> list[bytes]:
         """The ids of plain texts: Arrow finds their distinct words, and joins the ids of each text.
 
-        A word goes with the blank before it. A null character in that place marks the first of a text.
+        A word goes with the blank before it. A null character in that place marks the first of a text. Where
+        the tokenizer ignores case, words that differ in it are encoded once.
         """
-        words = pc.split_pattern(pa.array(["\0" + text for text in texts], pa.string()), " ")
+        marked = pa.array(["\0" + text for text in texts], pa.string())
+        words = pc.split_pattern(pc.ascii_lower(marked) if self.ignores_case else marked, " ")
         coded = words.flatten().dictionary_encode()
-        parts, by_part = self.parts, self.by_part
-        ids = pa.array([parts[" " + word] if word.isalnum() else by_part(word[1:] if word[:1] == "\0" else " " + word)
-                        for word in coded.dictionary.to_pylist()], pa.binary())
+        split = [(" " + word,) if word.isalnum() else PARTS.findall(word[1:] if word[:1] == "\0" else " " + word)
+                 for word in coded.dictionary.to_pylist()]
+        self.parts.learn({found[0] for found in split if found and found[0][0] == " "})
+        known = self.parts.__getitem__
+        ids = pa.array([known(found[0]) if len(found) == 1 else b"".join(map(known, found)) for found in split], pa.binary())
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), b"").to_pylist()
 
 
 @lru_cache(maxsize=2)
-def encoder(definition: str) -> Encoder:
-    return Encoder(definition)
+def encoder(definition: str, controls: bool) -> Encoder:
+    return Encoder(definition, controls)
 
 
-def encode_rows(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def encode_rows(tokenizer: str, end_id: int, controls: bool = False) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A step over Arrow batches that replaces ``text`` by ``ids``: those of the text, then ``end_id``.
 
     ``tokenizer`` is the path of a definition in the format of the tokenizers library. The driver
-    reads it and sends its content to the workers. Strings that name special tokens are plain text, and
-    a null text counts as empty. Steps that use the ids follow in the same worker, so that each core
+    reads it and sends its content to the workers. Strings that name special tokens are plain text, unless
+    ``controls`` makes them these tokens. A null text counts as empty. Steps that use the ids follow in the same worker, so that each core
     keeps one encoder.
     """
     with open(tokenizer, encoding="utf-8") as f:
@@ -102,7 +128,7 @@ def encode_rows(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatc
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(definition).encode
+        encode = encoder(definition, controls).encode
         for batch in batches:
             others = [name for name in batch.schema.names if name != "text"]
             for first in range(0, len(batch), TOGETHER):

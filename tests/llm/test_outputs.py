@@ -1,6 +1,8 @@
 """Mixing, chat format, token files and packing on made-up documents: totals and exact round trips."""
 
+import functools
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -17,12 +19,17 @@ def tokenizer(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def plain_ids(name, text):
+@functools.cache
+def plain_tokenizer(name, controls):
     from tokenizers import Tokenizer
 
     t = Tokenizer.from_file(tokenizer(name))
-    t.encode_special_tokens = True
-    return t.encode(text, add_special_tokens=False).ids
+    t.encode_special_tokens = not controls
+    return t
+
+
+def plain_ids(name, text, controls=False):
+    return plain_tokenizer(name, controls).encode(text, add_special_tokens=False).ids
 
 
 def test_mix_meets_the_targets(spark):
@@ -96,6 +103,19 @@ def test_encoding_by_parts_gives_the_ids_of_the_whole_text(name):
         assert ids == np.array(plain_ids(name, text), "<u4").tobytes(), text
 
 
+@pytest.mark.parametrize("controls", [False, True])
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoding_random_texts_by_parts(name, controls):
+    """Made up: marks, combining letters, capitals and control strings in any order."""
+    with open(tokenizer(name), encoding="utf-8") as f:
+        encoder = Encoder(f.read(), controls)
+    rng = random.Random(4)
+    bits = [*"aBcI İéÉ.,;!'’?-_19 \n", " ", " ", "  ", "\u0301", "\u0307", "Σ", "ß", "Ǆ", "'s", "'LL", "<|endoftext|>", "word", "K"]
+    texts = ["".join(rng.choice(bits) for _ in range(rng.randint(1, 14))) for _ in range(20_000)]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert ids == np.array(plain_ids(name, text, controls), "<u4").tobytes(), text
+
+
 def test_blocks_round_trip():
     rng = np.random.default_rng(1)
     for ids in ([5], [7] * 1024, [0, 2**32 - 1], rng.integers(0, 2**32, 999), np.r_[rng.integers(0, 9, 1000), 2**31]):
@@ -153,3 +173,13 @@ def test_packing_keeps_all_three_limits(spark):
     for pieces in sequences.values():
         assert sum(max(0, r.start + r.length - max(r.start, r.doc_tokens - loss[r.doc_id])) for r in pieces) <= 30
     assert all(sum(r.length for r in docs[i]) == len(ids or b"") // 4 for i, ids, _ in rows)
+
+
+def test_very_short_documents_fill_sequences(spark):
+    pieces = packing.pack_texts(frame(spark, [(i, "a b", "en", "s", 3) for i in range(3_000)]).coalesce(1)).collect()
+    used = Counter()
+    for r in pieces:
+        used[r.sequence_id] += r.length
+    total = sum(used.values())
+    padded = sum(n if n & (n - 1) == 0 else 1024 for n in used.values())
+    assert padded - total < 0.02 * total
