@@ -12,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Parts that an encoder remembers, in about 250 MB; beyond this it forgets all and starts anew.
-REMEMBERED = 1_200_000
+#: Parts that an encoder remembers, in about 200 MB; beyond this it forgets all and starts anew.
+REMEMBERED = 1_000_000
 
 #: Parts of a text between which no token can lie: white space goes with the word after it, and a word
 #: of letters and digits ends before a punctuation mark.
@@ -25,7 +25,10 @@ UNUSUAL = ("[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205
            "\U00010000-\U0010ffff\u0130\\x00]")
 
 #: Texts per look-up of words, and new words that are encoded at a time.
-TOGETHER, NEW_TOGETHER = 8_000, 256
+TOGETHER, NEW_TOGETHER = 3_000, 256
+
+#: Steps of a tokenizer's normalizer that change nothing in lower-case ASCII words with single blanks.
+IDLE_STEPS = [{"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}]
 
 
 class Parts(dict):
@@ -37,19 +40,34 @@ class Parts(dict):
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = not controls
+        parts = json.loads(definition)
+        normalizer = parts.get("normalizer") or {}
+        steps = normalizer.get("normalizers", [normalizer])
+        self.ignores_case = any(step.get("type") == "Lowercase" for step in steps)
+        # Steps that leave lower-case ASCII words with single blanks as they are need not run on them.
+        self.for_ascii = self.tokenizer
+        if self.ignores_case and all(step in IDLE_STEPS for step in steps):
+            self.for_ascii = Tokenizer.from_str(json.dumps(parts | {"normalizer": None}))
+            self.for_ascii.encode_special_tokens = not controls
 
     def encode(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return b"".join([i.to_bytes(4, "little") for i in ids])
 
     def learn(self, parts: set[str]) -> None:
-        """Encode parts that each start with a blank, many in one text, and tell their ids apart by place."""
+        """Encode parts that each start with a blank, many in one text, and tell their ids apart by place.
+
+        Where the tokenizer ignores case, ASCII letters have to be in lower case."""
         if len(self) >= REMEMBERED:
             self.clear()
         new = [part for part in parts if part not in self]
+        self._encode_all([part for part in new if part.isascii()], self.for_ascii)
+        self._encode_all([part for part in new if not part.isascii()], self.tokenizer)
+
+    def _encode_all(self, new: list[str], tokenizer) -> None:
         for first in range(0, len(new), NEW_TOGETHER):
             some = new[first:first + NEW_TOGETHER]
-            found = self.tokenizer.encode("".join(some), add_special_tokens=False)
+            found = tokenizer.encode("".join(some), add_special_tokens=False)
             ids = np.array(found.ids, "<u4").tobytes()
             places = np.fromiter((start for start, _end in found.offsets), np.int64, len(found.ids))
             ends = (4 * np.searchsorted(places, np.cumsum([len(part) for part in some]))).tolist()
@@ -79,9 +97,6 @@ class Encoder:
         self.parts = Parts(definition, controls)
         names = [re.escape(t["content"]) for t in json.loads(definition).get("added_tokens") or []] if controls else []
         self.whole = "|".join([UNUSUAL, *names])
-        normalizer = json.loads(definition).get("normalizer") or {}
-        steps = [step.get("type") for step in normalizer.get("normalizers", [normalizer])]
-        self.ignores_case = "Lowercase" in steps
 
     def by_part(self, text: str) -> bytes:
         return b"".join(map(self.parts.__getitem__, PARTS.findall(text)))
@@ -100,7 +115,7 @@ class Encoder:
         the tokenizer ignores case, words that differ in it are encoded once.
         """
         marked = pa.array(["\0" + text for text in texts], pa.string())
-        words = pc.split_pattern(pc.ascii_lower(marked) if self.ignores_case else marked, " ")
+        words = pc.split_pattern(pc.ascii_lower(marked) if self.parts.ignores_case else marked, " ")
         coded = words.flatten().dictionary_encode()
         split = [(" " + word,) if word.isalnum() else PARTS.findall(word[1:] if word[:1] == "\0" else " " + word)
                  for word in coded.dictionary.to_pylist()]
