@@ -50,14 +50,18 @@ def message_facts(payload: Column | str) -> dict[str, Column]:
     text = raw.cast("string")
     read = F.from_json(text, "value variant, _broken string", _STRICT)
     names = F.filter(F.json_object_keys(text), lambda k: k == "value")
+    # A variant cannot hold an object that repeats a name. What only fails for that is well-formed all the same,
+    # and its ``value`` is an object or array.
+    usable = read.isNotNull() & read["_broken"].isNull()
+    as_text = F.from_json(text, "value string, _broken string", _STRICT)
     return {
         "_f_null": raw.isNull(),
         "_f_blank": F.regexp_like(text, F.lit(r"^[ \t\r\n]*$")),
         "_f_utf8": F.is_valid_utf8(raw),
-        "_f_parsed": read.isNotNull() & read["_broken"].isNull(),
+        "_f_parsed": F.when(usable, True).otherwise(as_text["_broken"].isNull()),
         "_f_object": F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{")),
         "_f_names": F.size(names),
-        "_f_type": F.schema_of_variant(read["value"]),
+        "_f_type": F.when(usable, F.schema_of_variant(read["value"])).otherwise("OBJECT"),
         "_f_int": F.try_variant_get(read["value"], "$", "int"),
     }
 
@@ -76,6 +80,7 @@ def message_key(payload: Column | str) -> Column:
     A payload is valid when it is UTF-8 text that, after optional white space, starts with one
     well-formed JSON object whose field ``value`` (case matters) appears once and holds a JSON
     integer literal in the 32-bit range. Anything after the object's closing brace is ignored.
+    JSON nested more than 1,000 levels deep counts as not well-formed.
     ``code`` is 0 for a valid payload, else the position in ``REASONS`` plus one of the first
     rule it breaks; ``reason_of`` turns it into text. ``value`` is null unless the payload is valid.
 

@@ -20,7 +20,7 @@ from streamenrich.operators.reconcile import reconcile
 from streamenrich.session import new_run_dir
 from streamenrich.sources.tables import read_table
 from streamenrich.sources.topic import read_stored_topic, read_topic_files_stream
-from streamenrich.streaming import jobs
+from streamenrich.streaming import jobs, retries
 
 
 def _staged_halves(df: DataFrame, folder: str, order_col: str) -> list[Callable[[], None]]:
@@ -64,6 +64,15 @@ def enrich_stream(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.read_output(spark, f"{run}/out", "enriched").drop("payload")
 
 
+def enrich_stream_with_retries(spark: SparkSession, tables: str) -> DataFrame:
+    """Every valid record of the replayed topic with its last call, after up to three retries a minute apart."""
+    run, staged, stream = _topic_replay(spark, tables, "enrich-with-retries")
+    _run_with_restart(spark, staged, lambda: retries.enrich_stream_with_retries(
+        stream(), tables, f"{run}/out", f"{run}/checkpoint"))
+    retries.finish_retries(spark, tables, f"{run}/out")
+    return retries.read_ended(spark, f"{run}/out")
+
+
 def latest_response_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The keyed latest-response state after the whole replayed topic was consumed."""
     run, staged, stream = _topic_replay(spark, tables, "latest-response-stream")

@@ -76,9 +76,11 @@ class KeyedTable:
             rows = merge(self._rows([held[b] for b in touched if b in held]), changes)
             rows.withColumn("bucket", self.bucket()).repartition(len(touched), "bucket").write.partitionBy("bucket").parquet(
                 f"{self.folder}/{data}")
-            new = {b: f"{data}/bucket={b}" for b in touched}
+            files, path = self._files(data)
+            filled = {f.getPath().getName() for f in files.listStatus(path)}  # a bucket without rows has no folder
+            new = {b: f"{data}/bucket={b}" for b in touched if f"bucket={b}" in filled}
             self._written |= set(new.values())
-            held = held | new
+            held = {b: f for b, f in held.items() if b not in touched} | new
         changes.unpersist()
         folders = F.map_from_arrays(F.array(*map(F.lit, held)), F.array(*map(F.lit, held.values()))) if held else F.create_map().cast("map<int,string>")
         self.spark.range(1).select(F.lit(version).cast("long").alias("version"), folders.alias("buckets")).write.mode("overwrite").parquet(
@@ -87,6 +89,11 @@ class KeyedTable:
         self._versions[version] = held
         self._delete_older(version)
 
+    def _files(self, name: str):
+        """The file system that holds a file or folder of the table, and its path there."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
+
     def _delete_older(self, version: int) -> None:
         """Delete what this object wrote and neither the latest version nor the one before it needs."""
         earlier = [v for v in self._versions if v < version]
@@ -94,9 +101,8 @@ class KeyedTable:
             return
         kept = [version, max(earlier)]
         needed = {f for v in kept for f in self._versions[v].values()} | {f"versions/update={v}" for v in kept}
-        jvm, conf = self.spark._jvm, self.spark._jsparkSession.sessionState().newHadoopConf()
         for name in self._written - needed:
-            path = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
-            path.getFileSystem(conf).delete(path, True)
+            files, path = self._files(name)
+            files.delete(path, True)
         self._written &= needed
         self._versions = {v: self._versions[v] for v in kept}

@@ -44,6 +44,8 @@ STATED = [
     (b'{"value":1,"a":1,"a":2}', 1, None), (b'{"value":1,"o":{"a":1,"a":2}}', 1, None),
     (b'{"value":1,"value":1}', None, "bad_value"), (b'{"value":\'1\'}', None, "not_object"),
     (b'{"a":1,\'value\':2}', None, "not_object"), (b'{"o":{"value":2}}', None, "missing_value"),
+    (b'{"value":{"a":1,"a":2}}', None, "bad_value"), (b'{"value":[{"a":1,"a":2}]}', None, "bad_value"),
+    (b'{"value":{"a":1,"a":2}', None, "not_object"), (b'{"x":1,"value":{"a":1,"a":2},"value":3}', None, "bad_value"),
 ]
 
 FIELDS = '"someIntData1":1,"someIntData2":2,"someStringData1":"a","someStringData2":"b"'

@@ -45,3 +45,16 @@ def test_an_empty_table_and_an_empty_update(spark):
     assert t.read().count() == 0
     t.update(spark.createDataFrame([], SCHEMA), 0, add_up)
     assert t.read().count() == 0 and t.version()[0] == 0
+
+
+def test_buckets_that_lose_all_rows(spark):
+    t = table(spark, new_run_dir(spark, "keyed-test"))
+    rows = lambda *keys: spark.createDataFrame([(k, 1) for k in keys], SCHEMA)
+    without = lambda held, gone: held.join(gone, "k", "left_anti")
+    t.update(rows(*range(9)), 0, add_up)
+    t.update(rows(*range(8)), 1, without)
+    assert [r.k for r in t.read().collect()] == [8]
+    t.update(rows(8), 2, without)
+    assert t.read().isEmpty()
+    t.update(rows(4), 3, add_up)
+    assert [r.k for r in t.read().collect()] == [4]

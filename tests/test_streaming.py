@@ -8,7 +8,7 @@ from streamenrich.operators.reconcile import reconcile
 from streamenrich.plans import dimension_reports, enrichment, state_jobs, stream_jobs
 from streamenrich.session import new_run_dir
 from streamenrich.sources.topic import read_stored_topic
-from streamenrich.streaming import jobs
+from streamenrich.streaming import jobs, retries
 from streamenrich.streaming.seen import seen_offsets
 from tests import plain
 from tests.conftest import odd_tables
@@ -143,6 +143,48 @@ def test_every_record_ends_in_one_output(spark, tables):
     assert not want
 
 
+def test_failed_lookups_are_made_again(spark, tables):
+    """Against a plain loop over each record's calls."""
+    import datetime as dt
+
+    versions, want = plain.versions_by_key(tables), Counter()
+    for c in plain.calls(tables):
+        attempts, outcome, error, response = 1, c["outcome"], c["error"], c["response"]
+        while attempts < 4 and outcome in ("timeout", "transport_error", "server_error"):
+            _, status, body, late = plain.call(versions, c["value"], c["timestamp"] + dt.timedelta(minutes=attempts))
+            outcome, error = plain.classify(status, body, late)
+            response, attempts = plain.decode_body(body) if outcome == "ok" else None, attempts + 1
+        want[(c["topic"], c["partition"], c["offset"], c["value"], f"transformed-{c['value']}", attempts, outcome,
+              error, *(response or [None] * 4))] += 1
+    assert {row[5] for row in want} >= {1, 4}
+    assert rows(stream_jobs.enrich_stream_with_retries(spark, tables)) == want
+
+
+def test_a_retry_waits_for_its_minute_and_survives_restarts(spark):
+    """A made-up service that fails for a key until 12:02, and messages of other keys that move the time on."""
+    import datetime as dt
+
+    from streamenrich import schemas
+
+    noon = dt.datetime(2026, 3, 1, 12)
+    body = '{"someIntData1":1,"someIntData2":2,"someStringData1":"a","someStringData2":"b"}'
+    answers = [(1, 7, noon - dt.timedelta(days=1), 503, None, None, "busy", 5), (2, 7, noon + dt.timedelta(minutes=2), 200, None, None, body, 5)]
+    run = new_run_dir(spark, "retry-test")
+    spark.createDataFrame(answers, schemas.SERVICE_ANSWER).write.parquet(f"{run}/tables/service_answers.parquet")
+    left = []
+    for offset, (key, seconds) in enumerate([(7, 0), (8, 59), (8, 60), (8, 110), (8, 500)]):
+        spark.createDataFrame([(offset, noon + dt.timedelta(seconds=seconds), key)], "offset long, timestamp timestamp, k int").selectExpr(
+            "'t' as topic", "0 as partition", "offset", "timestamp", "cast(concat('{\"value\":', k, '}') as binary) as value"
+        ).write.parquet(f"{run}/source/{offset}")
+        retries.enrich_stream_with_retries(stream_jobs._file_stream(spark, f"{run}/source"), f"{run}/tables", f"{run}/out",
+                                           f"{run}/checkpoint").awaitTermination()
+        left.append([(r.attempts, r.timestamp.minute) for r in retries.waiting_calls(spark, f"{run}/out").read().collect()])
+    assert left == [[(1, 1)], [(1, 1)], [(2, 2)], [(2, 2)], []]
+    retries.finish_retries(spark, f"{run}/tables", f"{run}/out")
+    got = sorted((r.offset, r.attempts, r.outcome) for r in retries.read_ended(spark, f"{run}/out").collect())
+    assert got == [(0, 3, "ok"), *[(i, 1, "client_error") for i in range(1, 5)]]
+
+
 def test_lost_and_doubled_records_are_reported(spark):
     ids = lambda *offsets: spark.createDataFrame([("t", p, o) for p, o in offsets], "topic string, partition int, offset long")
     records = ids((0, 0), (0, 1), (0, 1), (0, 2), (0, 40_000), (0, 40_001), (1, 0), (2, 5))
