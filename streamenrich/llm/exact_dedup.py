@@ -1,23 +1,25 @@
-"""Exact deduplication by key and digest, over an extendible-hash index kept on shared files.
+"""Exact deduplication over an extendible-hash index kept on shared files.
 
 Every text is entered under a 64-bit key. The directory starts with one bucket for all keys, and
-doubles: a bucket with too many entries is split by the next bit of its keys. Buckets are thus key
-ranges, written as folders of the index. A bucket that cannot be split further, because one text has
-very many copies, overflows into pages. Buckets and pages only lay out the files: copies are found by
-grouping all entries by key and digest, so texts whose keys merely collide stay apart.
+doubles: a bucket with too many entries is split by the next bit of its keys. Each bucket is thus a key
+range, and the task that owns it puts its entries in order of key and text. Texts under one key are a chain,
+in which those with equal bytes are copies. The owners write what they found to the bucket's folder. A bucket
+that cannot be split further, because one text has very many copies, has several pages with an owner each,
+and the first entries of their chains are compared once more.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamenrich.llm.text import SPACES, free_name, read_documents, whole
-from streamenrich.operators.common import materialize
 from streamenrich.session import new_run_dir
 
 #: Bits of a key that the directory may use: at most 65,536 buckets, so it can be broadcast.
 MAX_DEPTH = 16
+#: Entries that one bucket or page holds, texts included.
+CAPACITY = 20_000
 
 
 def normalised(text: str = "text"):
@@ -25,22 +27,24 @@ def normalised(text: str = "text"):
     return F.regexp_replace(whole(text), SPACES, "")
 
 
+def key_of(text: str) -> Column:
+    return F.xxhash64(text)
+
+
 def entries(documents: DataFrame) -> DataFrame:
-    """One index entry per document: id, key, digest and length of the original text."""
-    rows = documents.select("doc_id", F.length(whole("text")).cast("long").alias("n_chars"),
-                            normalised().alias("text"))
-    return rows.select("doc_id", "n_chars", F.xxhash64("text").alias("key"),
-                       F.sha2("text", 256).alias("digest"),
-                       F.monotonically_increasing_id().alias("row"))
+    """One index entry per document: id, length of the original text, normalised text, key and its ``cell``,
+    the finest key range that the directory may tell apart."""
+    rows = documents.select("doc_id", F.length(whole("text")).cast("long").alias("n_chars"), normalised().alias("text"))
+    return rows.withColumn("key", key_of("text").cast("long")).withColumn(
+        "cell", F.shiftrightunsigned("key", 64 - MAX_DEPTH))
 
 
 def directory(index: DataFrame, capacity: int) -> DataFrame:
-    """For each of the finest key ranges in use: the bucket that holds it, and the bucket's pages.
+    """For each cell in use: the bucket that holds it, and the bucket's pages.
 
     ``depth`` counts the enclosing ranges that are overfull, which is how often the range was split.
     """
-    cell = F.shiftrightunsigned("key", 64 - MAX_DEPTH)
-    cells = index.groupBy(cell.alias("cell")).agg(F.count("*").alias("n"))
+    cells = index.groupBy("cell").agg(F.count("*").alias("n"))
     ranges = cells.select("cell", "n", F.explode(F.sequence(F.lit(0), F.lit(MAX_DEPTH))).alias("depth"))
     prefix = F.expr(f"shiftright(cell, {MAX_DEPTH} - depth)").alias("prefix")
     ranges = ranges.select("cell", "n", "depth", prefix)
@@ -48,41 +52,54 @@ def directory(index: DataFrame, capacity: int) -> DataFrame:
     placed = ranges.join(filled, ["depth", "prefix"]).groupBy("cell").agg(
         F.least(F.count_if(F.col("filled") > capacity), F.lit(MAX_DEPTH)).alias("depth"),
         F.max("n").alias("n"))
-    return placed.select(
-        "cell",
-        F.expr(f"lpad(bin(shiftright(cell, {MAX_DEPTH} - int(depth))), int(depth), '0')").alias("bucket"),
-        F.ceil(F.col("n") / capacity).alias("pages"))
-
-
-def write_index(documents: DataFrame, path: str, capacity: int = 1_000_000) -> None:
-    """Write the index of ``documents`` to ``path``, one folder for each bucket."""
-    found = materialize(entries(documents))
-    cell = F.shiftrightunsigned("key", 64 - MAX_DEPTH)
-    placed = found.withColumn("cell", cell).join(F.broadcast(directory(found, capacity)), "cell")
-    page = F.pmod(F.col("row"), F.col("pages"))
-    (placed.withColumn("page", page).repartition("bucket", "page").drop("cell", "pages", "page")
-     .withColumn("bucket", F.concat(F.lit("b"), "bucket"))
-     .write.partitionBy("bucket").parquet(path))
-
-
-def find_copies(documents: DataFrame, capacity: int = 1_000_000) -> DataFrame:
+    bucket = F.expr(f"lpad(bin(shiftright(cell, {MAX_DEPTH} - int(depth))), int(depth), '0')")
+    return placed.select("cell", F.concat(F.lit("b"), bucket).alias("bucket"), F.ceil(F.col("n") / capacity).alias("pages"))
+
+
+def resolve(placed: DataFrame) -> DataFrame:
+    """What the owner of each page finds: ``chain`` numbers the different texts under a key, and ``place`` the
+    copies of a text, the one that stays first. Where a bucket has more pages, that one keeps its text."""
+    owned = placed.repartition("bucket", "page")
+    copies = Window.partitionBy("bucket", "page", "key", "text")
+    best_first = copies.orderBy(F.desc("n_chars"), F.asc("doc_id"))
+    chain = F.dense_rank().over(Window.partitionBy("bucket", "page", "key").orderBy("text"))
+    found = owned.select(
+        "bucket", "page", "pages", "key", "doc_id", "n_chars", "text", chain.alias("chain"),
+        F.row_number().over(best_first).alias("place"), F.first("doc_id").over(best_first).alias("keep_id"),
+        F.count("*").over(copies).alias("group_size"))
+    return found.withColumn("digest", F.sha2("text", 256)).withColumn(
+        "text", F.when((F.col("pages") > 1) & (F.col("place") == 1), F.col("text")))
+
+
+def write_index(documents: DataFrame, path: str, capacity: int = CAPACITY) -> DataFrame:
+    """Write the resolved index of ``documents`` to ``path``, one folder for each bucket, and read it."""
+    rows = entries(documents)
+    placed = rows.join(F.broadcast(directory(rows.select("cell"), capacity)), "cell").withColumn(
+        "page", F.pmod(F.monotonically_increasing_id(), F.col("pages")))
+    found = resolve(placed)
+    found.write.partitionBy("bucket").parquet(path)
+    return documents.sparkSession.read.schema(found.drop("bucket").schema).parquet(path)
+
+
+def find_copies(documents: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """One row per document, with the document of its group that stays.
 
     Texts are copies if they are equal without white space; nulls count as empty. The one with the
     most characters stays, of equals the one with the smallest ``doc_id`` (a null id before any other).
-    Repeated rows are copies of each other, of which one is ``kept``. Counts and choices are combined
-    per task before the shuffle, so a text with very many copies is no burden to a single task.
+    Repeated rows are copies of each other, of which one is ``kept``. Copies of one text fill at most
+    ``capacity`` entries of a task; other columns play no part.
     """
-    path = new_run_dir(documents.sparkSession, "exact-dedup")
-    write_index(documents, path, capacity)
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    index = documents.sparkSession.read.schema(
-        f"doc_id {id_type}, n_chars long, key long, digest string, row long").parquet(path)
-    best = F.min(F.struct((-F.col("n_chars")).alias("rank"), "doc_id", "row")).alias("best")
-    groups = index.groupBy("key", "digest").agg(best, F.count("*").alias("group_size"))
-    return index.join(groups, ["key", "digest"]).select(
-        "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
-        (F.col("row") == F.col("best.row")).alias("kept"), F.col("digest").alias("text_sha256"))
+    index = write_index(documents, new_run_dir(documents.sparkSession, "exact-dedup"), capacity)
+    result = ["doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256")]
+    alone = index.filter("pages = 1").withColumn("kept", F.col("place") == 1)
+    paged = index.filter("pages > 1")
+    heads = paged.filter("place = 1").select("key", "text", "page", "chain", "n_chars", "keep_id", "group_size")
+    best = F.min(F.struct((-F.col("n_chars")).alias("rank"), "keep_id", "page")).alias("best")
+    texts = heads.groupBy("key", "text").agg(best, F.sum("group_size").alias("group_size"))
+    chains = heads.select("key", "text", "page", "chain").join(texts, ["key", "text"]).drop("text")
+    merged = paged.drop("keep_id", "group_size").join(chains, ["key", "page", "chain"]).withColumn(
+        "kept", (F.col("place") == 1) & (F.col("page") == F.col("best.page"))).withColumn("keep_id", F.col("best.keep_id"))
+    return alone.select(*result).union(merged.select(*result))
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:
