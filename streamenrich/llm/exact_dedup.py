@@ -1,7 +1,7 @@
 """Exact deduplication over an extendible-hash index kept on shared files.
 
 Every text is entered under a 64-bit key. The directory starts with one bucket for all keys, and
-doubles: a bucket with too many entries is split by the next bit of its keys. Each bucket is thus a key
+doubles: a bucket with too many bytes is split by the next bit of its keys. Each bucket is thus a key
 range, and the task that owns it puts its entries in order of key and text. Texts under one key are a chain,
 in which those with equal bytes are copies. The owners write what they found to the bucket's folder. A bucket
 that cannot be split further, because one text has very many copies, has several pages with an owner each,
@@ -18,8 +18,10 @@ from streamenrich.session import new_run_dir
 
 #: Bits of a key that the directory may use: at most 65,536 buckets, so it can be broadcast.
 MAX_DEPTH = 16
-#: Entries that one bucket or page holds, texts included.
-CAPACITY = 20_000
+#: Bytes that one bucket or page holds.
+CAPACITY = 32 << 20
+#: Bytes of an entry beside its text.
+ENTRY = 64
 
 
 def normalised(text: str = "text"):
@@ -32,11 +34,11 @@ def key_of(text: str) -> Column:
 
 
 def entries(documents: DataFrame) -> DataFrame:
-    """One index entry per document: id, length of the original text, normalised text, key and its ``cell``,
-    the finest key range that the directory may tell apart."""
+    """One index entry per document: id, length of the original text, normalised text, key and its ``cell``
+    (the finest key range that the directory may tell apart), and the entry's ``size`` in bytes."""
     rows = documents.select("doc_id", F.length(whole("text")).cast("long").alias("n_chars"), normalised().alias("text"))
-    return rows.withColumn("key", key_of("text").cast("long")).withColumn(
-        "cell", F.shiftrightunsigned("key", 64 - MAX_DEPTH))
+    return rows.withColumn("key", key_of("text").cast("long")).withColumns({
+        "cell": F.shiftrightunsigned("key", 64 - MAX_DEPTH), "size": F.octet_length("text").cast("long") + ENTRY})
 
 
 def directory(index: DataFrame, capacity: int) -> DataFrame:
@@ -44,7 +46,7 @@ def directory(index: DataFrame, capacity: int) -> DataFrame:
 
     ``depth`` counts the enclosing ranges that are overfull, which is how often the range was split.
     """
-    cells = index.groupBy("cell").agg(F.count("*").alias("n"))
+    cells = index.groupBy("cell").agg(F.sum("size").alias("n"))
     ranges = cells.select("cell", "n", F.explode(F.sequence(F.lit(0), F.lit(MAX_DEPTH))).alias("depth"))
     prefix = F.expr(f"shiftright(cell, {MAX_DEPTH} - depth)").alias("prefix")
     ranges = ranges.select("cell", "n", "depth", prefix)
@@ -74,7 +76,7 @@ def resolve(placed: DataFrame) -> DataFrame:
 def write_index(documents: DataFrame, path: str, capacity: int = CAPACITY) -> DataFrame:
     """Write the resolved index of ``documents`` to ``path``, one folder for each bucket, and read it."""
     rows = entries(documents)
-    placed = rows.join(F.broadcast(directory(rows.select("cell"), capacity)), "cell").withColumn(
+    placed = rows.join(F.broadcast(directory(rows.select("cell", "size"), capacity)), "cell").withColumn(
         "page", F.pmod(F.monotonically_increasing_id(), F.col("pages")))
     found = resolve(placed)
     found.write.partitionBy("bucket").parquet(path)
@@ -86,8 +88,8 @@ def find_copies(documents: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Texts are copies if they are equal without white space; nulls count as empty. The one with the
     most characters stays, of equals the one with the smallest ``doc_id`` (a null id before any other).
-    Repeated rows are copies of each other, of which one is ``kept``. Copies of one text fill at most
-    ``capacity`` entries of a task; other columns play no part.
+    Repeated rows are copies of each other, of which one is ``kept``. A task gets
+    about ``capacity`` bytes of copies of one text; other columns play no part.
     """
     index = write_index(documents, new_run_dir(documents.sparkSession, "exact-dedup"), capacity)
     result = ["doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256")]
