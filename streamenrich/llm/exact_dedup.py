@@ -77,7 +77,7 @@ def write_index(documents: DataFrame, path: str, capacity: int = CAPACITY) -> Da
     """Write the resolved index of ``documents`` to ``path``, one folder for each bucket, and read it."""
     rows = entries(documents)
     placed = rows.join(F.broadcast(directory(rows.select("cell", "size"), capacity)), "cell").withColumn(
-        "page", F.pmod(F.monotonically_increasing_id(), F.col("pages")))
+        "page", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("pages")))
     found = resolve(placed)
     found.write.partitionBy("bucket").parquet(path)
     return documents.sparkSession.read.schema(found.drop("bucket").schema).parquet(path)
