@@ -78,6 +78,6 @@ def dimension_missing_keys(spark: SparkSession, tables: str) -> DataFrame:
 
 def unused_dimension_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Keys of the current dimension that no valid message carries."""
-    keys = valid_records(spark, tables).select("value").distinct()
+    keys = valid_records(spark, tables, distinct=False).select("value").distinct()
     return (dim.current_dimension(changes(spark, tables)).join(keys, "value", "left_anti")
             .select("value", "changed_at", "change_id"))

@@ -31,17 +31,17 @@ ID = schemas.RECORD_ID
 
 
 def decoded_records(spark: SparkSession, tables: str, keep: list[str] | None = None,
-                    records: DataFrame | None = None) -> DataFrame:
+                    records: DataFrame | None = None, distinct: bool = True) -> DataFrame:
     """Every record of the stored topic (or of ``records``) once, with its decoded key, validity
-    and reason."""
+    and reason. ``distinct=False`` keeps copies, for results that these cannot change."""
     if records is None:
         records = read_stored_topic(spark, tables, distinct=False)
-    return msg.decode_messages(records, keep=keep)
+    return msg.decode_messages(records, keep=keep, distinct=distinct)
 
 
 def valid_records(spark: SparkSession, tables: str, keep: list[str] | None = None,
-                  records: DataFrame | None = None) -> DataFrame:
-    return msg.valid_messages(decoded_records(spark, tables, keep=keep, records=records))
+                  records: DataFrame | None = None, distinct: bool = True) -> DataFrame:
+    return msg.valid_messages(decoded_records(spark, tables, keep=keep, records=records, distinct=distinct))
 
 
 def lookup_calls(spark: SparkSession, tables: str, messages: DataFrame | None = None,

@@ -10,7 +10,7 @@ from streamenrich.functions.payloads import error_text, response_body, utc_date,
 from streamenrich.operators.common import distinct_by, materialize
 from streamenrich.operators.ordering import number_rows
 from streamenrich.operators.responses import outcome_of
-from streamenrich.plans.enrichment import DEADLINE_SECONDS, decoded_records, lookup_calls
+from streamenrich.plans.enrichment import DEADLINE_SECONDS, decoded_records, lookup_calls, valid_records
 from streamenrich.sources.tables import read_table
 
 ID = schemas.RECORD_ID
@@ -64,9 +64,8 @@ def daily_enrichment_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 def key_history(spark: SparkSession, tables: str, key: int = 7) -> DataFrame:
     """Every valid message of one key, numbered in message order, with its call's result."""
-    from streamenrich.plans.enrichment import valid_records
-
-    msgs = valid_records(spark, tables).filter(F.col("value") == key)
+    stored = valid_records(spark, tables, distinct=False).filter(F.col("value") == key)
+    msgs = distinct_by(stored.select(*ID, "timestamp", "value"), ID)
     c = materialize(lookup_calls(spark, tables, messages=msgs))
     c = c.withColumn("someIntData1", F.col("serviceResponse.someIntData1"))
     return number_rows(c, MESSAGE_ORDER, "timestamp").select(

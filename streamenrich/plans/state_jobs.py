@@ -16,10 +16,10 @@ from streamenrich.operators import messages as msg
 from streamenrich.operators.common import materialize
 from streamenrich.operators.latest import LATEST_COLUMNS, latest_per_key, merge_latest
 from streamenrich.operators.ordering import balanced_time_chunk, last_before
-from streamenrich.operators.responses import RETRYABLE, decode_responses
+from streamenrich.operators.responses import RETRYABLE, decode_responses, rejected
 from streamenrich.plans.enrichment import (
-    ENRICHED_COLUMNS, cached_lookup, enrich_batch, lookup_calls, quarantine_messages, recorded_service,
-    valid_records)
+    ENRICHED_COLUMNS, backfill_job, cached_lookup, enrich_batch, lookup_calls, quarantine_messages, recorded_service,
+    service_lookup, valid_records)
 from streamenrich.session import new_run_dir
 from streamenrich.sources.tables import read_table
 from streamenrich.sources.topic import read_stored_topic
@@ -190,6 +190,31 @@ def merge_replayed(enriched: DataFrame, replayed: DataFrame) -> DataFrame:
     return enriched.unionByName(replayed.join(enriched.select(*ID), ID, "left_anti"))
 
 
+def recover_dropped(enriched: DataFrame, dropped: DataFrame, lookup, instant: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Look up dropped records once more, as of ``instant``: returns ``enriched`` with those that are ok now,
+    and the records that still fail. ``lookup`` is a ``plans.enrichment.service_lookup``."""
+    messages = msg.transform_messages(dropped.select(*ID, "value").withColumn("timestamp", F.lit(instant)))
+    calls = materialize(lookup(messages))
+    found = decode_responses(calls).select(*ENRICHED_COLUMNS, F.lit(True).alias("recovered"))
+    return merge_replayed(enriched, found), rejected(calls).select(*ID, "value", "outcome", "error")
+
+
+def recover_dropped_records(spark: SparkSession, tables: str, instant: dt.datetime = SNAPSHOT) -> DataFrame:
+    """The enriched output of a backfill, with the records that it dropped and that a later call recovers.
+
+    Both outputs are written anew; the new rejects are the records that still fail, so recovering them
+    again adds only what the service has come to answer since.
+    """
+    run = new_run_dir(spark, "recover-dropped")
+    first = backfill_job(spark, tables, f"{run}/first")
+    enriched = spark.read.parquet(first["enriched"]).select(*ENRICHED_COLUMNS, F.lit(False).alias("recovered"))
+    merged, failing = recover_dropped(
+        enriched, spark.read.parquet(first["rejected"]), service_lookup(recorded_service(spark, tables)), instant)
+    merged.write.parquet(f"{run}/recovered/enriched")
+    failing.write.parquet(f"{run}/recovered/rejected")
+    return spark.read.parquet(f"{run}/recovered/enriched")
+
+
 def dead_letter_replay(spark: SparkSession, tables: str) -> DataFrame:
     """The enriched output, with the quarantined records that a corrected payload made valid.
 

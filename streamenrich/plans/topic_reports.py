@@ -82,13 +82,15 @@ def oversized_messages(spark: SparkSession, tables: str, limit_bytes: int = 1024
 
 def payload_field_sets(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct sets of top-level field names of valid payloads, with how many records carry each."""
-    d = msg.top_level_fields(valid_records(spark, tables, keep=["payload_text"]))
-    return d.groupBy("fields").agg(F.count(F.lit(1)).alias("records"))
+    fields = msg.top_level_fields(
+        valid_records(spark, tables, keep=["payload_text"], distinct=False)).select(*ID, "fields")
+    # Copies go once payloads are reduced to their field names.
+    return fields.distinct().groupBy("fields").agg(F.count(F.lit(1)).alias("records"))
 
 
 def new_keys_per_day(spark: SparkSession, tables: str) -> DataFrame:
     """How many keys appear for the first time on each UTC day."""
-    first = valid_records(spark, tables).groupBy("value").agg(F.min("timestamp").alias("first"))
+    first = valid_records(spark, tables, distinct=False).groupBy("value").agg(F.min("timestamp").alias("first"))
     return (first.groupBy(utc_date("first").alias("day"))
             .agg(F.count(F.lit(1)).alias("new_keys")))
 
@@ -105,7 +107,7 @@ def peak_call_rate(spark: SparkSession, tables: str) -> DataFrame:
 
 def distinct_keys_per_hour_approx(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct keys per UTC hour (HyperLogLog++, relative error ``rsd``)."""
-    return (valid_records(spark, tables)
+    return (valid_records(spark, tables, distinct=False)
             .groupBy(utc_floor("timestamp", 3600).alias("hour_start"))
             .agg(F.approx_count_distinct("value", rsd).cast("double").alias("distinct_keys")))
 

@@ -133,3 +133,16 @@ def test_every_lookup_failing_gives_no_rows_with_the_full_schema(spark):
     assert enriched.count() == 0 and rejects.count() == 2
     assert enriched.columns == ["topic", "partition", "offset", "value", "transformed", "someIntData1",
                                 "someIntData2", "someStringData1", "someStringData2"]
+
+
+def test_dropped_records_are_recovered_once(spark):
+    """Made up: of two dropped records the service answers one after the fix, and then keeps failing for the other."""
+    from streamenrich.plans.state_jobs import recover_dropped
+
+    enriched, dropped = run(spark, [1, 2, 3], {"1": NOT_FOUND, "2": SERVER_ERROR})
+    published = enriched.selectExpr("*", "false as recovered")
+    fixed = enrichment.service_lookup(transport=StubService({"2": SERVER_ERROR}), timeout=2.0)
+    for _ in range(2):
+        published, dropped = recover_dropped(published, dropped, fixed, dt.datetime(2026, 3, 9))
+        assert sorted((*tuple(r)[3:9], r.recovered) for r in published.collect()) == [(*expected(1), True), (*expected(3), False)]
+        assert [(r.value, r.outcome) for r in dropped.collect()] == [(2, "server_error")]
