@@ -24,8 +24,8 @@ PARTS = re.compile(r"[ \n]*(?:[^\W_]+(?=[.,;:!?])|[^ \n]+)|[ \n]+")
 UNUSUAL = ("[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
            "\U00010000-\U0010ffff\u0130\\x00]")
 
-#: Texts per look-up of words, and new words that are encoded at a time.
-TOGETHER, NEW_TOGETHER = 3_000, 256
+#: Bytes of text per look-up of words, unless one text has more, and new words that are encoded at a time.
+TOGETHER, NEW_TOGETHER = 16 << 20, 256
 
 #: Steps of a tokenizer's normalizer that change nothing in lower-case ASCII words with single blanks.
 IDLE_STEPS = [{"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}]
@@ -146,8 +146,12 @@ def encode_rows(tokenizer: str, end_id: int, controls: bool = False) -> Callable
         encode = encoder(definition, controls).encode
         for batch in batches:
             others = [name for name in batch.schema.names if name != "text"]
-            for first in range(0, len(batch), TOGETHER):
-                rows = batch.slice(first, TOGETHER)
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64))
+            cuts = np.flatnonzero(np.diff(sizes // TOGETHER, prepend=0)).tolist()
+            for first, end_row in zip([0, *cuts], [*cuts, len(batch)]):
+                if first == end_row:
+                    continue
+                rows = batch.slice(first, end_row - first)
                 ids = [found + end for found in encode([text or "" for text in rows["text"].to_pylist()])]
                 yield pa.record_batch([*[rows[name] for name in others], pa.array(ids, pa.binary())], [*others, "ids"])
 
