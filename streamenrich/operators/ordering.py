@@ -94,19 +94,22 @@ def next_after(df: DataFrame, group: list[str], order: str, chunk: Column, name:
 
 
 def balanced_time_chunk(df: DataFrame, group: list[str], time_col: str, name: str = "_tchunk",
-                        rows_per_chunk: int = 1_000_000) -> DataFrame:
+                        rows_per_chunk: int = 200_000) -> DataFrame:
     """Add ``name``: a time chunk per group sized so that a chunk holds about ``rows_per_chunk``
     rows. A hot key gets short chunks and a quiet key a single one, so that no window over
     (group, chunk) holds more than about ``rows_per_chunk`` rows of evenly spread traffic.
 
-    The chunk never decreases as time grows within a group, as ``last_before`` requires.
+    Only groups with more rows than that are cut. They are few, so all tasks get their widths, and the
+    rows stay where they are. The chunk never decreases as time grows within a group, as ``last_before``
+    requires. The rows are then dealt by group and chunk to as many tasks as their number asks for.
     """
-    stats = df.groupBy(*group).agg(
+    busy = df.groupBy(*group).agg(
         F.count(F.lit(1)).alias("_n"), F.min(F.unix_micros(time_col)).alias("_t0"),
-        F.max(F.unix_micros(time_col)).alias("_t1"))
+        F.max(F.unix_micros(time_col)).alias("_t1")).filter(F.col("_n") > rows_per_chunk)
     span = F.col("_t1") - F.col("_t0") + 1
     width = F.greatest(F.lit(1_000_000), F.ceil(span * F.lit(rows_per_chunk) / F.col("_n"))).cast("long")
-    stats = stats.select(*group, "_t0", width.alias("_w"))
-    return (df.join(stats, group)
-            .withColumn(name, F.floor((F.unix_micros(time_col) - F.col("_t0")) / F.col("_w")).cast("long"))
-            .drop("_t0", "_w"))
+    chunk = F.floor((F.unix_micros(time_col) - F.col("_t0")) / F.col("_w"))
+    chunked = (df.join(F.broadcast(busy.select(*group, "_t0", width.alias("_w"))), group, "left")
+               .withColumn(name, F.coalesce(chunk, F.lit(0)).cast("long")).drop("_t0", "_w"))
+    tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), df.count() // rows_per_chunk)
+    return chunked.repartition(tasks, *group, name)

@@ -32,6 +32,14 @@ def test_last_before_with_balanced_chunks_equals_whole_window(spark):
     assert {(r.id, r.prev) for r in got.collect()} == {(r.id, r.prev) for r in want.collect()}
 
 
+def test_a_hot_key_is_dealt_to_several_tasks_before_its_windows(spark):
+    df = spark.range(4000).select("id", F.lit(7).alias("value"), F.timestamp_seconds("id").alias("ts"))
+    chunked = balanced_time_chunk(df, ["value"], "ts", rows_per_chunk=100)
+    sizes = [r["count"] for r in chunked.groupBy(F.spark_partition_id()).count().collect()]
+    assert chunked.rdd.getNumPartitions() == 40
+    assert sum(sizes) == 4000 and max(sizes) <= 1000
+
+
 def test_numbering_equals_a_global_row_number(spark):
     df = spark.createDataFrame(_rows(), "id long, value int, ts timestamp, ok boolean, x int")
     got = {r.id: r.seq for r in number_rows(df, ["ts", "id"], "ts", bucket_seconds=600).collect()}
