@@ -39,30 +39,41 @@ def _is_text(v: Column) -> Column:
     return F.schema_of_variant(v) == F.lit("STRING")
 
 
-def message_facts(payload: Column | str) -> dict[str, Column]:
+def parsed_payload(payload: Column | str) -> Column:
+    """The payload as a variant; null if it is not well-formed, or repeats a name in an object."""
+    return F.try_parse_json(_col(payload).cast("string"))
+
+
+def message_facts(payload: Column | str, parsed: Column | None = None) -> dict[str, Column]:
     """The costly facts about a payload that the validity rules read, each computed once.
 
+    ``parsed`` is a column that holds ``parsed_payload``, which takes most of the time.
+
     Put them in one projection and apply ``message_code`` in the next: a projection shares
     subexpressions (the payload is parsed once), and Catalyst keeps the two projections apart
     because the facts are read several times.
     """
     raw = _col(payload)
     text = raw.cast("string")
-    read = F.from_json(text, "value variant, _broken string", _STRICT)
-    names = F.filter(F.json_object_keys(text), lambda k: k == "value")
-    # A variant cannot hold an object that repeats a name. What only fails for that is well-formed all the same,
-    # and its ``value`` is an object or array.
-    usable = read.isNotNull() & read["_broken"].isNull()
-    as_text = F.from_json(text, "value string, _broken string", _STRICT)
+    # Most payloads are read once, as a variant. That fails for what is not well-formed, and for an object that
+    # repeats a name, which a variant cannot hold: only these, ``rest``, are looked at more closely.
+    whole = parsed if parsed is not None else parsed_payload(raw)
+    rest = F.when(whole.isNull(), text)
+    read = F.from_json(rest, "value variant, _broken string", _STRICT)
+    names = F.filter(F.json_object_keys(rest), lambda k: k == "value")
+    # What only fails for a repeated name inside ``value`` is well-formed, and its ``value`` is an object or array.
+    usable = whole.isNotNull() | (read.isNotNull() & read["_broken"].isNull())
+    as_text = F.from_json(rest, "value string, _broken string", _STRICT)
+    value = F.coalesce(F.try_variant_get(whole, "$.value", "variant"), read["value"])
     return {
         "_f_null": raw.isNull(),
-        "_f_blank": F.regexp_like(text, F.lit(r"^[ \t\r\n]*$")),
+        "_f_blank": F.coalesce(F.regexp_like(rest, F.lit(r"^[ \t\r\n]*$")), F.lit(False)),
         "_f_utf8": F.is_valid_utf8(raw),
         "_f_parsed": F.when(usable, True).otherwise(as_text["_broken"].isNull()),
         "_f_object": F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{")),
-        "_f_names": F.size(names),
-        "_f_type": F.when(usable, F.schema_of_variant(read["value"])).otherwise("OBJECT"),
-        "_f_int": F.try_variant_get(read["value"], "$", "int"),
+        "_f_names": F.when(whole.isNull(), F.size(names)).otherwise(1),
+        "_f_type": F.when(usable, F.schema_of_variant(value)).otherwise("OBJECT"),
+        "_f_int": F.try_variant_get(value, "$", "int"),
     }
 
 
@@ -117,27 +128,50 @@ def reason_of(code: Column | str) -> Column:
     return out
 
 
-def body_facts(body: Column | str) -> dict[str, Column]:
+def parsed_body(body: Column | str) -> Column:
+    """The body as a variant if it is one object with nothing nested in it and nothing around it, else null.
+
+    Its only braces are then those around it, so the parser cannot stop before the end of the body.
+    """
+    flat = F.regexp_like(_col(body), F.lit(r"^[ \t\r\n]*\{[^{}\[\]]*\}[ \t\r\n]*\z"))
+    return F.when(flat, F.try_parse_json(_col(body)))
+
+
+def is_plain(parsed: Column) -> Column:
+    """Whether a ``parsed_body`` has just the required fields, of the right types."""
+    fields = ", ".join([*[f"{n}: BIGINT" for n in INTEGERS], *[f"{n}: STRING" for n in TEXTS]])
+    return F.coalesce(F.schema_of_variant(parsed) == F.lit(f"OBJECT<{fields}>"), F.lit(False))
+
+
+def body_facts(body: Column | str, parsed: Column | None = None, plain: Column | None = None) -> dict[str, Column]:
     """The costly facts about a service body that its decoding reads, each computed once.
 
-    Put them in one projection and build the response with ``response_from`` in the next.
+    ``parsed`` and ``plain`` are columns that hold ``parsed_body`` and ``is_plain``, which most bodies need alone.
+    Put the facts in one projection and build the response with ``response_from`` in the next.
     """
     b = _col(body)
+    parsed = parsed if parsed is not None else parsed_body(b)
+    plain = plain if plain is not None else is_plain(parsed)
     names = [*INTEGERS, *TEXTS]
     response = "struct<" + ",".join(n + ":variant" for n in names) + ">"
-    # The body must hold one value and nothing else. It is read once as an array's only element and once
-    # as an object's only field: what closes or continues one of them early is an error in the other.
-    listed = F.from_json(F.concat(F.lit("["), b, F.lit("]")), f"array<{response}>", _STRICT)
-    inside = F.from_json(F.concat(F.lit('{"body":'), b, F.lit("}")), f"body {response}, _broken string", _STRICT)
-    keys = F.json_object_keys(b)
+    # The body must hold one value and nothing else. If it is not plain, it is read once as an array's only element
+    # and once as an object's only field: what closes or continues one of them early is an error in the other.
+    rest = F.when(~plain, b)
+    listed = F.from_json(F.concat(F.lit("["), rest, F.lit("]")), f"array<{response}>", _STRICT)
+    inside = F.from_json(F.concat(F.lit('{"body":'), rest, F.lit("}")), f"body {response}, _broken string", _STRICT)
+    keys = F.json_object_keys(rest)
     facts = {
-        "_b_single": (F.size(listed) == 1) & inside["_broken"].isNull() & F.regexp_like(b, F.lit(r"^[ \t\r\n]*\{")),
-        "_b_once": F.size(F.filter(keys, lambda k: k.isin(names))) == len(names),
+        "_b_single": ((F.size(listed) == 1) & inside["_broken"].isNull()
+                      & F.regexp_like(rest, F.lit(r"^[ \t\r\n]*\{"))) | plain,
+        "_b_once": (F.size(F.filter(keys, lambda k: k.isin(names))) == len(names)) | plain,
     }
+    # ``inside`` comes first, as Spark shares only what it computes for every row; it is null for a plain body.
     for name in names:
-        v = inside["body"][name]
-        facts["_b_t_" + name] = F.schema_of_variant(v)
-        facts["_b_v_" + name] = F.try_variant_get(v, "$", "int" if name in INTEGERS else "string")
+        v, kind = inside["body"][name], "int" if name in INTEGERS else "string"
+        facts["_b_t_" + name] = F.coalesce(
+            F.schema_of_variant(v), F.when(plain, "BIGINT" if name in INTEGERS else "STRING"))
+        facts["_b_v_" + name] = F.coalesce(
+            F.try_variant_get(v, "$", kind), F.when(plain, F.try_variant_get(parsed, f"$.{name}", kind)))
     return facts
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamenrich import schemas
-from streamenrich.functions.payloads import message_code, message_facts, reason_of, transformed_text
-from streamenrich.operators.common import distinct_by
+from streamenrich.functions.payloads import message_code, message_facts, parsed_payload, reason_of, transformed_text
+from streamenrich.operators.common import distinct_by, with_columns_once
 
 
 def decode_messages(records: DataFrame, keep: list[str] | None = None, distinct: bool = True,
@@ -30,8 +30,8 @@ def decode_messages(records: DataFrame, keep: list[str] | None = None, distinct:
     base = [c for c in schemas.RECORD_ID + ["timestamp"] if c not in keep]
     cols = [F.col(c) for c in base + [k for k in keep if k not in derived]]
     cols += [derived[k].alias(k) for k in keep if k in derived]
-    facts = message_facts(F.col(payload))
-    decoded = records.select(*cols, *[c.alias(n) for n, c in facts.items()])
+    facts = message_facts(F.col(payload), F.col("_parsed"))
+    decoded = with_columns_once(records, {"_parsed": parsed_payload(payload)}).select(*cols, *[c.alias(n) for n, c in facts.items()])
     decoded = decoded.select(*[x for x in decoded.columns if x not in facts],
                              F.when(message_code() == 0, F.col("_f_int")).cast("int").alias("value"),
                              message_code().alias("_code"))

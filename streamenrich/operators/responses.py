@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamenrich.functions.payloads import body_facts, error_text, response_from
+from streamenrich.functions.payloads import body_facts, error_text, is_plain, parsed_body, response_from
 from streamenrich.operators.common import with_columns_once
 from streamenrich.schemas import RESPONSE_FIELDS
 
@@ -28,13 +28,15 @@ def outcome_of(status, body, timed_out, decoded) -> "F.Column":
 def classify_responses(calls: DataFrame) -> DataFrame:
     """Add ``outcome``, ``error`` and ``serviceResponse`` (the decoded body, null unless ok).
 
-    The body's facts are computed in one projection and carried past later filters, so that
-    selecting the successful calls does not parse each body again.
+    Each body is parsed in a projection of its own, as the facts about it all read the result. They are
+    carried past later filters, so that selecting the successful calls does not parse it again.
     """
     status = F.col("status")
     timed_out = F.coalesce(F.col("timed_out"), F.lit(False))
-    facts = body_facts(F.col("body"))
-    with_facts = with_columns_once(calls, facts)
+    facts = body_facts(F.col("body"), F.col("_parsed"), F.col("_plain"))
+    parsed = with_columns_once(calls, {"_parsed": parsed_body("body")})
+    parsed = with_columns_once(parsed, {"_plain": is_plain(F.col("_parsed"))})
+    with_facts = with_columns_once(parsed, facts).drop("_parsed", "_plain")
     decoded = F.when(~timed_out & status.between(200, 299),
                      response_from({n: F.col(n) for n in facts}))
     return (with_facts

@@ -96,3 +96,16 @@ def test_decode_whole_odd_topic(spark, column):
     want = {(r["topic"], r["partition"], r["offset"]): plain.decode_payload(r["value"])
             for r in plain.distinct_records(tables)}
     assert got == want
+
+
+def test_only_flat_bodies_are_read_whole(spark):
+    from streamenrich.functions.payloads import is_plain, parsed_body
+
+    # Made-up bodies: plain, with something after it, nested, with a text for a number.
+    fields = '"someIntData1":1,"someIntData2":2,"someStringData1":"a","someStringData2":"b"'
+    bodies = ["{%s}" % fields, " {%s}\n" % fields, "{%s} x" % fields, "{%s,\"more\":{}}" % fields,
+              "{%s}" % fields.replace(":1", ':"1"'), "{%s}" % fields.replace('"a"', '"a}"')]
+    df = spark.createDataFrame(list(enumerate(bodies)), "i int, body string")
+    read = df.select("i", is_plain(parsed_body("body")).alias("plain"), response_body("body").isNotNull().alias("ok"))
+    assert [(r.plain, r.ok) for r in read.orderBy("i").collect()] == [
+        (True, True), (True, True), (False, False), (False, True), (False, False), (False, True)]
