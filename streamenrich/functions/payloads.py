@@ -8,6 +8,7 @@ type, count the names of required fields, and allow the standard grammar only.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,6 +40,26 @@ def _is_text(v: Column) -> Column:
     return F.schema_of_variant(v) == F.lit("STRING")
 
 
+# Parts of a pattern for the usual layouts of JSON. Its quantifiers never give back what they took, so a text is
+# read once from left to right. What is escaped, nested deeper or very long is left to the JSON parser.
+_SPACE = r"[ \t\r\n]*+"
+_NAME = r"[ !#-\[\]-~]{0,999}+\""
+_ATOM = rf'(?:"{_NAME}|-?(?:0|[1-9][0-9]{{0,15}}+)(?:\.[0-9]{{1,15}}+)?+|true|false|null){_SPACE}'
+_LIST = rf"\[{_SPACE}(?:{_ATOM}(?:,{_SPACE}{_ATOM})*+)?+\]{_SPACE}"
+_OTHER = rf'"(?!value"){_NAME}{_SPACE}:{_SPACE}(?:{_ATOM}|{_LIST})'
+_MESSAGE = (rf'^{_SPACE}\{{{_SPACE}(?:{_OTHER},{_SPACE})*+"value"{_SPACE}:{_SPACE}(0|-?[1-9][0-9]{{0,8}}+){_SPACE}'
+            rf"(?:,{_SPACE}{_OTHER})*+\}}[\x00-\x7F]*+\z")
+
+
+def usual_key(payload: Column | str) -> Column:
+    """The key of a valid message in a usual layout, else null: for valid messages too, if they are laid out otherwise.
+
+    This takes a fraction of the time of a JSON parser. Only payloads without a usual key need ``message_facts``.
+    """
+    found = F.regexp_extract(_col(payload).cast("string"), _MESSAGE, 1)
+    return F.when(found != "", found.cast("int"))
+
+
 def parsed_payload(payload: Column | str) -> Column:
     """The payload as a variant; null if it is not well-formed, or repeats a name in an object."""
     return F.try_parse_json(_col(payload).cast("string"))
@@ -128,50 +149,51 @@ def reason_of(code: Column | str) -> Column:
     return out
 
 
+def _pair(names: tuple[str, ...], value: str) -> str:
+    return rf'"(?:{"|".join(names)})"{_SPACE}:{_SPACE}{value}{_SPACE}'
+
+
+_PAIR = "(?:{}|{})".format(_pair(INTEGERS, r"-?(?:0|[1-9][0-9]{0,9}+)"),
+                           _pair(TEXTS, r'"[^"\\{}\[\]\x00-\x1F]{0,9999}+"'))
+_BODY = rf"^{_SPACE}\{{{_SPACE}{_PAIR}(?:,{_SPACE}{_PAIR}){{{len(INTEGERS + TEXTS) - 1}}}+\}}{_SPACE}\z"
+_RESPONSE = ", ".join([*[f"{n} int" for n in INTEGERS], *[f"{n} string" for n in TEXTS]])
+
+
 def parsed_body(body: Column | str) -> Column:
-    """The body as a variant if it is one object with nothing nested in it and nothing around it, else null.
+    """The response fields of a body that has as many fields as a response, each of the right type, else null.
 
-    Its only braces are then those around it, so the parser cannot stop before the end of the body.
+    If one is repeated, another is null.
     """
-    flat = F.regexp_like(_col(body), F.lit(r"^[ \t\r\n]*\{[^{}\[\]]*\}[ \t\r\n]*\z"))
-    return F.when(flat, F.try_parse_json(_col(body)))
+    return F.from_json(F.when(F.regexp_like(_col(body), F.lit(_BODY)), _col(body)), _RESPONSE, _STRICT)
 
 
 def is_plain(parsed: Column) -> Column:
-    """Whether a ``parsed_body`` has just the required fields, of the right types."""
-    fields = ", ".join([*[f"{n}: BIGINT" for n in INTEGERS], *[f"{n}: STRING" for n in TEXTS]])
-    return F.coalesce(F.schema_of_variant(parsed) == F.lit(f"OBJECT<{fields}>"), F.lit(False))
+    """Whether a ``parsed_body`` has each of the required fields, and so is the response."""
+    return reduce(Column.__and__, [parsed[n].isNotNull() for n in INTEGERS + TEXTS])
 
 
-def body_facts(body: Column | str, parsed: Column | None = None, plain: Column | None = None) -> dict[str, Column]:
+def body_facts(body: Column | str) -> dict[str, Column]:
     """The costly facts about a service body that its decoding reads, each computed once.
 
-    ``parsed`` and ``plain`` are columns that hold ``parsed_body`` and ``is_plain``, which most bodies need alone.
-    Put the facts in one projection and build the response with ``response_from`` in the next.
+    Put the facts in one projection and build the response with ``response_from`` in the next. Most bodies
+    are plain (``is_plain``) and need no facts.
     """
     b = _col(body)
-    parsed = parsed if parsed is not None else parsed_body(b)
-    plain = plain if plain is not None else is_plain(parsed)
     names = [*INTEGERS, *TEXTS]
     response = "struct<" + ",".join(n + ":variant" for n in names) + ">"
-    # The body must hold one value and nothing else. If it is not plain, it is read once as an array's only element
-    # and once as an object's only field: what closes or continues one of them early is an error in the other.
-    rest = F.when(~plain, b)
-    listed = F.from_json(F.concat(F.lit("["), rest, F.lit("]")), f"array<{response}>", _STRICT)
-    inside = F.from_json(F.concat(F.lit('{"body":'), rest, F.lit("}")), f"body {response}, _broken string", _STRICT)
-    keys = F.json_object_keys(rest)
+    # The body must hold one value and nothing else. It is read once as an array's only element and once as an
+    # object's only field: what closes or continues one of them early is an error in the other.
+    listed = F.from_json(F.concat(F.lit("["), b, F.lit("]")), f"array<{response}>", _STRICT)
+    inside = F.from_json(F.concat(F.lit('{"body":'), b, F.lit("}")), f"body {response}, _broken string", _STRICT)
     facts = {
         "_b_single": ((F.size(listed) == 1) & inside["_broken"].isNull()
-                      & F.regexp_like(rest, F.lit(r"^[ \t\r\n]*\{"))) | plain,
-        "_b_once": (F.size(F.filter(keys, lambda k: k.isin(names))) == len(names)) | plain,
+                      & F.regexp_like(b, F.lit(r"^[ \t\r\n]*\{"))),
+        "_b_once": F.size(F.filter(F.json_object_keys(b), lambda k: k.isin(names))) == len(names),
     }
-    # ``inside`` comes first, as Spark shares only what it computes for every row; it is null for a plain body.
     for name in names:
-        v, kind = inside["body"][name], "int" if name in INTEGERS else "string"
-        facts["_b_t_" + name] = F.coalesce(
-            F.schema_of_variant(v), F.when(plain, "BIGINT" if name in INTEGERS else "STRING"))
-        facts["_b_v_" + name] = F.coalesce(
-            F.try_variant_get(v, "$", kind), F.when(plain, F.try_variant_get(parsed, f"$.{name}", kind)))
+        v = inside["body"][name]
+        facts["_b_t_" + name] = F.schema_of_variant(v)
+        facts["_b_v_" + name] = F.try_variant_get(v, "$", "int" if name in INTEGERS else "string")
     return facts
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamenrich import schemas
-from streamenrich.functions.payloads import message_code, message_facts, parsed_payload, reason_of, transformed_text
+from streamenrich.functions.payloads import (
+    message_code, message_facts, parsed_payload, reason_of, transformed_text, usual_key)
 from streamenrich.operators.common import distinct_by, with_columns_once
 
 
@@ -30,11 +31,15 @@ def decode_messages(records: DataFrame, keep: list[str] | None = None, distinct:
     base = [c for c in schemas.RECORD_ID + ["timestamp"] if c not in keep]
     cols = [F.col(c) for c in base + [k for k in keep if k not in derived]]
     cols += [derived[k].alias(k) for k in keep if k in derived]
-    facts = message_facts(F.col(payload), F.col("_parsed"))
-    decoded = with_columns_once(records, {"_parsed": parsed_payload(payload)}).select(*cols, *[c.alias(n) for n, c in facts.items()])
-    decoded = decoded.select(*[x for x in decoded.columns if x not in facts],
-                             F.when(message_code() == 0, F.col("_f_int")).cast("int").alias("value"),
-                             message_code().alias("_code"))
+    key = usual_key(payload)
+    rest = F.when(key.isNull(), F.col(payload))  # the few payloads that need a closer look
+    once = with_columns_once(records, {"_key": key, "_rest": rest, "_parsed": parsed_payload(rest)})
+    facts = message_facts(F.col("_rest"), F.col("_parsed"))
+    decoded = once.select(*cols, "_key", *[c.alias(n) for n, c in facts.items()])
+    code = F.when(F.col("_key").isNotNull(), 0).otherwise(message_code()).cast("tinyint")
+    decoded = decoded.select(*[x for x in decoded.columns if x not in facts and x != "_key"],
+                             F.coalesce("_key", F.when(message_code() == 0, F.col("_f_int"))).cast("int").alias("value"),
+                             code.alias("_code"))
     if distinct:
         decoded = distinct_by(decoded, schemas.RECORD_ID)
     return (decoded.withColumn("valid", F.col("_code") == 0)

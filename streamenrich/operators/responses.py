@@ -28,22 +28,24 @@ def outcome_of(status, body, timed_out, decoded) -> "F.Column":
 def classify_responses(calls: DataFrame) -> DataFrame:
     """Add ``outcome``, ``error`` and ``serviceResponse`` (the decoded body, null unless ok).
 
-    Each body is parsed in a projection of its own, as the facts about it all read the result. They are
-    carried past later filters, so that selecting the successful calls does not parse it again.
+    Only a successful call that came in time has a body to decode. Each is parsed in a projection of its own, as
+    the facts about it all read the result. They are carried past later filters, so that selecting the
+    successful calls does not parse it again.
     """
     status = F.col("status")
     timed_out = F.coalesce(F.col("timed_out"), F.lit(False))
-    facts = body_facts(F.col("body"), F.col("_parsed"), F.col("_plain"))
-    parsed = with_columns_once(calls, {"_parsed": parsed_body("body")})
-    parsed = with_columns_once(parsed, {"_plain": is_plain(F.col("_parsed"))})
-    with_facts = with_columns_once(parsed, facts).drop("_parsed", "_plain")
-    decoded = F.when(~timed_out & status.between(200, 299),
-                     response_from({n: F.col(n) for n in facts}))
+    parsed = with_columns_once(calls, {
+        "_parsed": parsed_body(F.when(~timed_out & status.between(200, 299), F.col("body")))})
+    plain = F.coalesce(is_plain(F.col("_parsed")), F.lit(False))
+    rest = F.when(~plain & ~timed_out & status.between(200, 299), F.col("body"))
+    facts = body_facts("_rest")
+    with_facts = with_columns_once(parsed.withColumn("_rest", rest), facts)
+    decoded = F.when(plain, F.col("_parsed")).otherwise(response_from({n: F.col(n) for n in facts}))
     return (with_facts
             .withColumn("serviceResponse", decoded)
             .withColumn("outcome", outcome_of(status, F.col("body"), timed_out, F.col("serviceResponse")))
             .withColumn("error", F.when(~timed_out, error_text(status, F.col("body"))))
-            .drop(*facts))
+            .drop("_parsed", "_rest", *facts))
 
 
 def decode_responses(classified: DataFrame) -> DataFrame:

@@ -109,3 +109,32 @@ def test_only_flat_bodies_are_read_whole(spark):
     read = df.select("i", is_plain(parsed_body("body")).alias("plain"), response_body("body").isNotNull().alias("ok"))
     assert [(r.plain, r.ok) for r in read.orderBy("i").collect()] == [
         (True, True), (True, True), (False, False), (False, True), (False, False), (False, True)]
+
+
+def test_usual_layouts_need_no_parser(spark):
+    from streamenrich.functions.payloads import usual_key
+    from streamenrich.operators.messages import decode_messages
+
+    # Made-up payloads: a usual layout with its key, and what looks like one.
+    usual = [(b'{"value":7}', 7), (b' { "value" : -3 } x', -3), (b'{"a":"b","n":[1,2.5,"c"],"value":0,"t":true}\n', 0)]
+    other = [b'{"value":1,"value":2}', b'{"value":1,"x":{}}', b'{"value":1,}', b'{"value":1} \xff', b'{"value":2147483648}',
+             b'{"value":01}', b'{"x":01,"value":1}', b'{"x":"\n","value":1}', b'{"val\\u0075e":1}', b'{"x":"\\"","value":1}',
+             b'{"x":[1,],"value":1}', b'{"x":tru,"value":1}', b'{,"value":1}', b'{"x" "value":1}', b'x{"value":1}']
+    payloads = [p for p, _ in usual] + other + PAYLOADS + [p for p, _, _ in STATED]
+    df = spark.createDataFrame([("t", 0, i, p) for i, p in enumerate(payloads)],
+                               "topic string, partition int, offset long, value binary").withColumn("timestamp", F.lit(0).cast("timestamp"))
+    keys = [r[0] for r in df.orderBy("offset").select(usual_key("value")).collect()]
+    assert keys[:len(usual) + len(other)] == [k for _, k in usual] + [None] * len(other)
+    for row in decode_messages(df).collect():
+        assert (row.value, row.reason) == plain.decode_payload(payloads[row.offset]), payloads[row.offset]
+
+
+def test_classified_bodies_match_plain_python(spark):
+    from streamenrich.operators.responses import classify_responses
+
+    df = spark.createDataFrame([(i, s, b, late) for i, b in enumerate(BODIES) for s, late in ((200, False), (200, True), (500, False))],
+                               "i int, status int, body string, timed_out boolean")
+    for row in classify_responses(df).collect():
+        want = plain.decode_body(row.body) if row.status == 200 and not row.timed_out else None
+        assert (row.serviceResponse and tuple(row.serviceResponse)) == want, row
+        assert (row.outcome == "ok") == (want is not None), row
