@@ -2,7 +2,7 @@
 
 Spark has no as-of join. Few versions are sent to all tasks, each with the time for which it holds. Beyond a
 checked size, versions and rows are put in one order of key and time, and the last version seen is carried
-forward to the rows. Every version takes part once, however long it stays current and however many others its
+forward to the rows. These are dealt to as many tasks as their number asks for. Every version takes part once, however long it stays current and however many others its
 key has that day. The order is cut into time chunks, so a hot key is spread over tasks. Each chunk of a key
 that has rows starts with the version carried into it; to find these chunks takes the keys and times of the
 rows alone.
@@ -15,6 +15,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamenrich.operators.common import stored, tasks_for
+
 #: A versioned table is sent to all tasks up to this size, with at most so many versions of a key.
 BROADCAST_BYTES, BROADCAST_VERSIONS = 32 << 20, 1_000
 
@@ -43,13 +45,15 @@ class AsOfIndex:
         drops those. At the same time, versions come before rows."""
         if rows.isStreaming or self.is_small:
             return self._join_held(rows, row_time, how)
+        rows = stored(rows)  # read three times: for the number of rows, for their chunks and for the rows
+        tasks = tasks_for(rows.count(), rows.sparkSession)
         chunk = F.floor(F.unix_micros("_t") / F.lit(self.chunk_seconds * 1_000_000))
         keys = rows.select(F.col(self.key).alias("_k"), F.col(row_time).alias("_t")).select("_k", chunk.alias("_chunk"))
         events = self.events.withColumn("_chunk", chunk).unionByName(self._carried(keys.distinct())).unionByName(
             rows.select(F.col(self.key).alias("_k"), F.col(row_time).alias("_t"), F.lit(1).alias("_turn"),
                         F.struct("*").alias("_row")).withColumn("_chunk", chunk), allowMissingColumns=True)
         order = Window.partitionBy("_k", "_chunk").orderBy("_t", "_turn", "_tie")
-        found = events.withColumn("_found", F.last("_version", ignorenulls=True).over(order)).filter("_turn = 1")
+        found = events.repartition(tasks, "_k", "_chunk").withColumn("_found", F.last("_version", ignorenulls=True).over(order)).filter("_turn = 1")
         if how == "inner":
             found = found.filter("_found is not null")
         return found.select("_row.*", "_found.*")

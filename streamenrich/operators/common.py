@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,3 +73,21 @@ def materialize(df: DataFrame) -> DataFrame:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(checkpoint_root(df.sparkSession) + "/rdd")
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a parquet table under the checkpoint root.
+
+    Made for many narrow rows, which take a fraction of the space by column. Readers take the columns that
+    they need, and count the rows without reading any.
+    """
+    from streamenrich.session import new_run_dir
+
+    path = new_run_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def tasks_for(rows: int, spark: SparkSession, rows_per_task: int = 200_000) -> int:
+    """How many tasks to deal ``rows`` to, so that one holds no more of a larger input than of a small one."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // rows_per_task)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamenrich.operators.common import tasks_for
+
 _MICROS = 1_000_000
 
 
@@ -111,5 +113,4 @@ def balanced_time_chunk(df: DataFrame, group: list[str], time_col: str, name: st
     chunk = F.floor((F.unix_micros(time_col) - F.col("_t0")) / F.col("_w"))
     chunked = (df.join(F.broadcast(busy.select(*group, "_t0", width.alias("_w"))), group, "left")
                .withColumn(name, F.coalesce(chunk, F.lit(0)).cast("long")).drop("_t0", "_w"))
-    tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), df.count() // rows_per_chunk)
-    return chunked.repartition(tasks, *group, name)
+    return chunked.repartition(tasks_for(df.count(), df.sparkSession, rows_per_chunk), *group, name)

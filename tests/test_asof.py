@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from streamenrich.operators import asof
 from streamenrich.operators.asof import as_of_join
@@ -80,3 +81,13 @@ def test_joins_without_broadcast_give_the_same_rows(spark, request):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     assert shuffled == broadcast
+
+
+def test_more_rows_are_dealt_to_more_tasks(spark, always_ordered, monkeypatch):
+    """The tasks of the ordered join follow the number of rows, not only the session's setting."""
+    monkeypatch.setattr(asof, "tasks_for", lambda rows, spark: rows // 10)
+    v = spark.createDataFrame([(1, T0, 5)], "value int, valid_from timestamp, vid int")
+    r = spark.range(370).select(F.lit(1).alias("value"), F.lit(T0).alias("ts"))
+    joined = as_of_join(r, v, "value", "ts", "valid_from", "vid")
+    assert ", 37)" in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.filter("vid = 5").count() == 370
