@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamenrich import schemas
 from streamenrich.functions.payloads import error_text, response_body, utc_date, utc_floor
-from streamenrich.operators.common import distinct_by, materialize
+from streamenrich.operators.common import distinct_by, stored
 from streamenrich.operators.ordering import number_rows
 from streamenrich.operators.responses import outcome_of
 from streamenrich.plans.enrichment import DEADLINE_SECONDS, decoded_records, lookup_calls, valid_records
@@ -43,7 +43,7 @@ def error_catalog(spark: SparkSession, tables: str) -> DataFrame:
 
 def daily_enrichment_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Per UTC day: records, invalid, enriched, rejected, timeouts and distinct valid keys."""
-    decoded = materialize(decoded_records(spark, tables).select(
+    decoded = stored(decoded_records(spark, tables).select(
         "topic", "partition", "offset", "timestamp", "value", "valid"))
     records = (decoded
                .groupBy(utc_date("timestamp").alias("day"))
@@ -66,7 +66,7 @@ def key_history(spark: SparkSession, tables: str, key: int = 7) -> DataFrame:
     """Every valid message of one key, numbered in message order, with its call's result."""
     stored = valid_records(spark, tables, distinct=False).filter(F.col("value") == key)
     msgs = distinct_by(stored.select(*ID, "timestamp", "value"), ID)
-    c = materialize(lookup_calls(spark, tables, messages=msgs))
+    c = stored(lookup_calls(spark, tables, messages=msgs))
     c = c.withColumn("someIntData1", F.col("serviceResponse.someIntData1"))
     return number_rows(c, MESSAGE_ORDER, "timestamp").select(
         "seq", *ID, "timestamp", "status", "outcome", "answer_id", "someIntData1")
@@ -131,7 +131,7 @@ def calls_in_flight(spark: SparkSession, tables: str, deadline_ms: int = 2000) -
     carries the calls still in flight into the next one, so no task holds more than a minute's instants.
     """
     lasts = F.least(F.coalesce(F.col("answer_delay_ms"), F.lit(0)), F.lit(deadline_ms))
-    calls = materialize(lookup_calls(spark, tables).select(
+    calls = stored(lookup_calls(spark, tables).select(
         F.unix_micros("timestamp").alias("at"), (F.greatest(lasts, F.lit(0)) * 1000).cast("long").alias("lasts")))
     hour, minute = 3_600_000_000, 60_000_000
     started = calls.groupBy(F.floor(F.col("at") / hour).alias("hour")).agg(F.count("*").alias("calls"))

@@ -13,7 +13,7 @@ from streamenrich import schemas
 from streamenrich.functions.payloads import utc_floor
 from streamenrich.operators import dimension as dim
 from streamenrich.operators import messages as msg
-from streamenrich.operators.common import materialize
+from streamenrich.operators.common import stored
 from streamenrich.operators.latest import LATEST_COLUMNS, latest_per_key, merge_latest
 from streamenrich.operators.ordering import balanced_time_chunk, last_before
 from streamenrich.operators.responses import RETRYABLE, decode_responses, rejected
@@ -70,7 +70,8 @@ def upsert_latest_responses(spark: SparkSession, tables: str, runs: int = 3) ->
 
 def enrich_with_fallback(spark: SparkSession, tables: str) -> DataFrame:
     """Keep a failed record when an earlier ok call of its key exists, with that call's response."""
-    c = balanced_time_chunk(materialize(lookup_calls(spark, tables)), ["value"], "timestamp")
+    c = stored(lookup_calls(spark, tables).select(*ID, "timestamp", "value", "transformed", "outcome", "serviceResponse"))
+    c = balanced_time_chunk(c, ["value"], "timestamp")
     c = last_before(c, ["value"], MESSAGE_ORDER, F.col("_tchunk"),
                     F.col("serviceResponse"), "_prev", include=F.col("outcome") == "ok")
     ok = F.col("outcome") == "ok"
@@ -84,7 +85,8 @@ def enrich_with_fallback(spark: SparkSession, tables: str) -> DataFrame:
 
 def response_change_log(spark: SparkSession, tables: str) -> DataFrame:
     """The ok calls whose response differs from the key's previous ok call (the first always)."""
-    c = materialize(lookup_calls(spark, tables).filter(F.col("outcome") == "ok"))
+    c = stored(lookup_calls(spark, tables).filter(F.col("outcome") == "ok").select(
+        *ID, "timestamp", "value", "serviceResponse"))
     c = balanced_time_chunk(c, ["value"], "timestamp")
     c = last_before(c, ["value"], MESSAGE_ORDER, F.col("_tchunk"), F.col("serviceResponse"), "_prev")
     changed = c.filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("serviceResponse")))
@@ -94,7 +96,7 @@ def response_change_log(spark: SparkSession, tables: str) -> DataFrame:
 
 def state_size_over_time(spark: SparkSession, tables: str) -> DataFrame:
     """Keys in the latest-response state at the end of each hour with an ok call."""
-    ok = materialize(lookup_calls(spark, tables).filter(F.col("outcome") == "ok")
+    ok = stored(lookup_calls(spark, tables).filter(F.col("outcome") == "ok")
                      .select("value", "timestamp"))
     hours = ok.select(utc_floor("timestamp", 3600).alias("hour_start")).distinct()
     first = (ok.groupBy("value").agg(F.min("timestamp").alias("_first"))
@@ -111,11 +113,11 @@ def retry_rejected_lookups(spark: SparkSession, tables: str, retries: int = 3,
     """Call again, up to ``retries`` times ``spacing_seconds`` apart, the records whose call ended
     with a passing failure (timeout, transport error, server error), until one does not."""
     failing = F.col("outcome").isin(RETRYABLE)
-    pending = materialize(lookup_calls(spark, tables).filter(failing).select(*ID, "value", "timestamp"))
+    pending = stored(lookup_calls(spark, tables).filter(failing).select(*ID, "value", "timestamp"))
     settled = []
     for attempt in range(2, retries + 2):
         later = pending.withColumn("timestamp", F.col("timestamp") + dt.timedelta(seconds=spacing_seconds))
-        calls = materialize(lookup_calls(spark, tables, messages=later).select(*ID, "value", "timestamp", "outcome"))
+        calls = stored(lookup_calls(spark, tables, messages=later).select(*ID, "value", "timestamp", "outcome"))
         done = calls if attempt == retries + 1 else calls.filter(~failing)
         settled.append(done.select(*ID, "value", F.lit(attempt).alias("attempts"),
                                    F.col("outcome").alias("final_outcome")))
@@ -178,7 +180,7 @@ def snapshot_service(spark: SparkSession, tables: str, instant: dt.datetime = SN
     The answers are written as a table keyed by value, and the failed keys with their errors beside it.
     """
     keys = valid_records(spark, tables).select("value").distinct().withColumn("timestamp", F.lit(instant))
-    calls = materialize(lookup_calls(spark, tables, messages=keys, keep=["value", "timestamp"]))
+    calls = stored(lookup_calls(spark, tables, messages=keys, keep=["value", "timestamp"]))
     folder = new_run_dir(spark, "service-snapshot")
     calls.filter("outcome != 'ok'").select("value", "outcome", "error").write.parquet(f"{folder}/failed")
     decode_responses(calls).select("value", *schemas.RESPONSE_FIELDS).write.parquet(f"{folder}/answers")
@@ -194,7 +196,7 @@ def recover_dropped(enriched: DataFrame, dropped: DataFrame, lookup, instant: dt
     """Look up dropped records once more, as of ``instant``: returns ``enriched`` with those that are ok now,
     and the records that still fail. ``lookup`` is a ``plans.enrichment.service_lookup``."""
     messages = msg.transform_messages(dropped.select(*ID, "value").withColumn("timestamp", F.lit(instant)))
-    calls = materialize(lookup(messages))
+    calls = stored(lookup(messages))
     found = decode_responses(calls).select(*ENRICHED_COLUMNS, F.lit(True).alias("recovered"))
     return merge_replayed(enriched, found), rejected(calls).select(*ID, "value", "outcome", "error")
 

@@ -146,3 +146,14 @@ def test_dropped_records_are_recovered_once(spark):
         published, dropped = recover_dropped(published, dropped, fixed, dt.datetime(2026, 3, 9))
         assert sorted((*tuple(r)[3:9], r.recovered) for r in published.collect()) == [(*expected(1), True), (*expected(3), False)]
         assert [(r.value, r.outcome) for r in dropped.collect()] == [(2, "server_error")]
+
+
+def test_fallback_keeps_only_what_it_returns(spark, monkeypatch):
+    """Bodies, errors and URLs of the calls are left out before the rows are stored and put in order."""
+    from streamenrich.plans import state_jobs
+    from tests.conftest import odd_tables
+
+    kept, stored = [], state_jobs.stored
+    monkeypatch.setattr(state_jobs, "stored", lambda df: kept.append(set(df.columns)) or stored(df))
+    state_jobs.enrich_with_fallback(spark, odd_tables())
+    assert len(kept) == 1 and "serviceResponse" in kept[0] and not kept[0] & {"body", "url", "error", "status"}
