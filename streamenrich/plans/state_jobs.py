@@ -112,12 +112,13 @@ def retry_rejected_lookups(spark: SparkSession, tables: str, retries: int = 3,
                            spacing_seconds: int = 60) -> DataFrame:
     """Call again, up to ``retries`` times ``spacing_seconds`` apart, the records whose call ended
     with a passing failure (timeout, transport error, server error), until one does not."""
-    failing = F.col("outcome").isin(RETRYABLE)
-    pending = stored(lookup_calls(spark, tables).filter(failing).select(*ID, "value", "timestamp"))
+    failing, service = F.col("outcome").isin(RETRYABLE), recorded_service(spark, tables)
+    pending = stored(lookup_calls(spark, tables, service=service).filter(failing).select(*ID, "value", "timestamp"))
     settled = []
     for attempt in range(2, retries + 2):
         later = pending.withColumn("timestamp", F.col("timestamp") + dt.timedelta(seconds=spacing_seconds))
-        calls = stored(lookup_calls(spark, tables, messages=later).select(*ID, "value", "timestamp", "outcome"))
+        calls = stored(lookup_calls(spark, tables, messages=later, service=service).select(
+            *ID, "value", "timestamp", "outcome"))
         done = calls if attempt == retries + 1 else calls.filter(~failing)
         settled.append(done.select(*ID, "value", F.lit(attempt).alias("attempts"),
                                    F.col("outcome").alias("final_outcome")))
