@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamenrich.functions.payloads import is_response, service_url
-from streamenrich.operators.common import materialize
+from streamenrich.operators.common import stored
 from streamenrich.operators.service import CALL_FIELDS, _ordered_calls
 from streamenrich.session import ensure_workers_can_import
 
@@ -30,7 +30,7 @@ def with_stretches(messages: DataFrame, ttl_seconds: float) -> DataFrame:
     The time is cut into slots as long as the cache lasts; a stretch is a run of slots with messages. To
     number them takes one row per key and slot, however many messages these hold.
     """
-    messages = materialize(messages)  # read twice, for the slots and for the rows
+    messages = stored(messages)  # read twice, for the slots and for the rows
     slot = F.floor(F.unix_micros("timestamp") / F.lit(int(ttl_seconds * 1_000_000)))
     slots = messages.select("value", slot.alias("_slot")).distinct()
     turn = F.row_number().over(Window.partitionBy("value").orderBy("_slot"))
@@ -80,11 +80,11 @@ def call_with_cache(messages: DataFrame, base_url: str, transport, ttl_seconds:
     call and are left out of the result.
     """
     ensure_workers_can_import(messages.sparkSession)
-    rows = messages.withColumn("url", service_url(base_url, F.col("value")))
+    rows = messages
     if "held_status" not in rows.columns:
         rows = rows.withColumns({"held_status": F.lit(None).cast("int"), "held_body": F.lit(None).cast("string")})
     ordered = rows.repartition("value", "stretch").sortWithinPartitions(
-        "value", "stretch", "timestamp", "partition", "offset")
+        "value", "stretch", "timestamp", "partition", "offset").withColumn("url", service_url(base_url, F.col("value")))
     added = [*CALL_FIELDS[1:], T.StructField("called", T.BooleanType())]
     ttl_us, passed = int(ttl_seconds * 1_000_000), list(row_columns or [])
 
@@ -100,15 +100,18 @@ def call_with_cache(messages: DataFrame, base_url: str, transport, ttl_seconds:
             keys, parts = batch["value"].to_numpy(), batch["stretch"].to_numpy()
             urls, known = batch["url"].to_pylist(), list(zip(*(
                 batch[c].to_pylist() for c in ("held_status", "held_body"))))
-            fields = batch.select(passed).to_pylist() if passed else [None] * len(batch)
+            fields = {c: batch[c].to_pylist() for c in passed}
+
+            def row(i: int) -> dict | None:
+                return {c: values[i] for c, values in fields.items()} if fields else None
 
             def ask(places: list[int]) -> list[tuple]:
                 found = {i: (*known[i], False) for i in places if known[i][0] is not None}
                 new = [i for i in places if i not in found]
                 if at_once:
-                    asked = [transport.answer(fields[i], timeout) for i in new]
+                    asked = [transport.answer(row(i), timeout) for i in new]
                 else:
-                    asked = zip(*_ordered_calls([urls[i] for i in new], [fields[i] for i in new],
+                    asked = zip(*_ordered_calls([urls[i] for i in new], [row(i) for i in new],
                                                 transport, timeout, capacity, pool))
                 found.update(zip(new, asked))
                 return [found[i] for i in places]

@@ -100,7 +100,7 @@ def cached_lookup(service=None, base_url: str = BASE_URL, transport=None, ttl_se
         rows = with_stretches(
             msgs if held is None else msgs.unionByName(held, allowMissingColumns=True), ttl_seconds)
         if service is not None:
-            rows = attach_recorded_answers(rows, index=service)
+            rows = attach_recorded_answers(rows, index=service).drop("answer_valid_from")
         recorded = [c for c in rows.columns if c.startswith("answer_")]
         t = transport or (RecordedService() if service is not None else HttpTransport(pool_size=capacity))
         calls = call_with_cache(rows, base_url, t, ttl_seconds, timeout, capacity, row_columns=recorded)
@@ -249,9 +249,9 @@ def backfill_job(spark: SparkSession, tables: str, output: str) -> dict[str, str
     (invalid records with their reason). The calls are checkpointed first, so each valid record
     is looked up once although two outputs read them. Returns the folders written.
     """
-    from streamenrich.operators.common import materialize
+    from streamenrich.operators.common import stored
 
-    calls = materialize(lookup_calls(spark, tables, keep=ID + ["timestamp", "value", "headers"]))
+    calls = stored(lookup_calls(spark, tables, keep=ID + ["timestamp", "value", "headers"]))
     folders = {name: f"{output}/{name}" for name in ("enriched", "rejected", "quarantine")}
     msg.encode_messages(decode_responses(calls)).select(*ENRICHED_COLUMNS, "payload") \
         .write.mode("overwrite").parquet(folders["enriched"])

@@ -101,3 +101,17 @@ def test_service_sees_only_the_calls_reported(spark):
     called = state_jobs.calls_behind_cache(spark, tables, transport=service).filter("called").count()
     assert len(service.calls()) == called
     assert called == state_jobs.calls_saved_by_cache(spark, tables).first().calls_with_cache
+
+
+def test_only_what_a_call_needs_is_dealt_out(spark, monkeypatch):
+    """The URL is built after the rows were dealt to tasks, and the version's own time is not sent along."""
+    from streamenrich.plans import enrichment, state_jobs
+    from tests.conftest import odd_tables
+
+    sent = []
+    call = enrichment.call_with_cache
+    monkeypatch.setattr(enrichment, "call_with_cache", lambda rows, *a, **k: sent.append(rows.columns) or call(rows, *a, **k))
+    served = state_jobs.calls_behind_cache(spark, odd_tables())
+    assert "answer_valid_from" not in sent[0] and "answer_body" in sent[0]
+    plan = served._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")
+    assert "/value/" in plan[0] and "/value/" not in plan[1]
