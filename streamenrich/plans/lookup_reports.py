@@ -64,10 +64,10 @@ def daily_enrichment_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 def key_history(spark: SparkSession, tables: str, key: int = 7) -> DataFrame:
     """Every valid message of one key, numbered in message order, with its call's result."""
-    stored = valid_records(spark, tables, distinct=False).filter(F.col("value") == key)
-    msgs = distinct_by(stored.select(*ID, "timestamp", "value"), ID)
-    c = stored(lookup_calls(spark, tables, messages=msgs))
-    c = c.withColumn("someIntData1", F.col("serviceResponse.someIntData1"))
+    copies = valid_records(spark, tables, distinct=False).filter(F.col("value") == key)
+    msgs = distinct_by(copies.select(*ID, "timestamp", "value"), ID)
+    c = stored(lookup_calls(spark, tables, messages=msgs).select(
+        *ID, "timestamp", "status", "outcome", "answer_id", "serviceResponse.someIntData1"))
     return number_rows(c, MESSAGE_ORDER, "timestamp").select(
         "seq", *ID, "timestamp", "status", "outcome", "answer_id", "someIntData1")
 

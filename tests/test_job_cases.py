@@ -157,3 +157,13 @@ def test_fallback_keeps_only_what_it_returns(spark, monkeypatch):
     monkeypatch.setattr(state_jobs, "stored", lambda df: kept.append(set(df.columns)) or stored(df))
     state_jobs.enrich_with_fallback(spark, odd_tables())
     assert len(kept) == 1 and "serviceResponse" in kept[0] and not kept[0] & {"body", "url", "error", "status"}
+
+
+def test_key_history_stores_only_what_it_returns(spark, monkeypatch):
+    from streamenrich.plans import lookup_reports
+    from tests.conftest import odd_tables
+
+    kept, stored = [], lookup_reports.stored
+    monkeypatch.setattr(lookup_reports, "stored", lambda df: kept.append(set(df.columns)) or stored(df))
+    found = lookup_reports.key_history(spark, odd_tables())
+    assert len(kept) == 1 and kept[0] == set(found.columns) - {"seq"}
