@@ -12,8 +12,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Parts that an encoder remembers, in about 200 MB; beyond this it forgets all and starts anew.
-REMEMBERED = 1_000_000
+#: Parts after which an encoder forgets those that it has not met since the last time. Up to twice as many are
+#: held, in about 200 MB: most parts of a large corpus are rare, and the frequent ones stay.
+REMEMBERED = 500_000
 
 #: Parts of a text between which no token can lie: white space goes with the word after it, and a word
 #: of letters and digits ends before a punctuation mark.
@@ -25,19 +26,20 @@ UNUSUAL = ("[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205
            "\U00010000-\U0010ffff\u0130\\x00]")
 
 #: Texts per look-up of words, and new words that are encoded at a time.
-TOGETHER, NEW_TOGETHER = 3_000, 256
+TOGETHER, NEW_TOGETHER = 1_500, 256
 
 #: Steps of a tokenizer's normalizer that change nothing in lower-case ASCII words with single blanks.
 IDLE_STEPS = [{"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}]
 
 
 class Parts(dict):
-    """The ids of each part seen, as bytes."""
+    """The ids of each part met of late, as bytes; ``older`` has those met in the stretch before."""
 
     def __init__(self, definition: str, controls: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = not controls
         parts = json.loads(definition)
@@ -58,9 +60,14 @@ class Parts(dict):
         """Encode parts that each start with a blank, many in one text, and tell their ids apart by place.
 
         Where the tokenizer ignores case, ASCII letters have to be in lower case."""
-        if len(self) >= REMEMBERED:
-            self.clear()
-        new = [part for part in parts if part not in self]
+        self.forget_unused()
+        new = []
+        for part in parts:
+            if part not in self:
+                if part in self.older:
+                    self[part] = self.older[part]
+                else:
+                    new.append(part)
         self._encode_all([part for part in new if part.isascii()], self.for_ascii)
         self._encode_all([part for part in new if not part.isascii()], self.tokenizer)
 
@@ -74,10 +81,15 @@ class Parts(dict):
             self.update(zip(some, [ids[a:b] for a, b in zip([0, *ends], ends)]))
 
     def __missing__(self, part: str) -> bytes:
+        self.forget_unused()
+        found = self.older.get(part)
+        self[part] = found = self.encode(part) if found is None else found
+        return found
+
+    def forget_unused(self) -> None:
         if len(self) >= REMEMBERED:
+            self.older = self.copy()
             self.clear()
-        found = self[part] = self.encode(part)
-        return found
 
 
 def is_plain(text: str) -> bool:
@@ -149,6 +161,8 @@ def encode_rows(tokenizer: str, end_id: int, controls: bool = False) -> Callable
             for first in range(0, len(batch), TOGETHER):
                 rows = batch.slice(first, TOGETHER)
                 ids = [found + end for found in encode([text or "" for text in rows["text"].to_pylist()])]
+                # Arrow would keep what the look-up took, beside the memory of Spark and of the other workers.
+                pa.default_memory_pool().release_unused()
                 yield pa.record_batch([*[rows[name] for name in others], pa.array(ids, pa.binary())], [*others, "ids"])
 
     return run

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from streamenrich.llm import chat_format, packing, source_mixing, token_files
+from streamenrich.llm import chat_format, packing, source_mixing, token_files, tokens
 from streamenrich.llm.tokens import Encoder
 from tests.llm.rows import documents, frame, words_of
 
@@ -183,3 +183,17 @@ def test_very_short_documents_fill_sequences(spark):
     total = sum(used.values())
     padded = sum(n if n & (n - 1) == 0 else 1024 for n in used.values())
     assert padded - total < 0.02 * total
+
+
+def test_encoder_keeps_frequent_parts_and_forgets_rare_ones(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 50)
+    with open(tokenizer("byte_bpe_50k.json"), encoding="utf-8") as f:
+        parts = tokens.Parts(f.read(), False)
+    encoded = []
+    encode_all = parts._encode_all
+    monkeypatch.setattr(parts, "_encode_all", lambda new, by: (encoded.extend(new), encode_all(new, by)))
+    for i in range(100):
+        parts.learn({" often", *[f" rare{i}x{k}" for k in range(10)]})
+        assert len(parts) + len(parts.older) <= 2 * 60
+        assert parts[" often"] == parts.encode(" often")
+    assert encoded.count(" often") == 1
