@@ -20,6 +20,9 @@ from streamenrich.operators.common import stored, tasks_for
 #: A versioned table is sent to all tasks up to this size, with at most so many versions of a key.
 BROADCAST_BYTES, BROADCAST_VERSIONS = 32 << 20, 1_000
 
+#: Parts that a stream's rows of one key are dealt to when the versions are not sent to all tasks.
+STREAM_PARTS = 8
+
 
 class AsOfIndex:
     """A versioned table, ready to be joined to row sets such as the micro-batches of a stream."""
@@ -69,13 +72,20 @@ class AsOfIndex:
 
     def _join_held(self, rows: DataFrame, row_time: str, how: str) -> DataFrame:
         """For few versions, and for a stream, which cannot be put in one order with a table: each version
-        holds until the next one of its key, and a row is joined to the one that holds at its time."""
+        holds until the next one of its key, and a row is joined to the one that holds at its time.
+
+        Many versions are copied to each part of their key, so that no task gets all rows of a hot one."""
         order = Window.partitionBy("_k").orderBy("_t", "_tie")
         held = self.events.withColumn("_until", F.lead("_t").over(order)).filter(
             "_until is null or _until > _t").select("_k", "_t", "_until", "_version")
-        held = F.broadcast(held) if self.is_small else held
+        same = rows[self.key] == held["_k"]
+        if self.is_small:
+            held = F.broadcast(held)
+        else:
+            held = held.withColumn("_part", F.explode(F.array(*[F.lit(i) for i in range(STREAM_PARTS)])))
+            same &= F.pmod(F.xxhash64(rows[row_time]), F.lit(STREAM_PARTS)).cast("int") == held["_part"]
         holds = (held["_t"] <= rows[row_time]) & (held["_until"].isNull() | (rows[row_time] < held["_until"]))
-        joined = rows.join(held, (rows[self.key] == held["_k"]) & holds, how)
+        joined = rows.join(held, same & holds, how)
         return joined.select(*[rows[c] for c in rows.columns], "_version.*")
 
 

@@ -12,7 +12,8 @@ Kafka, or from files replaying a stored topic) and writes to folders under an ou
 
 No watermark is set: late records must not be dropped. Stored copies of a record are removed by the
 offsets seen, which take a bit per record; a Kafka source never returns an offset twice and can skip this
-(``distinct=False``). Jobs that aggregate the stream remove copies in the state store, with an entry per record.
+(``distinct=False``). Jobs that count the stream's records remove copies in the state store, with an entry per
+record. The latest response of a key is the same with copies, so that job keeps them.
 """
 
 from __future__ import annotations
@@ -152,16 +153,15 @@ def once(rows: DataFrame, distinct: bool) -> DataFrame:
 
 
 def latest_response_stream(records: DataFrame, tables: str, root: str, checkpoint: str,
-                           distinct: bool = True, available_now: bool = True,
-                           name: str = "latest-response") -> StreamingQuery:
+                           available_now: bool = True, name: str = "latest-response") -> StreamingQuery:
     """Keyed state of the job: a streaming ``max_by`` per key over the ok calls.
 
     The state store holds one entry per key, with no expiry; each batch writes the keys it
-    changed, so the last row written for a key is its state.
+    changed, so the last row written for a key is its state. Copies of a record stay in, as they have the
+    same response: to remove them would take a further entry for each record.
     """
     spark = records.sparkSession
-    src = records.dropDuplicates(ID) if distinct else records
-    decoded = msg.decode_messages(src, distinct=False)
+    decoded = msg.decode_messages(records, distinct=False)
     valid = msg.valid_messages(decoded).select(*ID, "timestamp", "value")
     ok = decode_responses(lookup_calls(spark, tables, messages=valid,
                                        service=recorded_service(spark, tables)))

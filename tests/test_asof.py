@@ -91,3 +91,21 @@ def test_more_rows_are_dealt_to_more_tasks(spark, always_ordered, monkeypatch):
     joined = as_of_join(r, v, "value", "ts", "valid_from", "vid")
     assert ", 37)" in joined._jdf.queryExecution().executedPlan().toString()
     assert joined.filter("vid = 5").count() == 370
+
+
+def test_a_hot_key_of_a_stream_is_dealt_to_several_tasks(spark, always_ordered):
+    """Rows of one key, joined as those of a stream are, without versions sent to all tasks."""
+    v = spark.createDataFrame([(1, T0, 5), (1, T0 + dt.timedelta(seconds=50), 6)], "value int, valid_from timestamp, vid int")
+    r = spark.range(100).selectExpr("1 as value", "timestamp'2026-03-01 00:00:00' + make_dt_interval(0, 0, 0, id) as ts")
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        joined = asof.AsOfIndex(v, "value", "valid_from", "vid")._join_held(r, "ts", "left")
+        found = joined.select("vid", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(row.vid for row in found) == [5] * 50 + [6] * 50
+    assert len({row.task for row in found}) > 1

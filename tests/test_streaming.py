@@ -80,6 +80,20 @@ def test_monitors_equal_plain_counts(spark, tables):
     assert got == {m: (recs[m], bad[m]) for m in recs}
 
 
+def test_latest_response_keeps_no_state_per_record(spark, tables):
+    """Copies in a later micro-batch change nothing, without an entry for each record in the state store."""
+    run = new_run_dir(spark, "state-test")
+    want = rows(state_jobs.latest_response(spark, tables))
+    for part in range(2):
+        read_stored_topic(spark, tables, distinct=False).write.parquet(f"{run}/source/part={part}")
+        q = jobs.latest_response_stream(stream_jobs._file_stream(spark, f"{run}/source"), tables,
+                                        f"{run}/out", f"{run}/checkpoint")
+        q.awaitTermination()
+        assert q.exception() is None
+        assert {op["operatorName"] for p in q.recentProgress for op in p["stateOperators"]} == {"stateStoreSave"}
+        assert rows(jobs.read_state_log(spark, f"{run}/out")) == want
+
+
 def test_rerun_on_the_same_checkpoint_adds_nothing(spark, tables):
     run = new_run_dir(spark, "rerun-test")
     read_stored_topic(spark, tables, distinct=False).repartition(3).write.parquet(f"{run}/source")
