@@ -3,9 +3,9 @@
 Spark has no as-of join. Few versions are sent to all tasks, each with the time for which it holds. Beyond a
 checked size, versions and rows are put in one order of key and time, and the last version seen is carried
 forward to the rows. These are dealt to as many tasks as their number asks for. Every version takes part once, however long it stays current and however many others its
-key has that day. The order is cut into time chunks, so a hot key is spread over tasks. Each chunk of a key
+key has that day. The order of a busy key is cut into time chunks, so it is spread over tasks. Each of its chunks
 that has rows starts with the version carried into it; to find these chunks takes the keys and times of the
-rows alone.
+rows alone. Other keys stay whole, so nothing has to be carried.
 """
 
 from __future__ import annotations
@@ -15,11 +15,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamenrich.operators.common import stored, tasks_for
+from streamenrich.operators.common import busy_keys, stored, tasks_for
 
 #: A versioned table is sent to all tasks up to this size, with at most so many versions of a key.
 BROADCAST_BYTES, BROADCAST_VERSIONS = 32 << 20, 1_000
 
+#: A key with more rows and versions than this is cut into time chunks.
+BUSY_KEY = 50_000
+
 #: Parts that a stream's rows of one key are dealt to when the versions are not sent to all tasks.
 STREAM_PARTS = 8
 
@@ -48,25 +51,33 @@ class AsOfIndex:
         drops those. At the same time, versions come before rows."""
         if rows.isStreaming or self.is_small:
             return self._join_held(rows, row_time, how)
-        rows = stored(rows)  # read three times: for the number of rows, for their chunks and for the rows
+        rows = stored(rows)  # read for the number of rows, for the busy keys, for their chunks and for the rows
         tasks = tasks_for(rows.count(), rows.sparkSession)
+        times = rows.select(F.col(self.key).alias("_k"), F.col(row_time).alias("_t"))
+        busy = busy_keys(times.select("_k").union(self.events.select("_k")), BUSY_KEY)
         chunk = F.floor(F.unix_micros("_t") / F.lit(self.chunk_seconds * 1_000_000))
-        keys = rows.select(F.col(self.key).alias("_k"), F.col(row_time).alias("_t")).select("_k", chunk.alias("_chunk"))
-        events = self.events.withColumn("_chunk", chunk).unionByName(self._carried(keys.distinct())).unionByName(
+        if not busy:
+            chunk = F.lit(0).cast("long")
+        else:
+            chunk = F.when(F.col("_k").isin(busy), chunk).otherwise(0)
+        events = self.events.withColumn("_chunk", chunk).unionByName(
             rows.select(F.col(self.key).alias("_k"), F.col(row_time).alias("_t"), F.lit(1).alias("_turn"),
                         F.struct("*").alias("_row")).withColumn("_chunk", chunk), allowMissingColumns=True)
+        if busy:
+            cut = times.filter(F.col("_k").isin(busy)).select("_k", chunk.alias("_chunk")).distinct()
+            events = events.unionByName(self._carried(cut, busy), allowMissingColumns=True)
         order = Window.partitionBy("_k", "_chunk").orderBy("_t", "_turn", "_tie")
         found = events.repartition(tasks, "_k", "_chunk").withColumn("_found", F.last("_version", ignorenulls=True).over(order)).filter("_turn = 1")
         if how == "inner":
             found = found.filter("_found is not null")
         return found.select("_row.*", "_found.*")
 
-    def _carried(self, chunks: DataFrame) -> DataFrame:
-        """The version that each key brings into each of its ``chunks``, as the first event there."""
+    def _carried(self, chunks: DataFrame, busy: list) -> DataFrame:
+        """The version that each ``busy`` key brings into each of its ``chunks``, as the first event there."""
         starts = chunks.select("_k", F.timestamp_micros(F.col("_chunk") * self.chunk_seconds * 1_000_000).alias("_t"),
                                F.lit(-1).alias("_turn"), "_chunk")
         order = Window.partitionBy("_k").orderBy("_t", "_turn", "_tie")
-        found = self.events.unionByName(starts, allowMissingColumns=True).withColumn(
+        found = self.events.filter(F.col("_k").isin(busy)).unionByName(starts, allowMissingColumns=True).withColumn(
             "_version", F.last("_version", ignorenulls=True).over(order))
         return found.filter("_turn = -1 and _version is not null")
 

@@ -88,6 +88,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def busy_keys(keys: DataFrame, most: int) -> list:
+    """The values of the only column of ``keys`` that more than ``most`` rows have.
+
+    There is at most one for every ``most`` rows, so they can be listed in an expression.
+    """
+    name = keys.columns[0]
+    counted = keys.groupBy(name).agg(F.count(F.lit(1)).alias("_n"))
+    return [row[0] for row in counted.filter(F.col("_n") > most).select(name).collect()]
+
+
 def tasks_for(rows: int, spark: SparkSession, rows_per_task: int = 200_000) -> int:
     """How many tasks to deal ``rows`` to, so that one holds no more of a larger input than of a small one."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // rows_per_task)

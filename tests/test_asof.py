@@ -109,3 +109,17 @@ def test_a_hot_key_of_a_stream_is_dealt_to_several_tasks(spark, always_ordered):
             spark.conf.set(name, value)
     assert sorted(row.vid for row in found) == [5] * 50 + [6] * 50
     assert len({row.task for row in found}) > 1
+
+
+@pytest.mark.parametrize("busy", [3, 1_000])
+def test_only_busy_keys_are_cut(spark, always_ordered, monkeypatch, busy):
+    """Keys 0 to 3 over two days, with a version each 5 hours. A key that stays whole takes no carried version."""
+    monkeypatch.setattr(asof, "BUSY_KEY", busy)
+    vs = [(i % 4, T0 + dt.timedelta(hours=5 * i)) for i in range(8)]
+    rs = [(i % 5, T0 + dt.timedelta(hours=i)) for i in range(48)]
+    v = spark.createDataFrame([(k, t, i) for i, (k, t) in enumerate(vs)], "value int, valid_from timestamp, vid int")
+    r = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(rs)], "rid int, value int, ts timestamp")
+    joined = as_of_join(r, v, "value", "ts", "valid_from", "vid")
+    assert {row.rid: row.vid for row in joined.collect()} == {i: brute(vs, k, t) for i, (k, t) in enumerate(rs)}
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == (2 if busy == 3 else 1)
