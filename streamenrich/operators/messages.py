@@ -12,7 +12,7 @@ from streamenrich.operators.common import distinct_by, with_columns_once
 
 
 def decode_messages(records: DataFrame, keep: list[str] | None = None, distinct: bool = True,
-                    payload: str = "value") -> DataFrame:
+                    payload: str = "value", partitions: int | None = None) -> DataFrame:
     """Decode each record's payload into its key; one row per record.
 
     Output: the record id, ``timestamp``, ``value`` (the key, null when invalid), ``valid``,
@@ -21,7 +21,8 @@ def decode_messages(records: DataFrame, keep: list[str] | None = None, distinct:
 
     The payload is decoded before copies of a record are removed: the decoded row is a few
     fixed-width columns, much smaller than the payload, so the shuffle that removes copies moves
-    less data. Copies decode alike, so removing them afterwards gives the same rows.
+    less data. Copies decode alike, so removing them afterwards gives the same rows. ``partitions`` is the number
+    of tasks that do so (by default the session's setting).
     """
     keep = [c for c in (keep or []) if c not in ("value", "valid", "reason")]
     derived = {
@@ -41,6 +42,8 @@ def decode_messages(records: DataFrame, keep: list[str] | None = None, distinct:
                              F.coalesce("_key", F.when(message_code() == 0, F.col("_f_int"))).cast("int").alias("value"),
                              code.alias("_code"))
     if distinct:
+        if partitions:
+            decoded = decoded.repartition(partitions, *schemas.RECORD_ID)
         decoded = distinct_by(decoded, schemas.RECORD_ID)
     return (decoded.withColumn("valid", F.col("_code") == 0)
             .withColumn("reason", reason_of(F.col("_code")))

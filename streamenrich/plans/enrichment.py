@@ -15,7 +15,7 @@ from streamenrich import schemas
 from streamenrich.functions.payloads import first_header
 from streamenrich.operators import messages as msg
 from streamenrich.operators.cache import call_with_cache, with_stretches
-from streamenrich.operators.common import distinct_by, with_columns_once
+from streamenrich.operators.common import distinct_by, tasks_for, with_columns_once
 from streamenrich.operators.responses import classify_responses, decode_responses, rejected
 from streamenrich.operators.service import (
     HttpTransport, RecordedService, attach_recorded_answers, call_service, recorded_answers_index)
@@ -34,9 +34,13 @@ def decoded_records(spark: SparkSession, tables: str, keep: list[str] | None = N
                     records: DataFrame | None = None, distinct: bool = True) -> DataFrame:
     """Every record of the stored topic (or of ``records``) once, with its decoded key, validity
     and reason. ``distinct=False`` keeps copies, for results that these cannot change."""
+    partitions = None
     if records is None:
         records = read_stored_topic(spark, tables, distinct=False)
-    return msg.decode_messages(records, keep=keep, distinct=distinct)
+        if distinct:  # a long topic takes more tasks than the session's setting, so that none holds more of it
+            wanted = tasks_for(read_table(spark, tables, "topic_records").count(), spark)
+            partitions = wanted if wanted > tasks_for(0, spark) else None
+    return msg.decode_messages(records, keep=keep, distinct=distinct, partitions=partitions)
 
 
 def valid_records(spark: SparkSession, tables: str, keep: list[str] | None = None,

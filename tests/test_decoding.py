@@ -138,3 +138,11 @@ def test_classified_bodies_match_plain_python(spark):
         want = plain.decode_body(row.body) if row.status == 200 and not row.timed_out else None
         assert (row.serviceResponse and tuple(row.serviceResponse)) == want, row
         assert (row.outcome == "ok") == (want is not None), row
+
+
+def test_copies_in_a_long_topic_are_removed_by_more_tasks(spark, monkeypatch):
+    from streamenrich.plans import enrichment
+
+    monkeypatch.setattr(enrichment, "tasks_for", lambda rows, spark: 37 if rows else 8)
+    decoded = enrichment.decoded_records(spark, odd_tables())
+    assert ", 37" in decoded._jdf.queryExecution().optimizedPlan().toString()
