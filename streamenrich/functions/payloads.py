@@ -155,12 +155,16 @@ def _pair(names: tuple[str, ...], value: str) -> str:
 
 _PAIR = "(?:{}|{})".format(_pair(INTEGERS, r"-?(?:0|[1-9][0-9]{0,9}+)"),
                            _pair(TEXTS, r'"[^"\\{}\[\]\x00-\x1F]{0,9999}+"'))
-_BODY = rf"^{_SPACE}\{{{_SPACE}{_PAIR}(?:,{_SPACE}{_PAIR}){{{len(INTEGERS + TEXTS) - 1}}}+\}}{_SPACE}\z"
+# Other fields may stand anywhere between those of the response.
+_EXTRA = rf'"(?!(?:{"|".join(INTEGERS + TEXTS)})"){_NAME}{_SPACE}:{_SPACE}(?:{_ATOM}|{_LIST})'
+_BODY = (rf"^{_SPACE}\{{{_SPACE}(?:{_EXTRA},{_SPACE})*+{_PAIR}"
+         rf"(?:(?:,{_SPACE}{_EXTRA})*+,{_SPACE}{_PAIR}){{{len(INTEGERS + TEXTS) - 1}}}+"
+         rf"(?:,{_SPACE}{_EXTRA})*+\}}{_SPACE}\z")
 _RESPONSE = ", ".join([*[f"{n} int" for n in INTEGERS], *[f"{n} string" for n in TEXTS]])
 
 
 def parsed_body(body: Column | str) -> Column:
-    """The response fields of a body that has as many fields as a response, each of the right type, else null.
+    """The response fields of a body that has as many of them as a response, each of the right type, else null.
 
     If one is repeated, another is null.
     """

@@ -140,6 +140,18 @@ def test_classified_bodies_match_plain_python(spark):
         assert (row.outcome == "ok") == (want is not None), row
 
 
+def test_bodies_with_further_fields_are_read_whole(spark):
+    from streamenrich.functions.payloads import is_plain, parsed_body
+
+    # Made-up bodies with other fields before, between and after those of the response.
+    fields = ['"someIntData1":1', '"someIntData2":2', '"someStringData1":"a"', '"someStringData2":"b"']
+    bodies = ["{%s}" % ",".join([*fields, '"etag":"w-1"']), "{%s}" % ' , '.join(['"x":[1,"]"]', *fields[:2], '"y":null', *fields[2:]]),
+              "{%s}" % ",".join([*fields[:3], '"etag":"w-1"']), "{%s}" % ",".join([*fields[:3], fields[0], '"etag":"w-1"'])]
+    df = spark.createDataFrame(list(enumerate(bodies)), "i int, body string")
+    read = df.select("i", is_plain(parsed_body("body")).alias("plain"), response_body("body").isNotNull().alias("ok"))
+    assert [(r.plain, r.ok) for r in read.orderBy("i").collect()] == [(True, True), (True, True), (False, False), (False, False)]
+
+
 def test_copies_in_a_long_topic_are_removed_by_more_tasks(spark, monkeypatch):
     from streamenrich.plans import enrichment
 
