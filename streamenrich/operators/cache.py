@@ -3,7 +3,7 @@
 A key's cache holds the answer and time ``c`` of its last call that ended ok. A message earlier than
 ``c + ttl`` is served from the cache; any other calls the service, and only an ok answer renews the cache.
 Whether a message calls depends on the answers before it, so a key's messages are taken in order. After
-``ttl`` without a message, though, its cache is surely stale. Keys are cut at such pauses into stretches,
+``ttl`` without a message, though, its cache is surely stale. Busy keys are cut at such pauses into stretches,
 which tasks process apart from each other, so a busy key is spread over tasks as long as it ever pauses.
 One that never does is read by one task, as a stream of Arrow batches.
 """
@@ -19,18 +19,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamenrich.functions.payloads import is_response, service_url
-from streamenrich.operators.common import stored
+from streamenrich.operators.common import busy_keys
 from streamenrich.operators.service import CALL_FIELDS, _ordered_calls
 from streamenrich.session import ensure_workers_can_import
 
 
-def with_stretches(messages: DataFrame, ttl_seconds: float) -> DataFrame:
+def with_stretches(messages: DataFrame, ttl_seconds: float, whole: int = 0) -> DataFrame:
     """Add ``stretch``, which changes within a key only where no message came for ``ttl_seconds``.
 
     The time is cut into slots as long as the cache lasts; a stretch is a run of slots with messages. To
-    number them takes one row per key and slot, however many messages these hold.
+    number them takes one row per key and slot, however many messages these hold. Keys with at most ``whole``
+    messages are not cut, and their messages stay where they are. ``messages`` are read several times.
     """
-    messages = stored(messages)  # read twice, for the slots and for the rows
+    if whole:
+        busy = F.coalesce(F.col("value").isin(busy_keys(messages.select("value"), whole)), F.lit(False))
+        return messages.filter(~busy).withColumn("stretch", F.lit(0).cast("long")).unionByName(
+            with_stretches(messages.filter(busy), ttl_seconds))
     slot = F.floor(F.unix_micros("timestamp") / F.lit(int(ttl_seconds * 1_000_000)))
     slots = messages.select("value", slot.alias("_slot")).distinct()
     turn = F.row_number().over(Window.partitionBy("value").orderBy("_slot"))
@@ -68,13 +72,15 @@ def serve_batch(groups, times, ttl_us: int, ask: Callable[[list[int]], list[tupl
 
 
 def call_with_cache(messages: DataFrame, base_url: str, transport, ttl_seconds: float = 60.0,
-                    timeout: float = 2.0, capacity: int = 100, row_columns: list[str] | None = None) -> DataFrame:
+                    timeout: float = 2.0, capacity: int = 100, row_columns: list[str] | None = None,
+                    partitions: int | None = None, unused: list[str] | None = None) -> DataFrame:
     """Call the service for the messages that the cache does not serve.
 
     Adds ``url``, ``status``, ``body`` and ``timed_out`` (of the cached answer where one serves the
     message), ``from_cache`` and ``called``. ``messages`` needs value, timestamp, partition, offset and the
     ``stretch`` of ``with_stretches``. Calls for different stretches run side by side, at most ``capacity``
-    in a task.
+    in a task. The messages are dealt to ``partitions`` tasks. Columns that only the calls need (``unused``
+    after them) are not in the result.
 
     Rows with a ``held_status`` bring an answer that an earlier run cached at their timestamp. They make no
     call and are left out of the result.
@@ -83,10 +89,13 @@ def call_with_cache(messages: DataFrame, base_url: str, transport, ttl_seconds:
     rows = messages
     if "held_status" not in rows.columns:
         rows = rows.withColumns({"held_status": F.lit(None).cast("int"), "held_body": F.lit(None).cast("string")})
-    ordered = rows.repartition("value", "stretch").sortWithinPartitions(
+    dealt = [partitions] if partitions else []
+    ordered = rows.repartition(*dealt, "value", "stretch").sortWithinPartitions(
         "value", "stretch", "timestamp", "partition", "offset").withColumn("url", service_url(base_url, F.col("value")))
     added = [*CALL_FIELDS[1:], T.StructField("called", T.BooleanType())]
     ttl_us, passed = int(ttl_seconds * 1_000_000), list(row_columns or [])
+    kept = [f for f in ordered.schema.fields if f.name not in {"held_body", "stretch", *(unused or [])}]
+    names = [f.name for f in kept]
 
     def run(batches):
         import pyarrow as pa
@@ -98,15 +107,17 @@ def call_with_cache(messages: DataFrame, base_url: str, transport, ttl_seconds:
             if not len(batch):
                 continue
             keys, parts = batch["value"].to_numpy(), batch["stretch"].to_numpy()
-            urls, known = batch["url"].to_pylist(), list(zip(*(
-                batch[c].to_pylist() for c in ("held_status", "held_body"))))
+            urls = None if at_once else batch["url"].to_pylist()
+            known = {} if batch["held_status"].null_count == len(batch) else {
+                i: (s, b, False) for i, (s, b) in enumerate(zip(
+                    batch["held_status"].to_pylist(), batch["held_body"].to_pylist())) if s is not None}
             fields = {c: batch[c].to_pylist() for c in passed}
 
             def row(i: int) -> dict | None:
                 return {c: values[i] for c, values in fields.items()} if fields else None
 
             def ask(places: list[int]) -> list[tuple]:
-                found = {i: (*known[i], False) for i in places if known[i][0] is not None}
+                found = {i: known[i] for i in places if i in known}
                 new = [i for i in places if i not in found]
                 if at_once:
                     asked = [transport.answer(row(i), timeout) for i in new]
@@ -124,14 +135,13 @@ def call_with_cache(messages: DataFrame, base_url: str, transport, ttl_seconds:
                 groups, batch["timestamp"].cast(pa.int64()).to_numpy(), ttl_us, ask)
             last = keys[-1], parts[-1]
             columns = [pa.array(c, t) for c, t in zip(zip(*answers), (pa.int32(), pa.string(), pa.bool_()))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *columns, pa.array(called)],
-                                             names=[*batch.schema.names, *[f.name for f in added]])
+            yield pa.RecordBatch.from_arrays([*[batch[n] for n in names], *columns, pa.array(called)],
+                                             names=[*names, *[f.name for f in added]])
         if pool is not None:
             pool.shutdown(wait=False, cancel_futures=True)
 
-    out = ordered.mapInArrow(run, T.StructType([*ordered.schema.fields, *added]))
-    return out.filter("held_status is null").withColumn("from_cache", ~F.col("called")).drop(
-        "held_status", "held_body", "stretch")
+    out = ordered.mapInArrow(run, T.StructType([*kept, *added]))
+    return out.filter("held_status is null").withColumn("from_cache", ~F.col("called")).drop("held_status")
 
 
 def held_answers(calls: DataFrame, held: DataFrame | None, ttl_seconds: float) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from streamenrich import schemas
 from streamenrich.functions.payloads import first_header
 from streamenrich.operators import messages as msg
+from streamenrich.operators.asof import BUSY_KEY
 from streamenrich.operators.cache import call_with_cache, with_stretches
-from streamenrich.operators.common import distinct_by, tasks_for, with_columns_once
+from streamenrich.operators.common import distinct_by, stored, tasks_for, with_columns_once
 from streamenrich.operators.responses import classify_responses, decode_responses, rejected
 from streamenrich.operators.service import (
     HttpTransport, RecordedService, attach_recorded_answers, call_service, recorded_answers_index)
@@ -101,14 +102,15 @@ def cached_lookup(service=None, base_url: str = BASE_URL, transport=None, ttl_se
     """
 
     def lookup(msgs: DataFrame, held: DataFrame | None = None) -> DataFrame:
-        rows = with_stretches(
-            msgs if held is None else msgs.unionByName(held, allowMissingColumns=True), ttl_seconds)
+        msgs = stored(msgs if held is None else msgs.unionByName(held, allowMissingColumns=True))
+        rows = with_stretches(msgs, ttl_seconds, whole=BUSY_KEY)
         if service is not None:
             rows = attach_recorded_answers(rows, index=service).drop("answer_valid_from")
         recorded = [c for c in rows.columns if c.startswith("answer_")]
         t = transport or (RecordedService() if service is not None else HttpTransport(pool_size=capacity))
-        calls = call_with_cache(rows, base_url, t, ttl_seconds, timeout, capacity, row_columns=recorded)
-        return classify_responses(calls.drop(*recorded))
+        calls = call_with_cache(rows, base_url, t, ttl_seconds, timeout, capacity, row_columns=recorded,
+                                partitions=tasks_for(msgs.count(), msgs.sparkSession), unused=recorded)
+        return classify_responses(calls)
 
     return lookup
 
@@ -253,8 +255,6 @@ def backfill_job(spark: SparkSession, tables: str, output: str) -> dict[str, str
     (invalid records with their reason). The calls are checkpointed first, so each valid record
     is looked up once although two outputs read them. Returns the folders written.
     """
-    from streamenrich.operators.common import stored
-
     calls = stored(lookup_calls(spark, tables, keep=ID + ["timestamp", "value", "headers"]))
     folders = {name: f"{output}/{name}" for name in ("enriched", "rejected", "quarantine")}
     msg.encode_messages(decode_responses(calls)).select(*ENRICHED_COLUMNS, "payload") \

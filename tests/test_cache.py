@@ -115,3 +115,20 @@ def test_only_what_a_call_needs_is_dealt_out(spark, monkeypatch):
     assert "answer_valid_from" not in sent[0] and "answer_body" in sent[0]
     plan = served._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")
     assert "/value/" in plan[0] and "/value/" not in plan[1]
+
+
+def test_quiet_keys_stay_whole(spark):
+    """Only key 7, with four messages, is cut at its pause."""
+    df = spark.createDataFrame([(k, T0 + dt.timedelta(seconds=s)) for k, s in (
+        (7, 0), (7, 1), (7, 200), (7, 201), (8, 0), (8, 200), (8, 400))], "value int, timestamp timestamp")
+    got = with_stretches(df, 60, whole=3).groupBy("value", "stretch").agg(F.count("*").alias("n")).collect()
+    assert sorted((r.value, r.n) for r in got) == [(7, 2), (7, 2), (8, 3)]
+
+
+def test_messages_are_dealt_by_their_number(spark, monkeypatch):
+    from streamenrich.plans import enrichment
+
+    monkeypatch.setattr(enrichment, "tasks_for", lambda rows, spark: 37)
+    plan = state_jobs.calls_behind_cache(spark, odd_tables())._jdf.queryExecution().optimizedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "RepartitionByExpression" in line]
+    assert "stretch" in dealt[0] and dealt[0].rstrip().endswith("37")
