@@ -29,7 +29,7 @@ from streamenrich import schemas
 from streamenrich.operators import dimension as dim
 from streamenrich.operators import messages as msg
 from streamenrich.operators.cache import held_answers
-from streamenrich.operators.common import distinct_by
+from streamenrich.operators.common import distinct_by, tasks_for
 from streamenrich.operators.latest import LATEST_COLUMNS, latest_per_key, merge_latest
 from streamenrich.operators.responses import decode_responses, rejected
 from streamenrich.plans.enrichment import (
@@ -87,12 +87,11 @@ def enrich_stream(records: DataFrame, tables: str | None, root: str, checkpoint:
             rows.write.mode("overwrite").parquet(path)
             return spark.read.schema(rows.schema).parquet(path)
 
-        # Kept in memory for several readers; if a part is lost, decoding it again gives the same.
-        decoded = msg.decode_messages(df, keep=["payload_text"], distinct=False).persist()
+        decoded = decoded_batch(df)
         marks = marks_of(decoded).persist()
         new = not_seen(decoded, marks, seen, batch_id) if distinct else decoded
         written(once(msg.invalid_messages(new), distinct), "quarantine")
-        valid = msg.transform_messages(once(msg.valid_messages(new).select(*ID, "timestamp", "value"), distinct))
+        valid = msg.transform_messages(once(msg.valid_messages(new).select(*ID, "timestamp", "value"), distinct, decoded.count()))
         calls = written(lookup(valid).select(
             *ID, "timestamp", "value", "transformed", "outcome", "error", "serviceResponse"), "calls")
         if distinct:
@@ -143,13 +142,21 @@ def read_latest_state(spark: SparkSession, root: str) -> DataFrame:
     return latest_responses(spark, root).read().select(*LATEST_COLUMNS)
 
 
-def once(rows: DataFrame, distinct: bool) -> DataFrame:
+def decoded_batch(df: DataFrame) -> DataFrame:
+    """The decoded records of a micro-batch, with the payload text of those that are not valid messages.
+
+    They are kept in memory for several readers; if a part is lost, decoding it again gives the same.
+    """
+    decoded = msg.decode_messages(df, keep=["payload_text"], distinct=False)
+    return decoded.withColumn("payload_text", F.when(~F.col("valid"), F.col("payload_text"))).persist()
+
+
+def once(rows: DataFrame, distinct: bool, records: int = 0) -> DataFrame:
     """One row per record. The number of partitions is set, since Spark would join small ones together and
-    leave the lookups that follow to few cores."""
+    leave the lookups that follow to few cores. It grows with ``records``, the number of rows at most."""
     if not distinct:
         return rows
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return distinct_by(rows.repartition(partitions, *ID), ID)
+    return distinct_by(rows.repartition(tasks_for(records, rows.sparkSession), *ID), ID)
 
 
 def latest_response_stream(records: DataFrame, tables: str, root: str, checkpoint: str,
@@ -201,12 +208,12 @@ def enrich_stream_from_table(records: DataFrame, dimension: DataFrame, root: str
     d = dim.complete_rows(dimension).select("value", *schemas.RESPONSE_FIELDS)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        decoded = msg.decode_messages(df, keep=["payload_text"], distinct=False).persist()
+        decoded = decoded_batch(df)
         marks = marks_of(decoded).persist()
         new = not_seen(decoded, marks, seen, batch_id) if distinct else decoded
         once(msg.invalid_messages(new), distinct).write.mode("overwrite").parquet(
             _batch_path(root, "quarantine", batch_id))
-        m = msg.transform_messages(once(msg.valid_messages(new).select(*ID, "value"), distinct))
+        m = msg.transform_messages(once(msg.valid_messages(new).select(*ID, "value"), distinct, decoded.count()))
         m.join(d, "value").select(*ID, *schemas.ENRICHED_FIELDS).write.mode("overwrite").parquet(
             _batch_path(root, "enriched", batch_id))
         if distinct:
@@ -302,7 +309,7 @@ def enrich_cached_stream(records: DataFrame, tables: str | None, root: str, chec
         decoded = msg.decode_messages(df, distinct=False).persist()
         marks = marks_of(decoded).persist()
         new = not_seen(decoded, marks, seen, batch_id) if distinct else decoded
-        valid = once(msg.valid_messages(new).select(*ID, "timestamp", "value"), distinct)
+        valid = once(msg.valid_messages(new).select(*ID, "timestamp", "value"), distinct, decoded.count())
         held = spark.read.parquet(_batch_path(root, "held", batch_id - 1)) if batch_id else None
         path = _batch_path(root, "calls", batch_id)
         lookup(msg.transform_messages(valid), held).select(

@@ -19,7 +19,7 @@ from streamenrich.operators import messages as msg
 from streamenrich.operators.responses import RETRYABLE, decode_responses, rejected
 from streamenrich.plans.enrichment import ENRICHED_COLUMNS, recorded_service, service_lookup
 from streamenrich.sources.keyed_table import KeyedTable
-from streamenrich.streaming.jobs import _batch_path, _start, once, read_output
+from streamenrich.streaming.jobs import _batch_path, _start, decoded_batch, once, read_output
 from streamenrich.streaming.seen import mark_seen, marks_of, not_seen, seen_offsets
 
 ID = schemas.RECORD_ID
@@ -78,11 +78,11 @@ def enrich_stream_with_retries(records: DataFrame, tables: str | None, root: str
     job = Retries(spark, root, lookup or service_lookup(recorded_service(spark, tables)), retries, spacing_seconds)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        decoded = msg.decode_messages(df, keep=["payload_text"], distinct=False).persist()
+        decoded = decoded_batch(df)
         marks = marks_of(decoded).persist()
         new = not_seen(decoded, marks, seen, batch_id) if distinct else decoded
         job.written(once(msg.invalid_messages(new), distinct), "quarantine", batch_id * STEPS)
-        valid = msg.transform_messages(once(msg.valid_messages(new).select(*ID, "timestamp", "value"), distinct))
+        valid = msg.transform_messages(once(msg.valid_messages(new).select(*ID, "timestamp", "value"), distinct, decoded.count()))
         now = decoded.agg(F.max("timestamp")).first()[0]
         waiting = job.waiting.read(before=batch_id * STEPS).filter(F.col("timestamp") <= F.lit(now))
         job.call(valid.withColumn("attempts", F.lit(0)).unionByName(waiting), batch_id * STEPS)

@@ -253,3 +253,12 @@ def test_dimension_stream_keeps_the_winning_change_whatever_the_arrival_order(sp
         assert q.exception() is None
     got = {r.value: (r.someIntData1, r.change_id) for r in jobs.read_dimension(spark, f"{run}/out").collect()}
     assert got == {2: (20, 5)}
+
+
+def test_only_invalid_records_keep_their_payload_in_memory(spark):
+    decoded = jobs.decoded_batch(read_stored_topic(spark, odd_tables(), distinct=False))
+    try:
+        assert decoded.filter("valid and payload_text is not null").isEmpty()
+        assert not decoded.filter("not valid and payload_text is not null").isEmpty()
+    finally:
+        decoded.unpersist()
